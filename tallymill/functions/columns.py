@@ -1,0 +1,19 @@
+"""Argument conventions shared by functions and operators."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+Names = str | Sequence[str]
+
+
+def as_column(column: ColumnOrName) -> Column:
+    """Accept a column or its name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
+def as_names(names: Names) -> list[str]:
+    """Accept one column name or several."""
+    return [names] if isinstance(names, str) else list(names)

@@ -1,0 +1,281 @@
+"""k-means by Lloyd's algorithm, from given centres.
+
+``features`` is either a list of numeric columns or the name of one vector column. A few columns
+are handled in generated JVM code, and long vectors by matrix products over Arrow batches. Either
+way an iteration is one pass that shuffles no points: only k sums leave each task.
+
+Distance is Euclidean. A tie goes to the highest cluster, and an empty cluster keeps its centre.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+
+import numpy as np
+import pyarrow as pa
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallymill.functions.columns import Names, as_names
+from tallymill.functions.numbers import is_finite
+from tallymill.operators.blocks import Targets, as_matrix, as_vectors, group_sums
+from tallymill.plans.scratch import cached
+
+Features = str | Sequence[str]
+
+# With more centre coordinates than this, generated code grows too large for the JVM to compile.
+_MOST_INLINED_COORDINATES = 96
+
+
+@dataclass(frozen=True)
+class Step:
+    """The outcome of one iteration, with one entry per cluster in each array."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    moved: np.ndarray
+    # The summed squared distance from the cluster's points to the centre they were assigned to.
+    costs: np.ndarray
+
+    @property
+    def gain(self) -> float:
+        """How much moving the centres to their means lowered the total cost."""
+        return float(self.sizes @ self.moved**2)
+
+    @property
+    def cost(self) -> float:
+        """The summed squared distance from all points to the means of their clusters."""
+        return max(0.0, float(self.costs.sum()) - self.gain)
+
+
+@dataclass(frozen=True)
+class Fit:
+    """The last step of a run, and how the run ended."""
+
+    last: Step
+    iterations: int
+    converged: bool
+
+
+def all_finite(columns: Sequence[str]) -> Column:
+    """Whether a row is a usable point: none of the columns is null, NaN or infinite."""
+    return reduce(and_, map(is_finite, columns))
+
+
+def equal_start(k: int, dimensions: int) -> np.ndarray:
+    """k centres that all lie at 1/k. Ties then fill at most one more cluster in each iteration."""
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
+    return np.full((k, dimensions), 1 / k)
+
+
+def to_float32(centres: np.ndarray) -> np.ndarray:
+    """Centres rounded to single precision."""
+    return centres.astype(np.float32).astype(np.float64)
+
+
+def assign_clusters(points: DataFrame, features: Features, centres: ArrayLike) -> DataFrame:
+    """Add the nearest ``cluster`` and the ``distance`` to it, without a shuffle.
+
+    Both are null for a null vector, and for a row with a feature column that is not finite.
+    """
+    centres = _checked(centres, features)
+    if _is_inlined(features, [centres]):
+        nearest = _with_nearest(points, features, [centres])
+        is_point = all_finite(features)
+        return nearest.select(
+            *points.columns,
+            F.when(is_point, F.col("_cluster0")).alias("cluster"),
+            F.when(is_point, F.sqrt("_squared0")).alias("distance"),
+        )
+
+    @F.arrow_udf("cluster int, distance double")
+    def nearest_centre(vectors: pa.Array) -> pa.Array:
+        missing = vectors.is_null()
+        clusters, distances = np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
+        if vectors.null_count < len(vectors):
+            usable = ~missing.to_numpy(zero_copy_only=False)
+            clusters[usable], distances[usable] = _nearest(as_matrix(vectors.drop_null()), centres)
+        return pa.StructArray.from_arrays([clusters, distances], ["cluster", "distance"], mask=missing)
+
+    assigned = points.withColumn("_nearest", nearest_centre(as_vector(features)))
+    return assigned.select(*points.columns, "_nearest.*")
+
+
+def update_centres(points: DataFrame, features: Features, centres: ArrayLike) -> Step:
+    """One iteration: assign every point, then move each centre to the mean of its points."""
+    return _update(points, features, [_checked(centres, features)])[0]
+
+
+def kmeans(
+    points: DataFrame,
+    features: Features,
+    start: ArrayLike,
+    iterations: int,
+    tolerance: float | None = None,
+    float32_centres: bool = False,
+) -> Fit:
+    """Iterate from ``start``, stopping early once no centre moves farther than ``tolerance``.
+
+    With ``float32_centres``, centres are rounded to single precision before each iteration.
+    """
+    return kmeans_sweep(points, features, [start], iterations, tolerance, float32_centres)[0]
+
+
+def kmeans_sweep(
+    points: DataFrame,
+    features: Features,
+    starts: Sequence[ArrayLike],
+    iterations: int,
+    tolerance: float | None = None,
+    float32_centres: bool = False,
+) -> list[Fit]:
+    """Independent ``kmeans`` runs that share each pass over the points, which are read only once."""
+    if iterations < 1:
+        raise ValueError(f"iterations must be at least 1, got {iterations}")
+    running = {run: _checked(start, features) for run, start in enumerate(starts)}
+    fits = {}
+    with cached(points.select(*as_names(features))) as points:
+        for iteration in range(1, iterations + 1):
+            models = [to_float32(m) if float32_centres else m for m in running.values()]
+            for run, step in zip(running, _update(points, features, models), strict=True):
+                converged = tolerance is not None and bool(step.moved.max() <= tolerance)
+                fits[run] = Fit(step, iteration, converged)
+            running = {run: fit.last.centres for run, fit in fits.items() if not fit.converged}
+            if not running:
+                break
+    return list(fits.values())
+
+
+def centres_table(
+    spark: SparkSession, centres: np.ndarray, axes: Sequence[str], **measures: np.ndarray
+) -> DataFrame:
+    """Centres as rows of ``cluster``, one column per axis, and one per further array."""
+    columns = {"cluster": np.arange(len(centres), dtype=np.int32)}
+    columns |= dict(zip(axes, centres.reshape(-1, len(axes)).T, strict=True)) | measures
+    return spark.createDataFrame(pa.table(columns))
+
+
+def mean_vectors(df: DataFrame, keys: Names, features: str) -> DataFrame:
+    """The size ``n`` and the position-wise mean vector of each group, however many there are."""
+    keys = as_names(keys)
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+            rows = groups["row_list"].combine_chunks()
+            matrix = as_matrix(batch[features])[rows.flatten().to_numpy()]
+            sums = group_sums(matrix, rows.value_parent_indices().to_numpy(), len(groups))
+            partial = groups.select(keys).append_column("n", rows.value_lengths().cast(pa.int64()))
+            yield from partial.append_column("sums", as_vectors(sums)).to_batches()
+
+    schema = StructType([*df.select(*keys).schema, *StructType.fromDDL("n long, sums array<double>")])
+    partials = df.select(*keys, features).mapInArrow(sum_batches, schema)
+    elements = partials.select(*keys, "n", F.posexplode("sums").alias("pos", "sum"))
+    means = elements.groupBy(*keys, "pos").agg(
+        F.sum("n").alias("n"), (F.sum("sum") / F.sum("n")).alias("mean")
+    )
+    vector = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
+    return means.groupBy(*keys).agg(F.max("n").alias("n"), vector.alias(features))
+
+
+def as_vector(features: Features) -> Column:
+    """The features as one vector column, null where a feature column is not finite."""
+    if isinstance(features, str):
+        return F.col(features)
+    return F.when(all_finite(features), F.array(*features).cast("array<double>"))
+
+
+def _checked(centres: ArrayLike, features: Features) -> np.ndarray:
+    centres = np.asarray(centres, dtype=np.float64)
+    if centres.ndim != 2 or not centres.size:
+        raise ValueError("centres must be a non-empty matrix with one row per cluster")
+    if not isinstance(features, str) and centres.shape[1] != len(features):
+        raise ValueError(f"centres have {centres.shape[1]} dimensions, points have {len(features)}")
+    return centres
+
+
+def _is_inlined(features: Features, models: Sequence[np.ndarray]) -> bool:
+    return not isinstance(features, str) and sum(m.size for m in models) <= _MOST_INLINED_COORDINATES
+
+
+def _update(points: DataFrame, features: Features, models: Sequence[np.ndarray]) -> list[Step]:
+    """Both ways of summing give a row per cluster of all models: size, cost, coordinate sums."""
+    summing = _sum_columns if _is_inlined(features, models) else _sum_vectors
+    ends = np.cumsum([len(centres) for centres in models])
+    steps = []
+    for centres, totals in zip(models, np.split(summing(points, features, models), ends[:-1])):
+        sizes, costs, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
+        means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+        moved = np.linalg.norm(means - centres, axis=1)
+        steps.append(Step(means, sizes.ravel().astype(np.int64), moved, costs))
+    return steps
+
+
+def _with_nearest(points: DataFrame, axes: Sequence[str], models: Sequence[np.ndarray]) -> DataFrame:
+    """Add ``_cluster<m>`` and ``_squared<m>`` for each model m, counting clusters across models.
+
+    The expressions are SQL text, because building them column by column for every iteration would
+    take longer than a pass over a few million points.
+    """
+    squared, smallest, chosen, first = [], [], [], 0
+    for model, centres in enumerate(models):
+        clusters = range(first, first + len(centres))
+        first = clusters.stop
+        for cluster, centre in zip(clusters, centres.tolist(), strict=True):
+            gaps = [f"(`{axis}` - double('{at!r}'))" for axis, at in zip(axes, centre, strict=True)]
+            squared.append(" + ".join(f"{gap} * {gap}" for gap in gaps) + f" AS _to{cluster}")
+        to_all = ", ".join(f"_to{cluster}" for cluster in clusters)
+        smallest.append(f"least({to_all}, double('inf')) AS _squared{model}")
+        cases = " ".join(f"WHEN _to{cluster} THEN {cluster}" for cluster in reversed(clusters))
+        chosen.append(f"CASE _squared{model} {cases} ELSE {clusters[-1]} END AS _cluster{model}")
+    return points.selectExpr("*", *squared).selectExpr("*", *smallest).selectExpr("*", *chosen)
+
+
+def _sum_columns(points: DataFrame, axes: Sequence[str], models: Sequence[np.ndarray]) -> np.ndarray:
+    choices = ", ".join(f"_cluster{model}, _squared{model}" for model in range(len(models)))
+    assigned = _with_nearest(points, axes, models).select(
+        *axes, F.expr(f"stack({len(models)}, {choices}) AS (_cluster, _squared)")
+    )
+    sums = ", ".join(f"sum(double(`{axis}`))" for axis in axes)
+    summary = assigned.groupBy("_cluster").agg(F.expr(f"array(count(*), sum(_squared), {sums})"))
+    totals = np.zeros((sum(map(len, models)), 2 + len(axes)))
+    for cluster, row in summary.collect():
+        totals[cluster] = row
+    return totals
+
+
+def _sum_vectors(points: DataFrame, features: Features, models: Sequence[np.ndarray]) -> np.ndarray:
+    shape = (sum(map(len, models)), 2 + models[0].shape[1])
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in batches:
+            matrix = as_matrix(batch[0])
+            totals += np.vstack([_sum_block(matrix, centres) for centres in models])
+        slots = np.flatnonzero(totals)
+        yield pa.record_batch({"slot": slots, "value": totals.flat[slots]})
+
+    partials = points.select(as_vector(features).alias("vector")).mapInArrow(
+        sum_partition, "slot long, value double"
+    )
+    slots, values = partials.groupBy("slot").sum("value").toArrow().columns
+    totals = np.zeros(shape)
+    totals.flat[slots.to_numpy()] = values.to_numpy()
+    return totals
+
+
+def _sum_block(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    clusters, distances = _nearest(matrix, centres)
+    k = len(centres)
+    sizes, costs = np.bincount(clusters, minlength=k), np.bincount(clusters, distances**2, k)
+    return np.column_stack([sizes, costs, group_sums(matrix, clusters, k)])
+
+
+def _nearest(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    rows, distances = Targets(centres[::-1].copy()).nearest(matrix, 1)
+    return len(centres) - 1 - rows[:, 0], distances[:, 0]

@@ -1,0 +1,106 @@
+"""k-means without given centres.
+
+Starting centres are fitted to a small weighted sample that stands in for all points (a coreset:
+Bachem, Lucic and Krause, "Practical Coreset Constructions for Machine Learning", 2017). Its size
+depends on k alone. Iterations over all points then finish the fit.
+"""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.functions.columns import as_names
+from tallymill.functions.vectors import vector_literal
+from tallymill.operators.blocks import Targets, as_matrix, group_sums
+from tallymill.operators.clustering import Features, as_vector, assign_clusters, update_centres
+from tallymill.operators.ranking import require_k
+from tallymill.plans.scratch import cached
+
+_SAMPLE_PER_CLUSTER = 50
+_SAMPLE_RESTARTS = 3
+_SAMPLE_ITERATIONS = 6
+
+
+def draw_rows(df: DataFrame, wanted: int, total: int, seed: int = 0) -> DataFrame:
+    """``wanted`` of ``total`` rows at random. Thinning first keeps the final merge small."""
+    share = (2 * wanted + 50) / max(total, 1)
+    drawn = df.withColumn("_draw", F.rand(seed)).where(F.col("_draw") < share)
+    return drawn.orderBy("_draw").limit(wanted).drop("_draw")
+
+
+def collect_vectors(few_points: DataFrame, features: Features) -> np.ndarray:
+    """The features of a limited number of rows, as a matrix of doubles."""
+    vectors = few_points.select(as_vector(features)).toArrow()[0]
+    return as_matrix(vectors).astype(np.float64) if len(vectors) else np.empty((0, 0))
+
+
+def seed_centres(points: DataFrame, features: Features, k: int, seed: int = 0) -> np.ndarray:
+    """Up to k good starting centres. Reads the points four times, so cache them first."""
+    require_k(k)
+    rough = collect_vectors(draw_rows(points, k, points.count(), seed), features)
+    if not len(rough):
+        return rough
+    step = update_centres(points, features, rough)
+
+    # Far points and points of small clusters are drawn more often, and weigh less for it.
+    by_distance = F.col("distance") ** 2 / (float(step.costs.sum()) or 1.0)
+    by_cluster = 1 / F.get(vector_literal(np.count_nonzero(step.sizes) * step.sizes), "cluster")
+    wanted = _SAMPLE_PER_CLUSTER * k
+    chance = F.least(F.lit(1.0), wanted * (by_distance + by_cluster) / 2)
+    drawn = assign_clusters(points, features, rough).withColumn("_draw", F.rand(seed + 1) / chance)
+    drawn = drawn.where(F.col("_draw") < 1).orderBy("_draw").limit(2 * wanted)
+    vectors, weights = drawn.select(as_vector(features), 1 / chance).toArrow().columns
+
+    sample, rng = as_matrix(vectors).astype(np.float64), np.random.default_rng(seed)
+    fits = [_fit_sample(sample, weights.to_numpy(), k, rng) for _ in range(_SAMPLE_RESTARTS)]
+    return min(fits, key=lambda fit: fit[0])[1]
+
+
+def learn_centres(
+    points: DataFrame,
+    features: Features,
+    k: int,
+    min_gain: float = 0.005,
+    max_iterations: int = 100,
+    seed: int = 0,
+) -> np.ndarray:
+    """k centres, or one per distinct point if there are fewer, none of them without points.
+
+    Stops once a further iteration would lower the cost by at most the share ``min_gain``.
+    """
+    with cached(points.select(*as_names(features))) as points:
+        centres = seed_centres(points, features, k, seed)
+        if len(centres) < k:
+            distinct = collect_vectors(points.distinct().limit(k + 1), features)
+            if len(distinct) <= k:
+                return distinct
+        for _ in range(max_iterations):
+            while len(centres) < k:
+                assigned = assign_clusters(points, features, centres)
+                farthest = collect_vectors(assigned.orderBy(F.desc("distance")).limit(1), features)
+                centres = np.vstack([centres, farthest])
+            step = update_centres(points, features, centres)
+            if step.sizes.all() and step.gain <= min_gain * step.costs.sum():
+                break
+            centres = step.centres[step.sizes > 0]
+    return centres
+
+
+def _fit_sample(
+    sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """Weighted k-means++ and a few iterations. Returns the cost and the centres."""
+    chosen, odds, squared = [], weights, np.full(len(sample), np.inf)
+    while len(chosen) < k and odds.any():
+        chosen.append(sample[rng.choice(len(sample), p=odds / odds.sum())])
+        squared = np.minimum(squared, np.square(sample - chosen[-1]).sum(axis=1))
+        odds = weights * squared
+
+    centres, cost = np.array(chosen), odds.sum()
+    weighted = sample * weights[:, None]
+    for _ in range(_SAMPLE_ITERATIONS if cost else 0):
+        squared, _ = Targets(centres).squared_distances(sample)
+        clusters, cost = squared.argmin(axis=1), weights @ squared.min(axis=1)
+        mass = np.bincount(clusters, weights, len(centres))[:, None]
+        np.divide(group_sums(weighted, clusters, len(centres)), mass, out=centres, where=mass > 0)
+    return float(cost), centres

@@ -1,0 +1,47 @@
+"""File-system questions, asked through Hadoop so that they work wherever Spark can read."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+# The write option that leaves a success marker even on clusters that switch markers off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to the folder ran to its end."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The absolute paths that match a glob pattern, in name order."""
+    file_system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Make a new folder that Hadoop removes when the application ends."""
+    file_system, location = _resolve(spark, f"{parent}/{name}")
+    if file_system.exists(location):
+        raise FileExistsError(f"{parent}/{name} already exists")
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
