@@ -14,7 +14,7 @@ _OVERFLOW = "arithmetic overflow: the result does not fit in 64 bits"
 
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.abs(value) < math.inf
+    return F.abs(as_column(value).cast("double")) < math.inf
 
 
 def parse_number(text: ColumnOrName, data_type: str) -> Column:

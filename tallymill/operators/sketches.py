@@ -29,11 +29,14 @@ def frequent_items(df: DataFrame, item: str, share: float, error: float) -> Data
     tracked = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / (error / 2)))
     cutoff = share - error / 2
 
-    grouped = df.where(F.isnotnull(item)).groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-    partial = grouped.agg(
+    items = df.select(item).where(F.isnotnull(item))
+    summary = [
         F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("sketch"),
         F.count("*").alias("total"),
-    )
+    ]
+    partial = items.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(*summary)
+    # Spark cannot merge no sketches at all, so an empty one is always among them.
+    partial = partial.select("sketch", "total").union(items.limit(0).agg(*summary))
     merged = partial.agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total").alias("total"),

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallymill.sources.versioned import KeyedTable, VersionedTable
 
+# Writes a micro-batch as the version with the given number.
+Store = Callable[[DataFrame, int], None]
+
 # Totals have no watermark, since a row counts however late it is. Their state so grows with the
 # number of keys, and belongs on disk. A session's own choices take precedence.
 _STATE_SETTINGS = {
@@ -62,28 +65,30 @@ class Feed:
 
 
 def start_batches(
-    rows: DataFrame,
-    table: VersionedTable,
-    store: Callable[[DataFrame, int], None],
-    pace: Pace,
-    output_mode: str = "append",
+    rows: DataFrame, table: VersionedTable, store: Store, pace: Pace, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``store(batch, version)`` for each micro-batch. Its last act must be to commit ``table``.
+    """Call ``store`` for each micro-batch. Its last act must be to commit that version of ``table``.
 
     Versions count from 1, which leaves 0 for a table's starting rows.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 > table.latest():
-            store(batch, batch_id + 1)
-        else:
-            # Already stored, but Spark saves a batch's state only if all its rows are read.
-            batch.write.format("noop").mode("append").save()
-
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    writer = (
+        rows.writeStream.outputMode(output_mode)
+        .foreachBatch(lambda batch, batch_id: store_once(table, store, batch, batch_id + 1))
+        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .trigger(**trigger)
+    )
     with _state_on_disk(rows.sparkSession):
-        return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()
+        return writer.start()
+
+
+def store_once(table: VersionedTable, store: Store, batch: DataFrame, version: int) -> None:
+    """Store a batch, unless it is being replayed and the table already has it."""
+    if version > table.latest():
+        store(batch, version)
+    else:
+        # Spark saves a batch's state only if all its rows are read.
+        batch.write.format("noop").mode("append").save()
 
 
 def start_upserts(totals: DataFrame, table: KeyedTable, pace: Pace) -> StreamingQuery:

@@ -15,7 +15,7 @@ from tallymill.operators.relational import filter_contains
 from tallymill.sources import tables
 from tallymill.sources.text import load_lines
 from tallymill.sources.versioned import KeyedTable, VersionedTable
-from tallymill.streaming.feed import CATCH_UP, Feed, Pace, start_batches, start_upserts
+from tallymill.streaming.feed import CATCH_UP, Feed, Pace, start_batches, start_upserts, store_once
 
 
 def stream_word_counts(
@@ -105,7 +105,7 @@ def stream_top_movies(
         board.replace(leaderboard(rated, "movie_id", k), version)
 
     def store(changed: DataFrame, version: int) -> None:
-        totals.upsert(changed, version)
+        store_once(totals, totals.upsert, changed, version)
         publish(version)
 
     publish(0)
