@@ -52,8 +52,10 @@ JOBS: list[Callable] = [
     matrices.multiply_in_stages,
     matrices.sum_partial_products,
     matrices.multiply_sized,
+    matrices.load_matrices,
     points.cluster_points,
     points.cluster_points_resumably,
+    points.load_points,
     points.learn_point_centres,
     digits.error_sweep,
     digits.load_bitmaps,

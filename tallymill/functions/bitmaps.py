@@ -20,10 +20,13 @@ def grid_to_digits(grid: ColumnOrName, height: int = GRID_SIDE, width: int = GRI
     Null unless the first ``height`` lines each start with ``width`` digits. The vector operators
     take such a string in place of an array, at an eighth of the size.
     """
-    row = f"[0-9]{{{width}}}"
-    is_whole = as_column(grid).rlike(rf"\A(?:{row}[^\n]*+\n){{{height - 1}}}{row}")
-    rows = F.regexp_extract_all(grid, F.lit(f"(?dm)^{row}"), 0)
-    return F.when(is_whole, F.array_join(F.slice(rows, 1, height), ""))
+    row = rf"(?>[0-9]{{{width},}}[^\n]*)"
+    is_whole = as_column(grid).rlike(rf"\A{row}(?:\n{row}){{{height - 1}}}")
+    # Most grids have nothing to cut off, and dropping their line feeds is far quicker than matching.
+    joined = F.replace(grid, F.lit("\n"))
+    rows = F.slice(F.regexp_extract_all(grid, F.lit(f"(?dm)^[0-9]{{{width}}}"), 0), 1, height)
+    digits = F.when(F.octet_length(joined) == height * width, joined)
+    return F.when(is_whole, digits.otherwise(F.array_join(rows, "")))
 
 
 def digits_to_vector(digits: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, as_column
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
+_INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _OVERFLOW = "arithmetic overflow: the result does not fit in 64 bits"
 

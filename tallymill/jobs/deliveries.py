@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tallymill.jobs import trips
 from tallymill.jobs.films import RATING_TOTALS_SCHEMA, rating_totals
 from tallymill.jobs.run import REJECTED, REJECTED_SCHEMA, require_apart, require_none
+from tallymill.plans.scratch import materialize
 from tallymill.plans.shaping import small_table
+from tallymill.plans.skew import many_to_one_join
 from tallymill.sources.layouts import RATING, TRIP
 from tallymill.sources.records import Layout, bad_records, good_records
 from tallymill.sources.text import file_names, read_lines
@@ -69,7 +71,7 @@ class RunningTotals:
         keys = self.table.keys
         measures = [name for name in increments.columns if name not in keys]
         stored = self.table.read().select(*keys, F.struct(*measures).alias("stored"))
-        return increments.join(stored, keys, "left").select(
+        return many_to_one_join(materialize(increments), stored, keys, "left").select(
             *keys,
             *((F.col(m) + F.coalesce(f"stored.{m}", F.lit(0))).alias(m) for m in measures),
             F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("outcome"),

@@ -33,7 +33,7 @@ def error_sweep(
         training, testing = (
             bitmaps.where(F.col("dataset") == name).drop("dataset") for name in ("train", "test")
         )
-        errors = checkpoint(knn_error_sweep(training, testing, "file_name", max_k)).orderBy("k")
+        errors = checkpoint(knn_error_sweep(training, testing, "file_name", max_k).orderBy("k"))
         write_key_value(errors, output, "error_pct", None)
     return errors
 
@@ -78,4 +78,4 @@ def _bundle(spark: SparkSession, **folders: str) -> DataFrame:
         read_files(spark, folder).select(F.lit(name).alias("dataset"), "*")
         for name, folder in folders.items()
     ]
-    return materialize(union_all(*tagged).hint("rebalance"))
+    return materialize(union_all(*tagged))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs.run import JobRun, require_apart, write_table
 from tallymill.operators.aggregates import distinct_rows
-from tallymill.operators.ranking import require_k, top_k
+from tallymill.operators.ranking import last_place_first, require_k, top_k
 from tallymill.operators.relational import select_where, union_all
 from tallymill.plans.scratch import checkpoint
 from tallymill.sources.layouts import EMPLOYEE, EMPLOYEE_WITH_TEXT_ID
@@ -35,8 +35,7 @@ def high_earners(
     """
     layout = replace(EMPLOYEE_WITH_TEXT_ID, skip_miscounted=True)
     with JobRun(spark, [source], output, strict) as run:
-        employees = run.accept(layout.read(spark, source))
-        earners = select_where(employees, F.col("salary") >= min_salary, ["emp_id", "salary"])
+        earners = select_high_earners(run.accept(layout.read(spark, source)), min_salary)
         write_key_value(earners, output, earners.columns, [], key_sep="|")
     return read_key_value(spark, output, "emp_id string, salary bigint", "", key_sep="|")
 
@@ -51,10 +50,9 @@ def top_earners(
     """
     require_k(k)
     with JobRun(spark, [source], output, strict) as run:
-        employees = _widen_salary(run.accept(EMPLOYEE.read(spark, source))).select(*_COLUMNS)
-        best = top_k(distinct_rows(employees), "salary", k, ["emp_id", "dept_id", "emp_info"])
-        best = checkpoint(best)
-        write_key_value(best.orderBy(F.desc("place")), output, _COLUMNS, None, key_sep="|")
+        employees = _widen_salary(run.accept(EMPLOYEE.read(spark, source)))
+        best = checkpoint(rank_earners(employees, k))
+        write_key_value(last_place_first(best), output, _COLUMNS, None, key_sep="|")
     return best
 
 
@@ -86,5 +84,16 @@ def export_employees(
     return union_all(*written)
 
 
+def select_high_earners(employees: DataFrame, min_salary: int = HIGH_SALARY) -> DataFrame:
+    """The id and salary of the records that reach a salary."""
+    return select_where(employees, F.col("salary") >= min_salary, ["emp_id", "salary"])
+
+
+def rank_earners(employees: DataFrame, k: int) -> DataFrame:
+    """The k best-paid distinct records."""
+    records = distinct_rows(employees.select(*_COLUMNS))
+    return top_k(records, "salary", k, ["emp_id", "dept_id", "emp_info"])
+
+
 def _widen_salary(employees: DataFrame) -> DataFrame:
     return employees.withColumn("salary", F.col("salary").cast("bigint"))

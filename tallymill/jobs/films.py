@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs.run import JobRun, write_table
 from tallymill.operators.aggregates import partial_sums, tag_count
 from tallymill.operators.ordering import sort_by_key
-from tallymill.operators.ranking import leaderboard, require_k
+from tallymill.operators.ranking import last_place_first, leaderboard, require_k
 from tallymill.plans.scratch import checkpoint
 from tallymill.sources.layouts import FILM, GENRE_SEP, MOVIE_AS_TEXT
 from tallymill.sources.outputs import read_key_value, read_tuples, write_key_value, write_tuples
@@ -26,7 +26,7 @@ def genre_counts(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     layout = replace(MOVIE_AS_TEXT, exact=True, skip_miscounted=True)
     with JobRun(spark, [source], output):
-        counts = _count_genres(layout.read(spark, source))
+        counts = count_genres(layout.read(spark, source))
         write_key_value(sort_by_key(counts, "genre"), output, "genre", "movies")
     return read_key_value(spark, output, "genre string", "movies bigint")
 
@@ -40,7 +40,7 @@ def genre_count_tuples(
     """
     line = "({genre},{movies})"
     with JobRun(spark, [source], output, strict, replace=False) as run:
-        write_tuples(_count_genres(run.accept(MOVIE_AS_TEXT.read(spark, source))), output, line)
+        write_tuples(count_genres(run.accept(MOVIE_AS_TEXT.read(spark, source))), output, line)
     return read_tuples(spark, output, line, "genre string, movies bigint")
 
 
@@ -66,7 +66,7 @@ def top_movies(
             F.max("title").alias("title"), F.coalesce(F.avg("rating"), F.lit(0.0)).alias("avg_rating")
         )
         best = checkpoint(leaderboard(movies.where(F.isnotnull("title")), "movie_id", k))
-        write_key_value(best.orderBy(F.desc("place")), output, "title", "avg_rating")
+        write_key_value(last_place_first(best), output, "title", "avg_rating")
     return best
 
 
@@ -85,5 +85,6 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
     return partial_sums(ratings.dropna(subset=["movie_id", "rating"]), "movie_id", "rating")
 
 
-def _count_genres(movies: DataFrame) -> DataFrame:
+def count_genres(movies: DataFrame) -> DataFrame:
+    """Each ``genre`` with the number of times that ``movies`` list it."""
     return tag_count(movies, "genres", GENRE_SEP, "genre", "movies")

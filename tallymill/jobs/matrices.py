@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs.run import JobRun, require_apart
+from tallymill.jobs.run import JobRun, require_apart, write_table
 from tallymill.operators.matrix import matrix_add, matrix_multiply, partial_products, sum_cells
 from tallymill.operators.ordering import sort_by_key
 from tallymill.plans.scratch import materialize
@@ -100,6 +100,15 @@ def multiply_sized(
     return read_tuples(spark, output, line, "i bigint, j bigint, v bigint").drop("out_line")
 
 
+def load_matrices(
+    spark: SparkSession, source: str, output: str, *, strict: bool = False
+) -> DataFrame:
+    """Load matrix files into one Parquet table, with each file's name as the ``matrix_name``."""
+    with JobRun(spark, [source], output, strict) as run:
+        cells = run.accept(CELL.read(spark, source))
+        return write_table(cells.withColumnRenamed("file_name", "matrix_name"), output)
+
+
 def _factors(spark: SparkSession, run: JobRun, source: str) -> list[DataFrame]:
     lines = route_by_filename(read_lines(spark, source), FACTOR_FILES, exact=True)
     sides = (lines.where(F.col("relation") == side) for side in FACTOR_FILES.values())

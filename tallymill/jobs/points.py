@@ -72,6 +72,14 @@ def cluster_points_resumably(
     return union_all(*history)
 
 
+def load_points(
+    spark: SparkSession, source: str, output: str, *, strict: bool = False
+) -> DataFrame:
+    """Load point files into a Parquet table, with the file each point came from."""
+    with JobRun(spark, [source], output, strict) as run:
+        return write_table(run.accept(POINT.read(spark, source)), output)
+
+
 def learn_point_centres(spark: SparkSession, table: str, model: str, k: int) -> DataFrame:
     """Learn k centres for a Parquet table of points, with no given start, and store them."""
     with JobRun(spark, [table], model):

@@ -1,12 +1,11 @@
 """Jobs over crawled video records."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import is_finite
 from tallymill.jobs.run import JobRun, write_table
 from tallymill.operators.aggregates import partial_sums
-from tallymill.operators.ranking import require_k, top_groups_by_mean
+from tallymill.operators.ranking import last_place_first, require_k, top_groups_by_mean
 from tallymill.plans.scratch import checkpoint
 from tallymill.sources.layouts import TOPIC_SEP, VIDEO
 from tallymill.sources.outputs import write_key_value
@@ -34,7 +33,7 @@ def top_categories(
         videos = run.accept(VIDEO.read(spark, source))
         split_on = TOPIC_SEP if by_topic else None
         best = checkpoint(top_groups_by_mean(videos, "category", "rating", k, split_on, digits))
-        write_key_value(best.orderBy(F.desc("place")), output, "category", "avg_rating")
+        write_key_value(last_place_first(best), output, "category", "avg_rating")
     return best.drop("n")
 
 

@@ -13,7 +13,9 @@ from tallymill.operators.clustering import assign_clusters, mean_vectors
 from tallymill.operators.neighbours import knn_join, nearest_others
 from tallymill.operators.ranking import TIE_DECIMALS, top_k
 from tallymill.operators.seeding import seed_centres
-from tallymill.plans.scratch import cached
+from tallymill.plans.scratch import cached, materialize
+
+_ANY_SHAPE = -1
 
 
 def knn_classify(train: DataFrame, queries: DataFrame, key: str, k: int) -> DataFrame:
@@ -71,12 +73,14 @@ def train_prototypes(
         centres = seed_centres(train, "features", shapes)
         if not len(centres):
             return label_means(train)
-    by_shape = mean_vectors(assign_clusters(train, "features", centres), ["label", "cluster"], "features")
-    leader = F.max("n").over(Window.partitionBy("cluster"))
-    is_common = (F.col("n") >= min_support) & (F.col("n") >= leader / 10)
-    looks = by_shape.withColumn("_common", is_common).where("_common").drop("_common")
-    means = mean_vectors(train, "label", "features").withColumn("cluster", F.lit(-1))
-    kept = top_k(means.unionByName(looks), "n", max_prototypes, ["label", "cluster"])
+        shaped = assign_clusters(train, "features", centres)
+        shaped = shaped.withColumn("shape", F.explode(F.array("cluster", F.lit(_ANY_SHAPE))))
+        means = materialize(mean_vectors(shaped, ["label", "shape"], "features"))
+
+    largest = means.groupBy("shape").agg(F.max("n").alias("largest"))
+    is_common = F.col("n") >= F.greatest(F.lit(min_support), F.col("largest") / 10)
+    useful = means.join(F.broadcast(largest), "shape").where(is_common | (F.col("shape") == _ANY_SHAPE))
+    kept = top_k(useful, "n", max_prototypes, ["label", "shape"])
     return kept.select(F.col("place").alias("prototype"), "label", "n", "features")
 
 

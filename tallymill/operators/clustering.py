@@ -7,9 +7,12 @@ way an iteration is one pass that shuffles no points: only k sums leave each tas
 Distance is Euclidean. A tie goes to the highest cluster, and an empty cluster keeps its centre.
 """
 
+import json
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, zip_longest
 from operator import and_
 
 import numpy as np
@@ -17,7 +20,7 @@ import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from tallymill.functions.columns import Names, as_names
 from tallymill.functions.numbers import is_finite
@@ -26,8 +29,8 @@ from tallymill.plans.scratch import cached
 
 Features = str | Sequence[str]
 
-# With more centre coordinates than this, generated code grows too large for the JVM to compile.
-_MOST_INLINED_COORDINATES = 96
+# With more centre coordinates than this, rows get too wide for Spark to generate code for them.
+_MOST_JVM_COORDINATES = 48
 
 
 @dataclass(frozen=True)
@@ -83,13 +86,13 @@ def assign_clusters(points: DataFrame, features: Features, centres: ArrayLike) -
     Both are null for a null vector, and for a row with a feature column that is not finite.
     """
     centres = _checked(centres, features)
-    if _is_inlined(features, [centres]):
+    if _is_in_jvm(features, [centres]):
         nearest = _with_nearest(points, features, [centres])
         is_point = all_finite(features)
         return nearest.select(
             *points.columns,
-            F.when(is_point, F.col("_cluster0")).alias("cluster"),
-            F.when(is_point, F.sqrt("_squared0")).alias("distance"),
+            F.when(is_point, F.col("_cluster")).alias("cluster"),
+            F.when(is_point, F.sqrt("_squared")).alias("distance"),
         )
 
     @F.arrow_udf("cluster int, distance double")
@@ -160,7 +163,10 @@ def centres_table(
 
 
 def mean_vectors(df: DataFrame, keys: Names, features: str) -> DataFrame:
-    """The size ``n`` and the position-wise mean vector of each group, however many there are."""
+    """The size ``n`` and the position-wise mean vector of each group, however many there are.
+
+    Only one sum per group and batch is shuffled, and a group's sums are added as they stream in.
+    """
     keys = as_names(keys)
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,16 +177,20 @@ def mean_vectors(df: DataFrame, keys: Names, features: str) -> DataFrame:
             matrix = as_matrix(batch[features])[rows.flatten().to_numpy()]
             sums = group_sums(matrix, rows.value_parent_indices().to_numpy(), len(groups))
             partial = groups.select(keys).append_column("n", rows.value_lengths().cast(pa.int64()))
-            yield from partial.append_column("sums", as_vectors(sums)).to_batches()
-
-    schema = StructType([*df.select(*keys).schema, *StructType.fromDDL("n long, sums array<double>")])
+            yield from partial.append_column(features, as_vectors(sums)).to_batches()
+
+    def merge(partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size, total = 0, 0.0
+        for batch in partials:
+            size += batch["n"].sum().as_py()
+            total += as_matrix(batch[features]).sum(axis=0, keepdims=True)
+            key = batch.select(keys).slice(0, 1)
+        yield key.append_column("n", pa.array([size])).append_column(features, as_vectors(total / size))
+
+    schema = StructType(df.select(*keys).schema.fields)
+    schema = schema.add("n", LongType()).add(features, ArrayType(DoubleType()))
     partials = df.select(*keys, features).mapInArrow(sum_batches, schema)
-    elements = partials.select(*keys, "n", F.posexplode("sums").alias("pos", "sum"))
-    means = elements.groupBy(*keys, "pos").agg(
-        F.sum("n").alias("n"), (F.sum("sum") / F.sum("n")).alias("mean")
-    )
-    vector = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
-    return means.groupBy(*keys).agg(F.max("n").alias("n"), vector.alias(features))
+    return partials.groupBy(*keys).applyInArrow(merge, schema)
 
 
 def as_vector(features: Features) -> Column:
@@ -199,74 +209,85 @@ def _checked(centres: ArrayLike, features: Features) -> np.ndarray:
     return centres
 
 
-def _is_inlined(features: Features, models: Sequence[np.ndarray]) -> bool:
-    return not isinstance(features, str) and sum(m.size for m in models) <= _MOST_INLINED_COORDINATES
+def _is_in_jvm(features: Features, models: Sequence[np.ndarray]) -> bool:
+    return not isinstance(features, str) and max(m.size for m in models) <= _MOST_JVM_COORDINATES
 
 
 def _update(points: DataFrame, features: Features, models: Sequence[np.ndarray]) -> list[Step]:
-    """Both ways of summing give a row per cluster of all models: size, cost, coordinate sums."""
-    summing = _sum_columns if _is_inlined(features, models) else _sum_vectors
-    ends = np.cumsum([len(centres) for centres in models])
+    # For each model and cluster: its size, its cost, and the sum of each coordinate.
+    totals = np.zeros((len(models), max(map(len, models)), 2 + models[0].shape[1]))
+    add_up = _sum_columns if _is_in_jvm(features, models) else _sum_vectors
+    add_up(points, features, models, totals)
     steps = []
-    for centres, totals in zip(models, np.split(summing(points, features, models), ends[:-1])):
-        sizes, costs, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
+    for centres, of_model in zip(models, totals, strict=True):
+        sizes, costs, sums = np.split(of_model[: len(centres)], [1, 2], axis=1)
         means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
         moved = np.linalg.norm(means - centres, axis=1)
-        steps.append(Step(means, sizes.ravel().astype(np.int64), moved, costs))
+        steps.append(Step(means, sizes.ravel().astype(np.int64), moved, costs.ravel()))
     return steps
 
 
 def _with_nearest(points: DataFrame, axes: Sequence[str], models: Sequence[np.ndarray]) -> DataFrame:
-    """Add ``_cluster<m>`` and ``_squared<m>`` for each model m, counting clusters across models.
+    """Each point once per ``_model``, with its nearest ``_cluster`` and the ``_squared`` distance.
 
-    The expressions are SQL text, because building them column by column for every iteration would
-    take longer than a pass over a few million points.
+    Centres enter as data rather than as constants, so all iterations share the same compiled code.
+    Smaller models are padded with NaN, which is never nearest. The expressions are SQL text,
+    because building them column by column takes longer than a pass over a million points.
     """
-    squared, smallest, chosen, first = [], [], [], 0
-    for model, centres in enumerate(models):
-        clusters = range(first, first + len(centres))
-        first = clusters.stop
-        for cluster, centre in zip(clusters, centres.tolist(), strict=True):
-            gaps = [f"(`{axis}` - double('{at!r}'))" for axis, at in zip(axes, centre, strict=True)]
-            squared.append(" + ".join(f"{gap} * {gap}" for gap in gaps) + f" AS _to{cluster}")
-        to_all = ", ".join(f"_to{cluster}" for cluster in clusters)
-        smallest.append(f"least({to_all}, double('inf')) AS _squared{model}")
-        cases = " ".join(f"WHEN _to{cluster} THEN {cluster}" for cluster in reversed(clusters))
-        chosen.append(f"CASE _squared{model} {cases} ELSE {clusters[-1]} END AS _cluster{model}")
-    return points.selectExpr("*", *squared).selectExpr("*", *smallest).selectExpr("*", *chosen)
-
-
-def _sum_columns(points: DataFrame, axes: Sequence[str], models: Sequence[np.ndarray]) -> np.ndarray:
-    choices = ", ".join(f"_cluster{model}, _squared{model}" for model in range(len(models)))
-    assigned = _with_nearest(points, axes, models).select(
-        *axes, F.expr(f"stack({len(models)}, {choices}) AS (_cluster, _squared)")
+    clusters = range(max(map(len, models)))
+    names = [[f"_centre{cluster}_{at}" for at in range(len(axes))] for cluster in clusters]
+    columns = ["_model", *chain(*names)]
+    rows = [
+        dict(zip_longest(columns, [model, *centres.ravel().tolist()], fillvalue=math.nan))
+        for model, centres in enumerate(models)
+    ]
+    row_type = ", ".join(["_model int", *(f"{name} double" for name in columns[1:])])
+    with_centres = points.select(
+        "*", F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{row_type}>>"))
     )
+
+    distances = []
+    for cluster in clusters:
+        gaps = [f"(`{axis}` - {name})" for axis, name in zip(axes, names[cluster], strict=True)]
+        distances.append(" + ".join(f"{gap} * {gap}" for gap in gaps) + f" AS _to{cluster}")
+    to_all = ", ".join(f"_to{cluster}" for cluster in clusters)
+    cases = " ".join(f"WHEN _to{cluster} THEN {cluster}" for cluster in reversed(clusters))
+    return (
+        with_centres.selectExpr("*", *distances)
+        .drop(*columns[1:])
+        .selectExpr("*", f"least({to_all}, double('inf')) AS _squared")
+        .selectExpr("*", f"CASE _squared {cases} END AS _cluster")
+    )
+
+
+def _sum_columns(
+    points: DataFrame, axes: Sequence[str], models: Sequence[np.ndarray], totals: np.ndarray
+) -> None:
     sums = ", ".join(f"sum(double(`{axis}`))" for axis in axes)
-    summary = assigned.groupBy("_cluster").agg(F.expr(f"array(count(*), sum(_squared), {sums})"))
-    totals = np.zeros((sum(map(len, models)), 2 + len(axes)))
-    for cluster, row in summary.collect():
-        totals[cluster] = row
-    return totals
+    grouped = _with_nearest(points, axes, models).groupBy("_model", "_cluster")
+    for model, cluster, row in grouped.agg(F.expr(f"array(count(*), sum(_squared), {sums})")).collect():
+        if cluster is not None:
+            totals[model, cluster] = row
 
 
-def _sum_vectors(points: DataFrame, features: Features, models: Sequence[np.ndarray]) -> np.ndarray:
-    shape = (sum(map(len, models)), 2 + models[0].shape[1])
+def _sum_vectors(
+    points: DataFrame, features: Features, models: Sequence[np.ndarray], totals: np.ndarray
+) -> None:
+    shape = totals.shape
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape)
+        partial = np.zeros(shape)
         for batch in batches:
             matrix = as_matrix(batch[0])
-            totals += np.vstack([_sum_block(matrix, centres) for centres in models])
-        slots = np.flatnonzero(totals)
-        yield pa.record_batch({"slot": slots, "value": totals.flat[slots]})
+            for model, centres in enumerate(models):
+                partial[model, : len(centres)] += _sum_block(matrix, centres)
+        slots = np.flatnonzero(partial)
+        yield pa.record_batch({"slot": slots, "value": partial.flat[slots]})
 
-    partials = points.select(as_vector(features).alias("vector")).mapInArrow(
-        sum_partition, "slot long, value double"
-    )
+    vectors = points.select(as_vector(features).alias("vector"))
+    partials = vectors.mapInArrow(sum_partition, "slot long, value double")
     slots, values = partials.groupBy("slot").sum("value").toArrow().columns
-    totals = np.zeros(shape)
     totals.flat[slots.to_numpy()] = values.to_numpy()
-    return totals
 
 
 def _sum_block(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:

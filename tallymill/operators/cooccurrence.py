@@ -40,51 +40,70 @@ def top_partners(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
     require_k(k)
     budget = HOT_KEY_ROWS.get(df.sparkSession)
     piece = math.isqrt(budget)
-    named = df.select(F.col(group).alias("group"), F.col(item).cast("long").alias("item"))
-    links = materialize(named.dropna().distinct())
-    sizes = materialize(links.groupBy("group").agg(F.count("*").alias("size")))
-    broadest = sizes.where(F.col("size") > 4 * piece).orderBy(F.desc("size")).limit(_MOST_BROAD_GROUPS)
-    broad = [row.group for row in broadest.collect()]
-
-    links = many_to_one_join(links, sizes, "group").withColumn("bit", _bit_of_group(broad))
-    volume = F.sum(F.when(F.col("bit") == 0, F.col("size")).otherwise(0))
-    items = links.groupBy("item").agg(F.bit_or("bit").alias("mask"), (volume > budget).alias("hot"))
-    items = materialize(items)
-    visits = _lists_received(many_to_one_join(links.where(F.col("bit") == 0), items, "item"), piece)
-
-    counts = _count_in_tasks(visits.where(~F.col("hot")), k)
-    counts = counts.unionByName(_count_by_aggregate(visits.where("hot")))
+    links = df.select(F.col(group).alias("group"), F.col(item).cast("long").alias("item")).dropna()
+
+    # Sizes only decide which way a group takes, so rough ones will do.
+    sizes = links.groupBy("group").agg(F.approx_count_distinct("item", 0.2).alias("size"))
+    long_groups = materialize(sizes.where(F.col("size") > piece))
+    broadest = long_groups.where(F.col("size") > 4 * piece).orderBy(F.desc("size"))
+    broad = [row.group for row in broadest.take(_MOST_BROAD_GROUPS)]
+
     if broad:
-        counts = counts.unionByName(_partners_by_mask(items, k))
+        masks = materialize(_masks(links, broad))
+        links = many_to_one_join(links.where(~F.col("group").isin(broad)), masks, "item", "left")
+        counts = _count_partners(_lists(links.fillna({"mask": 0}), long_groups, piece), budget, k)
+        counts = counts.unionByName(_partners_by_mask(masks, k))
         counts = counts.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+    else:
+        counts = _count_partners(_lists(links.withColumn("mask", F.lit(0)), long_groups, piece), budget, k)
     best = top_k_per_group(counts, "item", [F.desc("shared"), "partner"], k)
     return best.withColumnRenamed("item", item)
 
 
-def _bit_of_group(broad: list) -> Column:
+def _masks(links: DataFrame, broad: list) -> DataFrame:
+    """For each item of a broad group, a ``mask`` with one bit for each such group that it is in."""
     bits = [F.when(F.col("group") == group, 1 << place) for place, group in enumerate(broad)]
-    return F.coalesce(*bits, F.lit(0))
+    in_broad = links.where(F.col("group").isin(broad))
+    return in_broad.groupBy("item").agg(F.bit_or(F.coalesce(*bits)).alias("mask"))
 
 
-def _lists_received(links: DataFrame, piece: int) -> DataFrame:
-    """A row for each item and each piece of the list of each of its groups, as ``partners``."""
-    links = materialize(links)
+def _lists(links: DataFrame, long_groups: DataFrame, piece: int) -> DataFrame:
+    """Each group's distinct items as ``partners``, with their ``masks``.
+
+    A long group has several such rows, each with the ``size`` of the whole. Otherwise that is null.
+    """
+    sized = many_to_one_join(links, long_groups, "group", "left")
     part = F.pmod(F.hash("item"), F.ceil(F.col("size") / piece))
-    entry = F.struct(F.col("item").alias("partner"), F.col("mask").alias("partner_mask"))
-    lists = links.groupBy("group", part).agg(F.collect_list(entry).alias("partners"))
-    lists = materialize(lists.select("group", "partners"))
-    return many_to_many_join(links.select("group", "item", "mask", "hot"), lists, "group")
+    lists = sized.groupBy("group", "size", part).agg(F.collect_set(F.struct("item", "mask")).alias("set"))
+    partners, masks = F.col("set.item").alias("partners"), F.col("set.mask").alias("masks")
+    return materialize(lists.select("group", "size", partners, masks))
+
+
+def _count_partners(lists: DataFrame, budget: int, k: int) -> DataFrame:
+    """Exact counts that include each item's k best among the partners on its lists."""
+    member = F.inline(F.arrays_zip("partners", "masks")).alias("item", "mask")
+    whole, pieces = lists.where(F.isnull("size")), lists.where(F.isnotnull("size"))
+    across_pieces = many_to_many_join(pieces, pieces.select("group", member), "group")
+    visits = whole.select("*", member).unionByName(across_pieces).drop("group", "size")
+
+    received = lists.select(member, F.coalesce("size", F.size("partners")).alias("entries"))
+    volumes = received.groupBy("item").agg(F.sum("entries").alias("volume"))
+    hot_items = materialize(volumes.where(F.col("volume") > budget))
+    visits = many_to_one_join(visits, hot_items, "item", "left")
+    counts = _count_in_tasks(visits.where(F.isnull("volume")).drop("volume"), k)
+    return counts.unionByName(_count_by_aggregate(visits.where(F.isnotnull("volume"))))
 
 
 def _count_by_aggregate(visits: DataFrame) -> DataFrame:
-    met = visits.select("item", "mask", F.inline("partners")).where(F.col("item") != F.col("partner"))
+    partner = F.inline(F.arrays_zip("partners", "masks")).alias("partner", "partner_mask")
+    met = visits.select("item", "mask", partner).where(F.col("item") != F.col("partner"))
     in_broad_groups = F.max(F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask"))))
     return met.groupBy("item", "partner").agg((F.count("*") + in_broad_groups).alias("shared"))
 
 
 def _count_in_tasks(visits: DataFrame, k: int) -> DataFrame:
-    by_item = visits.select("item", "mask", "partners").repartition(task_slots(visits.sparkSession), "item")
-    return by_item.sortWithinPartitions("item").mapInArrow(partial(_count_batches, k=k), _COUNTS)
+    by_item = visits.repartition(task_slots(visits.sparkSession), "item").sortWithinPartitions("item")
+    return by_item.mapInArrow(partial(_count_batches, k=k), _COUNTS)
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -104,7 +123,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
 def _best_partners(visits: pa.Table, k: int) -> pa.RecordBatch:
     lists = visits["partners"].combine_chunks()
     visit = np.arange(len(lists)).repeat(lists.value_lengths().to_numpy())
-    met, met_masks = (column.to_numpy() for column in lists.flatten().flatten())
+    met, met_masks = lists.flatten().to_numpy(), visits["masks"].combine_chunks().flatten().to_numpy()
     items, item_masks, item_codes = _encode(visits["item"].to_numpy(), visits["mask"].to_numpy())
     partners, partner_masks, partner_codes = _encode(met, met_masks)
 
@@ -127,13 +146,12 @@ def _encode(ids: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return distinct, mask_of, codes
 
 
-def _partners_by_mask(items: DataFrame, k: int) -> DataFrame:
+def _partners_by_mask(masked: DataFrame, k: int) -> DataFrame:
     """Each item's best partners if only the broad groups counted.
 
     Any other partner met only in broad groups ranks below these. Within a class of equal masks the
     k + 1 smallest ids beat the rest, so the classes can be compared locally.
     """
-    masked = items.where(F.col("mask") != 0).select("mask", "item")
     leaders = top_k_per_group(masked, "mask", ["item"], k + 1).toArrow().sort_by("item")
     masks, ids = leaders["mask"].to_numpy(), leaders["item"].to_numpy()
     best = {"mask": [], "partner": [], "shared": []}
@@ -143,6 +161,6 @@ def _partners_by_mask(items: DataFrame, k: int) -> DataFrame:
         best["mask"] += [int(mask)] * len(top)
         best["partner"] += ids[top].tolist()
         best["shared"] += shared[top].tolist()
-    by_class = small_table(items.sparkSession, best, "mask int, partner long, shared long")
+    by_class = small_table(masked.sparkSession, best, "mask int, partner long, shared long")
     paired = masked.join(F.broadcast(by_class), "mask").drop("mask")
     return paired.where(F.col("item") != F.col("partner"))

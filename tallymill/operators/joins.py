@@ -1,11 +1,14 @@
 """Equi-joins for two large sides, where one key may hold a large share of the rows."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_names
 from tallymill.operators.aggregates import partial_sums
-from tallymill.plans.skew import many_to_many_join, many_to_one_join
+from tallymill.plans.skew import key_counts, many_to_many_join, many_to_one_join
 
 
 def inner_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
@@ -14,31 +17,69 @@ def inner_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     return many_to_many_join(left.dropna(subset=on), right.dropna(subset=on), on)
 
 
+def join_audit(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
+    """What joining would do, worked out from key counts alone.
+
+    Keys are classed by their ``match``: ``null_key``, ``left_only``, ``right_only``, ``single``
+    right row or ``repeated`` right rows. Each class has its number of ``keys``, ``left_rows`` and
+    ``right_rows``, and the ``joined_rows`` of an inner join.
+    """
+    left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
+    has_null = reduce(or_, map(F.isnull, as_names(on)))
+    match = (
+        F.when(has_null, "null_key")
+        .when(right_rows == 0, "left_only")
+        .when(left_rows == 0, "right_only")
+        .when(right_rows == 1, "single")
+        .otherwise("repeated")
+    )
+    classes = key_counts(left, right, on).groupBy(match.alias("match"))
+    return classes.agg(
+        F.count("*").alias("keys"),
+        F.sum(left_rows).alias("left_rows"),
+        F.sum(right_rows).alias("right_rows"),
+        F.sum(F.when(has_null, 0).otherwise(left_rows * right_rows)).alias("joined_rows"),
+    )
+
+
 def lookup_join(
-    left: DataFrame,
-    lookup: DataFrame,
-    on: Names,
-    value: str,
-    default: object = "",
-    found: str | None = None,
-    strategy: str | None = None,
+    left: DataFrame, lookup: DataFrame, on: Names, value: str, default: object = ""
 ) -> DataFrame:
     """Give every left row, exactly once, the ``value`` that the lookup has for its key.
 
-    Of several values the greatest is taken, so the result does not depend on row order. Without a
-    non-null one the row gets ``default``. ``found`` names a column telling if the key was listed.
+    Without a non-null value the row gets ``default``.
     """
-    entries = lookup.groupBy(*as_names(on)).agg(F.max(value).alias(value))
-    joined = many_to_one_join(left, entries.withColumn("_found", F.lit(True)), on, "left", strategy)
-    flag = [F.isnotnull("_found").alias(found)] if found else []
-    return joined.select(*left.columns, F.coalesce(value, F.lit(default)).alias(value), *flag)
+    return join_entries(left, lookup_entries(lookup, on, value), on, value, default)
 
 
 def merge_lookup_join(
     left: DataFrame, lookup: DataFrame, on: Names, value: str, default: object = ""
 ) -> DataFrame:
     """``lookup_join`` by sort and merge, which never holds either side in memory."""
-    return lookup_join(left, lookup, on, value, default, strategy="merge")
+    return join_entries(left, lookup_entries(lookup, on, value), on, value, default, merge=True)
+
+
+def lookup_entries(lookup: DataFrame, on: Names, value: str) -> DataFrame:
+    """One row per key. Of several values the greatest is taken, so row order does not matter."""
+    return lookup.groupBy(*as_names(on)).agg(F.max(value).alias(value))
+
+
+def join_entries(
+    left: DataFrame,
+    entries: DataFrame,
+    on: Names,
+    value: str,
+    default: object = "",
+    found: str | None = None,
+    merge: bool = False,
+) -> DataFrame:
+    """``lookup_join`` against prepared ``lookup_entries``, for a lookup that is used many times.
+
+    ``found`` names a column that tells whether the key is listed at all.
+    """
+    joined = many_to_one_join(left, entries.withColumn("_found", F.lit(True)), on, "left", merge)
+    flag = [F.isnotnull("_found").alias(found)] if found else []
+    return joined.select(*left.columns, F.coalesce(value, F.lit(default)).alias(value), *flag)
 
 
 def join_aggregate(

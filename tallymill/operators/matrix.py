@@ -123,10 +123,10 @@ def power_iteration(a: DataFrame, iterations: int) -> DataFrame:
         links, keys = place_left(links, grid, "j"), keys + GRID
 
     vector = indices.withColumn("weight", F.lit(1.0))
-    with cached(links.repartition(*keys)) as links:
+    with cached(links.repartition(*keys).sortWithinPartitions(*keys)) as links:
         for step in range(1, iterations + 1):
             copies = vector if grid is None else place_right(vector, grid, "j")
-            terms = links.join(copies.hint("shuffle_hash"), keys)
+            terms = links.join(copies.hint("merge"), keys)
             vector = terms.groupBy(F.col("i").alias("j")).agg(
                 F.sum(F.col("v") * F.col("weight")).alias("weight")
             )

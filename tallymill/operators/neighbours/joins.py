@@ -115,7 +115,7 @@ def _self_join(
     searched = top_k_per_group(candidates, key, ["score", _OTHER + key], k)
 
     members = F.sort_array(F.collect_list(F.struct(*as_other))).alias("_members")
-    heaps = points.where("_in_heap").groupBy(*position).agg(members)
+    heaps = materialize(points.where("_in_heap").groupBy(*position).agg(members))
     fellows = F.slice(F.filter("_members", lambda member: member[_OTHER + key] != F.col(key)), 1, k)
     heaped = (
         many_to_one_join(df, heaps, position)

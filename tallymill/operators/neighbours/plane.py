@@ -10,10 +10,14 @@ Dense clumps so get fine grids and lonely points coarse ones. Only a bounded num
 look into any one square, or they would have given each other tighter bounds.
 """
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallymill.functions.vectors import vector_literal
 from tallymill.plans.scratch import materialize
@@ -25,7 +29,20 @@ _GRID_RATIO = 4.0
 # Below this distance squares underflow, and a computed distance of 0 may be a real one.
 _SMALLEST_REACH = 1e-150
 
+_CURVE_STEPS_PER_NEIGHBOUR = 4
+
+# Half the mantissa bits of a double, and the number of its exponents.
 _HALF_MANTISSA = 26
+_EXPONENTS = 2048
+
+# Shifts and masks that put a zero bit before each bit of a 32-bit number.
+_BIT_SPREADING = [
+    (16, 0x0000FFFF0000FFFF),
+    (8, 0x00FF00FF00FF00FF),
+    (4, 0x0F0F0F0F0F0F0F0F),
+    (2, 0x3333333333333333),
+    (1, 0x5555555555555555),
+]
 
 
 def plane_candidates(
@@ -50,7 +67,8 @@ def plane_candidates(
         .withColumns({"_column": _square(F.col("_x")), "_row": _square(F.col("_y"))})
     )
     pairs = many_to_one_join(placed, probes, ["_side", "_column", "_row"])
-    squared = _squared_length(F.col(x) - F.col("_x"), F.col(y) - F.col("_y"))
+    dx, dy = F.col(x) - F.col("_x"), F.col(y) - F.col("_y")
+    squared = dx * dx + dy * dy
     carried = [name for name in (*points.columns, *others.columns) if name not in (x, y)]
     return pairs.where(squared <= F.col("_bound")).select(
         *carried, F.sqrt(squared).alias("distance"), squared.alias("score")
@@ -59,33 +77,41 @@ def plane_candidates(
 
 def _with_bound(points: DataFrame, x: str, y: str, k: int) -> DataFrame:
     """Add a squared distance within which each point has k others, infinite if none is found."""
-    on_curve = points.withColumn("_z", _z_order(F.col(x), F.col(y)))
-    stretches = on_curve.repartitionByRange("_z").withColumn("_stretch", F.spark_partition_id())
-    around = Window.partitionBy("_stretch").orderBy("_z").rowsBetween(-2 * k, 2 * k)
-    nearby = F.collect_list(F.struct(x, y)).over(around)
-    squared = F.transform(nearby, lambda p: _squared_length(F.col(x) - p[x], F.col(y) - p[y]))
-    bound = F.coalesce(F.get(F.sort_array(squared), k), F.lit(math.inf))
-    return stretches.select(*points.columns, bound.alias("_bound"))
+    steps = _CURVE_STEPS_PER_NEIGHBOUR * k
+
+    def add_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = nowhere = np.full((steps, 2), np.inf)
+        for batch in batches:
+            here = np.column_stack([batch[x], batch[y]])
+            stretch = np.vstack([before, here, nowhere])
+            before = stretch[len(here) : len(here) + steps]
+            gaps = sliding_window_view(stretch, 2 * steps + 1, axis=0) - here[:, :, None]
+            squared = gaps[:, 0] * gaps[:, 0] + gaps[:, 1] * gaps[:, 1]
+            yield batch.append_column("_bound", pa.array(np.partition(squared, k, axis=1)[:, k]))
+
+    along_curve = _with_z_order(points, x, y).orderBy("_ring", "_high", "_low", x, y)
+    schema = StructType([*points.schema, StructField("_bound", DoubleType())])
+    return along_curve.select(*points.columns).mapInArrow(add_bounds, schema)
 
 
-def _z_order(x: Column, y: Column) -> Column:
-    """A sort key along a Z-order curve over the whole plane.
+def _with_z_order(points: DataFrame, x: str, y: str) -> DataFrame:
+    """Add the sort keys ``_ring``, ``_high`` and ``_low`` of a Z-order curve over the whole plane.
 
-    Precision is relative to each point's own size, so no far outlier can squeeze the rest together.
+    A ring holds a quadrant's points whose larger coordinate has the same binary exponent. Precision
+    is so relative to each point's own size, and no far outlier can squeeze the rest together.
     """
-    size = F.greatest(F.abs(x), F.abs(y), F.lit(_SMALLEST_REACH))
-    exponent = F.floor(F.log2(size))
+    exponent = F.floor(F.log2(F.greatest(F.abs(x), F.abs(y), F.lit(_SMALLEST_REACH))))
+    quadrant = 2 * (F.col(x) < 0).cast("int") + (F.col(y) < 0).cast("int")
     unit = F.pow(F.lit(2.0), exponent + 1 - 2 * _HALF_MANTISSA)
-    column, row = F.floor(F.abs(x) / unit), F.floor(F.abs(y) / unit)
-    high = _interleave(F.shiftright(column, _HALF_MANTISSA), F.shiftright(row, _HALF_MANTISSA))
-    low = _interleave(column % (1 << _HALF_MANTISSA), row % (1 << _HALF_MANTISSA))
-    return F.struct(x < 0, y < 0, exponent, high, low, x, y)
+    rows = points.withColumns({"_ring": quadrant * _EXPONENTS + exponent, "_unit": unit})
+    rows = rows.withColumns({"_x": F.floor(F.abs(x) / rows["_unit"]), "_y": F.floor(F.abs(y) / rows["_unit"])})
 
-
-def _interleave(a: Column, b: Column) -> Column:
-    """Reading binary digits as base 4 leaves a gap beside each for the other number's digit."""
-    spaced_a, spaced_b = (F.conv(F.bin(bits), 4, 10).cast("bigint") for bits in (a, b))
-    return 2 * spaced_a + spaced_b
+    halves = {f"{axis}_high": F.shiftright(axis, _HALF_MANTISSA) for axis in ("_x", "_y")}
+    halves |= {f"{axis}_low": F.col(axis) % (1 << _HALF_MANTISSA) for axis in ("_x", "_y")}
+    rows = rows.withColumns(halves)
+    for shift, mask in _BIT_SPREADING:
+        rows = rows.withColumns({h: F.expr(f"({h} | shiftleft({h}, {shift})) & {mask}") for h in halves})
+    return rows.selectExpr("*", "2 * _x_high + _y_high AS _high", "2 * _x_low + _y_low AS _low")
 
 
 def _square(coordinate: Column) -> Column:
@@ -96,7 +122,3 @@ def _square(coordinate: Column) -> Column:
 def _squares_in_reach(axis: str) -> Column:
     at, reach = F.col(axis), F.col("_reach")
     return F.explode(F.array_distinct(F.array(_square(at - reach), _square(at), _square(at + reach))))
-
-
-def _squared_length(dx: Column, dy: Column) -> Column:
-    return dx * dx + dy * dy

@@ -87,6 +87,11 @@ def leaderboard(rated: DataFrame, key: str, k: int) -> DataFrame:
     return best.withColumn("avg_rating", round_half_up("avg_rating", 1))
 
 
+def last_place_first(best: DataFrame) -> DataFrame:
+    """The k rows of a ranking in reverse order, as one partition."""
+    return best.coalesce(1).sortWithinPartitions(F.desc("place"))
+
+
 def _first_rows(df: DataFrame, keys: list[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= k)

@@ -90,10 +90,12 @@ def _fit_sample(
     sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
 ) -> tuple[float, np.ndarray]:
     """Weighted k-means++ and a few iterations. Returns the cost and the centres."""
+    targets = Targets(sample)
     chosen, odds, squared = [], weights, np.full(len(sample), np.inf)
     while len(chosen) < k and odds.any():
         chosen.append(sample[rng.choice(len(sample), p=odds / odds.sum())])
-        squared = np.minimum(squared, np.square(sample - chosen[-1]).sum(axis=1))
+        to_chosen, error = targets.squared_distances(chosen[-1][None])
+        squared = np.minimum(squared, np.where(to_chosen > error, to_chosen, 0)[0])
         odds = weights * squared
 
     centres, cost = np.array(chosen), odds.sum()

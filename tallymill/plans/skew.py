@@ -51,22 +51,25 @@ def place_right(df: DataFrame, grid: DataFrame, on: Names) -> DataFrame:
 
 
 def many_to_one_join(
-    rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner", strategy: str | None = None
+    rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner", merge: bool = False
 ) -> DataFrame:
-    """Join rows with hot keys to a side that has only one or a few rows for each key.
+    """An ``inner`` or ``left`` join of rows with hot keys to a side with few rows for each key.
 
-    A lookup within Spark's broadcast threshold needs no shuffle and so no care. ``how`` is
-    ``inner`` or ``left``. ``strategy`` is a join hint, such as ``merge``, that forces a shuffle.
+    A lookup within Spark's broadcast threshold needs no shuffle and so no care, unless ``merge``
+    asks for a sort-merge join regardless.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
     on = as_names(on)
-    if strategy is None and fits_broadcast(lookup):
-        return rows.join(lookup, on, how)
+    if not merge and fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    if not merge and how == "left" and fits_broadcast(rows):
+        # Spark cannot broadcast the kept side, and would shuffle the whole lookup for a few rows.
+        lookup = lookup.join(F.broadcast(rows.select(*on).distinct()), on, "left_semi")
     grid = lookup_grid(rows, on)
     if grid is not None:
         rows, lookup, on = place_left(rows, grid, on), place_right(lookup, grid, on), on + GRID
-    return rows.join(lookup.hint(strategy) if strategy else lookup, on, how).drop(*GRID)
+    return rows.join(lookup.hint("merge") if merge else lookup, on, how).drop(*GRID)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
@@ -122,7 +125,7 @@ def _place(df: DataFrame, grid: DataFrame, on: list[str], own: str, other: str)
     is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on]
     parts, copies = (F.coalesce(name, F.lit(1)) for name in ("_parts", "_copies"))
     # The partition number spreads identical rows too, and a retried task finds the same part.
-    part = F.pmod(F.hash(*_hashable_columns(df), F.spark_partition_id()), parts)
+    part = (F.pmod(F.hash(*_hashable_columns(df)), parts) + F.spark_partition_id()) % parts
     placed = df.join(F.broadcast(grid), is_hot, "left").withColumn(f"_{own}_part", part)
     return placed.select(
         *df.columns,

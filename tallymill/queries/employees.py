@@ -40,6 +40,16 @@ def export_employee_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_employees(spark, table, new_output(spark), new_output(spark))
 
 
+def high_earners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and salary of every payroll record of at least 3,500,000, filtered in the scan."""
+    return jobs.select_high_earners(read_table(spark, data_dir, "employees"))
+
+
+def top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best-paid distinct payroll records."""
+    return jobs.rank_earners(read_table(spark, data_dir, "employees"), 3)
+
+
 def top_earners_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-paid records of each department. Every copy of a record takes a place."""
     employees = read_table(spark, data_dir, "employees").where(F.isnotnull("dept_id"))

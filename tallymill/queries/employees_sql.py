@@ -56,3 +56,11 @@ FROM employees
 WHERE dept_id IS NOT NULL
 QUALIFY salary > dept_mean
 """
+
+HIGH_EARNING_RECORDS = "SELECT emp_id, salary FROM employees WHERE salary >= 3500000"
+
+TOP_EARNING_RECORDS = """
+SELECT row_number() OVER (ORDER BY salary DESC, emp_id, dept_id, emp_info)::INT AS place, *
+FROM (SELECT DISTINCT * FROM employees)
+QUALIFY place <= 3
+"""

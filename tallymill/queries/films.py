@@ -56,6 +56,11 @@ def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_rated(movies, ratings, "movie_id", "genres", jobs.FEATURED_GENRE, 10)
 
 
+def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each genre is listed in the catalogue."""
+    return jobs.count_genres(read_table(spark, data_dir, "movies"))
+
+
 def movie_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each genre that a movie lists, with its position in the list."""
     movies = read_table(spark, data_dir, "movies").where(F.col("genres") != "")

@@ -143,3 +143,9 @@ FROM (SELECT DISTINCT * FROM ratings)
 WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL
 GROUP BY ALL
 """
+
+CATALOGUE_GENRE_COUNTS = f"""
+SELECT genre, count(*) AS movies
+FROM (SELECT unnest({fields("genres", "'|'")}) AS genre FROM movies)
+GROUP BY genre
+"""

@@ -42,6 +42,21 @@ def matrix_multiply_sized_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.multiply_sized(spark, a, b, *DENSE_SIZES, new_output(spark))
 
 
+def load_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of entries loaded from the matrix files."""
+    return jobs.load_matrices(spark, text_folder(spark, data_dir, "matrices"), new_output(spark))
+
+
+def matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plus B plus C."""
+    return matrix.matrix_add(_cells(spark, data_dir, *SQUARE_MATRICES))
+
+
+def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A times B."""
+    return matrix.matrix_multiply(*_each(spark, data_dir, ["a", "b"]))
+
+
 def matrix_cell_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product of all the values that the square matrices hold for each cell."""
     factors = _cells(spark, data_dir, *SQUARE_MATRICES).dropna(subset="v")
@@ -95,4 +110,5 @@ def _cells(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 
 def _each(spark: SparkSession, data_dir: str, names: list[str]) -> list[DataFrame]:
-    return [_cells(spark, data_dir, name) for name in names]
+    cells = read_table(spark, data_dir, "matrix_cells")
+    return [cells.where(F.col("matrix_name") == name) for name in names]

@@ -7,13 +7,13 @@ def _summed(entries: str) -> str:
     return f"(SELECT i, j, sum(v)::BIGINT AS v FROM ({entries}) WHERE v IS NOT NULL GROUP BY i, j)"
 
 
-def _from_files(folder: str, pieces: str, condition: str) -> str:
-    return _summed(f"""
-        SELECT {integer("t[1]", "BIGINT")} AS i, {integer("t[2]", "BIGINT")} AS j,
-               {integer("t[3]", "INT")} AS v
+def _entries(folder: str, pieces: str) -> str:
+    return f"""
+        SELECT file_name AS matrix_name, {integer("t[1]", "BIGINT")} AS i,
+               {integer("t[2]", "BIGINT")} AS j, {integer("t[3]", "INT")} AS v
         FROM (SELECT file_name, {pieces} AS t FROM {lines(folder)})
-        WHERE i IS NOT NULL AND j IS NOT NULL AND {condition}
-    """)
+        WHERE i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL
+    """
 
 
 def _named(name: str) -> str:
@@ -32,17 +32,21 @@ def _weights_after(step: int) -> str:
     )"""
 
 
+LOADED_MATRICES = _entries("matrices", tokens("line"))
+
+_DENSE_ENTRIES = _entries("dense", "string_split(line, ' ')")
+
 _FILE_TERMS = _terms(
-    _from_files("matrices", tokens("line"), "file_name = 'matrix_a'"),
-    _from_files("matrices", tokens("line"), "file_name = 'matrix_b'"),
+    _summed(f"{LOADED_MATRICES} AND matrix_name = 'matrix_a'"),
+    _summed(f"{LOADED_MATRICES} AND matrix_name = 'matrix_b'"),
 )
 
 _DENSE_TERMS = _terms(
-    _from_files("dense", "string_split(line, ' ')", "file_name = 'matrix_a' AND i BETWEEN 0 AND 11"),
-    _from_files("dense", "string_split(line, ' ')", "file_name = 'matrix_b' AND j BETWEEN 0 AND 7"),
+    _summed(f"{_DENSE_ENTRIES} AND matrix_name = 'matrix_a' AND i BETWEEN 0 AND 11"),
+    _summed(f"{_DENSE_ENTRIES} AND matrix_name = 'matrix_b' AND j BETWEEN 0 AND 7"),
 )
 
-SUM_OF_FILES = f"""SELECT * FROM {_from_files("matrices", tokens("line"), "true")}"""
+SUM_OF_FILES = f"SELECT * FROM {_summed(LOADED_MATRICES)}"
 
 PRODUCT_OF_FILES = f"SELECT * FROM {_summed(_FILE_TERMS)}"
 
@@ -94,6 +98,8 @@ SELECT *, cells > 0 AND cells = used_rows * used_columns AS is_dense FROM shapes
 
 _A_TIMES_B = _terms(_named("a"), _named("b"))
 
+PRODUCT = f"SELECT * FROM {_summed(_A_TIMES_B)}"
+
 PRODUCT_PLUS_MATRIX = f"""SELECT * FROM {_summed(_A_TIMES_B + " UNION ALL FROM " + _named("c"))}"""
 
 CHAIN_PRODUCT = f"""SELECT * FROM {_summed(_terms(_summed(_A_TIMES_B), _named("c")))}"""

@@ -25,6 +25,11 @@ def kmeans_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.cluster_points_resumably(spark, source, new_output(spark))
 
 
+def load_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table loaded from the point files."""
+    return jobs.load_points(spark, text_folder(spark, data_dir, "points"), new_output(spark))
+
+
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's nearest grid centre and its distance, both null without a usable position."""
     points = read_table(spark, data_dir, "points")

@@ -4,10 +4,14 @@ from tallymill.queries.shared_sql import decimal, lines, tokens
 
 _TABLE_POINTS = "used AS (FROM points WHERE isfinite(x) AND isfinite(y))"
 
+LOADED_POINTS = f"""
+SELECT file_name, {decimal("t[1]")} AS x, {decimal("t[2]")} AS y
+FROM (SELECT file_name, {tokens("line")} AS t FROM {lines("points")})
+WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
 _FILE_POINTS = f"""used AS MATERIALIZED (
-    SELECT row_number() OVER () AS point_id, {decimal("t[1]")} AS x, {decimal("t[2]")} AS y
-    FROM (SELECT {tokens("line")} AS t FROM {lines("points")})
-    WHERE x IS NOT NULL AND y IS NOT NULL
+    SELECT row_number() OVER () AS point_id, x, y FROM ({LOADED_POINTS})
 )"""
 
 _GRID_START = """centres_0 AS (

@@ -53,3 +53,22 @@ SELECT description, count(*) AS products, count(price) AS priced,
 FROM ({PRODUCT_DESCRIPTIONS})
 GROUP BY description
 """
+
+JOINED_PRODUCTS = """
+SELECT code, product_id, price, description FROM products JOIN product_codes USING (code)
+"""
+
+CODE_MATCHES = """
+WITH p AS (SELECT code, count(*) AS n FROM products GROUP BY code),
+c AS (SELECT code, count(*) AS n FROM product_codes GROUP BY code)
+SELECT CASE WHEN code IS NULL THEN 'null_key'
+            WHEN c.n IS NULL THEN 'left_only'
+            WHEN p.n IS NULL THEN 'right_only'
+            WHEN c.n = 1 THEN 'single'
+            ELSE 'repeated' END AS match,
+       count(*) AS keys, coalesce(sum(p.n), 0)::BIGINT AS products,
+       coalesce(sum(c.n), 0)::BIGINT AS code_records,
+       coalesce(sum(p.n * c.n), 0)::BIGINT AS joined_rows
+FROM p FULL JOIN c USING (code)
+GROUP BY match
+"""

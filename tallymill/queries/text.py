@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import split_fields, tokenize
 from tallymill.jobs import words as jobs
+from tallymill.operators.aggregates import word_count
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.sketches import frequent_items
 from tallymill.plans.shaping import spread
@@ -32,6 +33,12 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.stream_word_counts(spark, source, new_output(spark)).wait()
 
 
+def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each word occurs in the lines of all documents."""
+    texts = spread(read_table(spark, data_dir, "documents").select("text"))
+    return word_count(texts.select(F.explode(F.split("text", r"\r\n?|\n")).alias("line")), "line")
+
+
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least 0.2% of the prose, with counts right to within 0.1% of it."""
     lines = archived_lines(spark, data_dir, "prose")

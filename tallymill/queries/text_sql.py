@@ -33,3 +33,10 @@ FROM delimited
 WHERE sep IS NOT NULL
 GROUP BY ALL
 """
+
+DOCUMENT_WORD_COUNTS = rf"""
+WITH text_lines AS (SELECT unnest(string_split_regex(text, '\r\n?|\n')) AS line FROM documents)
+SELECT word, count(*) AS occurrences
+FROM (SELECT unnest({fields("line", "' '")}) AS word FROM text_lines)
+GROUP BY word
+"""

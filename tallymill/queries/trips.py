@@ -41,6 +41,11 @@ def merge_weekday_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.merge_weekday_totals(spark, source, new_output(spark), history=history)
 
 
+def weekday_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and vehicles per region and weekday in the stored reports."""
+    return jobs.total_by_weekday(jobs.usable_reports(read_table(spark, data_dir, "daily_trips")))
+
+
 def region_weekday_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven rows for every region, so that a weekday without service shows as zeros."""
     reports = jobs.check_reports(read_table(spark, data_dir, "daily_trips").dropna(subset="region"))
@@ -60,7 +65,7 @@ def region_weekday_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_weekday_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's weekday with the most trips, the earliest if tied, and its trips per vehicle."""
-    days = jobs.total_by_weekday(jobs.usable_reports(read_table(spark, data_dir, "daily_trips")))
+    days = weekday_totals(spark, data_dir)
     day_in_week = F.array_position(F.lit(list(WEEKDAYS)), F.col("weekday"))
     busiest = top_k_per_group(days, "region", [F.desc("trips"), day_in_week], 1).drop("place")
     return busiest.withColumn("trips_per_vehicle", F.try_divide("trips", "vehicles"))

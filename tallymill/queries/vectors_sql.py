@@ -10,13 +10,23 @@ WHERE isfinite(x)
 GROUP BY pos
 """
 
-LEAVE_ONE_OUT_PREDICTIONS = """
-WITH elements AS (
+_LABELLED_ELEMENTS = """elements AS (
     SELECT vec_id, label, generate_subscripts(embedding, 1) AS pos, unnest(embedding)::DOUBLE AS x
     FROM embeddings
     WHERE label IS NOT NULL AND len(embedding) = 64
       AND len(list_filter(embedding, lambda e: isfinite(e))) = 64
-),
+)"""
+
+LABEL_SPREAD = f"""
+WITH {_LABELLED_ELEMENTS},
+gaps AS (SELECT vec_id, label, x - avg(x) OVER (PARTITION BY label, pos) AS gap FROM elements)
+SELECT label, count(*) AS n, avg(distance) AS avg_distance, max(distance) AS max_distance
+FROM (SELECT label, sqrt(sum(gap * gap)) AS distance FROM gaps GROUP BY vec_id, label)
+GROUP BY label
+"""
+
+LEAVE_ONE_OUT_PREDICTIONS = f"""
+WITH {_LABELLED_ELEMENTS},
 ranges AS (SELECT pos, min(x) AS low, max(x) - min(x) AS span FROM elements GROUP BY pos),
 scaled AS (
     SELECT vec_id, label, list(if(span = 0, 0, (x - low) / span) ORDER BY pos) AS features

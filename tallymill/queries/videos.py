@@ -28,6 +28,12 @@ def load_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_videos(spark, text_folder(spark, data_dir, "videos"), new_output(spark))
 
 
+def category_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and the mean of the finite ratings in each category."""
+    videos = read_table(spark, data_dir, "videos").where(is_finite("rating"))
+    return aggregates.group_mean(videos, "category", "rating")
+
+
 def merge_partial_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating and length per category, computed from stored per-uploader summaries alone."""
     summaries = jobs.summarise_videos(spark, table_path(data_dir, "videos"), new_output(spark))

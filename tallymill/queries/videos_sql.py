@@ -45,3 +45,10 @@ WHERE isfinite(rating)
 GROUP BY topic
 QUALIFY place <= 10
 """
+
+CATEGORY_MEAN_RATINGS = """
+SELECT category, count(*) AS n, avg(rating) AS avg_rating
+FROM videos
+WHERE isfinite(rating)
+GROUP BY category
+"""

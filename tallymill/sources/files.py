@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallymill.plans.shaping import task_slots
 from tallymill.sources.text import NAME_PREFIX, percent_decode
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -15,30 +16,43 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of a folder, empty files included."""
-    return load_files(spark.read, folder).unionByName(empty_files(spark, folder))
+    scan = _scan(spark.read, folder)
+    return _in_few_tasks(_contents(scan)).unionByName(_unscanned(scan))
 
 
-def load_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The files that Spark's own scan returns, which are those with at least one byte."""
-    return _scan(reader, folder).select(
-        _real_name(F.col("_metadata.file_name")), F.col("content").cast("string")
-    )
+def stream_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    """The same rows as files arrive, except for empty files, for which Spark gives no row."""
+    return _contents(_scan(reader, folder))
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a folder's empty files."""
+    return _unscanned(_scan(spark.read, folder))
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.format("binaryFile").schema(_BINARY_FILE).load(folder)
+
+
+def _contents(scan: DataFrame) -> DataFrame:
+    return scan.select(_real_name(F.col("_metadata.file_name")), F.col("content").cast("string"))
+
+
+def _unscanned(scan: DataFrame) -> DataFrame:
     """The files that Spark lists but gives no row for, because they have no bytes."""
-    scan = _scan(spark.read, folder)
+    spark = scan.sparkSession
     # The listing stays in the JVM: fetching it name by name takes longer than reading the files.
     uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     listing = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
     listed = listing.select(F.substring_index("value", "/", -1).alias("file_name"))
-    unread = listed.join(scan.select("_metadata.file_name"), "file_name", "left_anti")
+    unread = listed.join(_in_few_tasks(scan.select("_metadata.file_name")), "file_name", "left_anti")
     return unread.select(_real_name(F.col("file_name")), F.lit("").alias("content"))
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    return reader.format("binaryFile").schema(_BINARY_FILE).load(folder)
+def _in_few_tasks(files: DataFrame) -> DataFrame:
+    """Spark would start a task for every 32 files, however small they are."""
+    return files.coalesce(task_slots(files.sparkSession))
 
 
 def _real_name(name_in_uri: Column) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tallymill.jobs.employees import HIGH_SALARY
 from tallymill.jobs.run import REJECTED, REJECTED_SCHEMA
 from tallymill.operators.classify import knn_classify
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import join_entries, lookup_entries
 from tallymill.plans.scratch import cached, materialize
 from tallymill.plans.shaping import spread
 from tallymill.sources import tables
 from tallymill.sources.bitmaps import parse_bitmaps
-from tallymill.sources.files import empty_files, load_files
+from tallymill.sources.files import empty_files, stream_files
 from tallymill.sources.layouts import EMPLOYEE_WITH_TEXT_ID
 from tallymill.sources.records import bad_records, good_records
 from tallymill.sources.text import load_lines
@@ -48,10 +48,10 @@ def stream_product_lookup(
     """
     schema = f"{tables.PRODUCTS}, description string, known_code boolean"
     table = VersionedTable(spark, output, schema)
-    lookup = spark.read.parquet(codes)
+    entries = materialize(lookup_entries(spark.read.parquet(codes), "code", "description"))
 
     def store(products: DataFrame, version: int) -> None:
-        described = lookup_join(products, lookup, "code", "description", found="known_code")
+        described = join_entries(products, entries, "code", "description", found="known_code")
         table.append(described, version)
 
     arriving = pace.reader(spark).schema(tables.PRODUCTS).parquet(source)
@@ -77,4 +77,4 @@ def stream_digit_predictions(
             predictions = arrived.join(voted, "file_name", "left")
             table.append(predictions.withColumnRenamed("file_name", "test_file"), version)
 
-    return Feed([start_batches(load_files(pace.reader(spark), source), table, store, pace)], table)
+    return Feed([start_batches(stream_files(pace.reader(spark), source), table, store, pace)], table)

@@ -41,6 +41,8 @@ DEFINITIONS = {
     employees.export_employee_lines: employees_sql.EXPORTED_LINES,
     employees.top_earners_per_department: employees_sql.TOP_EARNERS_PER_DEPARTMENT,
     employees.earners_above_department_mean: employees_sql.EARNERS_ABOVE_DEPARTMENT_MEAN,
+    employees.high_earners: employees_sql.HIGH_EARNING_RECORDS,
+    employees.top_earners: employees_sql.TOP_EARNING_RECORDS,
     films.genre_count_job: films_sql.GENRE_COUNTS,
     films.genre_count_tuples_job: films_sql.GENRE_COUNT_TUPLES,
     films.top_fantasy_movies_job: films_sql.TOP_FANTASY_MOVIE_LINES,
@@ -57,6 +59,7 @@ DEFINITIONS = {
     films.movies_rated_together: films_sql.MOVIES_RATED_TOGETHER,
     films.stream_top_fantasy_movies: films_sql.TOP_FANTASY_MOVIES,
     films.stream_daily_movie_ratings: films_sql.DAILY_MOVIE_RATINGS,
+    films.genre_counts: films_sql.CATALOGUE_GENRE_COUNTS,
     matrices.matrix_add_job: matrices_sql.SUM_OF_FILES,
     matrices.matrix_multiply_job: matrices_sql.PRODUCT_OF_FILES,
     matrices.matrix_multiply_staged_job: matrices_sql.PRODUCT_OF_FILES_WITH_TERMS,
@@ -70,12 +73,16 @@ DEFINITIONS = {
     matrices.matrix_gram: matrices_sql.GRAM_MATRIX,
     matrices.matrix_power_iteration: matrices_sql.DOMINANT_INDICES,
     matrices.stream_matrix_sum: matrices_sql.SUM_OF_SQUARE_MATRICES,
+    matrices.load_matrices: matrices_sql.LOADED_MATRICES,
+    matrices.matrix_add: matrices_sql.SUM_OF_SQUARE_MATRICES,
+    matrices.matrix_multiply: matrices_sql.PRODUCT,
     points.kmeans_job: points_sql.FINAL_CENTRES,
     points.kmeans_resume_job: points_sql.CENTRES_OF_EACH_ITERATION,
     points.assign_clusters: points_sql.ASSIGNED_CLUSTERS,
     points.update_centres: points_sql.UPDATED_CENTRES,
     points.cluster_outliers: points_sql.CLUSTER_OUTLIERS,
     points.point_nearest_neighbours: points_sql.NEAREST_POINTS,
+    points.load_points: points_sql.LOADED_POINTS,
     products.product_lookup_job: products_sql.DESCRIBED_PRODUCT_LINES,
     products.product_merge_lookup_job: products_sql.DESCRIBED_PRODUCT_LINES,
     products.product_code_join_job: products_sql.PRODUCT_CODE_PAIRS,
@@ -83,10 +90,13 @@ DEFINITIONS = {
     products.product_descriptions: products_sql.PRODUCT_DESCRIPTIONS,
     products.price_summary_by_description: products_sql.PRICE_SUMMARY_BY_DESCRIPTION,
     products.stream_product_lookup: products_sql.FLAGGED_PRODUCT_DESCRIPTIONS,
+    products.product_code_pairs: products_sql.JOINED_PRODUCTS,
+    products.product_code_audit: products_sql.CODE_MATCHES,
     text.word_count_job: text_sql.WORD_COUNTS,
     text.stream_word_count: text_sql.WORD_COUNTS,
     text.top_words_per_language: text_sql.TOP_WORDS_PER_LANGUAGE,
     text.field_count_audit: text_sql.FIELD_COUNTS,
+    text.document_word_count: text_sql.DOCUMENT_WORD_COUNTS,
     trips.weekday_trips_job: trips_sql.WEEKDAY_TOTALS_OF_LINES,
     trips.weekday_trips_tuples_job: trips_sql.WEEKDAY_TOTAL_TUPLES,
     trips.quarantine_trip_lines: trips_sql.QUARANTINED_LINES,
@@ -94,13 +104,16 @@ DEFINITIONS = {
     trips.region_weekday_grid: trips_sql.REGION_WEEKDAY_GRID,
     trips.busiest_weekday_per_region: trips_sql.BUSIEST_WEEKDAY_PER_REGION,
     trips.stream_weekday_trips: trips_sql.WEEKDAY_TOTALS_OF_REPORTS,
+    trips.weekday_totals: trips_sql.WEEKDAY_TOTALS_OF_REPORTS,
     vectors.feature_ranges: vectors_sql.FEATURE_RANGES,
     vectors.scaled_knn_leave_one_out: vectors_sql.LEAVE_ONE_OUT_PREDICTIONS,
+    vectors.label_spread: vectors_sql.LABEL_SPREAD,
     videos.top_video_categories_job: videos_sql.TOP_CATEGORIES,
     videos.load_videos: videos_sql.LOADED_VIDEOS,
     videos.merge_partial_means: videos_sql.CATEGORY_MEANS,
     videos.uploader_majority_category: videos_sql.UPLOADER_MAJORITY_CATEGORY,
     videos.top_video_topics: videos_sql.TOP_TOPICS,
+    videos.category_mean_ratings: videos_sql.CATEGORY_MEAN_RATINGS,
 }
 
 
