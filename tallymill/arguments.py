@@ -17,3 +17,10 @@ def as_column(column: ColumnOrName) -> Column:
 def as_names(names: Names) -> list[str]:
     """Accept one column name or several."""
     return [names] if isinstance(names, str) else list(names)
+
+
+def require_positive(**counts: int) -> None:
+    """Reject any of the named counts that is below 1."""
+    for name, count in counts.items():
+        if count < 1:
+            raise ValueError(f"{name} must be at least 1, got {count}")

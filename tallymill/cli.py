@@ -24,6 +24,7 @@ from tallymill.jobs import (
     videos,
     words,
 )
+from tallymill.queries import catalogue
 from tallymill.session import build_session
 from tallymill.streaming import centres, records, totals
 from tallymill.streaming.feed import Feed, Pace
@@ -74,6 +75,7 @@ JOBS: list[Callable] = [
     records.stream_product_lookup,
     records.stream_digit_predictions,
     centres.stream_centres,
+    catalogue.run_query,
 ]
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.arguments import ColumnOrName, as_column
 
 GRID_SIDE = 32
 
@@ -22,7 +22,7 @@ def grid_to_digits(grid: ColumnOrName, height: int = GRID_SIDE, width: int = GRI
     """
     row = rf"(?>[0-9]{{{width},}}[^\n]*)"
     is_whole = as_column(grid).rlike(rf"\A{row}(?:\n{row}){{{height - 1}}}")
-    # Most grids have nothing to cut off, and dropping their line feeds is far quicker than matching.
+    # Most grids have nothing to cut off, and dropping their line feeds is quicker than matching.
     joined = F.replace(grid, F.lit("\n"))
     rows = F.slice(F.regexp_extract_all(grid, F.lit(f"(?dm)^[0-9]{{{width}}}"), 0), 1, height)
     digits = F.when(F.octet_length(joined) == height * width, joined)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.arguments import ColumnOrName, as_column
 
 # Weekday names in dispatch reports, Monday first. Their readers expect Thursday as THR.
 WEEKDAYS = ("MON", "TUE", "WED", "THR", "FRI", "SAT", "SUN")

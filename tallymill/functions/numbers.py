@@ -1,11 +1,14 @@
 """Strict number parsing, rounding rules and overflow-checked arithmetic."""
 
 import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.arguments import ColumnOrName, as_column
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -17,6 +20,11 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(as_column(value).cast("double")) < math.inf
 
 
+def all_finite(values: Sequence[ColumnOrName]) -> Column:
+    """True if none of the values is null, NaN or infinite."""
+    return reduce(and_, map(is_finite, values))
+
+
 def parse_number(text: ColumnOrName, data_type: str) -> Column:
     """Text as an ``int``, ``bigint`` or finite ``double``, or null if it is anything else.
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.arguments import ColumnOrName, as_column
 
 # Space, tab, line feed, carriage return and form feed.
 WHITESPACE = " \t\n\r\f"

@@ -1,12 +1,22 @@
 """Expressions over arrays of numbers."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName
-from tallymill.functions.numbers import is_finite
+from tallymill.arguments import ColumnOrName
+from tallymill.functions.numbers import all_finite, is_finite
+
+# The name of one vector column, or the names of several numeric columns.
+Features = str | Sequence[str]
+
+
+def as_vector(features: Features) -> Column:
+    """The features as one vector column, null where a feature column is not finite."""
+    if isinstance(features, str):
+        return F.col(features)
+    return F.when(all_finite(features), F.array(*features).cast("array<double>"))
 
 
 def vector_literal(values: Iterable[float]) -> Column:

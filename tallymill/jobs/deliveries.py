@@ -1,7 +1,7 @@
 """Stored totals that are brought up to date from delivered files, without rereading the past.
 
-A file is known by its name and is added at most once. All new files of a run go into one version
-of the table, so after a stop each of them is either wholly applied or still pending.
+A file is known by its name and is added at most once, so new content needs a new name. All new
+files of a run go into one version of the table: after a stop, each is wholly applied or pending.
 """
 
 from collections.abc import Callable
@@ -9,22 +9,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs import trips
-from tallymill.jobs.films import RATING_TOTALS_SCHEMA, rating_totals
+from tallymill.jobs import films, trips
 from tallymill.jobs.run import REJECTED, REJECTED_SCHEMA, require_apart, require_none
-from tallymill.plans.scratch import materialize
 from tallymill.plans.shaping import small_table
-from tallymill.plans.skew import many_to_one_join
+from tallymill.plans.skew import keep_matching
 from tallymill.sources.layouts import RATING, TRIP
-from tallymill.sources.records import Layout, bad_records, good_records
+from tallymill.sources.records import Layout, separate
 from tallymill.sources.text import file_names, read_lines
 from tallymill.sources.versioned import KeyedTable
 
 _APPLIED = "_applied"
+_APPLIED_SCHEMA = "file_name string"
 
 
 class RunningTotals:
-    """A keyed table of sums. Each row also tells the ``outcome`` of the last merge for it."""
+    """A keyed table of sums, which also remembers the files that went into it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str]):
         self.spark = spark
@@ -32,7 +31,8 @@ class RunningTotals:
 
     def start(self, totals: DataFrame) -> None:
         """Store starting totals, unless the table already has some."""
-        self.table.replace(totals.withColumns({"outcome": F.lit("unchanged"), "version": F.lit(0)}), 0)
+        first = totals.withColumns({"outcome": F.lit("unchanged"), "version": F.lit(0)})
+        self.table.replace(first, 0)
 
     def merge(
         self,
@@ -44,21 +44,19 @@ class RunningTotals:
         """Add the summarised records of the files at ``source`` that were not added before."""
         require_apart(self.spark, [source], self.table.path)
         lines = read_lines(self.spark, source)
-        listed = small_table(self.spark, {"file_name": file_names(lines)}, "file_name string")
-        pending = listed.subtract(self.table.attachments(_APPLIED, "file_name string")).toArrow()
-        if not len(pending):
+        pending = self._not_applied(file_names(lines))
+        if not pending:
             return
-        parsed = layout.parse(lines.where(F.col("file_name").isin(pending[0].to_pylist())))
+        records, bad = separate(layout.parse(lines.where(F.col("file_name").isin(pending))))
         if strict:
-            require_none(bad_records(parsed))
+            require_none(bad)
 
         version = self.table.latest() + 1
-        changed = self._added_to_stored(summarise(good_records(parsed)))
-        notes = {_APPLIED: self.spark.createDataFrame(pending), REJECTED: bad_records(parsed)}
-        self.table.upsert(changed.withColumn("version", F.lit(version)), version, notes)
+        changed = self._added_to_stored(summarise(records)).withColumn("version", F.lit(version))
+        self.table.upsert(changed, version, {_APPLIED: self._listing(pending), REJECTED: bad})
 
     def read(self) -> DataFrame:
-        """The totals, each ``inserted``, ``updated`` or left ``unchanged`` by the last merge."""
+        """The totals, each with the ``outcome`` of the last merge: inserted, updated, unchanged."""
         is_new = F.col("version") == self.table.latest()
         outcome = F.when(is_new, F.col("outcome")).otherwise("unchanged")
         return self.table.read().withColumn("outcome", outcome).drop("version")
@@ -67,11 +65,19 @@ class RunningTotals:
         """The bad lines of all merged files."""
         return self.table.attachments(REJECTED, REJECTED_SCHEMA)
 
+    def _listing(self, names: list[str]) -> DataFrame:
+        return small_table(self.spark, {"file_name": names}, _APPLIED_SCHEMA)
+
+    def _not_applied(self, names: list[str]) -> list[str]:
+        applied = self.table.attachments(_APPLIED, _APPLIED_SCHEMA)
+        pending = self._listing(names).join(applied, "file_name", "left_anti")
+        return [row.file_name for row in pending.collect()]
+
     def _added_to_stored(self, increments: DataFrame) -> DataFrame:
         keys = self.table.keys
         measures = [name for name in increments.columns if name not in keys]
         stored = self.table.read().select(*keys, F.struct(*measures).alias("stored"))
-        return many_to_one_join(materialize(increments), stored, keys, "left").select(
+        return increments.join(keep_matching(stored, increments, keys), keys, "left").select(
             *keys,
             *((F.col(m) + F.coalesce(f"stored.{m}", F.lit(0))).alias(m) for m in measures),
             F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("outcome"),
@@ -111,8 +117,8 @@ def merge_movie_means(
     """
     totals = movie_totals_table(spark, table)
     if history is not None:
-        totals.start(rating_totals(spark.read.parquet(history)))
-    totals.merge(source, RATING, rating_totals, strict)
+        totals.start(films.rating_totals(spark.read.parquet(history)))
+    totals.merge(source, RATING, films.rating_totals, strict)
     mean = (F.col("rating_sum") / F.col("n")).alias("avg_rating")
     return totals.read().select("movie_id", "n", "rating_sum", mean, "outcome")
 
@@ -124,4 +130,4 @@ def weekday_totals_table(spark: SparkSession, path: str) -> RunningTotals:
 
 def movie_totals_table(spark: SparkSession, path: str) -> RunningTotals:
     """Open the table that ``merge_movie_means`` keeps."""
-    return RunningTotals(spark, path, RATING_TOTALS_SCHEMA, ["movie_id"])
+    return RunningTotals(spark, path, films.RATING_TOTALS_SCHEMA, ["movie_id"])

@@ -1,17 +1,17 @@
-"""Jobs over folders of drawn digits: a file ``<label>_<anything>`` holds a grid of 32 x 32 digits."""
+"""Jobs over folders of drawn digits. A file ``<label>_<anything>`` holds 32 lines of 32 digits."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.arguments import require_positive
 from tallymill.functions.bitmaps import digits_to_vector
 from tallymill.jobs.run import JobRun, write_table
 from tallymill.operators.classify import knn_error_sweep, prototype_classify, train_prototypes
-from tallymill.operators.ranking import require_k
 from tallymill.operators.relational import union_all
 from tallymill.plans.scratch import checkpoint, materialize
-from tallymill.sources.bitmaps import parse_bitmaps
-from tallymill.sources.files import read_files
+from tallymill.sources.bitmaps import read_bitmaps
 from tallymill.sources.outputs import write_key_value
+from tallymill.sources.records import bad_records, good_records
 
 
 def error_sweep(
@@ -27,13 +27,12 @@ def error_sweep(
 
     Writes one whole percentage per line, in order of k.
     """
-    require_k(max_k)
+    require_positive(max_k=max_k)
     with JobRun(spark, [train, test], output, strict) as run:
-        bitmaps = run.accept(parse_bitmaps(_bundle(spark, train=train, test=test)))
-        training, testing = (
-            bitmaps.where(F.col("dataset") == name).drop("dataset") for name in ("train", "test")
-        )
-        errors = checkpoint(knn_error_sweep(training, testing, "file_name", max_k).orderBy("k"))
+        training = run.accept(read_bitmaps(spark, train))
+        testing = run.accept(read_bitmaps(spark, test))
+        errors = knn_error_sweep(training, testing, "file_name", max_k)
+        errors = checkpoint(errors.orderBy("k").limit(max_k))
         write_key_value(errors, output, "error_pct", None)
     return errors
 
@@ -43,14 +42,21 @@ def load_bitmaps(
 ) -> DataFrame:
     """Load a training and a test folder into one Parquet table of labelled vectors.
 
-    Returns every file with its ``dataset`` and whether it is ``valid``. The table has the valid ones.
+    The table has the usable files. The result has every file, and says whether it is ``valid``.
     """
     with JobRun(spark, [train, test], output, strict) as run:
-        parsed = parse_bitmaps(_bundle(spark, train=train, test=test))
-        parsed = parsed.withColumn("features", digits_to_vector("features"))
-        stored = write_table(run.accept(parsed), output)
-    unusable = parsed.where(F.isnotnull("reason")).select(*stored.columns)
-    return union_all(stored.withColumn("valid", F.lit(True)), unusable.withColumn("valid", F.lit(False)))
+        datasets = [
+            read_bitmaps(spark, folder).select(F.lit(name).alias("dataset"), "*")
+            for name, folder in [("train", train), ("test", test)]
+        ]
+        files = materialize(union_all(*datasets))
+        files = files.withColumn("features", digits_to_vector("features"))
+        run.set_aside(bad_records(files))
+        usable = write_table(good_records(files), output)
+    unusable = files.where(F.isnotnull("reason")).select(*usable.columns)
+    return union_all(
+        usable.withColumn("valid", F.lit(True)), unusable.withColumn("valid", F.lit(False))
+    )
 
 
 def train_digit_model(
@@ -58,8 +64,7 @@ def train_digit_model(
 ) -> DataFrame:
     """Learn a compact classifier from a folder of labelled bitmaps, and store it as Parquet."""
     with JobRun(spark, [train], model, strict) as run:
-        bitmaps = run.accept(parse_bitmaps(_bundle(spark, train=train)))
-        return write_table(train_prototypes(bitmaps), model)
+        return write_table(train_prototypes(run.accept(read_bitmaps(spark, train))), model)
 
 
 def predict_digits(
@@ -67,15 +72,6 @@ def predict_digits(
 ) -> DataFrame:
     """Classify a folder of bitmaps with a stored model. Their names need no label."""
     with JobRun(spark, [model, source], output, strict) as run:
-        bitmaps = run.accept(parse_bitmaps(_bundle(spark, new=source), labelled=False))
-        queries = bitmaps.select("file_name", "features")
-        return write_table(prototype_classify(spark.read.parquet(model), queries, "file_name"), output)
-
-
-def _bundle(spark: SparkSession, **folders: str) -> DataFrame:
-    """The files of some folders, packed into a table so that each is opened only once."""
-    tagged = [
-        read_files(spark, folder).select(F.lit(name).alias("dataset"), "*")
-        for name, folder in folders.items()
-    ]
-    return materialize(union_all(*tagged))
+        bitmaps = run.accept(read_bitmaps(spark, source, labelled=False), ["file_name", "features"])
+        predictions = prototype_classify(spark.read.parquet(model), bitmaps, "file_name")
+        return write_table(predictions, output)

@@ -5,9 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.arguments import require_positive
 from tallymill.jobs.run import JobRun, require_apart, write_table
 from tallymill.operators.aggregates import distinct_rows
-from tallymill.operators.ranking import last_place_first, require_k, top_k
+from tallymill.operators.ranking import last_place_first, top_k
 from tallymill.operators.relational import select_where, union_all
 from tallymill.plans.scratch import checkpoint
 from tallymill.sources.layouts import EMPLOYEE, EMPLOYEE_WITH_TEXT_ID
@@ -35,7 +36,8 @@ def high_earners(
     """
     layout = replace(EMPLOYEE_WITH_TEXT_ID, skip_miscounted=True)
     with JobRun(spark, [source], output, strict) as run:
-        earners = select_high_earners(run.accept(layout.read(spark, source)), min_salary)
+        employees = run.accept(layout.read(spark, source), ["emp_id", "salary"])
+        earners = select_high_earners(employees, min_salary)
         write_key_value(earners, output, earners.columns, [], key_sep="|")
     return read_key_value(spark, output, "emp_id string, salary bigint", "", key_sep="|")
 
@@ -48,9 +50,9 @@ def top_earners(
     Writes their whole records, last place first. A repeated record counts once, and ties go to the
     smaller id, department and text.
     """
-    require_k(k)
+    require_positive(k=k)
     with JobRun(spark, [source], output, strict) as run:
-        employees = _widen_salary(run.accept(EMPLOYEE.read(spark, source)))
+        employees = _widen_salary(run.accept(EMPLOYEE.read(spark, source), _COLUMNS))
         best = checkpoint(rank_earners(employees, k))
         write_key_value(last_place_first(best), output, _COLUMNS, None, key_sep="|")
     return best

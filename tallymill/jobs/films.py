@@ -1,14 +1,19 @@
-"""Jobs over movie lines, ``movie_id::title::genres``, and rating lines, ``user::movie_id::rating::time``."""
+"""Jobs over film files.
+
+Their lines are movies, ``movie_id::title::genres``, and ratings, ``user::movie_id::rating::time``.
+"""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallymill.arguments import require_positive
 from tallymill.jobs.run import JobRun, write_table
 from tallymill.operators.aggregates import partial_sums, tag_count
+from tallymill.operators.joins import join_aggregate, lookup_entries
 from tallymill.operators.ordering import sort_by_key
-from tallymill.operators.ranking import last_place_first, leaderboard, require_k
+from tallymill.operators.ranking import last_place_first, leaderboard
+from tallymill.operators.relational import filter_contains
 from tallymill.plans.scratch import checkpoint
 from tallymill.sources.layouts import FILM, GENRE_SEP, MOVIE_AS_TEXT
 from tallymill.sources.outputs import read_key_value, read_tuples, write_key_value, write_tuples
@@ -56,16 +61,15 @@ def top_movies(
     """Find the k best-rated movies of a genre in a folder of movie and rating lines.
 
     Writes ``title<TAB>avg_rating``, last place first. The genre is matched as a substring, and an
-    unrated movie competes with 0. Both kinds of line meet in one aggregate, so there is no join.
+    unrated movie competes with 0. Of several titles for one id, the greatest is taken.
     """
-    require_k(k)
+    require_positive(k=k)
+    layout = replace(FILM, skip_miscounted=True)
     with JobRun(spark, [source], output, strict) as run:
-        records = run.accept(replace(FILM, skip_miscounted=True).read(spark, source))
-        relevant = records.where(F.isnotnull("rating") | F.col("genres").contains(genre))
-        movies = relevant.groupBy("movie_id").agg(
-            F.max("title").alias("title"), F.coalesce(F.avg("rating"), F.lit(0.0)).alias("avg_rating")
-        )
-        best = checkpoint(leaderboard(movies.where(F.isnotnull("title")), "movie_id", k))
+        records = run.accept(layout.read(spark, source), ["movie_id", "title", "genres", "rating"])
+        candidates = lookup_entries(filter_contains(records, "genres", genre), "movie_id", "title")
+        rated = join_aggregate(candidates, records, "movie_id", "rating").drop("n")
+        best = checkpoint(leaderboard(rated, "movie_id", k))
         write_key_value(last_place_first(best), output, "title", "avg_rating")
     return best
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.arguments import require_positive
 from tallymill.jobs.run import JobRun, require_apart, write_table
 from tallymill.operators.matrix import matrix_add, matrix_multiply, partial_products, sum_cells
 from tallymill.operators.ordering import sort_by_key
@@ -87,8 +88,7 @@ def multiply_sized(
     All m x n cells are written, and a line outside them is bad. Inner indices need only match each
     other, so they are not checked against k.
     """
-    if min(m, k, n) < 1:
-        raise ValueError(f"sizes must be at least 1, got {m}, {k} and {n}")
+    require_positive(m=m, k=k, n=n)
     line = "({i} {j},{v})"
     with JobRun(spark, [matrix_a, matrix_b], output, strict, replace=False) as run:
         factors = []
@@ -111,8 +111,8 @@ def load_matrices(
 
 def _factors(spark: SparkSession, run: JobRun, source: str) -> list[DataFrame]:
     lines = route_by_filename(read_lines(spark, source), FACTOR_FILES, exact=True)
-    sides = (lines.where(F.col("relation") == side) for side in FACTOR_FILES.values())
-    return [run.accept(CELL.parse(side)) for side in sides]
+    cells = run.accept(CELL.parse(lines))
+    return [cells.where(F.col("relation") == side) for side in FACTOR_FILES.values()]
 
 
 def _read_cells(spark: SparkSession, path: str) -> DataFrame:

@@ -1,24 +1,27 @@
 """Clustering jobs over points in a plane. In text files a point is a line ``x y``."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.arguments import require_positive
+from tallymill.functions.numbers import all_finite
 from tallymill.jobs.run import JobRun, write_table
 from tallymill.operators.clustering import (
     Step,
-    all_finite,
     centres_table,
     equal_start,
     kmeans,
+    learn_centres,
     to_float32,
     update_centres,
 )
 from tallymill.operators.relational import union_all
-from tallymill.operators.seeding import learn_centres
 from tallymill.sources import storage
 from tallymill.sources.layouts import POINT
-from tallymill.sources.outputs import read_key_value, write_key_value
+from tallymill.sources.outputs import write_key_value
+from tallymill.sources.records import read_tokens
 
 AXES = ["x", "y"]
 
@@ -38,7 +41,7 @@ def cluster_points(
     ``cluster<TAB>x y`` for each cluster that has points at the end.
     """
     with JobRun(spark, [source], output, strict) as run:
-        points = run.accept(POINT.read(spark, source))
+        points = run.accept(POINT.read(spark, source), AXES)
         fit = kmeans(points, AXES, equal_start(k, len(AXES)), iterations, float32_centres=True)
         return _write_centres(spark, fit.last, output)
 
@@ -57,11 +60,10 @@ def cluster_points_resumably(
     Iteration r is kept in ``<output>/<r>``. Its sizes are written first and its centres last, so
     committed centres mean a finished iteration. Returns all iterations, numbered by ``round_no``.
     """
-    if iterations < 1:
-        raise ValueError(f"iterations must be at least 1, got {iterations}")
+    require_positive(iterations=iterations)
     centres, history = equal_start(k, len(AXES)), []
     with JobRun(spark, [source], output, strict) as run:
-        points = run.cache(run.accept(POINT.read(spark, source)).select(*AXES))
+        points = run.accept(POINT.read(spark, source), AXES)
         for number in range(1, iterations + 1):
             folder = f"{output}/{number:04d}"
             if not storage.is_committed(spark, f"{folder}/centres"):
@@ -88,8 +90,8 @@ def learn_point_centres(spark: SparkSession, table: str, model: str, k: int) ->
 
 
 def score_points(spark: SparkSession, table: str, model: str) -> DataFrame:
-    """Each stored centre with its number of points ``n`` and their squared distances as ``cost``."""
-    centres = np.array([row[1:] for row in sorted(spark.read.parquet(model).collect())], float)
+    """Each stored centre with its ``n`` points and their summed squared distance as ``cost``."""
+    centres = positions(spark.read.parquet(model).toArrow())
     sizes, costs = np.empty(0, np.int64), np.empty(0)
     if len(centres):
         step = update_centres(finite_points(spark.read.parquet(table)), AXES, centres)
@@ -102,6 +104,12 @@ def finite_points(points: DataFrame) -> DataFrame:
     return points.where(all_finite(AXES))
 
 
+def positions(centres: pa.Table) -> np.ndarray:
+    """Stored centres as a matrix with one row per cluster."""
+    ordered = centres.sort_by("cluster")
+    return np.column_stack([ordered[axis].to_numpy() for axis in AXES])
+
+
 def grid_centres(per_side: int = 3, spacing: float = 60.0) -> np.ndarray:
     """Centres on a square grid around the origin, numbered row by row from the lower left."""
     ticks = (np.arange(per_side) - (per_side - 1) / 2) * spacing
@@ -124,11 +132,11 @@ def _load_iteration(
     spark: SparkSession, folder: str, previous: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The stored centres laid over the previous ones, and the size of every cluster."""
-    sizes = sorted(read_key_value(spark, f"{folder}/sizes", "cluster int", "n bigint").collect())
+    sizes = sorted(read_tokens(spark, f"{folder}/sizes", "cluster int, n bigint").collect())
     if len(sizes) != len(previous):
         raise ValueError(f"{folder} holds a run with k = {len(sizes)}, not {len(previous)}")
     centres = previous.copy()
-    stored = read_key_value(spark, f"{folder}/centres", "cluster int", "x double, y double", value_sep=" ")
+    stored = read_tokens(spark, f"{folder}/centres", "cluster int, x double, y double")
     for cluster, *position in stored.collect():
         centres[cluster] = position
     return centres, np.array([size for _, size in sizes])

@@ -34,6 +34,7 @@ def product_lookup(
         product_lines, code_lines = _split_folder(spark, source)
         products = run.accept(layouts.PRODUCT_AS_TEXT.parse(product_lines)).drop("file_name")
         codes = run.accept(layouts.CODE.parse(code_lines))
+        # Stored, or the sort would run the join twice: once just to choose its ranges.
         described = materialize(join(products, codes, "code", "description"))
         by_code = secondary_sort(described, "code", ["product_id", "price"])
         write_key_value(by_code, output, "product_id", ["price", "description"], value_sep=" ")
@@ -50,8 +51,7 @@ def product_code_join(
     with JobRun(spark, [products, codes], output, strict, replace=False) as run:
         left = run.accept(layouts.PRODUCT_WITH_EMPTY_FIELDS.read(spark, products))
         right = run.accept(layouts.CODE_WITH_EMPTY_FIELDS.read(spark, codes))
-        left = materialize(_widen_price(left).drop("file_name"))
-        pairs = inner_join(left, right.drop("file_name"), "code")
+        pairs = inner_join(_widen_price(left).drop("file_name"), right.drop("file_name"), "code")
         write_tuples(pairs, output, PAIR_LINE)
     return pairs
 
@@ -67,9 +67,10 @@ def load_relations(
         return write_table(products, f"{output}/products"), write_table(codes, f"{output}/codes")
 
 
-def _split_folder(spark: SparkSession, source: str) -> list[DataFrame]:
+def _split_folder(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     routed = route_by_filename(read_lines(spark, source), {PRODUCT_FILE_MARK: "product"}, "code")
-    return [routed.where(F.col("relation") == name).drop("relation") for name in ("product", "code")]
+    is_product = F.col("relation") == "product"
+    return routed.where(is_product).drop("relation"), routed.where(~is_product).drop("relation")
 
 
 def _widen_price(products: DataFrame) -> DataFrame:

@@ -1,15 +1,13 @@
 """What all batch jobs share: path checks and the handling of bad lines."""
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.relational import union_all
-from tallymill.plans.scratch import cached
 from tallymill.sources import storage
-from tallymill.sources.records import bad_records, good_records
+from tallymill.sources.records import separate
 
 # Spark skips names that start with an underscore, so this can lie inside an output folder.
 REJECTED = "_rejected"
@@ -24,7 +22,7 @@ class JobRun:
     """The frame around a job's work, used as a context manager.
 
     On entry it refuses an output that overlaps an input, or that exists if ``replace`` is off. On
-    a clean exit it writes the bad lines of everything that went through ``accept``.
+    a clean exit it writes the lines that were set aside.
     """
 
     def __init__(
@@ -41,7 +39,6 @@ class JobRun:
         self.strict = strict
         self.replace = replace
         self._rejected: list[DataFrame] = []
-        self._caches = ExitStack()
 
     def __enter__(self) -> Self:
         require_apart(self.spark, self.sources, self.output)
@@ -50,38 +47,40 @@ class JobRun:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        with self._caches:
-            if error is None and self._rejected:
-                rejected = union_all(*self._rejected)
-                rejected.write.mode("overwrite").parquet(f"{self.output}/{REJECTED}")
-
-    def accept(self, parsed: DataFrame) -> DataFrame:
-        """The good records among parsed lines. The others are set aside, or fail a strict run."""
-        bad = bad_records(parsed)
+        if error is None and self._rejected:
+            rejected = union_all(*self._rejected)
+            rejected.write.mode("overwrite").parquet(f"{self.output}/{REJECTED}")
+
+    def accept(self, parsed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The good records among parsed lines, with the others set aside.
+
+        The input is read and parsed only once, here. Name the ``columns`` if not all are needed.
+        """
+        good, bad = separate(parsed, columns)
+        self.set_aside(bad)
+        return good
+
+    def set_aside(self, bad: DataFrame) -> None:
+        """Keep bad lines for the end of the run, or fail on them now if it is strict."""
         if self.strict:
             require_none(bad)
-            bad = bad.limit(0)
         self._rejected.append(bad)
-        return good_records(parsed)
-
-    def cache(self, df: DataFrame) -> DataFrame:
-        """Keep rows that the job reads several times, until it ends."""
-        return self._caches.enter_context(cached(df))
 
 
 def require_apart(spark: SparkSession, sources: Sequence[str], output: str) -> None:
     """Refuse an output that is, holds or lies inside an input, since writing would damage it."""
     target = storage.qualified(spark, output).rstrip("/") + "/"
     for source in sources:
-        for origin in storage.matching(spark, source) or [storage.qualified(spark, source)]:
-            origin = origin.rstrip("/") + "/"
+        for match in storage.matching(spark, source) or [storage.qualified(spark, source)]:
+            origin = match.rstrip("/") + "/"
             if origin.startswith(target) or target.startswith(origin):
-                raise ValueError(f"the output {output} overlaps the input {source}")
+                raise ValueError(f"the output {output} overlaps {source}")
 
 
 def require_none(bad: DataFrame) -> None:
     """Fail on the first bad line that is found."""
-    for row in bad.take(1):
+    row = bad.first()
+    if row is not None:
         raise BadRecordError(f"{row.reason} in {row.file_name}: {row.line!r}")
 
 

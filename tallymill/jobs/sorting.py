@@ -19,7 +19,8 @@ def rating_history(spark: SparkSession, table: str, output: str) -> DataFrame:
     with JobRun(spark, [table], output):
         ratings = spark.read.parquet(table).where(F.isnotnull("movie_id"))
         numbered = number_within_groups(ratings, "movie_id", order, "seq")
-        return write_table(numbered.select("movie_id", "seq", "rated_at", "user_id", "rating"), output)
+        history = numbered.select("movie_id", "seq", "rated_at", "user_id", "rating")
+        return write_table(history, output)
 
 
 def order_cells(spark: SparkSession, table: str, matrix_name: str, output: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.arguments import require_positive
 from tallymill.functions.numbers import is_finite
 from tallymill.jobs.run import JobRun, write_table
 from tallymill.operators.aggregates import partial_sums
-from tallymill.operators.ranking import last_place_first, require_k, top_groups_by_mean
+from tallymill.operators.ranking import last_place_first, top_groups_by_mean
 from tallymill.plans.scratch import checkpoint
 from tallymill.sources.layouts import TOPIC_SEP, VIDEO
 from tallymill.sources.outputs import write_key_value
@@ -28,9 +29,9 @@ def top_categories(
     Writes ``category<TAB>avg_rating``, last place first. ``by_topic`` ranks the single topics of
     categories such as "News & Sport", and ``digits`` rounds the means.
     """
-    require_k(k)
+    require_positive(k=k)
     with JobRun(spark, [source], output, strict) as run:
-        videos = run.accept(VIDEO.read(spark, source))
+        videos = run.accept(VIDEO.read(spark, source), ["category", "rating"])
         split_on = TOPIC_SEP if by_topic else None
         best = checkpoint(top_groups_by_mean(videos, "category", "rating", k, split_on, digits))
         write_key_value(last_place_first(best), output, "category", "avg_rating")
@@ -51,6 +52,6 @@ def summarise_videos(spark: SparkSession, table: str, output: str) -> DataFrame:
     ``merge_partial_means`` turns these into means by either key without rereading the videos.
     """
     with JobRun(spark, [table], output):
-        videos = spark.read.parquet(table).dropna(subset=["category", "length_s"])
-        summaries = partial_sums(videos.where(is_finite("rating")), ["category", "uploader"], SUMMARISED)
-        return write_table(summaries, output)
+        videos = spark.read.parquet(table)
+        usable = videos.dropna(subset=["category", "length_s"]).where(is_finite("rating"))
+        return write_table(partial_sums(usable, ["category", "uploader"], SUMMARISED), output)

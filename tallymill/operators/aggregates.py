@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, Names, as_names
+from tallymill.arguments import ColumnOrName, Names, as_names
 from tallymill.functions.dates import WEEKDAYS, weekday_label
 from tallymill.operators.relational import explode_field
 
@@ -49,9 +49,10 @@ def merge_partial_means(partials: DataFrame, keys: Names, values: Names) -> Data
 
     Sums are added before dividing, so each summary weighs as much as the rows behind it.
     """
-    means = (F.try_divide(F.sum(f"{v}_sum"), F.sum("n")).alias(f"avg_{v}") for v in as_names(values))
+    n = F.sum("n")
+    means = [F.try_divide(F.sum(f"{v}_sum"), n).alias(f"avg_{v}") for v in as_names(values)]
     return partials.groupBy(*as_names(keys)).agg(
-        F.count("*").alias("summaries"), F.sum("n").alias("n"), *means
+        F.count("*").alias("summaries"), n.alias("n"), *means
     )
 
 
@@ -80,7 +81,7 @@ def distinct_rows(df: DataFrame, copies: str | None = None) -> DataFrame:
 def majority_vote(df: DataFrame, keys: Names, label: str, rank: ColumnOrName) -> DataFrame:
     """The most frequent label of each group, with its ``votes`` and the group's ``total_votes``.
 
-    Each row is one vote. A tie goes to the label with the lowest ``rank``, then to the smaller label.
+    Each row is one vote. A tie goes to the label with the lowest ``rank``, then to the smaller one.
     """
     keys = as_names(keys)
     tally = df.groupBy(*keys, label).agg(F.count("*").alias("votes"), F.min(rank).alias("_rank"))

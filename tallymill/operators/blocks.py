@@ -10,16 +10,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-ArrowColumn = pa.Array | pa.ChunkedArray
-
 # How many numbers a temporary matrix may have.
 _WORKSPACE = 1 << 21
 
-# Up to this many digits, all sums in a squared distance are whole numbers that float32 holds exactly.
-_EXACT_DIGITS = (1 << 24) // (2 * 9 * 9)
+# A shortlist this many times longer than needed is drawn up again in double precision.
+_LONG_SHORTLIST = 4
+
+# Bounding the k-th smallest score from this many times k group minima is nearly exact.
+_GROUPS_PER_NEIGHBOUR = 64
 
 
-def as_matrix(vectors: ArrowColumn) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row per vector: bytes for strings of digits, doubles for arrays."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
@@ -28,7 +29,7 @@ def as_matrix(vectors: ArrowColumn) -> np.ndarray:
     if len(widths) != 1 or widths.null_count:
         raise ValueError(f"vectors must have one length, found {widths.to_pylist()}")
     if is_text:
-        values = np.frombuffer("".join(vectors.to_pylist()).encode(), np.uint8) - ord("0")
+        values = np.frombuffer("".join(vectors.to_pylist()).encode(), np.int8) - ord("0")
     else:
         values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
     return values.reshape(len(vectors), -1)
@@ -46,59 +47,64 @@ def row_chunks(rows: int, width: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-class Targets:
-    """Vectors to measure distances to."""
-
-    def __init__(self, matrix: np.ndarray):
-        self.is_digits = matrix.dtype == np.uint8 and matrix.shape[1] <= _EXACT_DIGITS
-        self.matrix = matrix.astype(np.float32 if self.is_digits else np.float64, copy=False)
-        self.norms = _squared_norms(self.matrix)
-
-    def squared_distances(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All squared distances by one matrix product, and each query's most rounding error."""
-        is_exact = self.is_digits and queries.dtype == np.uint8
-        queries = queries.astype(np.float32 if is_exact else np.float64, copy=False)
-        norms = _squared_norms(queries)[:, None]
-        squared = (-2 * queries) @ self.matrix.T
-        squared += self.norms
-        squared += norms
-        rounding = 0.0 if is_exact else 4 * (queries.shape[1] + 2) * np.finfo(np.float64).eps
-        return squared, rounding * (norms + self.norms.max())
-
-    def nearest(
-        self, queries: np.ndarray, k: int, decimals: int | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of each query's k nearest targets and the distances to them, nearest first.
-
-        Ties go to the earlier target. With ``decimals``, distances that agree that far are ties.
-        The matrix product only draws up a shortlist. Distances come from the differences
-        themselves, so rounding in the product can neither break nor make a tie.
-        """
-        k = min(k, len(self.matrix))
-        rows, distances = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-        for chunk in row_chunks(len(queries), max(self.matrix.shape)):
-            query, target, distance = self._shortlist(queries[chunk], k, decimals)
-            score = distance if decimals is None else distance.round(decimals)
-            order = np.lexsort((target, score, query))
-            starts = np.flatnonzero(np.diff(query, prepend=-1))
-            best = order[starts[:, None] + np.arange(k)]
-            rows[chunk], distances[chunk] = target[best], distance[best]
-        return rows, distances
-
-    def _shortlist(
-        self, queries: np.ndarray, k: int, decimals: int | None
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        squared, error = self.squared_distances(queries)
-        kth = squared.min(axis=1) if k == 1 else np.partition(squared, k - 1, axis=1)[:, k - 1]
-        limit = kth[:, None] + 2 * error
-        if decimals is not None:
-            limit = (np.sqrt(limit, dtype=np.float64) + 2 * 10.0**-decimals) ** 2
-        query, target = np.divmod(np.flatnonzero(~(squared > limit)), len(self.matrix))
-        exact = squared[query, target].astype(np.float64)
-        if error.any():
-            for pairs in row_chunks(len(query), queries.shape[1]):
-                exact[pairs] = _squared_norms(queries[query[pairs]] - self.matrix[target[pairs]])
-        return query, target, np.sqrt(exact)
+class DistanceEstimator:
+    """Squared distances to fixed targets by one matrix product: fast, but subject to rounding."""
+
+    def __init__(self, targets: np.ndarray, precision: type = np.float64):
+        self.precision = precision
+        # Measuring from among the targets keeps the terms, and so their rounding errors, small.
+        self.origin = targets[0]
+        self.targets = self._extended(targets)
+        self.largest_norm = self.targets[:, -1].max()
+        self.targets[:, :-2] *= -2
+        self.targets[:, [-2, -1]] = self.targets[:, [-1, -2]]
+
+    def estimate(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The squared distances of all pairs, and for each query the most they can be off."""
+        extended, limits = self._extended(queries), np.finfo(self.precision)
+        scale = extended[:, -1:] + self.largest_norm
+        error = 4 * extended.shape[1] * (limits.eps * scale + limits.tiny)
+        return extended @ self.targets.T, error
+
+    def _extended(self, vectors: np.ndarray) -> np.ndarray:
+        """Each v as (v, 1, |v|²). Its dot product with (-2t, |t|², 1) is |v - t|²."""
+        extended = np.empty((len(vectors), vectors.shape[1] + 2), self.precision)
+        extended[:, :-2] = vectors - self.origin
+        extended[:, -2] = 1
+        extended[:, -1] = _squared_norms(extended[:, :-2])
+        return extended
+
+
+def nearest_rows(
+    queries: np.ndarray, targets: np.ndarray, k: int, decimals: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each query's k nearest targets and the distances to them, nearest first.
+
+    Ties go to the earlier target. With ``decimals``, distances that agree that far are ties.
+    Estimates only draw up a shortlist. Distances come from the differences themselves, so the
+    rounding of a matrix product can neither break nor make a tie.
+    """
+    k = min(k, len(targets))
+    rows, distances = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
+    estimator = DistanceEstimator(targets, np.float32)
+    for chunk in row_chunks(len(queries), max(targets.shape)):
+        block = queries[chunk]
+        pairs = _shortlist(estimator, block, k, decimals)
+        if len(pairs) > _LONG_SHORTLIST * k * len(block) and estimator.precision is np.float32:
+            estimator = DistanceEstimator(targets)
+            pairs = _shortlist(estimator, block, k, decimals)
+
+        query, target = np.divmod(pairs, len(targets))
+        distance = np.empty(len(pairs))
+        for part in row_chunks(len(pairs), targets.shape[1]):
+            gaps = block[query[part]] - targets[target[part]]
+            distance[part] = np.sqrt(_squared_norms(gaps.astype(np.float64, copy=False)))
+
+        score = distance if decimals is None else distance.round(decimals)
+        order = np.lexsort((target, score, query))
+        best = order[first_of_each(query, k)].reshape(-1, k)
+        rows[chunk], distances[chunk] = target[best], distance[best]
+    return rows, distances
 
 
 def group_sums(matrix: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
@@ -113,7 +119,24 @@ def group_sums(matrix: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray
 
 def first_of_each(groups: np.ndarray, k: int) -> np.ndarray:
     """A mask of the first k entries of every run in a sorted array."""
-    return np.arange(len(groups)) - np.searchsorted(groups, groups) < k
+    is_early = np.ones(len(groups), bool)
+    is_early[k:] = groups[k:] != groups[:-k]
+    return is_early
+
+
+def _shortlist(
+    estimator: DistanceEstimator, queries: np.ndarray, k: int, decimals: int | None
+) -> np.ndarray:
+    """The flat positions of all pairs that may be among a query's k nearest."""
+    squared, error = estimator.estimate(queries)
+    groups = min(squared.shape[1], _GROUPS_PER_NEIGHBOUR * k)
+    grouped = squared[:, : squared.shape[1] // groups * groups].reshape(len(queries), -1, groups)
+    kth = np.partition(grouped.min(axis=1), k - 1, axis=1)[:, k - 1 : k]
+    limit = kth + 2 * error
+    if decimals is not None:
+        limit = (np.sqrt(limit) + 2 * 10.0**-decimals) ** 2
+    # Written as a negation so that an overflow, which gives NaN, rules nothing out.
+    return np.flatnonzero(~(squared > limit))
 
 
 def _squared_norms(matrix: np.ndarray) -> np.ndarray:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import truncated_percent
 from tallymill.operators.aggregates import majority_vote
-from tallymill.operators.clustering import assign_clusters, mean_vectors
+from tallymill.operators.clustering import assign_clusters, seed_centres
 from tallymill.operators.neighbours import knn_join, nearest_others
 from tallymill.operators.ranking import TIE_DECIMALS, top_k
-from tallymill.operators.seeding import seed_centres
+from tallymill.operators.vector_means import mean_vectors
 from tallymill.plans.scratch import cached, materialize
 
 _ANY_SHAPE = -1
@@ -35,7 +35,8 @@ def knn_error_sweep(train: DataFrame, test: DataFrame, key: str, max_k: int = 20
     """
     ballots = _ballots(train, test, key, max_k)
     ballots = ballots.withColumn("k", F.explode(F.sequence("place", F.lit(max_k))))
-    scores = _vote(ballots, [key, "label", "k"]).groupBy("k").agg(
+    voted = _vote(ballots, [key, "label", "k"])
+    scores = voted.groupBy("k").agg(
         F.count_if(F.col("predicted") != F.col("label")).alias("errors"), F.count("*").alias("n")
     )
     return scores.withColumn("error_pct", truncated_percent("errors", "n"))
@@ -50,14 +51,18 @@ def knn_leave_one_out(labelled: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
-    """For each pair of ``label`` and ``predicted``, its count ``n`` and its ``share`` of the label."""
+    """Each pair of ``label`` and ``predicted``, with its count ``n`` and ``share`` of the label."""
     pairs = predictions.groupBy("label", "predicted").agg(F.count("*").alias("n"))
     return pairs.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("label")))
 
 
 def label_means(train: DataFrame) -> DataFrame:
-    """The simplest model for ``prototype_classify``: each label's mean. Ties go to the higher label."""
-    return mean_vectors(train, "label", "features").select((-F.col("label")).alias("prototype"), "*")
+    """The simplest model for ``prototype_classify``: each label's mean vector.
+
+    The prototypes are numbered so that a tie goes to the higher label.
+    """
+    means = mean_vectors(train, "label", "features")
+    return means.select((-F.col("label")).alias("prototype"), "*")
 
 
 def train_prototypes(
@@ -79,13 +84,17 @@ def train_prototypes(
 
     largest = means.groupBy("shape").agg(F.max("n").alias("largest"))
     is_common = F.col("n") >= F.greatest(F.lit(min_support), F.col("largest") / 10)
-    useful = means.join(F.broadcast(largest), "shape").where(is_common | (F.col("shape") == _ANY_SHAPE))
+    is_overall = F.col("shape") == _ANY_SHAPE
+    useful = means.join(F.broadcast(largest), "shape").where(is_common | is_overall)
     kept = top_k(useful, "n", max_prototypes, ["label", "shape"])
     return kept.select(F.col("place").alias("prototype"), "label", "n", "features")
 
 
 def prototype_classify(model: DataFrame, queries: DataFrame, key: str) -> DataFrame:
-    """Give each query the label of its nearest prototype as ``predicted``, and the ``distance``."""
+    """Give each query the label of its nearest prototype as ``predicted``, and the ``distance``.
+
+    Distances that agree to nine decimals tie, and the lower-numbered prototype wins.
+    """
     prototypes = model.select("prototype", F.col("label").alias("predicted"), "features")
     nearest = knn_join(queries, prototypes, 1, key, "prototype", decimals=TIE_DECIMALS)
     return nearest.select(*_carried(queries), "predicted", "distance")

@@ -9,11 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import as_names
-from tallymill.functions.vectors import vector_literal
-from tallymill.operators.blocks import Targets, as_matrix, group_sums
-from tallymill.operators.clustering import Features, as_vector, assign_clusters, update_centres
-from tallymill.operators.ranking import require_k
+from tallymill.arguments import as_names, require_positive
+from tallymill.functions.vectors import Features, as_vector, vector_literal
+from tallymill.operators.blocks import DistanceEstimator, as_matrix, group_sums
+from tallymill.operators.clustering.centres import assign_clusters, update_centres
 from tallymill.plans.scratch import cached
 
 _SAMPLE_PER_CLUSTER = 50
@@ -23,8 +22,8 @@ _SAMPLE_ITERATIONS = 6
 
 def draw_rows(df: DataFrame, wanted: int, total: int, seed: int = 0) -> DataFrame:
     """``wanted`` of ``total`` rows at random. Thinning first keeps the final merge small."""
-    share = (2 * wanted + 50) / max(total, 1)
-    drawn = df.withColumn("_draw", F.rand(seed)).where(F.col("_draw") < share)
+    ample_share = (2 * wanted + 50) / max(total, 1)
+    drawn = df.withColumn("_draw", F.rand(seed)).where(F.col("_draw") < ample_share)
     return drawn.orderBy("_draw").limit(wanted).drop("_draw")
 
 
@@ -36,24 +35,15 @@ def collect_vectors(few_points: DataFrame, features: Features) -> np.ndarray:
 
 def seed_centres(points: DataFrame, features: Features, k: int, seed: int = 0) -> np.ndarray:
     """Up to k good starting centres. Reads the points four times, so cache them first."""
-    require_k(k)
+    require_positive(k=k)
     rough = collect_vectors(draw_rows(points, k, points.count(), seed), features)
     if not len(rough):
         return rough
-    step = update_centres(points, features, rough)
-
-    # Far points and points of small clusters are drawn more often, and weigh less for it.
-    by_distance = F.col("distance") ** 2 / (float(step.costs.sum()) or 1.0)
-    by_cluster = 1 / F.get(vector_literal(np.count_nonzero(step.sizes) * step.sizes), "cluster")
-    wanted = _SAMPLE_PER_CLUSTER * k
-    chance = F.least(F.lit(1.0), wanted * (by_distance + by_cluster) / 2)
-    drawn = assign_clusters(points, features, rough).withColumn("_draw", F.rand(seed + 1) / chance)
-    drawn = drawn.where(F.col("_draw") < 1).orderBy("_draw").limit(2 * wanted)
-    vectors, weights = drawn.select(as_vector(features), 1 / chance).toArrow().columns
-
-    sample, rng = as_matrix(vectors).astype(np.float64), np.random.default_rng(seed)
-    fits = [_fit_sample(sample, weights.to_numpy(), k, rng) for _ in range(_SAMPLE_RESTARTS)]
-    return min(fits, key=lambda fit: fit[0])[1]
+    rng = np.random.default_rng(seed)
+    sample, weights = _draw_coreset(points, features, rough, _SAMPLE_PER_CLUSTER * k, rng)
+    fits = [_fit_sample(sample, weights, k, rng) for _ in range(_SAMPLE_RESTARTS)]
+    _, centres = min(fits, key=lambda fit: fit[0])
+    return centres
 
 
 def learn_centres(
@@ -66,7 +56,8 @@ def learn_centres(
 ) -> np.ndarray:
     """k centres, or one per distinct point if there are fewer, none of them without points.
 
-    Stops once a further iteration would lower the cost by at most the share ``min_gain``.
+    Stops once a further iteration would lower the cost by at most the share ``min_gain``. A centre
+    that loses all its points is replaced by the point that is worst served.
     """
     with cached(points.select(*as_names(features))) as points:
         centres = seed_centres(points, features, k, seed)
@@ -76,9 +67,7 @@ def learn_centres(
                 return distinct
         for _ in range(max_iterations):
             while len(centres) < k:
-                assigned = assign_clusters(points, features, centres)
-                farthest = collect_vectors(assigned.orderBy(F.desc("distance")).limit(1), features)
-                centres = np.vstack([centres, farthest])
+                centres = np.vstack([centres, _farthest_point(points, features, centres)])
             step = update_centres(points, features, centres)
             if step.sizes.all() and step.gain <= min_gain * step.costs.sum():
                 break
@@ -86,23 +75,56 @@ def learn_centres(
     return centres
 
 
+def _farthest_point(points: DataFrame, features: Features, centres: np.ndarray) -> np.ndarray:
+    assigned = assign_clusters(points, features, centres)
+    return collect_vectors(assigned.orderBy(F.desc("distance")).limit(1), features)
+
+
+def _draw_coreset(
+    points: DataFrame, features: Features, rough: np.ndarray, size: int, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """About ``size`` points and their weights.
+
+    Points far from the rough centres or in small clusters are drawn more often, and weigh less.
+    """
+    step = update_centres(points, features, rough)
+    by_distance = F.col("distance") ** 2 / (float(step.costs.sum()) or 1.0)
+    by_cluster = 1 / F.get(vector_literal(np.count_nonzero(step.sizes) * step.sizes), "cluster")
+    chance = F.least(F.lit(1.0), size * (by_distance + by_cluster) / 2)
+    drawn = (
+        assign_clusters(points, features, rough)
+        .withColumn("_draw", F.rand(int(rng.integers(2**31))) / chance)
+        .where(F.col("_draw") < 1)
+        .orderBy("_draw")
+        .limit(2 * size)
+    )
+    vectors, weights = drawn.select(as_vector(features), 1 / chance).toArrow().columns
+    return as_matrix(vectors).astype(np.float64), weights.to_numpy()
+
+
 def _fit_sample(
     sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
 ) -> tuple[float, np.ndarray]:
-    """Weighted k-means++ and a few iterations. Returns the cost and the centres."""
-    targets = Targets(sample)
-    chosen, odds, squared = [], weights, np.full(len(sample), np.inf)
-    while len(chosen) < k and odds.any():
-        chosen.append(sample[rng.choice(len(sample), p=odds / odds.sum())])
-        to_chosen, error = targets.squared_distances(chosen[-1][None])
-        squared = np.minimum(squared, np.where(to_chosen > error, to_chosen, 0)[0])
-        odds = weights * squared
-
-    centres, cost = np.array(chosen), odds.sum()
+    """A few weighted iterations from a k-means++ start. Returns the cost and the centres."""
+    centres = _spread_out(sample, weights, k, rng)
     weighted = sample * weights[:, None]
-    for _ in range(_SAMPLE_ITERATIONS if cost else 0):
-        squared, _ = Targets(centres).squared_distances(sample)
-        clusters, cost = squared.argmin(axis=1), weights @ squared.min(axis=1)
+    for _ in range(_SAMPLE_ITERATIONS):
+        squared, _ = DistanceEstimator(centres).estimate(sample)
+        clusters = squared.argmin(axis=1)
         mass = np.bincount(clusters, weights, len(centres))[:, None]
         np.divide(group_sums(weighted, clusters, len(centres)), mass, out=centres, where=mass > 0)
-    return float(cost), centres
+    return float(weights @ squared.min(axis=1)), centres
+
+
+def _spread_out(
+    sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> np.ndarray:
+    """Up to k distinct points, each drawn by its squared distance from those drawn before."""
+    estimator = DistanceEstimator(sample)
+    chosen, odds, nearest = [], weights, np.full(len(sample), np.inf)
+    while len(chosen) < k and odds.any():
+        chosen.append(rng.choice(len(sample), p=odds / odds.sum()))
+        squared, error = estimator.estimate(sample[chosen[-1:]])
+        nearest = np.minimum(nearest, np.where(squared > error, squared, 0)[0])
+        odds = weights * nearest
+    return sample[chosen]

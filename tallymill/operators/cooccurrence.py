@@ -15,11 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.arguments import require_positive
 from tallymill.operators.blocks import first_of_each
-from tallymill.operators.ranking import require_k, top_k_per_group
+from tallymill.operators.ranking import top_k_per_group
 from tallymill.plans.scratch import materialize
 from tallymill.plans.settings import HOT_KEY_ROWS
 from tallymill.plans.shaping import small_table, task_slots
@@ -28,7 +29,8 @@ from tallymill.plans.skew import many_to_many_join, many_to_one_join
 # The number of bits in a mask. Items then fall into at most 4,096 classes.
 _MOST_BROAD_GROUPS = 12
 
-_COUNTS = "item long, partner long, shared long"
+# A group is worth a bit if its list would have more pieces than this.
+_BROAD_PIECES = 4
 
 
 def top_partners(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
@@ -37,7 +39,7 @@ def top_partners(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
     A group counts once for an item, however often they occur together. Ties go to the smaller
     partner, and items that share no group are not partners.
     """
-    require_k(k)
+    require_positive(k=k)
     budget = HOT_KEY_ROWS.get(df.sparkSession)
     piece = math.isqrt(budget)
     links = df.select(F.col(group).alias("group"), F.col(item).cast("long").alias("item")).dropna()
@@ -45,17 +47,22 @@ def top_partners(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
     # Sizes only decide which way a group takes, so rough ones will do.
     sizes = links.groupBy("group").agg(F.approx_count_distinct("item", 0.2).alias("size"))
     long_groups = materialize(sizes.where(F.col("size") > piece))
-    broadest = long_groups.where(F.col("size") > 4 * piece).orderBy(F.desc("size"))
+    broadest = long_groups.where(F.col("size") > _BROAD_PIECES * piece).orderBy(F.desc("size"))
     broad = [row.group for row in broadest.take(_MOST_BROAD_GROUPS)]
 
     if broad:
         masks = materialize(_masks(links, broad))
-        links = many_to_one_join(links.where(~F.col("group").isin(broad)), masks, "item", "left")
-        counts = _count_partners(_lists(links.fillna({"mask": 0}), long_groups, piece), budget, k)
-        counts = counts.unionByName(_partners_by_mask(masks, k))
-        counts = counts.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+        others = links.where(~F.col("group").isin(broad))
+        masked = many_to_one_join(others, masks, "item", "left").fillna({"mask": 0})
+        counts = (
+            _count_partners(_lists(masked, long_groups, piece), budget, k)
+            .unionByName(_partners_by_mask(masks, k))
+            .groupBy("item", "partner")
+            .agg(F.max("shared").alias("shared"))
+        )
     else:
-        counts = _count_partners(_lists(links.withColumn("mask", F.lit(0)), long_groups, piece), budget, k)
+        unmasked = links.withColumn("mask", F.lit(0))
+        counts = _count_partners(_lists(unmasked, long_groups, piece), budget, k)
     best = top_k_per_group(counts, "item", [F.desc("shared"), "partner"], k)
     return best.withColumnRenamed("item", item)
 
@@ -67,16 +74,39 @@ def _masks(links: DataFrame, broad: list) -> DataFrame:
     return in_broad.groupBy("item").agg(F.bit_or(F.coalesce(*bits)).alias("mask"))
 
 
+def _partners_by_mask(masks: DataFrame, k: int) -> DataFrame:
+    """Each item's best partners if only the broad groups counted.
+
+    Any other partner met only in broad groups ranks below these. Within a class of equal masks the
+    k + 1 smallest ids beat the rest, so those few leaders are all that need comparing.
+    """
+    leaders = top_k_per_group(masks, "mask", ["item"], k + 1).toArrow().sort_by("item")
+    leader_masks, leader_ids = leaders["mask"].to_numpy(), leaders["item"].to_numpy()
+    best = {"mask": [], "partner": [], "shared": []}
+    for mask in np.unique(leader_masks):
+        shared = np.bitwise_count(leader_masks & mask).astype(np.int8)
+        top = np.argsort(-shared, kind="stable")[: min(k + 1, np.count_nonzero(shared))]
+        best["mask"] += [int(mask)] * len(top)
+        best["partner"] += leader_ids[top].tolist()
+        best["shared"] += shared[top].tolist()
+    by_class = small_table(masks.sparkSession, best, "mask int, partner long, shared long")
+    paired = masks.join(F.broadcast(by_class), "mask").drop("mask")
+    return paired.where(F.col("item") != F.col("partner"))
+
+
 def _lists(links: DataFrame, long_groups: DataFrame, piece: int) -> DataFrame:
-    """Each group's distinct items as ``partners``, with their ``masks``.
+    """Each group's distinct items as ``partners``, with their ``masks``, about ``piece`` to a row.
 
-    A long group has several such rows, each with the ``size`` of the whole. Otherwise that is null.
+    A long group has several rows, each with the ``size`` of the whole. For others that is null.
     """
-    sized = many_to_one_join(links, long_groups, "group", "left")
     part = F.pmod(F.hash("item"), F.ceil(F.col("size") / piece))
-    lists = sized.groupBy("group", "size", part).agg(F.collect_set(F.struct("item", "mask")).alias("set"))
-    partners, masks = F.col("set.item").alias("partners"), F.col("set.mask").alias("masks")
-    return materialize(lists.select("group", "size", partners, masks))
+    lists = (
+        many_to_one_join(links, long_groups, "group", "left")
+        .groupBy("group", "size", part)
+        .agg(F.collect_set(F.struct("item", "mask")).alias("members"))
+        .selectExpr("group", "size", "members.item AS partners", "members.mask AS masks")
+    )
+    return materialize(lists)
 
 
 def _count_partners(lists: DataFrame, budget: int, k: int) -> DataFrame:
@@ -102,8 +132,11 @@ def _count_by_aggregate(visits: DataFrame) -> DataFrame:
 
 
 def _count_in_tasks(visits: DataFrame, k: int) -> DataFrame:
-    by_item = visits.repartition(task_slots(visits.sparkSession), "item").sortWithinPartitions("item")
-    return by_item.mapInArrow(partial(_count_batches, k=k), _COUNTS)
+    return (
+        visits.repartition(task_slots(visits.sparkSession), "item")
+        .sortWithinPartitions("item")
+        .mapInArrow(partial(_count_batches, k=k), "item long, partner long, shared long")
+    )
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -121,15 +154,17 @@ def _count_batches(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
 
 
 def _best_partners(visits: pa.Table, k: int) -> pa.RecordBatch:
-    lists = visits["partners"].combine_chunks()
-    visit = np.arange(len(lists)).repeat(lists.value_lengths().to_numpy())
-    met, met_masks = lists.flatten().to_numpy(), visits["masks"].combine_chunks().flatten().to_numpy()
-    items, item_masks, item_codes = _encode(visits["item"].to_numpy(), visits["mask"].to_numpy())
-    partners, partner_masks, partner_codes = _encode(met, met_masks)
+    """The k best partners of some items, given all the lists that those items received."""
+    lists, list_masks = visits["partners"].combine_chunks(), visits["masks"].combine_chunks()
+    items, item_masks, item_codes = _encode(visits["item"], visits["mask"])
+    partners, partner_masks, partner_codes = _encode(lists.flatten(), list_masks.flatten())
 
-    pairs, shared = np.unique(item_codes[visit] * len(partners) + partner_codes, return_counts=True)
+    meetings = item_codes.repeat(lists.value_lengths().to_numpy()) * len(partners) + partner_codes
+    pairs, shared = np.unique(meetings, return_counts=True)
     item, partner = np.divmod(pairs, len(partners))
     shared += np.bitwise_count(item_masks[item] & partner_masks[partner])
+
+    # Pairs are already in order of item and partner, so a stable sort settles the ties.
     order = np.argsort(item * (shared.max() + 1) - shared, kind="stable")
     order = order[(items[item] != partners[partner])[order]]
     best = order[first_of_each(item[order], k)]
@@ -138,29 +173,9 @@ def _best_partners(visits: pa.Table, k: int) -> pa.RecordBatch:
     )
 
 
-def _encode(ids: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _encode(ids: pa.Array, masks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids in order, the mask of each, and each entry's place among them."""
-    distinct, codes = np.unique(ids, return_inverse=True)
-    mask_of = np.empty(len(distinct), masks.dtype)
-    mask_of[codes] = masks
+    distinct, codes = np.unique(ids.to_numpy(), return_inverse=True)
+    mask_of = np.empty(len(distinct), np.int32)
+    mask_of[codes] = masks.to_numpy()
     return distinct, mask_of, codes
-
-
-def _partners_by_mask(masked: DataFrame, k: int) -> DataFrame:
-    """Each item's best partners if only the broad groups counted.
-
-    Any other partner met only in broad groups ranks below these. Within a class of equal masks the
-    k + 1 smallest ids beat the rest, so the classes can be compared locally.
-    """
-    leaders = top_k_per_group(masked, "mask", ["item"], k + 1).toArrow().sort_by("item")
-    masks, ids = leaders["mask"].to_numpy(), leaders["item"].to_numpy()
-    best = {"mask": [], "partner": [], "shared": []}
-    for mask in np.unique(masks):
-        shared = np.bitwise_count(masks & mask).astype(np.int8)
-        top = np.argsort(-shared, kind="stable")[: min(k + 1, np.count_nonzero(shared))]
-        best["mask"] += [int(mask)] * len(top)
-        best["partner"] += ids[top].tolist()
-        best["shared"] += shared[top].tolist()
-    by_class = small_table(masked.sparkSession, best, "mask int, partner long, shared long")
-    paired = masked.join(F.broadcast(by_class), "mask").drop("mask")
-    return paired.where(F.col("item") != F.col("partner"))

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import Names, as_names
+from tallymill.arguments import Names, as_names
 from tallymill.operators.aggregates import partial_sums
 from tallymill.plans.skew import key_counts, many_to_many_join, many_to_one_join
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallymill.arguments import require_positive
 from tallymill.functions.numbers import checked_product, checked_sum
 from tallymill.operators.relational import rekey, union_all
 from tallymill.plans.scratch import cached, materialize
@@ -113,8 +114,7 @@ def power_iteration(a: DataFrame, iterations: int) -> DataFrame:
     Gives every index ``idx`` of A a ``weight``. The weights add up to 1 or are all 0. The matrix is
     shuffled once, with hot columns split; after that only the vector moves.
     """
-    if iterations < 1:
-        raise ValueError(f"iterations must be at least 1, got {iterations}")
+    require_positive(iterations=iterations)
     (a,) = _operands(a)
     indices = a.select(F.explode(F.array("i", "j")).alias("j")).distinct()
     links = a.select("i", "j", F.abs(F.col("v").cast("double")).alias("v"))

@@ -8,22 +8,33 @@ search visits a fixed number of nearest cells instead.
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tallymill.operators.blocks import Targets, as_matrix, as_vectors, row_chunks
-from tallymill.operators.clustering import assign_clusters, update_centres
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+
+from tallymill.operators.blocks import (
+    DistanceEstimator,
+    as_matrix,
+    as_vectors,
+    nearest_rows,
+    row_chunks,
+)
+from tallymill.operators.clustering import (
+    assign_clusters,
+    collect_vectors,
+    draw_rows,
+    update_centres,
+)
 from tallymill.operators.neighbours.search import Search
-from tallymill.operators.seeding import collect_vectors, draw_rows
 from tallymill.plans.scratch import materialize
 from tallymill.plans.settings import BLOCK_BYTES, BROADCAST_BYTES
 from tallymill.plans.shaping import Size, task_slots
-from tallymill.plans.skew import GRID, key_counts, place_left, place_right
+from tallymill.plans.skew import GRID, RIGHT_PART, key_counts, place_left, place_right
 
 _SMALLEST_CELL = 64
 
@@ -34,11 +45,9 @@ _TUNING_QUERIES = 300
 def exact_candidates(search: Search, queries: DataFrame, train: DataFrame, size: Size) -> DataFrame:
     """Candidates that include every query's true neighbours. ``size`` is that of ``train``.
 
-    Cells are as large as a task can hold, since a query may have to be copied to all of them.
+    Cells are large, half a block on average, since a query may have to be copied to all of them.
     """
-    spark = train.sparkSession
-    wanted = max(task_slots(spark), math.ceil(size.bytes / BLOCK_BYTES.get(spark)))
-    cells = Cells(search, train, size, wanted)
+    cells = Cells(search, train, size, math.ceil(2 * size.rows / _block_rows(train, size)))
     return cells.candidates(cells.visits_within_reach(queries))
 
 
@@ -51,73 +60,69 @@ def likely_candidates(
 
 
 class Cells:
-    """Training rows, each stored with the ``cell`` of its nearest centre."""
+    """Training rows, each stored with the ``cell`` of its nearest centre.
+
+    There are never more centres than fit the broadcast budget. Beyond that, cells grow instead.
+    """
 
     def __init__(self, search: Search, train: DataFrame, size: Size, wanted: int):
-        spark, features = train.sparkSession, search.features
-        row_bytes = math.ceil(size.bytes / size.rows)
-        centre_bytes = row_bytes * (8 if dict(train.dtypes)[features] == "string" else 1)
-        count = min(wanted, size.rows // _SMALLEST_CELL, BROADCAST_BYTES.get(spark) // centre_bytes)
-        drawn = collect_vectors(draw_rows(train, max(count, 1), size.rows), features)
+        features = search.features
+        bytes_as_doubles = size.bytes * (8 if dict(train.dtypes)[features] == "string" else 1)
+        affordable = BROADCAST_BYTES.get(train.sparkSession) * size.rows // bytes_as_doubles
+        count = max(1, min(wanted, affordable, size.rows // _SMALLEST_CELL))
+        drawn = collect_vectors(draw_rows(train, count, size.rows), features)
         step = update_centres(train, features, drawn)
 
         self.search = search
-        self.block_rows = max(search.k, BLOCK_BYTES.get(spark) // row_bytes)
+        self.block_rows = _block_rows(train, size)
         self.centres = step.centres[step.sizes > 0]
-        assigned = assign_clusters(train, features, self.centres)
-        self.stored = materialize(assigned.withColumnRenamed("cluster", "cell"))
+        self.stored = materialize(self._with_cell(train))
         self.rows = self.stored.drop("distance")
 
     def candidates(self, routed: DataFrame) -> DataFrame:
         """The best candidates of each query from every cell in its ``cells``."""
-        search = self.search
         visits = materialize(routed).withColumn("cell", F.explode("cells")).drop("cells")
-        schema = search.candidate_schema(visits.drop("cell"), self.rows.drop("cell"))
-        return self._meet(visits, search.match, schema)
+        schema = self.search.candidate_schema(visits.drop("cell"), self.rows.drop("cell"))
+        return self._meet(visits, self.search.match, schema)
 
     def visits_within_reach(self, queries: DataFrame) -> DataFrame:
-        """Add the ``cells`` that may hold something nearer than what one block of the home cell has."""
-        features, k, centres = self.search.features, self.search.k, self.centres
-        radii = np.zeros(len(centres))
+        """Add the ``cells`` that may match or beat what one block of the query's own cell has."""
+        radii = np.zeros(len(self.centres))
         for cell, radius in self.stored.groupBy("cell").max("distance").collect():
             radii[cell] = radius
-
-        def route(visitors: pa.Table, block: pa.Table) -> pa.Table:
-            cells = []
-            if len(visitors):
-                matrix, reach = as_matrix(visitors[features]), np.full((len(visitors), 1), np.inf)
-                if len(block) >= k:
-                    reach = Targets(as_matrix(block[features])).nearest(matrix, k)[1][:, -1:]
-                for chunk in row_chunks(len(matrix), max(centres.shape)):
-                    cells += map(np.flatnonzero, _in_reach(matrix[chunk], reach[chunk], centres, radii))
-            return visitors.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
-
-        at_home = assign_clusters(queries, features, centres).withColumnRenamed("cluster", "cell")
-        schema = StructType([*queries.schema, *StructType.fromDDL("cells array<long>")])
-        return self._meet(at_home.drop("distance"), route, schema, one_block=True)
+        route = partial(_route, search=self.search, centres=self.centres, radii=radii)
+        schema = StructType([*queries.schema, StructField("cells", ArrayType(IntegerType()))])
+        return self._meet(self._with_cell(queries).drop("distance"), route, schema, one_block=True)
 
     def visits_to_nearest(self, queries: DataFrame, count: int) -> DataFrame:
         """Add the ``count`` nearest ``cells``."""
         centres = self.centres
 
-        @F.arrow_udf("array<long>")
+        @F.arrow_udf("array<int>")
         def nearest_cells(vectors: pa.Array) -> pa.Array:
-            return as_vectors(Targets(centres).nearest(as_matrix(vectors), count)[0])
+            cells, _ = nearest_rows(as_matrix(vectors), centres, count)
+            return as_vectors(cells.astype(np.int32))
 
         return queries.withColumn("cells", nearest_cells(self.search.features))
 
     def visits_needed(self, queries: DataFrame, recall: float) -> int:
         """How many nearest cells hold that share of the true neighbours of a few drawn queries."""
         search = self.search
-        drawn = draw_rows(queries, _TUNING_QUERIES, queries.count(), seed=1).toArrow()
+        drawn = draw_rows(queries, _TUNING_QUERIES, queries.count(), seed=-(2**31)).toArrow()
         if not len(drawn):
             return 1
         probes = queries.sparkSession.createDataFrame(drawn)
         truth = search.best(search.with_few_queries(probes, self.rows)).toArrow()
-        squared, _ = Targets(self.centres).squared_distances(as_matrix(drawn[search.features]))
-        ranks = squared.argsort(axis=1).argsort(axis=1)
+
+        squared, _ = DistanceEstimator(self.centres).estimate(as_matrix(drawn[search.features]))
+        visit_number = 1 + squared.argsort(axis=1).argsort(axis=1)
         probe = pc.index_in(truth[search.query_id], drawn[search.query_id]).to_numpy()
-        return 1 + int(np.quantile(ranks[probe, truth["cell"].to_numpy()], recall, method="higher"))
+        needed = visit_number[probe, truth["cell"].to_numpy()]
+        return int(np.quantile(needed, recall, method="higher"))
+
+    def _with_cell(self, vectors: DataFrame) -> DataFrame:
+        assigned = assign_clusters(vectors, self.search.features, self.centres)
+        return assigned.withColumnRenamed("cluster", "cell")
 
     def _meet(
         self,
@@ -127,26 +132,46 @@ class Cells:
         one_block: bool = False,
     ) -> DataFrame:
         """Run ``work`` on each cell's visitors and rows, both cut into blocks of bounded size."""
-        spark = visits.sparkSession
-        visits = visits.withColumn("cell", F.col("cell").cast("int"))
-        ways = (
-            F.greatest(F.ceil(F.col(f"{side}_rows") / self.block_rows), F.lit(1)).alias(f"{side}_ways")
-            for side in ("left", "right")
+        spark, keys = visits.sparkSession, ["cell", *GRID]
+        grid = key_counts(visits, self.rows, "cell").select(
+            "cell",
+            F.greatest(F.ceil(F.col("left_rows") / self.block_rows), F.lit(1)).alias("left_ways"),
+            F.greatest(F.ceil(F.col("right_rows") / self.block_rows), F.lit(1)).alias("right_ways"),
         )
-        grid = key_counts(visits, self.rows, "cell").select("cell", *ways)
         grid = spark.createDataFrame(grid.toArrow())
-        left, right = place_left(visits, grid, "cell"), place_right(self.rows, grid, "cell")
+        sides = [place_left(visits, grid, "cell"), place_right(self.rows, grid, "cell")]
         if one_block:
-            left, right = (side.where(F.col(GRID[1]) == 0) for side in (left, right))
+            sides = [side.where(F.col(RIGHT_PART) == 0) for side in sides]
 
-        keys = ["cell", *GRID]
-        left, right = (
-            side.toDF(*side.columns).repartition(task_slots(spark), *keys).groupBy(*keys)
-            for side in (left, right)
-        )
-        return left.cogroup(right).applyInArrow(
-            lambda visitors, block: work(visitors.drop_columns(keys), block.drop_columns(keys)), schema
-        )
+        def meet(visitors: pa.Table, block: pa.Table) -> pa.Table:
+            return work(visitors.drop_columns(keys), block.drop_columns(keys))
+
+        left, right = (side.repartition(task_slots(spark), *keys).groupBy(*keys) for side in sides)
+        return left.cogroup(right).applyInArrow(meet, schema)
+
+
+def _block_rows(train: DataFrame, size: Size) -> int:
+    """Blocks are as large as a task may hold, or smaller if their pairs would leave tasks idle."""
+    spark = train.sparkSession
+    within_memory = BLOCK_BYTES.get(spark) * size.rows // size.bytes
+    for_all_tasks = math.ceil(size.rows / math.sqrt(task_slots(spark)))
+    return max(1, min(within_memory, for_all_tasks))
+
+
+def _route(
+    visitors: pa.Table, block: pa.Table, search: Search, centres: np.ndarray, radii: np.ndarray
+) -> pa.Table:
+    """Give each visitor the ``cells`` within the distance of its k-th nearest row in the block."""
+    cells = []
+    if len(visitors):
+        queries = as_matrix(visitors[search.features])
+        reach = np.full((len(queries), 1), np.inf)
+        if len(block) >= search.k:
+            _, distances = nearest_rows(queries, as_matrix(block[search.features]), search.k)
+            reach = distances.max(axis=1, keepdims=True) + search.tie_width
+        for chunk in row_chunks(len(queries), max(centres.shape)):
+            cells += map(np.flatnonzero, _in_reach(queries[chunk], reach[chunk], centres, radii))
+    return visitors.append_column("cells", pa.array(map(list, cells), pa.list_(pa.int32())))
 
 
 def _in_reach(
@@ -157,11 +182,11 @@ def _in_reach(
     A cell lies inside the ball of its radius, and beyond the plane half-way between its centre
     and the query's nearest one. Rounding errors count in favour of a visit.
     """
-    targets = Targets(centres)
-    squared, error = targets.squared_distances(queries)
-    between, between_error = targets.squared_distances(centres[squared.argmin(axis=1)])
-    reach = reach * (1 + 1e-9)
-    beyond_ball = squared - 2 * error > (radii + reach) ** 2
+    estimator = DistanceEstimator(centres)
+    squared, error = estimator.estimate(queries)
+    beyond_ball = squared - 2 * error > (radii + reach) ** 2 * (1 + 1e-9)
+
+    from_home, home_error = estimator.estimate(centres[squared.argmin(axis=1)])
     lead = squared - squared.min(axis=1, keepdims=True) - 4 * error
-    beyond_plane = lead > 2 * reach * np.sqrt(np.maximum(between + between_error, 1e-300))
+    beyond_plane = lead > 2 * reach * np.sqrt(from_home + 2 * home_error) * (1 + 1e-9)
     return ~(beyond_ball | beyond_plane)

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.arguments import require_positive
 from tallymill.operators.neighbours.cells import exact_candidates, likely_candidates
 from tallymill.operators.neighbours.plane import plane_candidates
 from tallymill.operators.neighbours.search import Search
-from tallymill.operators.ranking import require_k, top_k_per_group
+from tallymill.operators.ranking import top_k_per_group
 from tallymill.plans.scratch import materialize
 from tallymill.plans.settings import BROADCAST_BYTES
 from tallymill.plans.shaping import measure
@@ -34,7 +35,7 @@ def knn_join(
 
     If a side is measured to fit the broadcast budget, the other is read once and never shuffled.
     """
-    require_k(k)
+    require_positive(k=k)
     search = Search(query_id, train_id, features, k, decimals)
     budget = BROADCAST_BYTES.get(queries.sparkSession)
     if measure(queries).bytes <= budget:
@@ -67,7 +68,9 @@ def approximate_nearest_others(
     return _among_vectors(df, key, k, features, recall)
 
 
-def nearest_others_in_plane(df: DataFrame, key: str, k: int, x: str = "x", y: str = "y") -> DataFrame:
+def nearest_others_in_plane(
+    df: DataFrame, key: str, k: int, x: str = "x", y: str = "y"
+) -> DataFrame:
     """``nearest_others`` for finite points in two double columns, in near-linear time."""
 
     def find(points: DataFrame, others: DataFrame) -> DataFrame:
@@ -76,7 +79,9 @@ def nearest_others_in_plane(df: DataFrame, key: str, k: int, x: str = "x", y: st
     return _self_join(df, key, [x, y], k, find)
 
 
-def _among_vectors(df: DataFrame, key: str, k: int, features: str, recall: float | None) -> DataFrame:
+def _among_vectors(
+    df: DataFrame, key: str, k: int, features: str, recall: float | None
+) -> DataFrame:
     # Every row also finds itself, so one neighbour more is asked for and counted.
     search = Search(key, _OTHER + key, features, k + 1)
 
@@ -103,7 +108,7 @@ def _self_join(
     A position with more than k rows is a heap. Its rows are each other's neighbours, so however
     many there are, they need no search and make nobody else's search longer.
     """
-    require_k(k)
+    require_positive(k=k)
     carried = [key, *(name for name in df.columns if name not in (key, *position))]
     firsts = top_k_per_group(df, position, [key], k + 1).select(*carried, *position)
     in_heap = F.count("*").over(Window.partitionBy(*position)) > k

@@ -6,11 +6,12 @@
 2. Each point picks a grid whose squares are somewhat larger than that bound, and is joined with
    the points in the up to four squares that it reaches.
 
-Dense clumps so get fine grids and lonely points coarse ones. Only a bounded number of points can
+Dense clumps thus get fine grids and lonely points coarse ones. Only a bounded number of points can
 look into any one square, or they would have given each other tighter bounds.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,29 +21,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallymill.functions.vectors import vector_literal
+from tallymill.operators.neighbours.curve import sort_along_curve
 from tallymill.plans.scratch import materialize
+from tallymill.plans.settings import BROADCAST_BYTES
 from tallymill.plans.skew import many_to_one_join
 
-# Each grid is this much coarser than the last. Every point is copied once for each grid in use.
+_SQUARE = ["_side", "_column", "_row"]
+
+# Each grid is this much coarser than the last.
 _GRID_RATIO = 4.0
 
-# Below this distance squares underflow, and a computed distance of 0 may be a real one.
+# Below this distance squares underflow, and a computed distance of 0 may hide a real one.
 _SMALLEST_REACH = 1e-150
 
 _CURVE_STEPS_PER_NEIGHBOUR = 4
 
-# Half the mantissa bits of a double, and the number of its exponents.
-_HALF_MANTISSA = 26
-_EXPONENTS = 2048
-
-# Shifts and masks that put a zero bit before each bit of a 32-bit number.
-_BIT_SPREADING = [
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-]
+# What a query's four squares take up in a broadcast hash table.
+_QUERY_BYTES = 1024
 
 
 def plane_candidates(
@@ -53,20 +48,12 @@ def plane_candidates(
     ``others`` holds the same points, with all columns but the position under other names. Pairs
     have their ``distance``, and its square as ``score``.
     """
-    bounded = _with_bound(points, x, y, k).where(is_query)
     reach = F.greatest(F.sqrt("_bound") * (1 + 1e-9), F.lit(_SMALLEST_REACH))
     side = F.pow(F.lit(_GRID_RATIO), F.ceil(F.log(_GRID_RATIO, 2 * reach)))
+    bounded = _with_bound(points, x, y, k).where(is_query)
     queries = materialize(bounded.withColumns({"_reach": reach, "_side": side}))
-    # Sides are powers of the ratio, of which doubles have only a few hundred.
-    sides = [row[0] for row in queries.select("_side").distinct().collect()]
+    pairs = _join_on_squares(queries, others.withColumnsRenamed({x: "_x", y: "_y"}), x, y)
 
-    probes = queries.withColumn("_column", _squares_in_reach(x)).withColumn("_row", _squares_in_reach(y))
-    placed = (
-        others.withColumnsRenamed({x: "_x", y: "_y"})
-        .withColumn("_side", F.explode(vector_literal(sides)))
-        .withColumns({"_column": _square(F.col("_x")), "_row": _square(F.col("_y"))})
-    )
-    pairs = many_to_one_join(placed, probes, ["_side", "_column", "_row"])
     dx, dy = F.col(x) - F.col("_x"), F.col(y) - F.col("_y")
     squared = dx * dx + dy * dy
     carried = [name for name in (*points.columns, *others.columns) if name not in (x, y)]
@@ -89,36 +76,43 @@ def _with_bound(points: DataFrame, x: str, y: str, k: int) -> DataFrame:
             squared = gaps[:, 0] * gaps[:, 0] + gaps[:, 1] * gaps[:, 1]
             yield batch.append_column("_bound", pa.array(np.partition(squared, k, axis=1)[:, k]))
 
-    along_curve = _with_z_order(points, x, y).orderBy("_ring", "_high", "_low", x, y)
     schema = StructType([*points.schema, StructField("_bound", DoubleType())])
-    return along_curve.select(*points.columns).mapInArrow(add_bounds, schema)
+    return sort_along_curve(points, x, y).mapInArrow(add_bounds, schema)
 
 
-def _with_z_order(points: DataFrame, x: str, y: str) -> DataFrame:
-    """Add the sort keys ``_ring``, ``_high`` and ``_low`` of a Z-order curve over the whole plane.
+def _join_on_squares(queries: DataFrame, others: DataFrame, x: str, y: str) -> DataFrame:
+    """Pair each query with the points in the squares it reaches, on the grid of its ``_side``.
 
-    A ring holds a quadrant's points whose larger coordinate has the same binary exponent. Precision
-    is so relative to each point's own size, and no far outlier can squeeze the rest together.
+    Most grids serve only a few queries. Those are broadcast, up to the budget, so that the points
+    are shuffled only once for each of the few busy grids.
     """
-    exponent = F.floor(F.log2(F.greatest(F.abs(x), F.abs(y), F.lit(_SMALLEST_REACH))))
-    quadrant = 2 * (F.col(x) < 0).cast("int") + (F.col(y) < 0).cast("int")
-    unit = F.pow(F.lit(2.0), exponent + 1 - 2 * _HALF_MANTISSA)
-    rows = points.withColumns({"_ring": quadrant * _EXPONENTS + exponent, "_unit": unit})
-    rows = rows.withColumns({"_x": F.floor(F.abs(x) / rows["_unit"]), "_y": F.floor(F.abs(y) / rows["_unit"])})
-
-    halves = {f"{axis}_high": F.shiftright(axis, _HALF_MANTISSA) for axis in ("_x", "_y")}
-    halves |= {f"{axis}_low": F.col(axis) % (1 << _HALF_MANTISSA) for axis in ("_x", "_y")}
-    rows = rows.withColumns(halves)
-    for shift, mask in _BIT_SPREADING:
-        rows = rows.withColumns({h: F.expr(f"({h} | shiftleft({h}, {shift})) & {mask}") for h in halves})
-    return rows.selectExpr("*", "2 * _x_high + _y_high AS _high", "2 * _x_low + _y_low AS _low")
-
-
-def _square(coordinate: Column) -> Column:
-    """The number of a grid line, as a double so that it cannot overflow, and never -0.0."""
+
+    def probes(sides: list[float]) -> DataFrame:
+        on_grids = queries.where(F.col("_side").isin(sides))
+        return on_grids.withColumn("_column", _reached(x)).withColumn("_row", _reached(y))
+
+    def placed(sides: list[float]) -> DataFrame:
+        on_grids = others.withColumn("_side", F.explode(vector_literal(sides)))
+        return on_grids.withColumns({"_column": _strip(F.col("_x")), "_row": _strip(F.col("_y"))})
+
+    # Sides are powers of the ratio, of which doubles have only a few hundred.
+    grids = sorted(queries.groupBy("_side").count().collect(), key=lambda grid: grid["count"])
+    affordable = BROADCAST_BYTES.get(queries.sparkSession) // _QUERY_BYTES
+    quiet_count = sum(total <= affordable for total in accumulate(grid["count"] for grid in grids))
+    sides = [grid["_side"] for grid in grids]
+    quiet, busy = sides[:quiet_count], sides[quiet_count:]
+
+    pairs = placed(quiet).join(F.broadcast(probes(quiet)), _SQUARE)
+    if busy:
+        pairs = pairs.unionByName(many_to_one_join(placed(busy), probes(busy), _SQUARE))
+    return pairs
+
+
+def _strip(coordinate: Column) -> Column:
+    """The number of a grid column or row: a double, so that it cannot overflow, and never -0.0."""
     return F.rint(coordinate / F.col("_side")) + 0.0
 
 
-def _squares_in_reach(axis: str) -> Column:
+def _reached(axis: str) -> Column:
     at, reach = F.col(axis), F.col("_reach")
-    return F.explode(F.array_distinct(F.array(_square(at - reach), _square(at), _square(at + reach))))
+    return F.explode(F.array_distinct(F.array(_strip(at - reach), _strip(at), _strip(at + reach))))

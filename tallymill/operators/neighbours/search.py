@@ -9,10 +9,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallymill.operators.blocks import Targets, as_matrix, first_of_each
+from tallymill.operators.blocks import as_matrix, first_of_each, nearest_rows
 from tallymill.operators.ranking import top_k_per_group
 
 
@@ -29,6 +28,11 @@ class Search:
     k: int
     decimals: int | None = None
 
+    @property
+    def tie_width(self) -> float:
+        """How far apart two distances with the same score can be."""
+        return 0.0 if self.decimals is None else 10.0**-self.decimals
+
     def candidate_schema(self, queries: DataFrame, train: DataFrame) -> StructType:
         """The columns of both sides except the features, then ``distance`` and ``score``."""
         sides = [f for f in (*queries.schema, *train.schema) if f.name != self.features]
@@ -40,8 +44,8 @@ class Search:
         train = train.sort_by(self.train_id)
         rows, distances = np.empty((0, 1), np.int64), np.empty(0)
         if len(queries) and len(train):
-            targets = Targets(as_matrix(train[self.features]))
-            rows, distances = targets.nearest(as_matrix(queries[self.features]), self.k, self.decimals)
+            matrices = (as_matrix(side[self.features]) for side in (queries, train))
+            rows, distances = nearest_rows(*matrices, self.k, self.decimals)
         left = queries.drop_columns(self.features).take(np.arange(len(rows)).repeat(rows.shape[1]))
         right = train.drop_columns(self.features).take(rows.ravel())
         scores = distances if self.decimals is None else distances.round(self.decimals)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, Names, as_names
+from tallymill.arguments import ColumnOrName, Names, as_names
 from tallymill.functions.text import join_fields
 from tallymill.plans.scratch import checkpoint
 from tallymill.plans.shaping import task_slots
@@ -55,7 +55,8 @@ def _number_by_window(
 ) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     numbered = df.withColumn(name, F.row_number().over(window).cast("bigint"))
-    return numbered.sortWithinPartitions(*keys, name)
+    # The window has already sorted the rows this way, so stating the order costs nothing.
+    return numbered.sortWithinPartitions(*keys, *order)
 
 
 def _number_by_range(
@@ -80,11 +81,13 @@ def _number_by_range(
     ranges = checkpoint(ranges)
 
     run_keys = [*keys, "_range"]
-    runs = ranges.groupBy(*run_keys).agg(F.count("*").alias("rows"), F.min("_position").alias("first"))
-    rows_before = F.sum("rows").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("rows")
+    runs = ranges.groupBy(*run_keys).agg(
+        F.count("*").alias("_rows"), F.min("_position").alias("_first")
+    )
+    rows_before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_rows")
     shifts = runs.select(
         *(F.col(key).alias(f"_{key}") for key in run_keys),
-        (rows_before + 1 - F.col("first")).alias("_shift"),
+        (rows_before + 1 - F.col("_first")).alias("_shift"),
     )
     shifted = ranges.join(F.broadcast(shifts), _same(run_keys))
     return shifted.select(*df.columns, (F.col("_position") + F.col("_shift")).alias(name))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, Names, as_names
+from tallymill.arguments import ColumnOrName, Names, as_names, require_positive
 from tallymill.functions.numbers import round_half_up
 from tallymill.operators.aggregates import group_mean
 from tallymill.operators.joins import join_aggregate
@@ -15,12 +15,6 @@ from tallymill.operators.relational import explode_field, filter_contains
 TIE_DECIMALS = 9
 
 
-def require_k(k: int) -> None:
-    """Reject a k for which no ranking exists."""
-    if k < 1:
-        raise ValueError(f"k must be at least 1, got {k}")
-
-
 def top_k(
     df: DataFrame, by: ColumnOrName, k: int, tie_break: Sequence[ColumnOrName] = ()
 ) -> DataFrame:
@@ -28,7 +22,7 @@ def top_k(
 
     Ties go to the smaller ``tie_break`` values. Nulls rank last and repeated rows stay.
     """
-    require_k(k)
+    require_positive(k=k)
     order = [F.desc_nulls_last(by), *map(F.asc_nulls_last, tie_break)]
     best = df.orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
@@ -39,7 +33,7 @@ def top_k_per_group(df: DataFrame, keys: Names, order: Sequence[ColumnOrName], k
 
     Each map task sends on at most k rows of a group, so a hot group is no burden.
     """
-    require_k(k)
+    require_positive(k=k)
     keys = as_names(keys)
     others = [name for name in df.columns if name not in keys]
     if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.arguments import ColumnOrName, as_column, require_positive
 from tallymill.functions.text import split_fields
 
 
@@ -53,8 +53,7 @@ def explode_field(
 
 def replicate_rows(df: DataFrame, n: int, index: str) -> DataFrame:
     """Each row once for every ``index`` from 0 to n - 1."""
-    if n < 1:
-        raise ValueError(f"n must be at least 1, got {n}")
+    require_positive(n=n)
     return df.withColumn(index, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import Names, as_names
+from tallymill.arguments import Names, as_names
 
 # Task sketches are first merged in this many groups, so that no task merges them all.
 _MERGE_GROUPS = 256
@@ -19,7 +19,7 @@ _LOG_REGISTERS = 14
 
 
 def frequent_items(df: DataFrame, item: str, share: float, error: float) -> DataFrame:
-    """The items that make up at least ``share`` of all rows, with an ``estimate`` and the ``total``.
+    """The items with at least ``share`` of all rows, each with an ``estimate`` and the ``total``.
 
     Estimates are within ``error`` times the total, and no item with less than ``share - error`` is
     reported. The bounds are certain, not merely likely. Rare items are never shuffled.

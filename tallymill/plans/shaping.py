@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymill.functions.columns import ColumnOrName
+from tallymill.arguments import ColumnOrName
 
 
 class Size(NamedTuple):
@@ -50,11 +50,11 @@ def fits_broadcast(df: DataFrame) -> bool:
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of heavy per-row work.
 
-    An input with a full split for every core is left alone, so large data is never shuffled.
+    An input with full splits for half the cores is left alone, so large data is never shuffled.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(df) >= cores * spark._jconf.filesMaxPartitionBytes():
+    if estimated_bytes(df) >= cores * spark._jconf.filesMaxPartitionBytes() / 2:
         return df
     return df.repartition(cores)
 

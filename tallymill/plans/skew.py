@@ -8,11 +8,12 @@ joins here find the hot keys themselves and give each a grid of tasks. Other key
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import Names, as_names
+from tallymill.arguments import Names, as_names
 from tallymill.plans.settings import HOT_KEY_ROWS
 from tallymill.plans.shaping import fits_broadcast, task_slots
 
-GRID = ["_left_part", "_right_part"]
+# The columns that place a row in its key's grid. They join like two more keys.
+LEFT_PART, RIGHT_PART = GRID = ["_left_part", "_right_part"]
 
 # A key outside the heaviest (4 x tasks) has less than a quarter of one task's fair share.
 _KEYS_PER_SLOT = 4
@@ -22,14 +23,15 @@ _PROBE_ROWS = 200
 
 
 def hot_keys(df: DataFrame, keys: Names) -> DataFrame | None:
-    """The keys with too many rows for one task, and the ``ways`` to split each; None if none.
+    """The keys with too many rows for one task, and the ``_ways`` to split each; None if none.
 
     The result is a local table with at most four rows per task slot, so it can be broadcast.
     Sizes are estimates. They only decide where rows go, never which rows there are.
     """
     fraction = min(1.0, _PROBE_ROWS / HOT_KEY_ROWS.get(df.sparkSession))
     probe = df.select(*as_names(keys)).sample(fraction, seed=0)
-    return _heaviest(probe.groupBy(*probe.columns).count(), F.col("count") / fraction)
+    counts = probe.groupBy(*probe.columns).agg(F.count("*").alias("_rows"))
+    return _heaviest(counts, F.col("_rows") / fraction)
 
 
 def lookup_grid(rows: DataFrame, on: Names) -> DataFrame | None:
@@ -37,7 +39,7 @@ def lookup_grid(rows: DataFrame, on: Names) -> DataFrame | None:
     hot = hot_keys(rows, on)
     if hot is None:
         return None
-    return hot.select(*as_names(on), F.col("ways").alias("left_ways"), F.lit(1).alias("right_ways"))
+    return hot.withColumns({"left_ways": F.col("_ways"), "right_ways": F.lit(1)})
 
 
 def place_left(df: DataFrame, grid: DataFrame, on: Names) -> DataFrame:
@@ -63,9 +65,8 @@ def many_to_one_join(
     on = as_names(on)
     if not merge and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    if not merge and how == "left" and fits_broadcast(rows):
-        # Spark cannot broadcast the kept side, and would shuffle the whole lookup for a few rows.
-        lookup = lookup.join(F.broadcast(rows.select(*on).distinct()), on, "left_semi")
+    if not merge and how == "left":
+        lookup = keep_matching(lookup, rows, on)
     grid = lookup_grid(rows, on)
     if grid is not None:
         rows, lookup, on = place_left(rows, grid, on), place_right(lookup, grid, on), on + GRID
@@ -86,9 +87,9 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame
     if hot is None:
         return left.join(right, on)
 
-    ways = F.col("ways")
+    ways = F.col("_ways")
     left_ways = F.least(ways, F.ceil(F.sqrt(ways * left_rows / right_rows)))
-    grid = hot.select(*on, left_ways.alias("left_ways"), F.ceil(ways / left_ways).alias("right_ways"))
+    grid = hot.withColumns({"left_ways": left_ways, "right_ways": F.ceil(ways / left_ways)})
     # A stated partition count stops adaptive execution from merging small inputs that fan out.
     slots, keys = task_slots(left.sparkSession), on + GRID
     left = place_left(left, grid, on).repartition(slots, *keys)
@@ -96,6 +97,17 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame
     return left.join(right, keys).drop(*GRID)
 
 
+def keep_matching(lookup: DataFrame, rows: DataFrame, on: Names) -> DataFrame:
+    """Ahead of a left join of a few rows to a large lookup, cut the lookup down to their keys.
+
+    Spark cannot broadcast the kept side of a join, and would shuffle the whole lookup.
+    """
+    if fits_broadcast(lookup) or not fits_broadcast(rows):
+        return lookup
+    on = as_names(on)
+    return lookup.join(F.broadcast(rows.select(*on).distinct()), on, "left_semi")
+
+
 def key_counts(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     """Each join key with its ``left_rows`` and ``right_rows``."""
     on = as_names(on)
@@ -112,7 +124,7 @@ def _heaviest(keys: DataFrame, work: Column) -> DataFrame | None:
     threshold, slots = HOT_KEY_ROWS.get(spark), task_slots(spark)
     ways = F.least(F.ceil(work / threshold), F.lit(_KEYS_PER_SLOT * slots))
     hot = keys.where(work > threshold).orderBy(work.desc()).limit(_KEYS_PER_SLOT * slots)
-    found = hot.withColumn("ways", ways).toArrow()
+    found = hot.withColumn("_ways", ways).toArrow()
     return spark.createDataFrame(found) if found.num_rows else None
 
 

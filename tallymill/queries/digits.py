@@ -8,9 +8,8 @@ from tallymill.jobs import digits as jobs
 from tallymill.jobs.run import write_table
 from tallymill.operators import classify, scaling
 from tallymill.operators.aggregates import majority_vote
-from tallymill.operators.clustering import assign_clusters
+from tallymill.operators.clustering import assign_clusters, learn_centres
 from tallymill.operators.neighbours import approximate_nearest_others, knn_join
-from tallymill.operators.seeding import learn_centres
 from tallymill.plans.scratch import cached, materialize
 from tallymill.plans.shaping import empty_table, spread
 from tallymill.queries.inputs import bitmap_folder, new_output
@@ -70,7 +69,8 @@ def digit_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
         centres = learn_centres(train, "features", 20, min_gain=0.02)
         if not len(centres):
             return empty_table(spark, "file_name string, label int, cluster int, cluster_label int")
-        grouped = materialize(assign_clusters(train, "features", centres).drop("features", "distance"))
+        assigned = assign_clusters(train, "features", centres)
+        grouped = materialize(assigned.select("file_name", "label", "cluster"))
     votes = majority_vote(grouped, "cluster", "label", rank="label")
     names = votes.select("cluster", F.col("label").alias("cluster_label"))
     return grouped.join(F.broadcast(names), "cluster").select(*grouped.columns, "cluster_label")

@@ -25,7 +25,8 @@ _SETS = f"""bitmaps AS MATERIALIZED ({LOADED_BITMAPS}),
 train AS (FROM bitmaps WHERE valid AND dataset = 'train'),
 test AS (FROM bitmaps WHERE valid AND dataset = 'test'),
 train_pixels AS (
-    SELECT file_name, label, generate_subscripts(features, 1) AS pos, unnest(features) AS x FROM train
+    SELECT file_name, label, generate_subscripts(features, 1) AS pos, unnest(features) AS x
+    FROM train
 )"""
 
 SCALED_BITMAPS = f"""
@@ -67,7 +68,11 @@ GROUP BY label, predicted
 
 ERROR_RATES = f"""
 SELECT *, trunc(errors / n * 100)::INT AS error_pct
-FROM (SELECT k, count(*) FILTER (predicted <> label) AS errors, count(*) AS n FROM {_WINNERS} GROUP BY k)
+FROM (
+    SELECT k, count(*) FILTER (predicted <> label) AS errors, count(*) AS n
+    FROM {_WINNERS}
+    GROUP BY k
+)
 """
 
 NEAREST_MEAN_DIGITS = f"""

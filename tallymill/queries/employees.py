@@ -61,8 +61,8 @@ def earners_above_department_mean(spark: SparkSession, data_dir: str) -> DataFra
     """The records whose salary is above the mean of their own department."""
     salaries = _salaries(spark, data_dir)
     means = group_mean(salaries, "dept_id", "salary").withColumnRenamed("avg_salary", "dept_mean")
-    compared = many_to_one_join(salaries, means.drop("n"), "dept_id")
-    return compared.where(F.col("salary") > F.col("dept_mean")).select(*salaries.columns, "dept_mean")
+    compared = many_to_one_join(salaries, means, "dept_id").select(*salaries.columns, "dept_mean")
+    return compared.where(F.col("salary") > F.col("dept_mean"))
 
 
 def approx_salary_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ QUALIFY place <= 3
 EXPORTED_LINES = r"""
 SELECT layout, regexp_replace(line, '[\r\n]', ' ', 'g') AS line
 FROM (
-    SELECT 'key_value' AS layout, concat(emp_id, chr(9), dept_id, '|', salary, '|', emp_info) AS line
+    SELECT 'key_value' AS layout,
+           concat(emp_id, chr(9), dept_id, '|', salary, '|', emp_info) AS line
     FROM employees
     UNION ALL
     SELECT 'tuple', concat('(', emp_id, ',(', dept_id, ',', salary, ',', emp_info, '))')

@@ -98,7 +98,9 @@ WHERE movie_id IS NOT NULL
 
 TOP_MOVIES_PER_GENRE = f"""
 SELECT genre,
-       row_number() OVER (PARTITION BY genre ORDER BY rated.avg_rating DESC, movie_id)::INT AS place,
+       row_number() OVER (
+           PARTITION BY genre ORDER BY rated.avg_rating DESC, movie_id
+       )::INT AS place,
        movie_id, title, n, {half_up("rated.avg_rating", 1)} AS avg_rating
 FROM ({MOVIE_MEAN_RATINGS}) rated JOIN {_MOVIE_GENRES} USING (movie_id)
 QUALIFY place <= 10

@@ -14,10 +14,13 @@ from tallymill.sources.tables import read_table
 
 def archived_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The ``file_name`` and ``line`` rows of one archived folder."""
-    return read_table(spark, data_dir, "input_lines").where(F.col("folder") == folder).drop("folder")
+    archive = read_table(spark, data_dir, "input_lines")
+    return archive.where(F.col("folder") == folder).drop("folder")
 
 
-def text_folder(spark: SparkSession, data_dir: str, folder: str, files: Column | None = None) -> str:
+def text_folder(
+    spark: SparkSession, data_dir: str, folder: str, files: Column | None = None
+) -> str:
     """Restore an archived folder, or those of its files whose ``file_name`` meets a condition."""
     lines, path = archived_lines(spark, data_dir, folder), scratch_path(spark, folder)
     restore_lines(lines if files is None else lines.where(files), path)

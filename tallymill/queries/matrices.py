@@ -37,7 +37,8 @@ def matrix_multiply_staged_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_multiply_sized_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the product of the two dense matrix files."""
     a, b = (
-        text_folder(spark, data_dir, "dense", F.col("file_name") == name) for name in jobs.FACTOR_FILES
+        text_folder(spark, data_dir, "dense", F.col("file_name") == name)
+        for name in jobs.FACTOR_FILES
     )
     return jobs.multiply_sized(spark, a, b, *DENSE_SIZES, new_output(spark))
 

@@ -26,7 +26,8 @@ def _terms(left: str, right: str) -> str:
 
 def _weights_after(step: int) -> str:
     return f"""weights_{step} AS MATERIALIZED (
-        SELECT i AS idx, sum(abs(v) * weight) / nullif(sum(sum(abs(v) * weight)) OVER (), 0) AS weight
+        SELECT i AS idx,
+               sum(abs(v) * weight) / nullif(sum(sum(abs(v) * weight)) OVER (), 0) AS weight
         FROM a JOIN weights_{step - 1} ON j = idx
         GROUP BY i
     )"""
@@ -81,7 +82,9 @@ TALL_TIMES_SMALL = f"""SELECT * FROM {_summed(_terms(_named("tall"), _named("sma
 
 SHAPES = """
 WITH cells AS (
-    SELECT matrix_name, i, j, count(*) AS all_rows, count(v) AS filled FROM matrix_cells GROUP BY ALL
+    SELECT matrix_name, i, j, count(*) AS all_rows, count(v) AS filled
+    FROM matrix_cells
+    GROUP BY ALL
 ),
 shapes AS (
     SELECT matrix_name, sum(all_rows)::BIGINT AS entries,

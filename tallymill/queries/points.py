@@ -50,10 +50,11 @@ def kmeans_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each k from 2 to 8, the clusters filled, the largest and the cost after ten iterations."""
+    """For k from 2 to 8: the clusters filled, the largest and the cost after ten iterations."""
     sizes = range(2, 9)
     starts = [clustering.equal_start(k, len(AXES)) for k in sizes]
-    steps = [fit.last for fit in clustering.kmeans_sweep(_points(spark, data_dir), AXES, starts, 10)]
+    fits = clustering.kmeans_sweep(_points(spark, data_dir), AXES, starts, 10)
+    steps = [fit.last for fit in fits]
     summary = {
         "k": sizes,
         "filled": [(step.sizes > 0).sum() for step in steps],

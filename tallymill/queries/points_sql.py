@@ -72,7 +72,8 @@ SELECT p.*, sqrt({_SQUARED}) AS moved FROM centres_1 p JOIN centres_0 c USING (c
 
 CLUSTER_OUTLIERS = f"""
 WITH {_TABLE_POINTS}, {_GRID_START}, {_iterations(3)}
-SELECT cluster, row_number() OVER (PARTITION BY cluster ORDER BY distance DESC, point_id)::INT AS place,
+SELECT cluster,
+       row_number() OVER (PARTITION BY cluster ORDER BY distance DESC, point_id)::INT AS place,
        point_id, distance
 FROM {_assigned(3)}
 QUALIFY place <= 10

@@ -56,7 +56,7 @@ def top_words_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delimited file's lines by number of fields, to show what field-count rules would drop."""
+    """Each delimited file's lines by number of fields, to show what field-count rules drop."""
     folder = F.col("folder")
     delimited = [name for folders in DELIMITED_FOLDERS.values() for name in folders]
     field_counts = [

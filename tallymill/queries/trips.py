@@ -50,7 +50,9 @@ def region_weekday_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven rows for every region, so that a weekday without service shows as zeros."""
     reports = jobs.check_reports(read_table(spark, data_dir, "daily_trips").dropna(subset="region"))
     day = F.when(F.isnull("reason"), F.weekday("date")).otherwise(_NO_DAY)
-    days = reduce_by_key(reports.withColumn("day", day), ["region", "day"], jobs.MEASURES, count="reports")
+    dated = reports.withColumn("day", day)
+    days = reduce_by_key(dated, ["region", "day"], jobs.MEASURES, count="reports")
+
     measures = ["reports", *jobs.MEASURES]
     week = F.map_from_entries(F.collect_list(F.struct("day", F.struct(*measures))))
     weeks = days.groupBy("region").agg(week.alias("week"))
@@ -64,7 +66,7 @@ def region_weekday_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_weekday_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's weekday with the most trips, the earliest if tied, and its trips per vehicle."""
+    """Each region's weekday with most trips, the earliest if tied, and its trips per vehicle."""
     days = weekday_totals(spark, data_dir)
     day_in_week = F.array_position(F.lit(list(WEEKDAYS)), F.col("weekday"))
     busiest = top_k_per_group(days, "region", [F.desc("trips"), day_in_week], 1).drop("place")

@@ -18,7 +18,9 @@ _LINES = f"""(
     FROM (SELECT *, {fields("line", "','")} AS f FROM {lines("trips")})
 )"""
 
-_FOUR_FIELD_REPORTS = f"SELECT region, trip_date, vehicles, trips FROM {_LINES} WHERE field_count = 4"
+_FOUR_FIELD_REPORTS = f"""
+SELECT region, trip_date, vehicles, trips FROM {_LINES} WHERE field_count = 4
+"""
 
 
 def _day_totals(reports: str) -> str:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.vectors import euclidean_distance, is_complete
 from tallymill.operators import scaling
 from tallymill.operators.classify import knn_leave_one_out
-from tallymill.operators.clustering import assign_clusters, kmeans, mean_vectors
-from tallymill.operators.seeding import collect_vectors
+from tallymill.operators.clustering import assign_clusters, collect_vectors, kmeans
+from tallymill.operators.vector_means import mean_vectors
 from tallymill.plans.scratch import materialize
 from tallymill.plans.shaping import empty_table
 from tallymill.plans.skew import many_to_one_join
@@ -38,11 +38,12 @@ def scaled_knn_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each label's vectors lie from their mean, which tells if a mean can stand for them."""
+    """How far each label's vectors lie from their mean, to tell if a mean can stand for them."""
     labelled = _complete_vectors(spark, data_dir).where(F.isnotnull("label"))
-    means = mean_vectors(labelled, "label", "features").select("label", F.col("features").alias("mean"))
+    means = mean_vectors(labelled, "label", "features")
+    means = materialize(means.select("label", F.col("features").alias("mean")))
     distance = euclidean_distance("features", "mean")
-    by_label = many_to_one_join(labelled, materialize(means), "label").groupBy("label")
+    by_label = many_to_one_join(labelled, means, "label").groupBy("label")
     return by_label.agg(
         F.count("*").alias("n"),
         F.avg(distance).alias("avg_distance"),
@@ -51,5 +52,8 @@ def label_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_table(spark, data_dir, "embeddings").where(is_complete("embedding", EMBEDDING_WIDTH))
-    return rows.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("features"))
+    return (
+        read_table(spark, data_dir, "embeddings")
+        .where(is_complete("embedding", EMBEDDING_WIDTH))
+        .select("vec_id", "label", F.col("embedding").cast("array<double>").alias("features"))
+    )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import is_finite
+from tallymill.functions.numbers import all_finite, is_finite
 from tallymill.jobs import videos as jobs
 from tallymill.operators import aggregates
-from tallymill.operators.clustering import all_finite, assign_clusters, equal_start, kmeans
+from tallymill.operators.clustering import assign_clusters, equal_start, kmeans
 from tallymill.operators.ranking import top_groups_by_mean
 from tallymill.operators.scaling import min_max_scale_columns
 from tallymill.queries.inputs import new_output, text_folder

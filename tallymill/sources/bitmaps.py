@@ -30,7 +30,11 @@ def parse_bitmaps(
 
 
 def read_bitmaps(
-    spark: SparkSession, folder: str, height: int = GRID_SIDE, width: int = GRID_SIDE
+    spark: SparkSession,
+    folder: str,
+    height: int = GRID_SIDE,
+    width: int = GRID_SIDE,
+    labelled: bool = True,
 ) -> DataFrame:
     """Read and parse a folder with one bitmap in each file."""
-    return parse_bitmaps(read_files(spark, folder), height, width)
+    return parse_bitmaps(read_files(spark, folder), height, width, labelled)

@@ -17,7 +17,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of a folder, empty files included."""
     scan = _scan(spark.read, folder)
-    return _in_few_tasks(_contents(scan)).unionByName(_unscanned(scan))
+    return _in_few_tasks(_contents(scan).unionByName(_unscanned(scan)))
 
 
 def stream_files(reader: DataStreamReader, folder: str) -> DataFrame:
@@ -46,7 +46,8 @@ def _unscanned(scan: DataFrame) -> DataFrame:
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     listing = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
     listed = listing.select(F.substring_index("value", "/", -1).alias("file_name"))
-    unread = listed.join(_in_few_tasks(scan.select("_metadata.file_name")), "file_name", "left_anti")
+    scanned = _in_few_tasks(scan.select("_metadata.file_name"))
+    unread = listed.join(scanned, "file_name", "left_anti")
     return unread.select(_real_name(F.col("file_name")), F.lit("").alias("content"))
 
 

@@ -22,7 +22,9 @@ EMPLOYEE = Layout(
 EMPLOYEE_WITH_TEXT_ID = replace(EMPLOYEE, fields=[Field("emp_id", trim=True), *EMPLOYEE.fields[1:]])
 
 # product_id|price|code
-PRODUCT = Layout(tokenize, "|", [Field("product_id", "bigint"), Field("price", "int"), Field("code")])
+PRODUCT = Layout(
+    tokenize, "|", [Field("product_id", "bigint"), Field("price", "int"), Field("code")]
+)
 PRODUCT_AS_TEXT = replace(PRODUCT, fields=[Field(field.name) for field in PRODUCT.fields])
 PRODUCT_WITH_EMPTY_FIELDS = replace(PRODUCT, splitter=split_fields)
 

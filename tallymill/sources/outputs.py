@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.columns import Names, as_names
+from tallymill.arguments import Names, as_names
 from tallymill.functions.text import join_fields
 from tallymill.sources.storage import MARK_SUCCESS
 
@@ -87,7 +87,8 @@ def _read_fields(
     rows = spark.read.text(path).toDF("out_line").withColumn("_rest", inner)
     for name, sep in reversed(list(zip(schema.names[1:], seps, strict=True))):
         rows = rows.withColumn(name, F.substring_index("_rest", sep, -1))
-        rows = rows.withColumn("_rest", F.left("_rest", F.length("_rest") - F.length(name) - len(sep)))
+        remaining = F.length("_rest") - F.length(name) - len(sep)
+        rows = rows.withColumn("_rest", F.left("_rest", remaining))
     rows = rows.withColumnRenamed("_rest", schema.names[0])
     typed = [F.col(field.name).cast(field.dataType) for field in schema]
     return rows.select(*typed, *(["out_line"] if keep_line else []))

@@ -18,6 +18,7 @@ from tallymill.functions.dates import parse_mdy
 from tallymill.functions.numbers import parse_number
 from tallymill.functions.text import WHITESPACE, split_fields, tokenize, trim_field
 from tallymill.operators.relational import filter_arity, has_arity
+from tallymill.plans.scratch import materialize
 from tallymill.plans.shaping import select_once
 from tallymill.sources.text import read_lines, route_by_arity
 
@@ -28,9 +29,9 @@ Splitter = Callable[[str, str], Column]
 
 @dataclass(frozen=True)
 class Field:
-    """One positional field: a ``string``, ``int``, ``bigint``, ``double`` or month/day/year ``date``.
+    """A positional field: ``string``, ``int``, ``bigint``, ``double`` or month/day/year ``date``.
 
-    A value that does not parse makes the line bad, unless the field is ``optional``: then it is null.
+    A value that does not parse makes the line bad, or is null if the field is ``optional``.
     """
 
     name: str
@@ -92,7 +93,7 @@ class MixedLayout:
     skip_miscounted: bool = False
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add the ``relation``, the typed fields and the ``reason`` to rows that have a ``line``."""
+        """Add the ``relation``, the typed fields and the ``reason`` to rows with a ``line``."""
         split = select_once(lines, "*", self.splitter("line", self.sep).alias("fields"))
         routed = route_by_arity(
             split, "fields", {len(fields): name for name, fields in self.relations.items()}
@@ -131,6 +132,21 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
 
 
+def separate(
+    parsed: DataFrame, columns: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Parse once, into scratch space, and return the good records and the bad lines.
+
+    Good records keep the given columns, or all but ``line`` and ``reason``. Bad lines keep their
+    ``file_name``, ``line`` and ``reason``.
+    """
+    columns = columns or good_records(parsed).columns
+    fault = F.when(F.isnotnull("reason"), F.struct("file_name", "line", "reason"))
+    stored = materialize(parsed.select(*columns, fault.alias("_fault")))
+    good = stored.where(F.isnull("_fault.reason")).select(*columns)
+    return good, stored.where(F.isnotnull("_fault.reason")).select("_fault.*")
+
+
 def reject_where(parsed: DataFrame, condition: Column, reason: str) -> DataFrame:
     """Mark further rows as bad, for a rule that the layout alone cannot state."""
     return parsed.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))

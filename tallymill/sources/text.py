@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.arguments import ColumnOrName, as_column
 
 NAME_PREFIX = "file_name="
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.columns import Names, as_names
+from tallymill.arguments import Names, as_names
 from tallymill.operators.relational import union_all
 from tallymill.plans.shaping import empty_table
 from tallymill.sources import storage
@@ -115,7 +115,7 @@ class KeyedTable(VersionedTable):
         return self._newest([self._scan([version]) for version in _live(self.versions())])
 
     def upsert(self, rows: DataFrame, number: int, attach: Attachments = None) -> None:
-        """Update known keys and insert new ones as a version. ``rows`` has each key at most once."""
+        """Update known keys and insert new ones as a version. No key may occur twice."""
         live = _live(self.versions())
         if len(live) < self.compact_every:
             self.append(rows, number, attach)
@@ -126,10 +126,10 @@ class KeyedTable(VersionedTable):
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) < 2:
             return layers[0] if layers else self._scan([])
-        stacked = union_all(*(rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(layers)))
-        values = [name for name in layers[0].columns if name not in self.keys]
-        newest = stacked.groupBy(*self.keys).agg(*(F.min_by(v, "_age").alias(v) for v in values))
-        return newest.select(*layers[0].columns)
+        columns = layers[0].columns
+        numbered = [rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(layers)]
+        newest = [F.max_by(name, "_layer").alias(name) for name in columns if name not in self.keys]
+        return union_all(*numbered).groupBy(*self.keys).agg(*newest).select(*columns)
 
 
 def _live(versions: list[Version]) -> list[Version]:

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs.points import AXES, finite_points, grid_centres
+from tallymill.jobs.points import AXES, finite_points, grid_centres, positions
 from tallymill.operators.clustering import centres_table, update_centres
 from tallymill.sources import tables
 from tallymill.sources.versioned import VersionedTable
@@ -31,7 +31,7 @@ def stream_centres(
 
     def store(points: DataFrame, version: int) -> None:
         stored = table.read().toArrow().sort_by("cluster")
-        centres = np.column_stack([stored[axis] for axis in AXES])
+        centres = positions(stored)
         step = update_centres(points, AXES, centres)
         sizes = stored["n"].to_numpy() + step.sizes
         new_share = (step.sizes / np.maximum(sizes, 1))[:, None]

@@ -12,8 +12,8 @@ from tallymill.sources.versioned import KeyedTable, VersionedTable
 # Writes a micro-batch as the version with the given number.
 Store = Callable[[DataFrame, int], None]
 
-# Totals have no watermark, since a row counts however late it is. Their state so grows with the
-# number of keys, and belongs on disk. A session's own choices take precedence.
+# Totals have no watermark, since a row counts however late it is. Their state therefore grows
+# with the number of keys, and belongs on disk. A session's own choices take precedence.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -68,7 +68,7 @@ class Feed:
 def start_batches(
     rows: DataFrame, table: VersionedTable, store: Store, pace: Pace, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``store`` for each micro-batch. Its last act must be to commit that version of ``table``.
+    """Call ``store`` for each micro-batch. It must end by committing that version of ``table``.
 
     Versions count from 1, which leaves 0 for a table's starting rows.
     """
@@ -99,7 +99,7 @@ def start_upserts(totals: DataFrame, table: KeyedTable, pace: Pace) -> Streaming
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only for that moment."""
+    """A query copies the session's settings as it starts, so they are needed only until then."""
     added = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
     for key in added:
         spark.conf.set(key, _STATE_SETTINGS[key])

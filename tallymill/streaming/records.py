@@ -32,8 +32,9 @@ def stream_high_earners(
     rejected = VersionedTable(spark, f"{output}/{REJECTED}", REJECTED_SCHEMA)
 
     def store(parsed: DataFrame, version: int) -> None:
-        rejected.append(bad_records(parsed), version)
-        table.append(good_records(parsed).where(F.col("salary") >= min_salary), version)
+        with cached(parsed.where(F.isnotnull("reason") | (F.col("salary") >= min_salary))) as kept:
+            rejected.append(bad_records(kept), version)
+            table.append(good_records(kept), version)
 
     employees = EMPLOYEE_WITH_TEXT_ID.parse(load_lines(pace.reader(spark), source))
     return Feed([start_batches(employees, table, store, pace)], table, rejected)
@@ -70,11 +71,14 @@ def stream_digit_predictions(
     training = materialize(good_records(parse_bitmaps(spread(spark.read.parquet(train)))))
 
     def store(files: DataFrame, version: int) -> None:
+        # Spark's stream has no rows for empty files, so they are taken from the folder's listing.
+        empty = empty_files(spark, source).select("file_name")
+        newly_empty = empty.subtract(table.read().where(F.isnull("predicted")).select("test_file"))
         with cached(parse_bitmaps(files).select("file_name", "features")) as bitmaps:
             voted = knn_classify(training, bitmaps.dropna(), "file_name", k)
-            empty = empty_files(spark, source).select("file_name")
-            arrived = bitmaps.select("file_name").union(empty.subtract(table.read().select("test_file")))
+            arrived = bitmaps.select("file_name").union(newly_empty)
             predictions = arrived.join(voted, "file_name", "left")
             table.append(predictions.withColumnRenamed("file_name", "test_file"), version)
 
-    return Feed([start_batches(stream_files(pace.reader(spark), source), table, store, pace)], table)
+    arriving = stream_files(pace.reader(spark), source)
+    return Feed([start_batches(arriving, table, store, pace)], table)

@@ -98,7 +98,8 @@ def stream_top_movies(
     totals = KeyedTable(spark, f"{output}/_totals", RATING_TOTALS_SCHEMA, "movie_id")
     schema = "place int, movie_id bigint, title string, n bigint, avg_rating double"
     board = VersionedTable(spark, output, schema)
-    candidates = filter_contains(spark.read.parquet(movies), "genres", genre).select("movie_id", "title")
+    catalogue = spark.read.parquet(movies)
+    candidates = filter_contains(catalogue, "genres", genre).select("movie_id", "title")
 
     def publish(version: int) -> None:
         rated = join_totals(candidates, totals.read(), "movie_id", "rating")

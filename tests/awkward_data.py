@@ -13,17 +13,17 @@ import pyarrow.parquet as pq
 
 TEXT, INT, LONG, REAL = pa.string(), pa.int32(), pa.int64(), pa.float64()
 
-WORDS = ["a", "A", "é", "é", "𝓋", "ｚ", "공", "x\ty", "(a,1)", '"q"', "a ", "\xa0", "%41"]
+WORDS = ["a", "A", "\xe9", "e\u0301", "𝓋", "ｚ", "x\ty", "(a,1)", '"q"', "a\u2028", "\xa0", "%41"]
 ODD_NUMBERS = [
-    "+7", "-0", "007", " 5", "5\t", "1.0", "1e3", "", "-", "٣", "5\u0085", "0x1F", "5d",
-    "NaN", "Infinity", "1e999", ".", "+.5", "5.", "45e-1", "2147483648", "9223372036854775808",
+    *["+7", "-0", "007", " 5", "5\t", "1.0", "1e3", "", "-", "٣", "5\u0085", "0x1F", "5d"],
+    *["NaN", "Infinity", "1e999", ".", "+.5", "5.", "45e-1", str(2**31), str(2**63)],
 ]
 ODD_DATES = [
-    "2/29/2023", "2/29/2024", "02/09/0023", "1/1/1", "1/1/0", "10/10/1582", "2/29/1500",
-    "13/1/2023", "0/1/2023", "1/1/02023", "0001/0002/2023", "2023-01-05", "1/1/2023/", " 1/1/2023", "",
+    *["2/29/2023", "2/29/2024", "02/09/0023", "1/1/1", "1/1/0", "10/10/1582", "2/29/1500", ""],
+    *["13/1/2023", "0/1/2023", "1/1/02023", "0001/0002/2023", "2023-01-05", "1/1/2023/", " 1/1/23"],
 ]
 GENRES = ["Fantasy", "Dark Fantasy", "fantasy", "Drama", " Drama", "", "é", "𝓋", "ｚ"]
-CATEGORIES = [*"ABCDEFGHIJ", "", "a", "A & B", "A & A", " & B", "A & ", " & ", "A &  & B", "A & & B"]
+CATEGORIES = [*"ABCDEFGHIJa", "", "A & B", "A & A", " & B", "A & ", " & ", "A &  & B", "A & & B"]
 
 
 def write(folder: Path, empty: bool = False, seed: int = 7) -> str:
@@ -56,7 +56,9 @@ class _Maker(random.Random):
             ),
             "products": (
                 {"product_id": LONG, "price": INT, "code": TEXT},
-                self.rows(300, lambda: (self.key(50), self.maybe(self.big()), self.maybe(self.code()))),
+                self.rows(
+                    300, lambda: (self.key(50), self.maybe(self.big()), self.maybe(self.code()))
+                ),
             ),
             "product_codes": (
                 {"code": TEXT, "description": TEXT},
@@ -81,7 +83,10 @@ class _Maker(random.Random):
             ),
             "documents": (
                 {"doc_id": LONG, "text": TEXT, "lang": TEXT},
-                [(n, self.maybe(self.prose(" \n\r")), self.maybe(self.choice("eEf"))) for n in range(60)],
+                [
+                    (n, self.maybe(self.prose(" \n\r")), self.maybe(self.choice("eEf")))
+                    for n in range(60)
+                ],
             ),
             "embeddings": (
                 {"vec_id": LONG, "embedding": pa.list_(pa.float32()), "label": INT},
@@ -129,7 +134,7 @@ class _Maker(random.Random):
 
     def employee(self) -> tuple:
         info = self.choice([*WORDS, "a|b", "two\r\nlines", ""])
-        return self.key(90) + 2**33, self.maybe(self.code()), self.maybe(self.big()), self.maybe(info)
+        return self.key(90) + 2**33, *map(self.maybe, (self.code(), self.big(), info))
 
     def cell(self) -> tuple:
         name = self.choice(["a", "a", "b", "c", "A", "tall", "small"])
@@ -161,7 +166,14 @@ class _Maker(random.Random):
             return [0.5] * 64
         centre = self.randrange(4)
         vector = [0.5] + [self.gauss(centre, 0.1) for _ in range(63)]
-        broken = [None, [], vector[:9], [*vector, 1.0], [None, *vector[1:]], [math.nan, *vector[1:]]]
+        broken = [
+            None,
+            [],
+            vector[:9],
+            [*vector, 1.0],
+            [None, *vector[1:]],
+            [math.nan, *vector[1:]],
+        ]
         return self.mostly(vector, broken)
 
     def bitmaps(self, count: int) -> list[tuple]:
@@ -169,12 +181,29 @@ class _Maker(random.Random):
         for n in range(count):
             label = self.key(5)
             lit = {self.randrange(60) for _ in range(label * 2)} | set(range(99, 99 + label * 90))
-            cells = "".join(self.choice("1119") if label and at in lit else "0" for at in range(1024))
+            cells = "".join(
+                self.choice("1119") if label and at in lit else "0" for at in range(1024)
+            )
             lines = [cells[at : at + 32] for at in range(0, 1024, 32)]
             grid = "\n".join(lines)
-            odd_grids = ["", "\r\n".join(lines), "7 x\n".join([*lines, "more"]), grid[:-1], "٣" + grid]
+            odd_grids = [
+                "",
+                "\r\n".join(lines),
+                "7 x\n".join([*lines, "more"]),
+                grid[:-1],
+                "٣" + grid,
+            ]
             files[f"{label}_{n}.txt"] = self.mostly(grid, odd_grids)
-        names = ["_3.txt", ".3", "..", "3", "003.x_y", "1234567890_1", "2_a b+%41:é*", "file_name=1_"]
+        names = [
+            "_3.txt",
+            ".3",
+            "..",
+            "3",
+            "003.x_y",
+            "1234567890_1",
+            "2_a b+%41:é*",
+            "file_name=1_",
+        ]
         return [*files.items(), *((name, grid) for name in names), ("1_empty.txt", "")]
 
     def input_lines(self) -> list[tuple]:
@@ -192,22 +221,45 @@ class _Maker(random.Random):
 
         def video() -> list[str]:
             rating = number(self.randrange(21) / 4)
-            return ["v", self.word(), number(3), self.choice(CATEGORIES), number(9), number(7), rating]
+            return [
+                "v",
+                self.word(),
+                number(3),
+                self.choice(CATEGORIES),
+                number(9),
+                number(7),
+                rating,
+            ]
 
         def employee() -> list[str]:
             return [number(self.key(50) + 2**33), self.code(), number(self.big()), self.word()]
 
         layouts = [
             ("employees", ["staff.txt", "007", "a b+%41:é*"], "|", employee),
-            ("relations", ["relation_a", "x_relation_a"], "|", lambda: [number(1), number(9), self.code()]),
+            (
+                "relations",
+                ["relation_a", "x_relation_a"],
+                "|",
+                lambda: [number(1), number(9), self.code()],
+            ),
             ("relations", ["Relation_A"], "|", lambda: [self.code(), self.word()]),
             ("matrices", ["matrix_a", "matrix_b", "matrix_a.old"], " ", lambda: cell(15, 15)),
             ("matrices", ["matrix_b"], "\t\f", lambda: cell(15, 15)),
             ("dense", ["matrix_a", "matrix_b"], " ", lambda: cell(14, 10)),
-            ("points", ["1", "01"], " ", lambda: [self.mostly(str(self.key(90)), WORDS), number(1.5)]),
+            (
+                "points",
+                ["1", "01"],
+                " ",
+                lambda: [self.mostly(str(self.key(90)), WORDS), number(1.5)],
+            ),
             ("films", ["movies.dat", "mixed.dat"], "::", movie),
             ("films", ["movies.dat", "ratings.dat"], "::", rating),
-            ("trips", ["a b+%41:é", "2"], ",", lambda: [self.code(), self.date(), number(2), number(-4)]),
+            (
+                "trips",
+                ["a b+%41:é", "2"],
+                ",",
+                lambda: [self.code(), self.date(), number(2), number(-4)],
+            ),
             ("videos", ["crawl.txt"], "|", video),
             ("prose", ["one.txt", "two.gz"], " ", lambda: [self.prose(" ")]),
         ]

@@ -23,7 +23,8 @@ def test_arguments_and_options_reach_the_job(spark, tmp_path):
 
 def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path):
     source = write_files(tmp_path / "in", {"1": ["a"], "2": ["a"]})
-    assert cli.main(["stream-word-counts", source, f"{tmp_path}/out", "--files-per-batch", "1"]) == 0
+    command = ["stream-word-counts", source, f"{tmp_path}/out", "--files-per-batch", "1"]
+    assert cli.main(command) == 0
     assert len(list(tmp_path.glob("out/v*/_SUCCESS"))) == 2
 
 
@@ -31,3 +32,10 @@ def test_a_refused_job_explains_itself(spark, tmp_path, capsys):
     source, output = write_files(tmp_path / "in", {"w": ["a"]}), write_files(tmp_path / "out", {})
     assert cli.main(["word-counts", source, output]) == 1
     assert "already exists" in capsys.readouterr().err
+
+
+def test_a_query_is_run_by_name(spark, sample_dir, tmp_path, capsys):
+    assert cli.main(["run-query", "top_rated_movies", sample_dir, str(tmp_path)]) == 0
+    assert spark.read.parquet(str(tmp_path)).count() == 10
+    assert cli.main(["run-query", "best_movies", sample_dir, str(tmp_path)]) == 1
+    assert "top_rated_movies" in capsys.readouterr().err

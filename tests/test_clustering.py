@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs.points import grid_centres
 from tallymill.operators import clustering
-from tallymill.operators.seeding import learn_centres
 from tallymill.queries import digits, points, vectors, videos
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql
@@ -44,7 +43,8 @@ def test_single_precision_centres_can_change_an_assignment(spark, features):
 @pytest.mark.parametrize("k", [1, 3, 200])
 def test_rows_that_are_no_point_get_no_cluster(spark, k):
     rows = [(1, 0.0, 3.0), (2, None, 1.0), (3, np.nan, 1.0), (4, 1.0, -np.inf)]
-    table, centres = frame(spark, rows, "id int, x double, y double"), [[4 + n, 0] for n in range(k)]
+    table = frame(spark, rows, "id int, x double, y double")
+    centres = [[4 + n, 0] for n in range(k)]
     assigned = clustering.assign_clusters(table, ["x", "y"], centres).drop("x", "y")
     assert_same_rows(assigned, [(1, 0, 5.0), (2, None, None), (3, None, None), (4, None, None)])
 
@@ -57,7 +57,7 @@ def test_centres_must_fit_the_points(spark):
 @pytest.mark.parametrize("distinct", [1, 3, 5, 6])
 def test_learning_leaves_no_centre_without_points(spark, features, distinct):
     positions = [(0.1, 0.1)] * 3000 + [(0.1 + 1e-3 * n, 0.1) for n in range(1, distinct)]
-    centres = learn_centres(plane(spark, positions), features, 5)
+    centres = clustering.learn_centres(plane(spark, positions), features, 5)
     joined = brute_force.nearest_centre(np.array(positions), centres)
     assert len(set(joined)) == len(centres) == min(distinct, 5)
 
@@ -83,7 +83,9 @@ def test_kmeans_k_sweep(spark, data_dir):
 
 
 def test_kmeans_scaled_videos(spark, data_dir):
-    data = brute_force.matrix_of("SELECT age_days, length_s, view_count, rating FROM videos", data_dir)
+    data = brute_force.matrix_of(
+        "SELECT age_days, length_s, view_count, rating FROM videos", data_dir
+    )
     data, expected = data[np.isfinite(data).all(axis=1)], []
     if len(data):
         spans = np.ptp(data, axis=0)

@@ -39,13 +39,20 @@ RELATIONS = {
     "x_relation_a": ["4|150|Z9", "3|900|B2", "1|500|A1", "5|10"],
     "codes": ["A1|Books", "A1|Comics, old", "B2|Games", "C3|Tools"],
 }
-MOVIES = ["1::Amber Gate::War|Fantasy", "2::Dry Dock::Drama", "4::Unseen Isle::Fantasy", "6::Blank::"]
+MOVIES = [
+    "1::Amber Gate::War|Fantasy",
+    "2::Dry Dock::Drama",
+    "4::Unseen Isle::Fantasy",
+    "6::Blank::",
+]
 FILMS = {"movies": MOVIES, "ratings": ["1::1::5::9", "2::1::4::9", "1::2::5::9", "1::1::3.5::9"]}
 TRIPS = {
     "t.csv": ["B1,1/1/2015,10,100", "B1,1/8/2015,20,250", "B1 ,1/4/2015,5,40", "B2,2/30/2015,3,3"],
     "u.csv": ["B2,01/05/2015,7,70,extra"],
 }
-VIDEOS = {"v": ["a|u|1|Music|1|1|4.5", "b|u|1|Music|1|1|3.5", "c|u|1|A & B|1|1|4.75", "d|u|1|X|1|1|"]}
+VIDEOS = {
+    "v": ["a|u|1|Music|1|1|4.5", "b|u|1|Music|1|1|3.5", "c|u|1|A & B|1|1|4.75", "d|u|1|X|1|1|"]
+}
 SQUARES = {
     "matrix_a": ["2 0 1", "2 1 2", "10 0 3", "10 1 4", "1 1"],
     "matrix_b": ["0 0 5", "1 0 7"],
@@ -78,9 +85,14 @@ CASES = {
         ["6|D30||temp", "7|D30|lots|owner"],
     ),
     "product lookup": Case(
-        products.product_lookup, RELATIONS, ["1\t500 Comics, old", "3\t900 Games", "4\t150 "], ["5|10"]
+        products.product_lookup,
+        RELATIONS,
+        ["1\t500 Comics, old", "3\t900 Games", "4\t150 "],
+        ["5|10"],
+    ),
+    "genre counts": Case(
+        films.genre_counts, {"m": MOVIES}, ["Drama\t1", "Fantasy\t2", "War\t1"], []
     ),
-    "genre counts": Case(films.genre_counts, {"m": MOVIES}, ["Drama\t1", "Fantasy\t2", "War\t1"], []),
     "genre tuples": Case(
         films.genre_count_tuples,
         {"m": MOVIES},
@@ -90,7 +102,10 @@ CASES = {
         replaces=False,
     ),
     "top movies": Case(
-        partial(films.top_movies, k=5), FILMS, ["Unseen Isle\t0.0", "Amber Gate\t4.5"], ["1::1::3.5::9"]
+        partial(films.top_movies, k=5),
+        FILMS,
+        ["Unseen Isle\t0.0", "Amber Gate\t4.5"],
+        ["1::1::3.5::9"],
     ),
     "weekday trips": Case(
         trips.weekday_trips, TRIPS, ["B1 ,SUN\t40,5", "B1,THR\t350,30"], ["B2,2/30/2015,3,3"]
@@ -107,7 +122,12 @@ CASES = {
         partial(videos.top_categories, k=2), VIDEOS, ["Music\t4.0", "A & B\t4.75"], ["d|u|1|X|1|1|"]
     ),
     "word counts": Case(
-        words.word_counts, {"w": ["to  be", "to "]}, ["(,1)", "(be,1)", "(to,2)"], [], False, False
+        words.word_counts,
+        {"w": ["to  be", "to "]},
+        ["(,1)", "(be,1)", "(to,2)"],
+        [],
+        ordered=False,
+        replaces=False,
     ),
     "matrix sum": Case(
         matrices.add_matrices,
@@ -115,7 +135,9 @@ CASES = {
         ["0,0\t5", "1,0\t7", "10,0\t3", "10,1\t4", "2,0\t101", "2,1\t2"],
         ["1 1"],
     ),
-    "matrix product": Case(matrices.multiply_matrices, SQUARES, ["10,0\t43", "2,0\t19"], ["1 1"], False),
+    "matrix product": Case(
+        matrices.multiply_matrices, SQUARES, ["10,0\t43", "2,0\t19"], ["1 1"], ordered=False
+    ),
     "k-means": Case(points.cluster_points, POINTS, ["0\t1.0 1.0", "1\t10.0 10.0"], ["1 NaN"]),
 }
 
@@ -144,7 +166,9 @@ def test_output_lines_bad_lines_and_reruns(spark, tmp_path, case):
 
 def test_a_strict_run_on_clean_input_sets_nothing_aside(spark, tmp_path):
     source, output = write_files(tmp_path / "in", {"s": ["1|D|5|x"]}), str(tmp_path / "out")
-    assert_same_rows(employees.load_employees(spark, source, output, strict=True), [("s", 1, "D", 5, "x")])
+    assert_same_rows(
+        employees.load_employees(spark, source, output, strict=True), [("s", 1, "D", 5, "x")]
+    )
     assert read_rejected(spark, output).count() == 0
 
 
@@ -168,7 +192,9 @@ def test_after_a_rerun_every_line_is_loaded_or_rejected_once(spark, tmp_path, jo
     assert all(counts) and sum(counts) == sum(map(len, files.values()))
 
 
-@pytest.mark.parametrize(("source", "output"), [("in", "in"), ("in", "."), ("in", "in/out"), ("i*", "in")])
+@pytest.mark.parametrize(
+    ("source", "output"), [("in", "in"), ("in", "."), ("in", "in/out"), ("i*", "in")]
+)
 def test_an_output_may_not_overlap_the_input(spark, tmp_path, source, output):
     write_files(tmp_path / "in", STAFF)
     with pytest.raises(ValueError, match="overlaps"):
@@ -199,7 +225,8 @@ def test_a_sized_product_writes_every_cell_and_rejects_lines_outside(spark, tmp_
 
 def test_a_staged_product_resumes_from_the_partial_products_alone(spark, tmp_path):
     source = write_files(tmp_path / "in", SQUARES)
-    partials, output = write_files(tmp_path / "mid", {"part-cut-short": ["2,0\t9"]}), tmp_path / "out"
+    partials = write_files(tmp_path / "mid", {"part-cut-short": ["2,0\t9"]})
+    output = tmp_path / "out"
     with pytest.raises(FileNotFoundError, match="finished first phase"):
         matrices.sum_partial_products(spark, partials, str(output))
     matrices.multiply_in_stages(spark, source, partials, str(output), resume=True)
@@ -227,14 +254,18 @@ def test_kmeans_resumes_without_redoing_finished_iterations(spark, tmp_path):
 
 
 def test_sorted_outputs_are_in_order_across_files(spark, strained, awkward_dir, tmp_path):
-    sorting.order_cells(spark, table_path(awkward_dir, "matrix_cells"), "a", str(tmp_path / "cells"))
+    sorting.order_cells(
+        spark, table_path(awkward_dir, "matrix_cells"), "a", str(tmp_path / "cells")
+    )
     keys = [line.split("\t")[0] for line in written_lines(tmp_path / "cells")]
     assert len(list((tmp_path / "cells").glob("part-*"))) > 1 and keys == sorted(keys)
 
     sorting.rating_history(spark, table_path(awkward_dir, "ratings"), str(tmp_path / "history"))
     parts = sorted((tmp_path / "history").glob("part-*"))
     rows = [row for part in parts for row in pq.read_table(part).to_pylist()]
-    runs = [[row["seq"] for row in run] for _, run in groupby(rows, key=lambda row: row["movie_id"])]
+    runs = [
+        [row["seq"] for row in run] for _, run in groupby(rows, key=lambda row: row["movie_id"])
+    ]
     assert len(runs) == len({row["movie_id"] for row in rows})
     assert all(run == list(range(1, len(run) + 1)) for run in runs)
 
@@ -246,7 +277,9 @@ def bitmap_files(lit_cells: dict[str, int]) -> dict[str, list[str]]:
 
 def test_the_error_sweep_writes_percentages_in_order_of_k(spark, tmp_path):
     train = write_files(tmp_path / "a", bitmap_files({"1_0": 10, "1_1": 40, "7_0": 13, "7_1": 15}))
-    test = write_files(tmp_path / "b", bitmap_files({"1_0": 11, "1_9": 38, "7_9": 16}) | {"7_x": []})
+    test = write_files(
+        tmp_path / "b", bitmap_files({"1_0": 11, "1_9": 38, "7_9": 16}) | {"7_x": []}
+    )
     output = str(tmp_path / "out")
     digits.error_sweep(spark, train, test, output, max_k=4)
     assert written_lines(output) == ["0", "0", "66", "0"]

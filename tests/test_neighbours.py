@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tallymill.operators import classify, neighbours
-from tallymill.operators.blocks import Targets, as_matrix
+from tallymill.operators.blocks import as_matrix, nearest_rows
 from tallymill.queries import digits, digits_sql
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql, settings
@@ -67,9 +67,18 @@ def test_knn_join_whichever_side_is_large(spark, strained, query_rows, train_row
 
 
 def test_distances_that_agree_to_some_decimals_can_tie():
-    targets, query = Targets(np.array([[1 + 1e-11], [1.0]])), np.zeros((1, 1))
-    assert targets.nearest(query, 1)[0].tolist() == [[1]]
-    assert targets.nearest(query, 1, decimals=9)[0].tolist() == [[0]]
+    targets, query = np.array([[1 + 1e-11], [1.0]]), np.zeros((1, 1))
+    assert nearest_rows(query, targets, 1)[0].tolist() == [[1]]
+    assert nearest_rows(query, targets, 1, decimals=9)[0].tolist() == [[0]]
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e25])
+@pytest.mark.parametrize("clump_width", [1.0, 1e-5, 1e-11])
+def test_the_shortlist_loses_nothing_to_rounding(scale, clump_width):
+    data = scale * (rng.integers(0, 2, (900, 3)) + clump_width * rng.normal(size=(900, 3)))
+    rows, _ = nearest_rows(data[:100], data, 4)
+    assert (rows == brute_force.squared_distances(data[:100], data).argsort(axis=1)[:, :4]).all()
 
 
 @pytest.mark.parametrize("vectors", [[[1.0], [1.0, 2.0]], [[1.0], None], ["01", "0"]])

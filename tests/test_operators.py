@@ -20,7 +20,9 @@ def either_plan(request):
 
 
 def test_selection_keeps_repeats_and_contains_is_a_substring_test(spark):
-    rows = frame(spark, [(1, "Dark Fantasy")] * 2 + [(2, "fantasy"), (3, None)], "id int, tags string")
+    rows = frame(
+        spark, [(1, "Dark Fantasy")] * 2 + [(2, "fantasy"), (3, None)], "id int, tags string"
+    )
     assert_same_rows(relational.select_where(rows, F.col("id") < 2, ["id"]), [(1,), (1,)])
     assert relational.filter_contains(rows, "tags", "Fantasy").count() == 2
 
@@ -37,8 +39,16 @@ def test_row_expansion_and_union(spark):
 @pytest.mark.parametrize("join", [joins.lookup_join, joins.merge_lookup_join])
 def test_a_lookup_gives_each_row_once(spark, either_plan, join):
     products = [(1, "A1")] * 90 + [(2, None)] * 60 + [(3, "B2"), (4, "Z9"), (5, "a1")]
-    codes = [("A1", "Books"), ("A1", "Comics"), ("A1", None), ("B2", None), (None, "x"), ("C3", "y")]
-    left, right = frame(spark, products, "id int, c string"), frame(spark, codes, "c string, d string")
+    codes = [
+        ("A1", "Books"),
+        ("A1", "Comics"),
+        ("A1", None),
+        ("B2", None),
+        (None, "x"),
+        ("C3", "y"),
+    ]
+    left = frame(spark, products, "id int, c string")
+    right = frame(spark, codes, "c string, d string")
     expected = [(id_, code, "Comics" if code == "A1" else "") for id_, code in products]
     assert_same_rows(join(left, right, "c", "d"), expected)
 
@@ -55,8 +65,9 @@ def test_an_inner_join_multiplies_keys_that_are_hot_on_both_sides(spark, either_
 def test_top_rated_ranks_before_rounding_and_keeps_the_unrated(spark):
     movies = [(1, "Fantasy|War"), (2, "Drama"), (3, "Fantasy"), (4, "Fantasy")]
     ratings = [(1, 5), (1, 4), (1, 4), (1, 4), (2, 5), (3, 5), (3, 4), (3, 4), (4, None), (9, 5)]
-    tables = frame(spark, movies, "id int, tags string"), frame(spark, ratings, "id int, rating int")
-    best = ranking.top_rated(*tables, "id", "tags", "Fantasy", 5)
+    items = frame(spark, movies, "id int, tags string")
+    scores = frame(spark, ratings, "id int, rating int")
+    best = ranking.top_rated(items, scores, "id", "tags", "Fantasy", 5)
     assert_same_rows(best, [(1, 3, 3, 4.3), (2, 1, 4, 4.3), (3, 4, 0, 0.0)])
 
 
@@ -77,13 +88,17 @@ def test_top_k_per_group_with_and_without_sparks_own_limit(spark, threshold):
 
 def test_top_groups_by_mean_can_split_compound_groups(spark):
     rows = [("Music", 4.5), ("Music", 3.5), ("People & Blogs", 4.75), ("Travel & Blogs", 3.25)]
-    best = ranking.top_groups_by_mean(frame(spark, rows, "c string, r double"), "c", "r", 3, " & ", 1)
+    best = ranking.top_groups_by_mean(
+        frame(spark, rows, "c string, r double"), "c", "r", 3, " & ", 1
+    )
     assert_same_rows(best, [(1, "People", 1, 4.8), (2, "Blogs", 2, 4.0), (3, "Music", 2, 4.0)])
 
 
 def test_word_count_counts_the_empty_word(spark):
     lines = frame(spark, [("to be or",), ("to  be ",), ("",), (" ",)], "line string")
-    assert_same_rows(aggregates.word_count(lines, "line"), [("to", 2), ("be", 2), ("or", 1), ("", 2)])
+    assert_same_rows(
+        aggregates.word_count(lines, "line"), [("to", 2), ("be", 2), ("or", 1), ("", 2)]
+    )
 
 
 def test_weekday_totals_are_64_bit(spark):
@@ -94,14 +109,20 @@ def test_weekday_totals_are_64_bit(spark):
 
 @pytest.mark.parametrize("pieces", [1, 3, 40])
 def test_merged_means_do_not_depend_on_how_rows_were_summarised(spark, pieces):
-    rows = frame(spark, [(n % 3, n * n % pieces, n * 1.5) for n in range(50)], "g int, p int, x double")
-    merged = aggregates.merge_partial_means(aggregates.partial_sums(rows, ["g", "p"], "x"), "g", "x")
+    rows = frame(
+        spark, [(n % 3, n * n % pieces, n * 1.5) for n in range(50)], "g int, p int, x double"
+    )
+    merged = aggregates.merge_partial_means(
+        aggregates.partial_sums(rows, ["g", "p"], "x"), "g", "x"
+    )
     assert_same_rows(merged.drop("summaries"), aggregates.group_mean(rows, "g", "x"))
 
 
 def test_a_zero_factor_wins_over_an_overflow(spark):
     rows = frame(spark, [("big", 2**31 - 1)] * 40 + [("big", 0), ("one", -3)], "k string, v int")
-    assert_same_rows(aggregates.reduce_by_key(rows, "k", "v", "product"), [("big", 0.0), ("one", -3.0)])
+    assert_same_rows(
+        aggregates.reduce_by_key(rows, "k", "v", "product"), [("big", 0.0), ("one", -3.0)]
+    )
 
 
 def test_a_tied_vote_goes_to_the_best_rank(spark):
@@ -125,7 +146,8 @@ def test_secondary_sort_orders_within_each_key(spark):
 
 
 def test_numbered_groups_come_out_together_and_in_order(spark, either_plan):
-    rows = [("hot", n % 40) for n in range(300)] + [(None, 1)] * 90 + [(str(n % 9), n) for n in range(40)]
+    rows = [("hot", n % 40) for n in range(300)] + [(None, 1)] * 90
+    rows += [(str(n % 9), n) for n in range(40)]
     table = frame(spark, random.Random(0).sample(rows, len(rows)), "k string, v int")
     numbered = ordering.number_within_groups(table, "k", [F.desc("v")], "seq").collect()
     runs = [(key, list(run)) for key, run in groupby(numbered, key=lambda row: row.k)]
@@ -138,9 +160,13 @@ def test_numbered_groups_come_out_together_and_in_order(spark, either_plan):
 def test_scaling_gives_a_constant_for_a_feature_that_never_varies(spark):
     rows = frame(spark, [(0, 5.0), (1, 5.0), (2, 5.0)], "a int, b double")
     arrays = rows.select(F.array("a", "b").alias("v"))
-    assert_same_rows(scaling.feature_ranges(arrays, "v"), [(0, 3, 0.0, 2.0, 2.0), (1, 3, 5.0, 5.0, 0.0)])
+    assert_same_rows(
+        scaling.feature_ranges(arrays, "v"), [(0, 3, 0.0, 2.0, 2.0), (1, 3, 5.0, 5.0, 0.0)]
+    )
     expected = [(0.0, 0.25), (0.5, 0.25), (1.0, 0.25)]
-    assert_same_rows([row.v for row in scaling.min_max_scale(arrays, "v", 0.25).collect()], expected)
+    assert_same_rows(
+        [row.v for row in scaling.min_max_scale(arrays, "v", 0.25).collect()], expected
+    )
     assert_same_rows(scaling.min_max_scale_columns(rows, ["a", "b"], 0.25).drop("a", "b"), expected)
 
 
@@ -148,7 +174,9 @@ def test_scaling_gives_a_constant_for_a_feature_that_never_varies(spark):
 def test_top_partners_are_exact_however_active_users_are(spark, either_plan, broad_users):
     rng = random.Random(broad_users)
     baskets = [{0, *rng.sample(range(-20, 100), rng.randrange(4))} for _ in range(60)]
-    baskets += [set(rng.sample(range(-20, 130), rng.randrange(20, 120))) for _ in range(broad_users)]
+    baskets += [
+        set(rng.sample(range(-20, 130), rng.randrange(20, 120))) for _ in range(broad_users)
+    ]
     links = [(f"u{user}", item) for user, basket in enumerate(baskets) for item in basket]
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     ranked = sorted((item, -count, partner) for (item, partner), count in shared.items())

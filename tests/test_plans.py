@@ -39,7 +39,9 @@ def largest_share(df) -> float:
 
 
 def test_a_hot_key_is_spread_in_a_lookup(spark, skewed):
-    lookup = spark.range(ROWS).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
+    lookup = spark.range(ROWS).select(
+        F.col("id").alias("key"), F.col("id").cast("string").alias("name")
+    )
     assert largest_share(skewed.join(lookup, "key")) > 1 / 3
     assert largest_share(lookup_join(skewed, lookup, "key", "name").where("name <> '-'")) < 0.15
 
@@ -57,7 +59,9 @@ def test_a_hot_key_is_spread_when_sorting_and_numbering(skewed):
 
 
 def test_the_list_of_hot_keys_is_bounded_by_the_number_of_tasks(spark):
-    with settings(spark, {"spark.tallymill.hotKeyRows": "2", "spark.sql.shuffle.partitions": "500"}):
+    with settings(
+        spark, {"spark.tallymill.hotKeyRows": "2", "spark.sql.shuffle.partitions": "500"}
+    ):
         many = spark.range(ROWS).select((F.col("id") % 10_000).alias("key"))
         assert hot_keys(many, "key").count() == 2000
         assert hot_keys(spark.range(ROWS), "id") is None
@@ -111,11 +115,14 @@ def test_groups_are_cut_to_k_before_the_shuffle(spark, sample_dir):
 def test_queries_stay_in_the_jvm_with_few_shuffles(spark, sample_dir, query, shuffles):
     result = query(spark, sample_dir)
     assert shuffles_in(result) == shuffles
-    assert not any(word in plan_of(result) for word in ("Python", "InArrow", "Cartesian", "NestedLoop"))
+    assert not any(
+        word in plan_of(result) for word in ("Python", "InArrow", "Cartesian", "NestedLoop")
+    )
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch.materialize(spark.range(1)).inputFiles()[0]
+    (stored,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert spark.conf.get("spark.checkpoint.dir") in stored
 
 
 def test_a_cluster_must_name_a_shared_folder():

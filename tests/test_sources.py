@@ -60,7 +60,9 @@ def test_routing_by_exact_or_partial_file_name(spark, tmp_path):
 
 
 def test_delimited_records_fail_or_drop_whatever_is_selected(spark, tmp_path):
-    folder = write_files(tmp_path, {"f": ['1::"a::2/1/24', "2::::1/1/2024::more", "x::b::1/1/1", "3"]})
+    folder = write_files(
+        tmp_path, {"f": ['1::"a::2/1/24', "2::::1/1/2024::more", "x::b::1/1/1", "3"]}
+    )
     schema = "id int, name string, day date"
     kept = read_delimited(spark, folder, "::", schema, on_bad="drop")
     assert_same_rows(kept, [(1, '"a', date(24, 2, 1)), (2, "", date(2024, 1, 1))])

@@ -12,7 +12,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymill.jobs.points import grid_centres
-from tallymill.queries import employees_sql, films_sql, matrices_sql, products_sql, text_sql, trips_sql
+from tallymill.queries import (
+    employees_sql,
+    films_sql,
+    matrices_sql,
+    products_sql,
+    text_sql,
+    trips_sql,
+)
 from tallymill.queries.digits import stream_digit_classify
 from tallymill.sources.tables import table_path
 from tallymill.sources.versioned import VersionedTable
@@ -116,7 +123,9 @@ def test_product_lookup(rough_ride, awkward_dir):
 
 
 def test_digit_predictions(spark, rough_ride, awkward_dir):
-    start = partial(records.stream_digit_predictions, train=table_path(awkward_dir, "train_bitmaps"))
+    start = partial(
+        records.stream_digit_predictions, train=table_path(awkward_dir, "train_bitmaps")
+    )
     at_once = rows_of(stream_digit_classify(spark, awkward_dir))
     visible = [row for row in at_once if row[0].endswith(".txt") and not row[0].startswith("_")]
     assert_same_rows(rough_ride(start, "test_bitmaps").table.read(), visible)
@@ -128,7 +137,9 @@ def test_moving_centres_account_for_every_point_once(rough_ride, awkward_dir):
     assert sizes.sum() == len(data)
     assert sizes @ centres == pytest.approx(data.sum(axis=0))
     in_one_batch, _ = brute_force.lloyd(data, grid_centres())
-    costs = [brute_force.squared_distances(data, c).min(axis=1).sum() for c in (centres, in_one_batch)]
+    costs = [
+        brute_force.squared_distances(data, c).min(axis=1).sum() for c in (centres, in_one_batch)
+    ]
     assert costs[0] <= 1.1 * costs[1]
 
 
