@@ -49,7 +49,7 @@ class JobRun:
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None and self._rejected:
             rejected = union_all(*self._rejected)
-            rejected.write.mode("overwrite").parquet(f"{self.output}/{REJECTED}")
+            storage.save(rejected, f"{self.output}/{REJECTED}", "parquet", "overwrite")
 
     def accept(self, parsed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The good records among parsed lines, with the others set aside.
@@ -91,5 +91,5 @@ def read_rejected(spark: SparkSession, output: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table, and return it as stored."""
-    df.write.mode("overwrite").options(**storage.MARK_SUCCESS).parquet(path)
+    storage.save(df, path, "parquet", "overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.arguments import Names, as_names
 from tallymill.functions.text import join_fields
-from tallymill.sources.storage import MARK_SUCCESS
+from tallymill.sources import storage
 
 
 def write_key_value(
@@ -69,7 +69,7 @@ def read_tuples(spark: SparkSession, path: str, layout: str, schema: str) -> Dat
 def _write_lines(df: DataFrame, line: Column, path: str, mode: str) -> None:
     for line_break in "\r\n":
         line = F.replace(line, F.lit(line_break), F.lit(" "))
-    df.select(line).write.mode(mode).options(**MARK_SUCCESS).text(path)
+    storage.save(df.select(line), path, "text", mode)
 
 
 def _read_fields(

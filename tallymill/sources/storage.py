@@ -1,12 +1,17 @@
 """File-system questions, asked through Hadoop so that they work wherever Spark can read."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
+_SUCCESS_MARKER = "_SUCCESS"
 
 # The write option that leaves a success marker even on clusters that switch markers off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# How the names begin that a write leaves behind if it is cut short.
+_LEFTOVERS = ("part-", "_temporary", ".spark-staging")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -22,14 +27,29 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+    """Whether a write to the folder ran to its end."""
+    return exists(spark, f"{folder}/{_SUCCESS_MARKER}")
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The absolute paths that match a glob pattern, in name order."""
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The absolute paths that match a glob pattern, last name first, fetched as they are needed."""
     file_system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    found = file_system.globStatus(location) or []
+    return (found[at].getPath().toString() for at in reversed(range(len(found))))
+
+
+def save(df: DataFrame, path: str, file_format: str, mode: str) -> None:
+    """Write a folder with a success marker. Nothing but the output of a job is ever overwritten.
+
+    A mistyped output path thus fails the job instead of wiping a folder of other files.
+    """
+    spark = df.sparkSession
+    if mode == "overwrite" and exists(spark, path) and not is_committed(spark, path):
+        file_system, location = _resolve(spark, path)
+        names = (status.getPath().getName() for status in file_system.listStatus(location))
+        if not all(name.startswith(_LEFTOVERS) for name in names):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier job")
+    df.write.format(file_format).mode(mode).option(_MARK_SUCCESS, "true").save(path)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:

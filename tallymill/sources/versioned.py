@@ -6,7 +6,7 @@ twice, and no file is ever changed under a reader. Each table has one writer at
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,22 +41,22 @@ class VersionedTable:
         self.path = path
         self.schema = schema
 
-    def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
-        found = {}
-        for marker in storage.matching(self.spark, f"{self.path}/v*/{storage.SUCCESS_MARKER}"):
-            folder = marker.rpartition("/")[0]
+    def versions(self) -> Iterator[Version]:
+        """The committed versions, newest first. Older ones cost nothing unless they are reached."""
+        seen = None
+        for folder in storage.matching(self.spark, f"{self.path}/v[0-9]*-*-*"):
             number, kind, _ = folder.rpartition("/v")[2].split("-")
-            found[int(number)] = Version(int(number), kind == _WHOLE, folder)
-        return [found[number] for number in sorted(found)]
+            if number != seen and storage.is_committed(self.spark, folder):
+                seen = number
+                yield Version(int(number), kind == _WHOLE, folder)
 
     def latest(self) -> int:
         """The number of the last committed version, or -1 if there is none."""
-        return max((version.number for version in self.versions()), default=-1)
+        return next((version.number for version in self.versions()), -1)
 
     def read(self) -> DataFrame:
         """The table's rows as of now."""
-        return self._scan(_live(self.versions()))
+        return self._scan(self._live_folders(), self.schema)
 
     def append(self, rows: DataFrame, number: int, attach: Attachments = None) -> None:
         """Add rows as a version, unless the table has already reached it."""
@@ -68,14 +68,15 @@ class VersionedTable:
 
     def attachments(self, name: str, schema: str) -> DataFrame:
         """The rows attached under a name to any committed version, superseded ones included."""
-        folders = [f"{version.path}/{name}" for version in self.versions()]
-        found = set(storage.matching(self.spark, f"{self.path}/v*/{name}"))
-        return self._read([f"{folder}/part-*" for folder in folders if folder in found], schema)
+        committed = {f"{version.path}/{name}" for version in self.versions()}
+        folders = committed.intersection(storage.matching(self.spark, f"{self.path}/v*/{name}"))
+        return self._scan([f"{folder}/part-*" for folder in folders], schema)
 
     def superseded(self) -> list[str]:
-        """The folders whose part files no new read needs, for a retention policy to remove."""
-        versions = self.versions()
-        return [version.path for version in versions[: len(versions) - len(_live(versions))]]
+        """The folders whose own part files no new read needs, for a retention policy to remove."""
+        versions = list(self.versions())
+        last_whole = next((version.number for version in versions if version.is_whole), -1)
+        return [version.path for version in versions if version.number < last_whole]
 
     def _commit(self, rows: DataFrame, number: int, kind: str, attach: Attachments) -> None:
         if number <= self.latest():
@@ -85,12 +86,18 @@ class VersionedTable:
             attached.write.parquet(f"{folder}/{name}")
         fields = StructType.fromDDL(self.schema)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        typed.write.mode("append").options(**storage.MARK_SUCCESS).parquet(folder)
-
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        return self._read([version.path for version in versions], self.schema)
-
-    def _read(self, paths: list[str], schema: str) -> DataFrame:
+        storage.save(typed, folder, "parquet", "append")
+
+    def _live_folders(self) -> list[str]:
+        """The last whole version and the changes since, newest first."""
+        folders = []
+        for version in self.versions():
+            folders.append(version.path)
+            if version.is_whole:
+                break
+        return folders
+
+    def _scan(self, paths: list[str], schema: str) -> DataFrame:
         if not paths:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -112,27 +119,22 @@ class KeyedTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The newest row of each key."""
-        return self._newest([self._scan([version]) for version in _live(self.versions())])
+        folders = self._live_folders()
+        if len(folders) < 2:
+            return self._scan(folders, self.schema)
+        return self._overlay(self._scan(folders[:1], self.schema), folders[1:])
 
     def upsert(self, rows: DataFrame, number: int, attach: Attachments = None) -> None:
         """Update known keys and insert new ones as a version. No key may occur twice."""
-        live = _live(self.versions())
-        if len(live) < self.compact_every:
+        folders = self._live_folders()
+        if len(folders) < self.compact_every:
             self.append(rows, number, attach)
         else:
-            layers = [self._scan([version]) for version in live]
-            self.replace(self._newest([*layers, rows.select(*layers[0].columns)]), number, attach)
-
-    def _newest(self, layers: list[DataFrame]) -> DataFrame:
-        if len(layers) < 2:
-            return layers[0] if layers else self._scan([])
-        columns = layers[0].columns
-        numbered = [rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(layers)]
-        newest = [F.max_by(name, "_layer").alias(name) for name in columns if name not in self.keys]
-        return union_all(*numbered).groupBy(*self.keys).agg(*newest).select(*columns)
-
-
-def _live(versions: list[Version]) -> list[Version]:
-    """The last whole version and the changes after it."""
-    start = max((at for at, version in enumerate(versions) if version.is_whole), default=0)
-    return versions[start:]
+            self.replace(self._overlay(rows, folders), number, attach)
+
+    def _overlay(self, newest: DataFrame, older_folders: list[str]) -> DataFrame:
+        columns = StructType.fromDDL(self.schema).names
+        layers = [newest, *(self._scan([folder], self.schema) for folder in older_folders)]
+        aged = [rows.select(*columns, F.lit(age).alias("_age")) for age, rows in enumerate(layers)]
+        values = [F.min_by(name, "_age").alias(name) for name in columns if name not in self.keys]
+        return union_all(*aged).groupBy(*self.keys).agg(*values).select(*columns)

@@ -202,6 +202,15 @@ def test_an_output_may_not_overlap_the_input(spark, tmp_path, source, output):
     assert (tmp_path / "in" / "staff.txt").exists()
 
 
+@pytest.mark.parametrize("job", [employees.high_earners, employees.load_employees])
+@pytest.mark.parametrize("output", ["home", "home/thesis.tex"])
+def test_files_that_no_job_wrote_are_not_replaced(spark, tmp_path, job, output):
+    write_files(tmp_path / "home", {"thesis.tex": ["draft"]})
+    with pytest.raises(FileExistsError, match="not the output of an earlier job"):
+        job(spark, write_files(tmp_path / "in", STAFF), str(tmp_path / output))
+    assert (tmp_path / "home" / "thesis.tex").read_text() == "draft\n"
+
+
 @pytest.mark.parametrize("job", [films.top_movies, videos.top_categories, employees.top_earners])
 def test_k_below_one_is_rejected(spark, tmp_path, job):
     with pytest.raises(ValueError, match="at least 1"):

@@ -124,5 +124,9 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
         table.upsert(frame(spark, rows, schema), version)
         expected |= dict(zip(keys, rows))
         assert_same_rows(table.read(), expected.values())
-    assert [version.is_whole for version in table.versions()] == [False, False, True, False, True]
-    assert [Path(path).name[:11] for path in table.superseded()] == [f"v{n:010}" for n in range(4)]
+    assert [version.number for version in table.versions() if version.is_whole] == [4, 2]
+    assert len(table.superseded()) == 4
+    for folder in table.superseded():
+        for part in Path(folder).glob("part-*"):
+            part.unlink()
+    assert_same_rows(table.read(), expected.values())
