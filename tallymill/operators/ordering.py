@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallymill.arguments import ColumnOrName, Names, as_names
 from tallymill.functions.text import join_fields
 from tallymill.plans.scratch import checkpoint
-from tallymill.plans.shaping import task_slots
 from tallymill.plans.skew import hot_keys
 
 
@@ -66,16 +65,8 @@ def _number_by_range(
 
     The table of shifts has one row per range plus one per group, so ``df`` must have few groups.
     """
-    total_order = [*keys, *order, "_source"]
-    ranges = (
-        df.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(task_slots(df.sparkSession), *total_order)
-        .sortWithinPartitions(*total_order)
-        .select(
-            *df.columns,
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_position"),
-        )
+    ranges = secondary_sort(df, keys, order).withColumns(
+        {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     )
     # Range bounds are drawn anew on every run, and both uses below must see the same ones.
     ranges = checkpoint(ranges)

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 STRAINED = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     "spark.sql.session.timeZone": "Pacific/Auckland",
