@@ -11,6 +11,7 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 
+import tallymill
 from tallymill.jobs import (
     deliveries,
     digits,
@@ -81,12 +82,15 @@ JOBS: list[Callable] = [
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command for each job."""
-    parser = argparse.ArgumentParser(prog="tallymill")
+    parser = argparse.ArgumentParser(prog="tallymill", description=tallymill.__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
+            job.__name__.replace("_", "-"),
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -1,9 +1,11 @@
 """What all batch jobs share: path checks and the handling of bad lines."""
 
+import logging
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.operators.relational import union_all
 from tallymill.sources import storage
@@ -13,6 +15,8 @@ from tallymill.sources.records import separate
 REJECTED = "_rejected"
 REJECTED_SCHEMA = "file_name string, line string, reason string"
 
+_log = logging.getLogger(__name__)
+
 
 class BadRecordError(ValueError):
     """A strict job met a bad line."""
@@ -47,9 +51,13 @@ class JobRun:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if error is None and self._rejected:
-            rejected = union_all(*self._rejected)
-            storage.save(rejected, f"{self.output}/{REJECTED}", "parquet", "overwrite")
+        if error is not None or not self._rejected:
+            return
+        folder, tally = f"{self.output.rstrip('/')}/{REJECTED}", Observation()
+        rejected = union_all(*self._rejected).observe(tally, F.count("*").alias("records"))
+        storage.save(rejected, folder, "parquet", "overwrite")
+        if tally.get["records"]:
+            _log.warning("bad records set aside in %s: %d", folder, tally.get["records"])
 
     def accept(self, parsed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The good records among parsed lines, with the others set aside.

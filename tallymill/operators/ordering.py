@@ -1,7 +1,9 @@
 """Total orders and row numbers that never put a whole table or a hot group in one task."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,17 +74,26 @@ def _number_by_range(
     ranges = checkpoint(ranges)
 
     run_keys = [*keys, "_range"]
-    runs = ranges.groupBy(*run_keys).agg(
-        F.count("*").alias("_rows"), F.min("_position").alias("_first")
-    )
-    rows_before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_rows")
-    shifts = runs.select(
-        *(F.col(key).alias(f"_{key}") for key in run_keys),
-        (rows_before + 1 - F.col("_first")).alias("_shift"),
-    )
+    shifts = _shifts(ranges, keys).withColumnsRenamed({key: f"_{key}" for key in run_keys})
     shifted = ranges.join(F.broadcast(shifts), _same(run_keys))
     return shifted.select(*df.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 
+def _shifts(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """For each group's run of rows in each range, what to add to a position to get its number."""
+    runs = ranges.groupBy(*keys, "_range").agg(
+        F.count("*").alias("_rows"), F.min("_position").alias("_first")
+    )
+    in_order = runs.toArrow().sort_by("_first")
+    shifts = []
+    for _, of_group in groupby(in_order.to_pylist(), lambda run: [repr(run[key]) for key in keys]):
+        numbered = 0
+        for run in of_group:
+            shifts.append(numbered + 1 - run["_first"])
+            numbered += run["_rows"]
+    table = in_order.append_column("_shift", pa.array(shifts, pa.int64()))
+    return ranges.sparkSession.createDataFrame(table)
+
+
 def _same(keys: list[str]) -> list[Column]:
     return [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]

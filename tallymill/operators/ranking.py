@@ -25,7 +25,9 @@ def top_k(
     require_positive(k=k)
     order = [F.desc_nulls_last(by), *map(F.asc_nulls_last, tie_break)]
     best = df.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    # In the one partition that holds the k rows, ids count up from 0 without gaps.
+    place = (F.monotonically_increasing_id() + 1).cast("int").alias("place")
+    return best.coalesce(1).sortWithinPartitions(*order).select(place, "*")
 
 
 def top_k_per_group(df: DataFrame, keys: Names, order: Sequence[ColumnOrName], k: int) -> DataFrame:

@@ -183,13 +183,14 @@ def test_a_strict_run_on_clean_input_sets_nothing_aside(spark, tmp_path):
     ],
     ids=["employees", "relations", "films", "trips", "videos"],
 )
-def test_after_a_rerun_every_line_is_loaded_or_rejected_once(spark, tmp_path, job, files):
+def test_after_a_rerun_every_line_is_loaded_or_rejected_once(spark, tmp_path, caplog, job, files):
     source, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
     job(spark, source, output)
     loaded = job(spark, source, output)
     tables = [*(loaded if isinstance(loaded, tuple) else [loaded]), read_rejected(spark, output)]
     counts = [table.count() for table in tables]
     assert all(counts) and sum(counts) == sum(map(len, files.values()))
+    assert f"set aside in {output}/_rejected: {counts[-1]}" in caplog.text
 
 
 @pytest.mark.parametrize(
