@@ -4,22 +4,25 @@ A file is known by its name and is added at most once, so new content needs a ne
 files of a run go into one version of the table: after a stop, each is wholly applied or pending.
 """
 
+import logging
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import films, trips
 from tallymill.jobs.run import REJECTED, REJECTED_SCHEMA, require_apart, require_none
-from tallymill.plans.shaping import small_table
 from tallymill.plans.skew import keep_matching
 from tallymill.sources.layouts import RATING, TRIP
 from tallymill.sources.records import Layout, separate
-from tallymill.sources.text import file_names, read_lines
+from tallymill.sources.text import file_sizes, read_lines
 from tallymill.sources.versioned import KeyedTable
 
 _APPLIED = "_applied"
-_APPLIED_SCHEMA = "file_name string"
+_APPLIED_SCHEMA = "file_name string, bytes bigint"
+
+_log = logging.getLogger(__name__)
 
 
 class RunningTotals:
@@ -43,17 +46,18 @@ class RunningTotals:
     ) -> None:
         """Add the summarised records of the files at ``source`` that were not added before."""
         require_apart(self.spark, [source], self.table.path)
-        lines = read_lines(self.spark, source)
-        pending = self._not_applied(file_names(lines))
-        if not pending:
+        new_files = self._new_files(source)
+        if not len(new_files):
             return
-        records, bad = separate(layout.parse(lines.where(F.col("file_name").isin(pending))))
+        is_new = F.col("file_name").isin(new_files["file_name"].to_pylist())
+        records, bad = separate(layout.parse(read_lines(self.spark, source).where(is_new)))
         if strict:
             require_none(bad)
 
         version = self.table.latest() + 1
         changed = self._added_to_stored(summarise(records)).withColumn("version", F.lit(version))
-        self.table.upsert(changed, version, {_APPLIED: self._listing(pending), REJECTED: bad})
+        notes = {_APPLIED: self.spark.createDataFrame(new_files).coalesce(1), REJECTED: bad}
+        self.table.upsert(changed, version, notes)
 
     def read(self) -> DataFrame:
         """The totals, each with the ``outcome`` of the last merge: inserted, updated, unchanged."""
@@ -65,13 +69,14 @@ class RunningTotals:
         """The bad lines of all merged files."""
         return self.table.attachments(REJECTED, REJECTED_SCHEMA)
 
-    def _listing(self, names: list[str]) -> DataFrame:
-        return small_table(self.spark, {"file_name": names}, _APPLIED_SCHEMA)
-
-    def _not_applied(self, names: list[str]) -> list[str]:
-        applied = self.table.attachments(_APPLIED, _APPLIED_SCHEMA)
-        pending = self._listing(names).join(applied, "file_name", "left_anti")
-        return [row.file_name for row in pending.collect()]
+    def _new_files(self, source: str) -> pa.Table:
+        """The names and sizes of the files still to be added. Known files are not even opened."""
+        applied = self.table.attachments(_APPLIED, _APPLIED_SCHEMA).toDF("file_name", "known_bytes")
+        listed = file_sizes(self.spark, source).join(applied, "file_name", "left")
+        differing = listed.where(~F.col("bytes").eqNullSafe(F.col("known_bytes"))).toArrow()
+        for name in differing.drop_null()["file_name"]:
+            _log.warning("%s has changed since it was merged, and is not added again", name)
+        return differing.filter(differing["known_bytes"].is_null()).drop_columns("known_bytes")
 
     def _added_to_stored(self, increments: DataFrame) -> DataFrame:
         keys = self.table.keys

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.arguments import require_positive
 from tallymill.jobs.run import JobRun, require_apart, write_table
-from tallymill.operators.aggregates import distinct_rows
-from tallymill.operators.ranking import last_place_first, top_k
+from tallymill.operators.ranking import last_place_first, top_k_distinct
 from tallymill.operators.relational import select_where, union_all
 from tallymill.plans.scratch import checkpoint
 from tallymill.sources.layouts import EMPLOYEE, EMPLOYEE_WITH_TEXT_ID
@@ -93,8 +92,8 @@ def select_high_earners(employees: DataFrame, min_salary: int = HIGH_SALARY) ->
 
 def rank_earners(employees: DataFrame, k: int) -> DataFrame:
     """The k best-paid distinct records."""
-    records = distinct_rows(employees.select(*_COLUMNS))
-    return top_k(records, "salary", k, ["emp_id", "dept_id", "emp_info"])
+    records = employees.select(*_COLUMNS)
+    return top_k_distinct(records, "salary", k, ["emp_id", "dept_id", "emp_info"])
 
 
 def _widen_salary(employees: DataFrame) -> DataFrame:

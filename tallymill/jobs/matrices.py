@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import storage
 from tallymill.arguments import require_positive
 from tallymill.jobs.run import JobRun, require_apart, write_table
 from tallymill.operators.matrix import matrix_add, matrix_multiply, partial_products, sum_cells
 from tallymill.operators.ordering import sort_by_key
 from tallymill.plans.scratch import materialize
-from tallymill.sources import storage
 from tallymill.sources.layouts import CELL, CELL_SINGLE_SPACED
 from tallymill.sources.outputs import read_key_value, read_tuples, write_key_value, write_tuples
 from tallymill.sources.records import reject_where

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import storage
 from tallymill.arguments import require_positive
 from tallymill.functions.numbers import all_finite
 from tallymill.jobs.run import JobRun, write_table
@@ -18,7 +19,6 @@ from tallymill.operators.clustering import (
     update_centres,
 )
 from tallymill.operators.relational import union_all
-from tallymill.sources import storage
 from tallymill.sources.layouts import POINT
 from tallymill.sources.outputs import write_key_value
 from tallymill.sources.records import read_tokens

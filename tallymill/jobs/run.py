@@ -7,8 +7,8 @@ from typing import Self
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill import storage
 from tallymill.operators.relational import union_all
-from tallymill.sources import storage
 from tallymill.sources.records import separate
 
 # Spark skips names that start with an underscore, so this can lie inside an output folder.

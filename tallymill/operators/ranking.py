@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.arguments import ColumnOrName, Names, as_names, require_positive
 from tallymill.functions.numbers import round_half_up
-from tallymill.operators.aggregates import group_mean
+from tallymill.operators.aggregates import distinct_rows, group_mean
 from tallymill.operators.joins import join_aggregate
 from tallymill.operators.relational import explode_field, filter_contains
 
@@ -30,6 +30,20 @@ def top_k(
     return best.coalesce(1).sortWithinPartitions(*order).select(place, "*")
 
 
+def top_k_distinct(
+    df: DataFrame, by: str, k: int, tie_break: Sequence[ColumnOrName] = ()
+) -> DataFrame:
+    """``top_k`` where identical rows count once.
+
+    Only rows with one of the k highest scores can place, so only those are shuffled to find copies.
+    """
+    require_positive(k=k)
+    scores = df.select(by).distinct().orderBy(F.desc_nulls_last(by)).take(k)
+    lowest = scores[-1][by] if scores else None
+    contenders = df if lowest is None else df.where(F.col(by) >= lowest)
+    return top_k(distinct_rows(contenders), by, k, tie_break)
+
+
 def top_k_per_group(df: DataFrame, keys: Names, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first k rows of each group, and their ``place`` from 1.
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources import storage
+from tallymill import storage
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
+from tallymill import storage
 from tallymill.plans.shaping import spread
-from tallymill.sources import storage
 from tallymill.sources.text import NAME_PREFIX
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")

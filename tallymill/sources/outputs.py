@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill import storage
 from tallymill.arguments import Names, as_names
 from tallymill.functions.text import join_fields
-from tallymill.sources import storage
 
 
 def write_key_value(

@@ -5,11 +5,11 @@ what ``partitionBy("file_name")`` produces. Such a folder is read as if it were
 """
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tallymill.arguments import ColumnOrName, as_column
 
@@ -26,25 +26,13 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def load_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """The same rows through a batch or stream reader that carries options of its own."""
-    scan = reader.text(paths)
-    name_type = dict(scan.dtypes).get("file_name")
-    if name_type is None:
-        file_name = percent_decode("_metadata.file_name")
-    else:
-        if name_type != "string":
-            scan = reader.schema("value string, file_name string").text(paths)
-        file_name = F.coalesce("file_name", F.lit(""))
-    return scan.select(file_name.alias("file_name"), F.col("value").alias("line"))
-
-
-def file_names(lines: DataFrame) -> list[str]:
-    """The names of the files behind ``read_lines``, from Spark's listing. No file is opened."""
-    names = set()
-    for uri in lines.inputFiles():
-        folder, name = map(unquote, uri.split("/")[-2:])
-        is_part = folder.startswith(NAME_PREFIX)
-        names.add(unquote(folder.removeprefix(NAME_PREFIX)) if is_part else name)
-    return sorted(names)
+    return _named_scan(reader.format("text"), paths, "value").withColumnRenamed("value", "line")
+
+
+def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``bytes`` of each non-empty file at a path. No file is opened."""
+    parts = _named_scan(spark.read.format("binaryFile"), path, "length")
+    return parts.groupBy("file_name").agg(F.sum("length").alias("bytes"))
 
 
 def percent_decode(name: ColumnOrName) -> Column:
@@ -74,3 +62,17 @@ def route_by_arity(records: DataFrame, fields: str, rules: Mapping[int, str]) ->
     """Add a ``relation`` chosen by the number of fields. It is null for any other number."""
     matches = [F.when(F.size(fields) == count, relation) for count, relation in rules.items()]
     return records.withColumn("relation", F.coalesce(*matches))
+
+
+def _named_scan(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], column: str
+) -> DataFrame:
+    """One column of a scan, beside the name of the file or of the folder of parts."""
+    scan = reader.load(paths)
+    if "file_name" not in scan.columns:
+        return scan.select(percent_decode("_metadata.file_name").alias("file_name"), column)
+    if dict(scan.dtypes)["file_name"] != "string":
+        # Spark took names such as 007 for numbers or dates.
+        as_text = StructType([*scan.drop("file_name").schema]).add("file_name", "string")
+        scan = reader.schema(as_text).load(paths)
+    return scan.select(F.coalesce("file_name", F.lit("")).alias("file_name"), column)

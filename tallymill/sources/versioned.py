@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill import storage
 from tallymill.arguments import Names, as_names
 from tallymill.operators.relational import union_all
 from tallymill.plans.shaping import empty_table
-from tallymill.sources import storage
 
 _WHOLE, _CHANGES = "whole", "changes"
 

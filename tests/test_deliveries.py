@@ -27,6 +27,15 @@ def test_a_file_counts_once_however_often_it_is_delivered(spark, tmp_path):
     assert_same_rows(rejected, [("one.csv", "B,soon,1,1", "bad_date")])
 
 
+def test_a_known_file_that_has_changed_is_reported(spark, tmp_path, caplog):
+    for lines in ([], ["A,1/1/2015,2,20"], ["A,1/1/2015,2,200"]):
+        assert not caplog.text
+        source = write_files(tmp_path / "in", {"one.csv": lines})
+        totals = deliveries.merge_weekday_totals(spark, source, str(tmp_path / "totals"))
+    assert_same_rows(totals, [("A", "THR", 20, 2)])
+    assert "one.csv has changed" in caplog.text
+
+
 def test_a_merge_that_fails_applies_nothing(spark, tmp_path):
     source = write_files(tmp_path / "in", {"one.csv": ["A,1/1/2015,2,20", "bad"]})
     table = str(tmp_path / "totals")

@@ -78,6 +78,13 @@ def test_top_k_keeps_repeats_and_puts_nulls_last(spark):
         ranking.top_k(rows, "pay", 0)
 
 
+@pytest.mark.parametrize("k", [1, 2, 3, 9])
+def test_top_k_distinct_counts_copies_once(spark, k):
+    ranked = [(3, 9), (2, 5), (4, 5), (1, None)]
+    best = ranking.top_k_distinct(frame(spark, ranked * 4, "id int, pay int"), "pay", k, ["id"])
+    assert_same_rows(best, [(place + 1, *row) for place, row in enumerate(ranked[:k])])
+
+
 @pytest.mark.parametrize("threshold", ["1000", "2"])
 def test_top_k_per_group_with_and_without_sparks_own_limit(spark, threshold):
     rows = spark.range(100).select((F.col("id") % 2).alias("parity"), "id")

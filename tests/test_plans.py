@@ -92,6 +92,10 @@ def test_the_leaderboard_prunes_pushes_down_and_does_not_sort(spark, sample_dir)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_only_contenders_are_read_for_the_best_distinct_records(spark, sample_dir):
+    assert "GreaterThanOrEqual(salary," in plan_of(employees.top_earners(spark, sample_dir))
+
+
 def test_groups_are_cut_to_k_before_the_shuffle(spark, sample_dir):
     plan = plan_of(employees.top_earners_per_department(spark, sample_dir))
     assert "row_number(), 3, Partial" in plan.split("Exchange")[1]

@@ -12,7 +12,7 @@ from tallymill.sources.bitmaps import read_bitmaps
 from tallymill.sources.files import read_files
 from tallymill.sources.outputs import read_key_value, read_tuples, write_key_value, write_tuples
 from tallymill.sources.records import read_delimited, read_tokens
-from tallymill.sources.text import file_names, read_lines, route_by_filename
+from tallymill.sources.text import file_sizes, read_lines, route_by_filename
 from tallymill.sources.versioned import KeyedTable, VersionedTable
 from tests.helpers import assert_same_rows, frame, write_files, written_lines
 
@@ -21,7 +21,7 @@ def test_lines_come_with_their_real_file_names(spark, tmp_path):
     files = {"a b+%41é.txt": ["1", ""], "plain": ["2"], "_SUCCESS": ["x"], ".hidden": ["y"]}
     lines = read_lines(spark, write_files(tmp_path, files))
     assert_same_rows(lines, [("a b+%41é.txt", "1"), ("a b+%41é.txt", ""), ("plain", "2")])
-    assert file_names(lines) == ["a b+%41é.txt", "plain"]
+    assert_same_rows(file_sizes(spark, str(tmp_path)), [("a b+%41é.txt", 3), ("plain", 2)])
 
 
 @pytest.mark.parametrize("names", [["007", "7"], ["2024-01-02"], ["a:b=c%2F*", "é +"]])
@@ -30,7 +30,7 @@ def test_restored_lines_read_back_under_their_names(spark, tmp_path, names):
     restore_lines(frame(spark, rows, "file_name string, line string"), str(tmp_path / "in"))
     lines = read_lines(spark, str(tmp_path / "in"))
     assert_same_rows(lines, rows)
-    assert file_names(lines) == sorted(names)
+    assert_same_rows(file_sizes(spark, str(tmp_path / "in")), [(name, 12) for name in names])
 
 
 def test_restored_files_read_back_whole_even_if_empty_or_hidden(spark, tmp_path):
