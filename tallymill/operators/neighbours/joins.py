@@ -43,8 +43,7 @@ def knn_join(
     if measure(train).bytes <= budget:
         return search.best(search.with_few_training_rows(queries, train))
     # Of many copies of a vector, only those with the k smallest ids can be anyone's neighbour.
-    eligible = top_k_per_group(train, features, [train_id], k).select(*train.columns)
-    eligible = materialize(eligible)
+    eligible = materialize(_first_copies(train, [features], train_id, k).drop("_copies"))
     return search.best(exact_candidates(search, queries, eligible, measure(eligible)))
 
 
@@ -110,9 +109,8 @@ def _self_join(
     """
     require_positive(k=k)
     carried = [key, *(name for name in df.columns if name not in (key, *position))]
-    firsts = top_k_per_group(df, position, [key], k + 1).select(*carried, *position)
-    in_heap = F.count("*").over(Window.partitionBy(*position)) > k
-    points = materialize(firsts.withColumn("_in_heap", in_heap))
+    firsts = _first_copies(df, position, key, k + 1)
+    points = materialize(firsts.withColumn("_in_heap", F.col("_copies") > k).drop("_copies"))
     as_other = [F.col(name).alias(_OTHER + name) for name in carried]
 
     candidates = find(points, points.select(*as_other, *position))
@@ -129,3 +127,11 @@ def _self_join(
     )
     columns = [*carried, "place", *(_OTHER + name for name in carried), "distance"]
     return searched.select(*columns).unionByName(heaped.select(*columns))
+
+
+def _first_copies(df: DataFrame, position: list[str], key: str, count: int) -> DataFrame:
+    """Up to ``count`` rows of each position, smallest keys first, and their number ``_copies``."""
+    # Leading with a hash spares the sort nearly all comparisons of whole vectors.
+    same = ["_hash", *position]
+    firsts = top_k_per_group(df.withColumn("_hash", F.xxhash64(*position)), same, [key], count)
+    return firsts.select(*df.columns, F.count("*").over(Window.partitionBy(*same)).alias("_copies"))

@@ -27,4 +27,4 @@ HOT_KEY_ROWS = Setting("spark.tallymill.hotKeyRows", 50_000)
 BROADCAST_BYTES = Setting("spark.tallymill.broadcastBytes", 32 << 20)
 
 # The most vector data from either side of a search that a task holds at one time.
-BLOCK_BYTES = Setting("spark.tallymill.blockBytes", 8 << 20)
+BLOCK_BYTES = Setting("spark.tallymill.blockBytes", 32 << 20)

@@ -26,6 +26,7 @@ PLANES = {
 SPACES = {
     "fewer than k": np.eye(3),
     "all equal": np.ones((50, 3)),
+    "zeros of both signs": rng.choice([0.0, -0.0], (40, 2)),
     "ties everywhere": rng.integers(0, 3, (500, 5)).astype(float),
     "clumps far from the origin": 1e7 + rng.normal(size=(500, 4)) + rng.choice([0, 30], (500, 4)),
 }
