@@ -1,5 +1,6 @@
 """Starting a stream whose micro-batches become versions of a table."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_one_start_at_a_time = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ def start_batches(
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(**trigger)
     )
-    with _state_on_disk(rows.sparkSession):
+    with _one_start_at_a_time, _state_on_disk(rows.sparkSession):
         return writer.start()
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from tallymill.session import build_session
 from tests import awkward_data
-from tests.helpers import STRAINED, settings
+from tests.helpers import DATA_SETS, STRAINED, settings
 
 
 @pytest.fixture(scope="session")
@@ -46,14 +46,12 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def strained(spark):
-    """Make small inputs take the paths that are meant for very large ones."""
     with settings(spark, STRAINED):
         yield
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request) -> str:
-    """Each data folder in turn. The awkward one also runs under strained settings."""
-    if request.param == "awkward":
-        request.getfixturevalue("strained")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(params=DATA_SETS)
+def data_dir(request, spark):
+    """Each data folder in turn, under its settings."""
+    with settings(spark, DATA_SETS[request.param]):
+        yield request.getfixturevalue(f"{request.param}_dir")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Settings under which small inputs take the paths that are meant for very large ones.
 STRAINED = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -24,6 +25,11 @@ STRAINED = {
     "spark.tallymill.blockBytes": "20000",
 }
 
+# The data folders that every query is run on, each with its settings.
+DATA_SETS = {"sample": {}, "awkward": STRAINED, "empty": {}}
+
+_WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -103,9 +109,6 @@ def shuffles_in(df: DataFrame) -> int:
     return len(re.findall(r"\bExchange ", plan_of(df)))
 
 
-_WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
-
-
 def _sort_key(row: tuple) -> tuple:
     exact = [(v is None, v) for v in row if not isinstance(v, float | list | None)]
     rounded = [round(v, 6) if math.isfinite(v) else 0.0 for v in row if isinstance(v, float)]

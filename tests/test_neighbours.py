@@ -10,28 +10,33 @@ from tallymill.queries import digits, digits_sql
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql, settings
 
-rng = np.random.default_rng(0)
+_rng = np.random.default_rng(0)
 
 PLANES = {
     "none": np.empty((0, 2)),
     "one": np.zeros((1, 2)),
     "fewer than k": np.array([[0.0, 0], [0, 0], [5, -5]]),
     "all equal": np.ones((50, 2)),
-    "lattice with copies": rng.integers(-6, 6, (400, 2)).astype(float),
-    "one line": np.column_stack([np.full(200, 1e9), rng.random(200)]),
-    "every scale": rng.normal(size=(300, 2)) * 10.0 ** rng.integers(-40, 40, (300, 1)),
-    "far clumps": rng.normal(size=(300, 2)) + rng.choice([-1e12, 0, 1e12], (300, 2)),
+    "lattice with copies": _rng.integers(-6, 6, (400, 2)).astype(float),
+    "one line": np.column_stack([np.full(200, 1e9), _rng.random(200)]),
+    "every scale": _rng.normal(size=(300, 2)) * 10.0 ** _rng.integers(-40, 40, (300, 1)),
+    "far clumps": _rng.normal(size=(300, 2)) + _rng.choice([-1e12, 0, 1e12], (300, 2)),
 }
 
 SPACES = {
     "fewer than k": np.eye(3),
     "all equal": np.ones((50, 3)),
-    "zeros of both signs": rng.choice([0.0, -0.0], (40, 2)),
-    "ties everywhere": rng.integers(0, 3, (500, 5)).astype(float),
-    "clumps far from the origin": 1e7 + rng.normal(size=(500, 4)) + rng.choice([0, 30], (500, 4)),
+    "zeros of both signs": _rng.choice([0.0, -0.0], (40, 2)),
+    "ties everywhere": _rng.integers(0, 3, (500, 5)).astype(float),
+    "clumps far from the origin": 1e7 + _rng.normal(size=(500, 4)) + _rng.choice([0, 30], (500, 4)),
 }
 
 
+@pytest.fixture
+def rng():
+    return np.random.default_rng(0)
+
+
 def shuffled_ids(count: int) -> list[int]:
     return np.random.default_rng(count).permutation(count).tolist()
 
@@ -54,7 +59,7 @@ def test_nearest_others(spark, strained, name):
 
 
 @pytest.mark.parametrize(("query_rows", "train_rows"), [(5, 300), (300, 5), (300, 300), (300, 0)])
-def test_knn_join_whichever_side_is_large(spark, strained, query_rows, train_rows):
+def test_knn_join_whichever_side_is_large(spark, strained, rng, query_rows, train_rows):
     queries, train = rng.integers(0, 4, (query_rows, 3)), rng.integers(0, 4, (train_rows, 3))
     names = [f"{'aｚ𝓋'[n % 3]}{n}" for n in range(train_rows)]
     expected = [
@@ -76,7 +81,7 @@ def test_distances_that_agree_to_some_decimals_can_tie():
 @pytest.mark.filterwarnings("ignore::RuntimeWarning")
 @pytest.mark.parametrize("scale", [1e-30, 1.0, 1e25])
 @pytest.mark.parametrize("clump_width", [1.0, 1e-5, 1e-11])
-def test_the_shortlist_loses_nothing_to_rounding(scale, clump_width):
+def test_the_shortlist_loses_nothing_to_rounding(rng, scale, clump_width):
     data = scale * (rng.integers(0, 2, (900, 3)) + clump_width * rng.normal(size=(900, 3)))
     rows, _ = nearest_rows(data[:100], data, 4)
     assert (rows == brute_force.squared_distances(data[:100], data).argsort(axis=1)[:, :4]).all()
@@ -113,7 +118,7 @@ def test_approximate_search_returns_every_pair_of_a_tiny_table(spark):
     assert_same_rows(found, brute_force.nearest_others(list(range(6)), np.eye(6), 5))
 
 
-def test_approximate_search_works_harder_on_data_without_clusters(spark):
+def test_approximate_search_works_harder_on_data_without_clusters(spark, rng):
     data = rng.normal(size=(1500, 30))
     table = frame(spark, enumerate(data.tolist()), "id int, features array<double>")
     found = rows_of(neighbours.approximate_nearest_others(table, "id", 5, recall=0.9))

@@ -1,5 +1,9 @@
 """Each query that SQL can state returns exactly what DuckDB computes from that SQL."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tallymill.queries import (
@@ -24,7 +28,7 @@ from tallymill.queries import (
     videos,
     videos_sql,
 )
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import DATA_SETS, assert_same_rows, run_sql, settings
 
 DEFINITIONS = {
     digits.digit_error_sweep_job: digits_sql.ERROR_RATES,
@@ -117,10 +121,28 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module", params=DATA_SETS)
+def runs(request, spark) -> tuple[str, dict[Callable, Future]]:
+    """A data folder, and the outcome on it of each query that was selected for testing.
+
+    A small query mostly waits for Spark to plan it, so several run at a time.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    selected = [case["query"] for case in cases if case["runs"] == request.param]
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with settings(spark, DATA_SETS[request.param]), ThreadPoolExecutor(5) as pool:
+        return data_dir, {query: pool.submit(run, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    actual, expected = query(spark, data_dir), run_sql(DEFINITIONS[query], data_dir)
-    assert actual.columns == expected.column_names
+def test_query_matches_its_sql(runs, query):
+    data_dir, outcomes = runs
+    actual, expected = outcomes[query].result(), run_sql(DEFINITIONS[query], data_dir)
+    assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
 
 
