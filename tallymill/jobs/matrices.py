@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill import storage
 from tallymill.arguments import require_positive
-from tallymill.jobs.run import JobRun, require_apart, write_table
+from tallymill.jobs.run import JobRun, is_finished, require_apart, write_table
 from tallymill.operators.matrix import matrix_add, matrix_multiply, partial_products, sum_cells
 from tallymill.operators.ordering import sort_by_key
 from tallymill.plans.scratch import materialize
@@ -50,10 +50,11 @@ def multiply_in_stages(
 ) -> DataFrame:
     """Multiply ``matrix_a`` and ``matrix_b`` in two phases, keeping the partial products.
 
-    Both folders are replaced. With ``resume``, a first phase that ran to its end is not repeated.
+    Both folders are replaced, and bad lines are set aside in the first. With ``resume``, a first
+    phase that ran to its end is not repeated.
     """
     require_apart(spark, [source, partials], output)
-    if not (resume and storage.is_committed(spark, partials)):
+    if not (resume and is_finished(spark, partials)):
         with JobRun(spark, [source], partials, strict) as run:
             write_key_value(partial_products(*_factors(spark, run, source)), partials, _CELL, "v")
     return sum_partial_products(spark, partials, output)

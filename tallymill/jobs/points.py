@@ -64,11 +64,14 @@ def cluster_points_resumably(
     centres, history = equal_start(k, len(AXES)), []
     with JobRun(spark, [source], output, strict) as run:
         points = run.accept(POINT.read(spark, source), AXES)
+        total = points.count()
         for number in range(1, iterations + 1):
             folder = f"{output}/{number:04d}"
             if not storage.is_committed(spark, f"{folder}/centres"):
                 _store_iteration(spark, update_centres(points, AXES, to_float32(centres)), folder)
             centres, sizes = _load_iteration(spark, folder, centres)
+            if sizes.sum() != total:
+                raise ValueError(f"{folder} holds a run over {sizes.sum()} points, not {total}")
             stored = centres_table(spark, centres, AXES, n=sizes).where(F.col("n") > 0)
             history.append(stored.select(F.lit(number).alias("round_no"), "*"))
     return union_all(*history)

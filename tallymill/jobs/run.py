@@ -92,6 +92,11 @@ def require_none(bad: DataFrame) -> None:
         raise BadRecordError(f"{row.reason} in {row.file_name}: {row.line!r}")
 
 
+def is_finished(spark: SparkSession, output: str) -> bool:
+    """Whether a job has written both its output and, after that, the lines it set aside."""
+    return all(storage.is_committed(spark, folder) for folder in (output, f"{output}/{REJECTED}"))
+
+
 def read_rejected(spark: SparkSession, output: str) -> DataFrame:
     """The ``file_name``, ``line`` and ``reason`` of the lines that a job set aside."""
     return spark.read.schema(REJECTED_SCHEMA).parquet(f"{output}/{REJECTED}/part-*")

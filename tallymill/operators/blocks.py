@@ -19,6 +19,9 @@ _LONG_SHORTLIST = 4
 # Bounding the k-th smallest score from this many times k group minima is nearly exact.
 _GROUPS_PER_NEIGHBOUR = 64
 
+# Up to this many digits, every sum in an estimate is a whole number that float32 holds exactly.
+_MOST_EXACT_DIGITS = (1 << 24) // (4 * 9 * 9)
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row per vector: bytes for strings of digits, doubles for arrays."""
@@ -63,8 +66,13 @@ class DistanceEstimator:
         """The squared distances of all pairs, and for each query the most they can be off."""
         extended, limits = self._extended(queries), np.finfo(self.precision)
         scale = extended[:, -1:] + self.largest_norm
-        error = 4 * extended.shape[1] * (limits.eps * scale + limits.tiny)
-        return extended @ self.targets.T, error
+        roundings = 0 if self.is_exact_for(queries) else 4 * extended.shape[1]
+        return extended @ self.targets.T, roundings * (limits.eps * scale + limits.tiny)
+
+    def is_exact_for(self, queries: np.ndarray) -> bool:
+        """Whether both sides are digits, between which nothing is rounded."""
+        are_digits = queries.dtype == self.origin.dtype == np.int8
+        return are_digits and len(self.origin) <= _MOST_EXACT_DIGITS
 
     def _extended(self, vectors: np.ndarray) -> np.ndarray:
         """Each v as (v, 1, |v|²). Its dot product with (-2t, |t|², 1) is |v - t|²."""
@@ -87,19 +95,17 @@ def nearest_rows(
     k = min(k, len(targets))
     rows, distances = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
     estimator = DistanceEstimator(targets, np.float32)
+    is_exact = estimator.is_exact_for(queries)
     for chunk in row_chunks(len(queries), max(targets.shape)):
         block = queries[chunk]
-        pairs = _shortlist(estimator, block, k, decimals)
-        if len(pairs) > _LONG_SHORTLIST * k * len(block) and estimator.precision is np.float32:
-            estimator = DistanceEstimator(targets)
-            pairs = _shortlist(estimator, block, k, decimals)
-
-        query, target = np.divmod(pairs, len(targets))
-        distance = np.empty(len(pairs))
-        for part in row_chunks(len(pairs), targets.shape[1]):
-            gaps = block[query[part]] - targets[target[part]]
-            distance[part] = np.sqrt(_squared_norms(gaps.astype(np.float64, copy=False)))
-
+        query, target, squared = _shortlist(estimator, block, k, decimals)
+        if not is_exact:
+            if len(query) > _LONG_SHORTLIST * k * len(block) and estimator.precision is np.float32:
+                estimator = DistanceEstimator(targets)
+                query, target, _ = _shortlist(estimator, block, k, decimals)
+            squared = _by_differences(block, query, targets, target)
+
+        distance = np.sqrt(squared, dtype=np.float64)
         score = distance if decimals is None else distance.round(decimals)
         order = np.lexsort((target, score, query))
         best = order[first_of_each(query, k)].reshape(-1, k)
@@ -126,17 +132,29 @@ def first_of_each(groups: np.ndarray, k: int) -> np.ndarray:
 
 def _shortlist(
     estimator: DistanceEstimator, queries: np.ndarray, k: int, decimals: int | None
-) -> np.ndarray:
-    """The flat positions of all pairs that may be among a query's k nearest."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query, target and estimate of all pairs that may be among a query's k nearest."""
     squared, error = estimator.estimate(queries)
     groups = min(squared.shape[1], _GROUPS_PER_NEIGHBOUR * k)
     grouped = squared[:, : squared.shape[1] // groups * groups].reshape(len(queries), -1, groups)
     kth = np.partition(grouped.min(axis=1), k - 1, axis=1)[:, k - 1 : k]
     limit = kth + 2 * error
     if decimals is not None:
-        limit = (np.sqrt(limit) + 2 * 10.0**-decimals) ** 2
+        limit = (np.sqrt(limit, dtype=np.float64) + 2 * 10.0**-decimals) ** 2
     # Written as a negation so that an overflow, which gives NaN, rules nothing out.
-    return np.flatnonzero(~(squared > limit))
+    pairs = np.flatnonzero(~(squared > limit))
+    return *np.divmod(pairs, squared.shape[1]), squared.ravel()[pairs]
+
+
+def _by_differences(
+    queries: np.ndarray, query: np.ndarray, targets: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """The squared distances of some pairs, given by their row numbers."""
+    squared = np.empty(len(query))
+    for part in row_chunks(len(query), targets.shape[1]):
+        gaps = queries[query[part]] - targets[target[part]]
+        squared[part] = _squared_norms(gaps.astype(np.float64, copy=False))
+    return squared
 
 
 def _squared_norms(matrix: np.ndarray) -> np.ndarray:

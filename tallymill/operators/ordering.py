@@ -86,6 +86,7 @@ def _shifts(ranges: DataFrame, keys: list[str]) -> DataFrame:
     )
     in_order = runs.toArrow().sort_by("_first")
     shifts = []
+    # Keys are compared as text because NaN, unlike in Spark, does not equal itself here.
     for _, of_group in groupby(in_order.to_pylist(), lambda run: [repr(run[key]) for key in keys]):
         numbered = 0
         for run in of_group:

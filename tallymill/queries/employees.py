@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import employees as jobs
-from tallymill.operators.aggregates import group_mean
+from tallymill.operators.aggregates import partial_sums
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.sketches import percentile_cutoffs
 from tallymill.plans.skew import many_to_one_join
@@ -60,9 +60,10 @@ def top_earners_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
 def earners_above_department_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose salary is above the mean of their own department."""
     salaries = _salaries(spark, data_dir)
-    means = group_mean(salaries, "dept_id", "salary").withColumnRenamed("avg_salary", "dept_mean")
-    compared = many_to_one_join(salaries, means, "dept_id").select(*salaries.columns, "dept_mean")
-    return compared.where(F.col("salary") > F.col("dept_mean"))
+    compared = many_to_one_join(salaries, partial_sums(salaries, "dept_id", "salary"), "dept_id")
+    # Compared in whole numbers, since the mean of a very large department is rounded.
+    above = compared.where(F.col("salary") * F.col("n").cast("decimal(19)") > F.col("salary_sum"))
+    return above.select(*salaries.columns, (F.col("salary_sum") / F.col("n")).alias("dept_mean"))
 
 
 def approx_salary_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

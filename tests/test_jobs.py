@@ -261,6 +261,9 @@ def test_kmeans_resumes_without_redoing_finished_iterations(spark, tmp_path):
     assert sorted((output / "0001").rglob("part-*")) == first_files
     with pytest.raises(ValueError, match="k = 2, not 3"):
         points.cluster_points_resumably(spark, source, str(output), k=3)
+    write_files(tmp_path / "in", {"more": ["1 1"]})
+    with pytest.raises(ValueError, match="6 points, not 7"):
+        points.cluster_points_resumably(spark, source, str(output))
 
 
 def test_sorted_outputs_are_in_order_across_files(spark, strained, awkward_dir, tmp_path):

@@ -87,6 +87,16 @@ def test_the_shortlist_loses_nothing_to_rounding(rng, scale, clump_width):
     assert (rows == brute_force.squared_distances(data[:100], data).argsort(axis=1)[:, :4]).all()
 
 
+@pytest.mark.parametrize(("width", "decimals"), [(3, None), (3, 9), (1024, None), (60_000, None)])
+def test_distances_between_digits_are_exact(rng, width, decimals):
+    data = rng.choice([0, 1, 9], (40, width))
+    matrix = as_matrix(pa.array(["".join(map(str, row)) for row in data]))
+    squared = brute_force.squared_distances(data, data)
+    rows, distances = nearest_rows(matrix, matrix, 5, decimals)
+    assert (rows == squared.argsort(axis=1, kind="stable")[:, :5]).all()
+    assert (distances == np.sort(squared, axis=1)[:, :5] ** 0.5).all()
+
+
 @pytest.mark.parametrize("vectors", [[[1.0], [1.0, 2.0]], [[1.0], None], ["01", "0"]])
 def test_ragged_vectors_are_refused(vectors):
     with pytest.raises(ValueError, match="one length"):
