@@ -95,6 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
+    commands.choices["run-query"].epilog = catalogue.describe_queries()
     return parser
 
 

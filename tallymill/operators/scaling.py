@@ -1,12 +1,15 @@
 """Ranges of features, and scaling to the interval from 0 to 1."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import is_finite
 from tallymill.functions.vectors import vector_literal
+from tallymill.operators.blocks import as_matrix, as_vectors
 
 
 def feature_ranges(df: DataFrame, features: str) -> DataFrame:
@@ -14,23 +17,24 @@ def feature_ranges(df: DataFrame, features: str) -> DataFrame:
 
     Only finite elements count. Arrays may differ in length.
     """
-    elements = df.select(F.posexplode(F.col(features).cast("array<double>")).alias("pos", "x"))
-    ranges = elements.where(is_finite("x")).groupBy("pos").agg(
-        F.count("*").alias("n"), F.min("x").alias("min_value"), F.max("x").alias("max_value")
+    return (
+        df.select(F.posexplode(F.col(features).cast("array<double>")).alias("pos", "x"))
+        .where(is_finite("x"))
+        .groupBy("pos")
+        .agg(F.count("*").alias("n"), F.min("x").alias("min_value"), F.max("x").alias("max_value"))
+        .withColumn("value_range", F.col("max_value") - F.col("min_value"))
     )
-    return ranges.withColumn("value_range", F.col("max_value") - F.col("min_value"))
 
 
 def min_max_scale(df: DataFrame, features: str, constant: float = 0.0) -> DataFrame:
-    """Replace each element x of an array by (x - min) / (max - min) for its position.
+    """Replace a vector by the array of (x - min) / (max - min) for each of its positions.
 
-    A position that never varies gives ``constant``. Two numbers per position are collected, and
-    the rows themselves are not shuffled.
+    The vector is an array or a string of digits. A position that never varies gives ``constant``.
+    Two numbers per position are collected, and the rows themselves are not shuffled.
     """
-    ranges = {row.pos: row for row in feature_ranges(df, features).collect()}
-    by_position = [ranges.get(pos) for pos in range(max(ranges, default=-1) + 1)]
-    lows = vector_literal(row.min_value if row else 0.0 for row in by_position)
-    spans = vector_literal(row.value_range if row else 0.0 for row in by_position)
+    if dict(df.dtypes)[features] == "string":
+        return _scale_digits(df, features, constant)
+    lows, spans = map(vector_literal, _lows_and_spans(df, features))
     scaled = F.transform(
         features, lambda x, pos: _scale(x, F.get(lows, pos), F.get(spans, pos), constant)
     )
@@ -53,3 +57,33 @@ def min_max_scale_columns(
 
 def _scale(x: Column, low: Column, span: Column, constant: float) -> Column:
     return F.when(span == 0, constant).otherwise((x.cast("double") - low) / span)
+
+
+def _lows_and_spans(df: DataFrame, features: str) -> tuple[np.ndarray, np.ndarray]:
+    ranges = feature_ranges(df, features).collect()
+    width = max((row.pos + 1 for row in ranges), default=0)
+    lows, spans = np.zeros(width), np.zeros(width)
+    for row in ranges:
+        lows[row.pos], spans[row.pos] = row.min_value, row.value_range
+    return lows, spans
+
+
+def _scale_digits(df: DataFrame, features: str, constant: float) -> DataFrame:
+    """In the JVM, just turning the digits into numbers would take longer than all of this."""
+
+    def extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = as_matrix(batch[features])
+            both = np.stack([matrix.min(axis=0), matrix.max(axis=0)])
+            yield pa.record_batch({"extreme": as_vectors(both)})
+
+    of_batches = df.select(features).mapInArrow(extremes, "extreme array<tinyint>")
+    lows, spans = _lows_and_spans(of_batches, "extreme")
+
+    @F.arrow_udf("array<double>")
+    def scale(digits: pa.Array) -> pa.Array:
+        scaled = (as_matrix(digits) - lows) / np.where(spans == 0, 1, spans)
+        scaled[:, spans == 0] = constant
+        return as_vectors(scaled)
+
+    return df.withColumn(features, scale(features))

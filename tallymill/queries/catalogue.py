@@ -29,6 +29,12 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def describe_queries() -> str:
+    """Every query's name, with the first line of its docstring."""
+    summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+    return "\n".join(f"{name}\n    {summary}" for name, summary in summaries.items())
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
     """Run a ready-made query on a data folder, and store its result as a Parquet table."""
     if name not in QUERIES:

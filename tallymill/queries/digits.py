@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.bitmaps import digits_to_vector
 from tallymill.jobs import digits as jobs
 from tallymill.jobs.run import write_table
 from tallymill.operators import classify, scaling
@@ -31,8 +30,8 @@ def load_bitmaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training bitmaps with every feature scaled to the interval from 0 to 1."""
-    vectors = _train(spark, data_dir).withColumn("scaled", digits_to_vector("features"))
-    return scaling.min_max_scale(vectors.drop("features"), "scaled")
+    scaled = scaling.min_max_scale(_train(spark, data_dir), "features")
+    return scaled.withColumnRenamed("features", "scaled")
 
 
 def digit_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def genre_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_count_tuples_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same count with further fields allowed, and each row as the tuple that was written."""
+    """Movies per genre where lines may have further fields, each row with its written tuple."""
     return jobs.genre_count_tuples(spark, _movie_file(spark, data_dir), new_output(spark))
 
 

@@ -1,4 +1,4 @@
-"""Queries on matrix files and on the table of matrix cells."""
+"""Queries on matrix files, and on the table of cells whose square matrices are A, B and C."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def matrix_multiply_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_multiply_staged_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same product by way of stored partial products, with each cell's number of terms."""
+    """The product of two files by way of stored partial products, with each cell's terms."""
     source = text_folder(spark, data_dir, "matrices")
     return jobs.multiply_in_stages(spark, source, new_output(spark), new_output(spark))
 

@@ -20,7 +20,7 @@ def kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored centres of each of those iterations."""
+    """Two centres for the point files, as stored after each of three resumable iterations."""
     source = text_folder(spark, data_dir, "points")
     return jobs.cluster_points_resumably(spark, source, new_output(spark))
 

@@ -16,7 +16,7 @@ def product_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_merge_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same rows by a sort-merge join, which holds neither side in memory."""
+    """Every product line with its description, by a join that holds neither side in memory."""
     source = text_folder(spark, data_dir, "relations")
     return jobs.product_lookup(spark, source, new_output(spark), merge=True)
 

@@ -24,7 +24,7 @@ def weekday_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_trips_tuples_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same totals with further fields allowed, and each row as the tuple that was written."""
+    """Weekday totals where lines may have further fields, each row with its written tuple."""
     return jobs.weekday_trip_tuples(spark, text_folder(spark, data_dir, "trips"), new_output(spark))
 
 

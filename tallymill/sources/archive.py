@@ -10,6 +10,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill import storage
 from tallymill.plans.shaping import spread
@@ -20,7 +21,9 @@ _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 def restore_lines(lines: DataFrame, folder: str) -> None:
     """Write rows of ``file_name`` and ``line`` as a new folder of text files."""
-    lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    # Readers drop a byte-order mark at the start of a file, so lines that begin with one go last.
+    ordered = lines.sortWithinPartitions("file_name", F.col("line").startswith("\ufeff"))
+    ordered.select("file_name", "line").write.partitionBy("file_name").text(folder)
 
 
 def restore_files(files: DataFrame, folder: str) -> None:

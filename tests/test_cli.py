@@ -3,6 +3,7 @@
 import pytest
 
 from tallymill import cli
+from tallymill.queries.catalogue import QUERIES
 from tests.helpers import write_files, written_lines
 
 
@@ -14,6 +15,12 @@ def test_every_job_has_help(capsys, job):
     assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_help_lists_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run-query", "--help"])
+    assert set(QUERIES) <= set(capsys.readouterr().out.splitlines())
+
+
 def test_arguments_and_options_reach_the_job(spark, tmp_path):
     source = write_files(tmp_path / "in", {"v": ["a|u|1|A & B|1|1|4.25", "b|u|1|A|1|1|1"]})
     command = ["top-categories", source, str(tmp_path / "out"), "1", "--by-topic", "--digits", "1"]

@@ -171,9 +171,9 @@ def test_scaling_gives_a_constant_for_a_feature_that_never_varies(spark):
         scaling.feature_ranges(arrays, "v"), [(0, 3, 0.0, 2.0, 2.0), (1, 3, 5.0, 5.0, 0.0)]
     )
     expected = [(0.0, 0.25), (0.5, 0.25), (1.0, 0.25)]
-    assert_same_rows(
-        [row.v for row in scaling.min_max_scale(arrays, "v", 0.25).collect()], expected
-    )
+    for vectors in (arrays, frame(spark, [("05",), ("15",), ("25",)], "v string")):
+        scaled = scaling.min_max_scale(vectors, "v", 0.25)
+        assert_same_rows([row.v for row in scaled.collect()], expected)
     assert_same_rows(scaling.min_max_scale_columns(rows, ["a", "b"], 0.25).drop("a", "b"), expected)
 
 

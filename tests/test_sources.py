@@ -33,6 +33,13 @@ def test_restored_lines_read_back_under_their_names(spark, tmp_path, names):
     assert_same_rows(file_sizes(spark, str(tmp_path / "in")), [(name, 12) for name in names])
 
 
+def test_a_restored_line_keeps_its_byte_order_mark(spark, tmp_path):
+    rows = [("f", "\ufeffid"), ("f", "1")]
+    archive = frame(spark, rows, "file_name string, line string").coalesce(1)
+    restore_lines(archive, str(tmp_path / "in"))
+    assert_same_rows(read_lines(spark, str(tmp_path / "in")), rows)
+
+
 def test_restored_files_read_back_whole_even_if_empty_or_hidden(spark, tmp_path):
     rows = [("1_a.txt", "x\r\ny"), ("empty", ""), ("_a", "é\n"), ("..", ""), ("a:%41+.gz", "z")]
     restore_files(frame(spark, rows, "file_name string, content string"), str(tmp_path / "a b"))
