@@ -35,9 +35,10 @@ def frequent_items(df: DataFrame, item: str, share: float, error: float) -> Data
         F.count("*").alias("total"),
     ]
     partial = items.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(*summary)
-    # Spark cannot merge no sketches at all, so an empty one is always among them.
+    # Spark's merge fails in a partition without sketches. These few therefore go to one partition,
+    # and an empty sketch is always among them.
     partial = partial.select("sketch", "total").union(items.limit(0).agg(*summary))
-    merged = partial.agg(
+    merged = partial.repartition(1).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total").alias("total"),
     )

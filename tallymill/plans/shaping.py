@@ -78,5 +78,4 @@ def small_table(
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame with the given columns and no rows."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    return spark.createDataFrame([], schema).limit(0)

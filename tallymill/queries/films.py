@@ -9,7 +9,7 @@ from tallymill.jobs import deliveries, sorting
 from tallymill.jobs import films as jobs
 from tallymill.operators.aggregates import distinct_rows, partial_sums
 from tallymill.operators.cooccurrence import top_partners
-from tallymill.operators.joins import join_aggregate
+from tallymill.operators.joins import inner_join, join_aggregate
 from tallymill.operators.ranking import top_k_per_group, top_rated
 from tallymill.operators.relational import explode_field
 from tallymill.operators.sketches import distinct_estimate
@@ -73,6 +73,12 @@ def movie_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rated_movies(spark, data_dir).drop("genres")
 
 
+def titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating of a catalogued movie, with the movie's title."""
+    movies, ratings = _movies_and_ratings(spark, data_dir)
+    return inner_join(ratings, movies.drop("genres"), "movie_id")
+
+
 def distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct rating record, with the number of ``copies`` received."""
     return distinct_rows(read_table(spark, data_dir, "ratings"), copies="copies")

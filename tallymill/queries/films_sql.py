@@ -81,6 +81,10 @@ WHERE contains(genres, 'Fantasy')
 QUALIFY place <= 10
 """
 
+TITLED_RATINGS = """
+SELECT movie_id, user_id, rating, rated_at, title FROM ratings JOIN movies USING (movie_id)
+"""
+
 DISTINCT_RATINGS = """
 SELECT user_id, movie_id, rating, rated_at, count(*) AS copies FROM ratings GROUP BY ALL
 """

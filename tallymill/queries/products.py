@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import products as jobs
-from tallymill.operators.joins import inner_join, join_audit, lookup_join
+from tallymill.operators.joins import join_audit, lookup_join
 from tallymill.queries.inputs import new_output, text_folder
 from tallymill.sources.tables import read_table, table_path, table_pattern
 from tallymill.streaming import records
@@ -43,12 +43,6 @@ def product_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _described(spark, data_dir, read_table(spark, data_dir, "products"))
 
 
-def product_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of a product and a code record with the same code."""
-    products, codes = (read_table(spark, data_dir, name) for name in ("products", "product_codes"))
-    return inner_join(products, codes, "code")
-
-
 def product_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well products and codes match, to show what a join would drop or multiply."""
     products, codes = (read_table(spark, data_dir, name) for name in ("products", "product_codes"))

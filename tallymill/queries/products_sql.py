@@ -54,10 +54,6 @@ FROM ({PRODUCT_DESCRIPTIONS})
 GROUP BY description
 """
 
-JOINED_PRODUCTS = """
-SELECT code, product_id, price, description FROM products JOIN product_codes USING (code)
-"""
-
 CODE_MATCHES = """
 WITH p AS (SELECT code, count(*) AS n FROM products GROUP BY code),
 c AS (SELECT code, count(*) AS n FROM product_codes GROUP BY code)

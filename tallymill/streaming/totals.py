@@ -1,5 +1,8 @@
 """Streams that keep running totals. Rows are combined before the shuffle, so hot keys are cheap."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +79,8 @@ def stream_daily_ratings(
     schema = "movie_id bigint, rating_day date, n bigint, avg_rating double"
     table = KeyedTable(spark, output, schema, keys)
     ratings = pace.reader(spark).schema(tables.RATINGS).parquet(source)
-    events = ratings.dropna(subset=["movie_id", "rating", "rated_at"]).dropDuplicates()
+    complete = ratings.dropna(subset=["movie_id", "rating", "rated_at"])
+    events = complete.mapInArrow(_drop_local_copies, complete.schema).dropDuplicates()
     days = group_mean(events.withColumn("rating_day", F.to_date("rated_at")), keys, "rating")
     return Feed([start_upserts(days, table, pace)], table)
 
@@ -112,3 +116,10 @@ def stream_top_movies(
     publish(0)
     ratings = pace.reader(spark).schema(tables.RATINGS).parquet(source)
     return Feed([start_batches(rating_totals(ratings), board, store, pace, "update")], board)
+
+
+def _drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` shuffles every copy of a row, and all of them to one task."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.sketches import distinct_estimate, frequent_items
 from tallymill.queries import employees, films, films_sql, text, text_sql
-from tests.helpers import rows_of, run_sql
+from tests.helpers import rows_of, run_sql, settings
 
 
 def test_frequent_words(spark, data_dir):
@@ -27,6 +27,14 @@ def test_frequent_items_among_far_more_rare_ones_than_a_sketch_holds(spark):
     assert [estimate for _, estimate, _ in found] == pytest.approx([133_200, 4_000], abs=2_000)
 
 
+@pytest.mark.parametrize("count", [0, 5])
+def test_frequent_items_with_empty_partitions_left_unmerged(spark, count):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = spark.range(count).select(F.lit("a").alias("item"))
+        found = rows_of(frequent_items(rows, "item", share=0.5, error=0.1))
+    assert found == [("a", count, count)][:count]
+
+
 def test_genre_audience(spark, data_dir):
     exact = rows_of(run_sql(films_sql.EXACT_GENRE_AUDIENCE, data_dir))
     rows = rows_of(films.approx_genre_audience(spark, data_dir))

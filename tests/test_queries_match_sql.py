@@ -55,6 +55,7 @@ DEFINITIONS = {
     films.top_rated_movies: films_sql.TOP_FANTASY_MOVIES,
     films.movie_genre_rows: films_sql.MOVIE_GENRE_ROWS,
     films.movie_mean_ratings: films_sql.MOVIE_MEAN_RATINGS,
+    films.titled_ratings: films_sql.TITLED_RATINGS,
     films.distinct_ratings: films_sql.DISTINCT_RATINGS,
     films.movie_rating_history: films_sql.MOVIE_RATING_HISTORY,
     films.top_movies_per_genre: films_sql.TOP_MOVIES_PER_GENRE,
@@ -94,7 +95,6 @@ DEFINITIONS = {
     products.product_descriptions: products_sql.PRODUCT_DESCRIPTIONS,
     products.price_summary_by_description: products_sql.PRICE_SUMMARY_BY_DESCRIPTION,
     products.stream_product_lookup: products_sql.FLAGGED_PRODUCT_DESCRIPTIONS,
-    products.product_code_pairs: products_sql.JOINED_PRODUCTS,
     products.product_code_audit: products_sql.CODE_MATCHES,
     text.word_count_job: text_sql.WORD_COUNTS,
     text.stream_word_count: text_sql.WORD_COUNTS,
