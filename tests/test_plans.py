@@ -136,6 +136,16 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_root(cluster)
 
 
+def test_a_local_session_may_use_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    root = scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+    assert root.startswith(str(tmp_path))
+
+
 def test_a_callers_cache_is_left_in_place(spark):
     with scratch.cached(spark.range(77)) as outer:
         with scratch.cached(outer.select("id")):
