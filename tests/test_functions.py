@@ -1,4 +1,4 @@
-"""Column expressions, on the edge cases that their rules are about."""
+"""Column expressions on the edge cases of their rules. The malformed values are made up."""
 
 import math
 from datetime import date
