@@ -8,71 +8,88 @@ however long the input is. States are built when first reached, since few of the
 """
 
 import math
-from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, pairwise
 
-Tokens = tuple[bytes, ...]
+# The symbol that follows the last byte.
+_END = (256,)
 
-# A guess: the tokens that it has not emitted yet, and the bytes of the token that it is reading.
-Guess = tuple[Tokens, bytes]
+# A state: the bytes whose tokens are not yet emitted, and for each place in them the length of the
+# token that ends there if any does. A guess is a place at which the unfinished token may start.
+State = tuple[bytes, tuple[int, ...]]
+
+# The next state's number, and the token ids that are emitted on the way.
+Move = tuple[int, tuple[int, ...]]
 
 
 class Transducer:
     """The lazily determinised transducer of a vocabulary that ranks every single byte.
 
-    State 0 has read nothing. At ``max_states`` all states are forgotten and built again on demand.
+    State 0 has read nothing. At ``max_moves`` all states are forgotten and built again on demand.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 60_000):
-        self._ranks, self._max_states = ranks, max_states
-        self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
+    def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 500_000):
+        self._ranks, self._max_moves = ranks, max_moves
+        self._unfinished = {token[:end] for token in ranks for end in range(len(token))}
         self._histories: dict[bytes, list[tuple[float, bytes, bytes]]] = {}
         self._forget()
 
-    def run(self, data: bytes) -> Iterator[int]:
+    def run(self, data: Iterable[int]) -> Iterator[int]:
         """The token ids of some bytes, each given as soon as no later byte can change it."""
         state = 0
-        for byte in data:
-            state, emitted = self._moves.get(state << 8 | byte) or self._add_move(state, byte)
-            yield from emitted
-        yield from map(self._ranks.__getitem__, self._endings[state])
+        for byte in chain(data, _END):
+            state, emitted = self._moves.get(state << 9 | byte) or self._add_move(state, byte)
+            if emitted:
+                yield from emitted
 
     def _forget(self) -> None:
-        self._numbers: dict[tuple[Guess, ...], int] = {(): 0}
-        self._guesses: list[tuple[Guess, ...]] = [()]
-        self._endings: list[Tokens] = [()]
-        self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}
-
-    def _add_move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Each guess reads on if it can, and a new one starts a token at this byte."""
-        symbol = bytes([byte])
-        longer = [(held, reading + symbol) for held, reading in self._guesses[state]]
-        alive = [guess for guess in longer if guess[1] in self._prefixes]
-        alive.append((self._endings[state], symbol))
-        least, greatest, agreed = min(alive)[0], max(alive)[0], 0
-        while agreed < len(least) and least[agreed] == greatest[agreed]:
-            agreed += 1
-        emitted = tuple(self._ranks[token] for token in least[:agreed])
-        guesses = tuple((held[agreed:], reading) for held, reading in alive)
-        if len(self._guesses) >= self._max_states or len(self._moves) >= 4 * self._max_states:
+        self._numbers: dict[bytes, int] = {b"": 0}
+        self._states: list[State] = [(b"", (0,))]
+        self._moves: dict[int, Move] = {}
+        self._shared: dict[tuple, tuple] = {}
+
+    def _add_move(self, state: int, byte: int) -> Move:
+        """Read a byte, or the end, and emit the tokens up to where all guesses part ways."""
+        held, lengths = self._states[state]
+        guesses = {len(held)}
+        if byte not in _END:
+            held += bytes([byte])
+            lengths += (self._last_length(held, lengths),)
+            guesses = {at for at in range(len(held) + 1) if held[at:] in self._unfinished}
+        while len(guesses) > 1:
+            guesses.remove(last := max(guesses))
+            guesses.add(last - lengths[last])
+        end = agreed = guesses.pop()
+        emitted = ()
+        while end:
+            emitted = (self._ranks[held[end - lengths[end] : end]], *emitted)
+            end -= lengths[end]
+
+        moves = self._moves
+        if len(moves) >= self._max_moves:
             self._forget()
-            return self._state(guesses), emitted
-        move = self._moves[state << 8 | byte] = self._state(guesses), emitted
+        following = self._number(held[agreed:], (0, *lengths[agreed + 1 :]))
+        move = moves[state << 9 | byte] = following, self._share(emitted)
         return move
 
-    def _state(self, guesses: tuple[Guess, ...]) -> int:
-        """The number of a state. Exactly one of its guesses is right if the input ends there."""
-        number = self._numbers.setdefault(guesses, len(self._guesses))
-        if number == len(self._guesses):
-            held, last = next(guess for guess in guesses if self._may_end(*guess))
-            self._guesses.append(guesses)
-            self._endings.append((*held, last))
+    def _number(self, held: bytes, lengths: tuple[int, ...]) -> int:
+        number = self._numbers.setdefault(held, len(self._states))
+        if number == len(self._states):
+            self._states.append((held, self._share(lengths)))
         return number
 
-    def _may_end(self, held: Tokens, reading: bytes) -> bool:
-        if reading not in self._ranks or self._history(reading)[-1][1] != reading:
-            return False
-        return not held or self._stay_apart(held[-1], reading)
+    def _share(self, value: tuple) -> tuple:
+        """One copy of a tuple that many states or moves hold."""
+        return self._shared.setdefault(value, value)
+
+    def _last_length(self, held: bytes, lengths: tuple[int, ...]) -> int:
+        """The length of the one token that can end these bytes."""
+        for at, before in enumerate(lengths):
+            token = held[at:]
+            if token in self._ranks and self._history(token)[-1][1] == token:
+                if not at or self._stay_apart(held[at - before : at], token):
+                    return len(token)
+        raise ValueError(f"the vocabulary cannot encode {held!r}")
 
     def _stay_apart(self, left: bytes, right: bytes) -> bool:
         """Replay both tokens' merges in order of rank, and see if one across the border cuts in."""

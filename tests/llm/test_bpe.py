@@ -55,10 +55,10 @@ def test_all_scripts_and_endless_pieces_round_trip(spark, vocabulary):
     st.text("abc", min_size=5, max_size=60),
     st.sampled_from([2, 1000]),
 )
-def test_the_transducer_follows_any_order_of_merges(merges, text, max_states):
+def test_the_transducer_follows_any_order_of_merges(merges, text, max_moves):
     ranks = BYTES | {token.encode(): 256 + at for at, token in enumerate(merges)}
     expected = library(Vocabulary(ranks, ".+"))(text)
-    assert list(Transducer(ranks, max_states).run(text.encode())) == expected
+    assert list(Transducer(ranks, max_moves).run(text.encode())) == expected
 
 
 def test_tokens_come_out_after_a_bounded_lookahead(vocabulary):
