@@ -9,8 +9,9 @@ A crowded bucket is dealt into blocks of bounded size that different tasks verif
 enough links to keep connected what they found, never all pairs of a group.
 """
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations
 from typing import NamedTuple
@@ -37,46 +38,64 @@ _PAIRS_AT_ONCE = 1 << 18
 
 
 class Segment(NamedTuple):
-    """``width`` bits of a fingerprint, from bit ``shift`` up, searched within ``radius``."""
+    """The bits of a fingerprint at some ``places``, searched within ``radius``."""
 
-    shift: int
-    width: int
+    places: range
     radius: int
 
     def value(self, fingerprint: Column) -> Column:
-        """This segment's bits."""
-        high_aligned = F.shiftleft(fingerprint, 64 - self.shift - self.width)
-        return F.shiftrightunsigned(high_aligned, 64 - self.width)
+        """The fingerprint with all other bits cleared."""
+        return fingerprint.bitwiseAND(F.lit(_mask(self.places)).cast("bigint"))
 
     def ball(self) -> list[int]:
-        """Every mask that flips at most ``radius`` bits."""
-        bits = [1 << place for place in range(self.width)]
-        return [sum(flips) for n in range(self.radius + 1) for flips in combinations(bits, n)]
+        """Every mask that flips at most ``radius`` of these bits."""
+        counts = range(self.radius + 1)
+        return [_mask(flips) for count in counts for flips in combinations(self.places, count)]
 
     def cost(self, fingerprints: int) -> float:
-        """The work for one evenly spread fingerprint, counted in probes."""
-        probes = sum(math.comb(self.width, n) for n in range(self.radius + 1))
-        return probes * (1 + fingerprints / 2**self.width / _CANDIDATES_PER_PROBE)
+        """The work for so many evenly spread fingerprints, counted in probes."""
+        width = len(self.places)
+        probes = fingerprints * sum(math.comb(width, count) for count in range(self.radius + 1))
+        return probes * (1 + fingerprints / 2**width / _CANDIDATES_PER_PROBE)
 
 
-def cut_segments(count: int, max_distance: int) -> list[Segment]:
+def cut_segments(count: int, max_distance: int, interleaved: bool = False) -> list[Segment]:
     """So many segments of near-equal width, with the smallest radii that miss no link."""
     edges = [math.ceil(64 * at / count) for at in range(count + 1)]
-    segments = [
-        Segment(edges[at], edges[at + 1] - edges[at], (max_distance - at) // count)
-        for at in range(count)
+    return [
+        Segment(
+            range(at, 64, count) if interleaved else range(edges[at], edges[at + 1]),
+            (max_distance - at) // count,
+        )
+        for at in range(min(count, max_distance + 1))
     ]
-    return [segment for segment in segments if segment.radius >= 0]
 
 
-def plan_segments(fingerprints: int, max_distance: int) -> list[Segment]:
-    """The cheapest cut: wider segments and larger balls as the tables fill up.
+def ranked_cuts(fingerprints: int, max_distance: int) -> list[tuple[float, list[Segment]]]:
+    """The cuts worth trying with their work on evenly spread fingerprints, cheapest first.
 
-    Every cut finds the same links. For 4 bits this is three segments, and two from some billions.
+    Fuller tables call for wider segments: for 4 bits there are three, and two from some billions.
     """
     counts = range(2, max(3, max_distance // 2 + 1) + 1)
-    cuts = (cut_segments(count, max_distance) for count in counts)
-    return min(cuts, key=lambda cut: sum(segment.cost(fingerprints) for segment in cut))
+    cuts = [cut_segments(count, max_distance, mixed) for count in counts for mixed in (False, True)]
+    costed = [(sum(segment.cost(fingerprints) for segment in cut), cut) for cut in cuts]
+    return sorted(costed, key=lambda choice: choice[0])
+
+
+def choose_segments(fingerprints: DataFrame, max_distance: int) -> list[Segment]:
+    """The cut with the least work, its crowded buckets included. Every cut finds the same links.
+
+    Fingerprints that crowd a bucket differ elsewhere, so wider or interleaved segments part them.
+    """
+    least, best = math.inf, []
+    for even_work, cut in ranked_cuts(fingerprints.count(), max_distance):
+        if least <= 2 * even_work:
+            break
+        crowded = _crowded_buckets(_entries(fingerprints, cut))
+        pairs = crowded.agg(F.sum(F.col("size").cast("double") ** 2)).first()[0] or 0
+        if (work := even_work + pairs / _CANDIDATES_PER_PROBE) < least:
+            least, best = work, cut
+    return best
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, segments: list[Segment]) -> DataFrame:
@@ -85,11 +104,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: list[Seg
     ``fingerprints`` has distinct values in ``fingerprint``, and is read twice.
     """
     spark = fingerprints.sparkSession
-    values = F.array(*(segment.value(F.col("fingerprint")) for segment in segments))
-    entries = fingerprints.select("fingerprint", F.posexplode(values).alias("segment", "value"))
-    bucket = ["segment", "value"]
-    blocks = F.ceil(F.count("*") / BLOCK_FINGERPRINTS.get(spark)).alias("blocks")
-    crowded = materialize(entries.groupBy(*bucket).agg(blocks).where(F.col("blocks") > 1))
+    entries, bucket = _entries(fingerprints, segments), ["segment", "value"]
+    crowded = materialize(_crowded_buckets(entries).drop("size"))
 
     def with_blocks(rows: DataFrame) -> DataFrame:
         return many_to_one_join(rows, crowded, bucket, "left").fillna(1, "blocks")
@@ -112,9 +128,25 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: list[Seg
     return tiles.select(*sides).mapInArrow(verify, LINKS)
 
 
+def _mask(places: Iterable[int]) -> int:
+    """The signed 64-bit number with these bits set."""
+    return sum(-(1 << place) if place == 63 else 1 << place for place in places)
+
+
+def _entries(fingerprints: DataFrame, segments: list[Segment]) -> DataFrame:
+    values = F.array(*(segment.value(F.col("fingerprint")) for segment in segments))
+    return fingerprints.select("fingerprint", F.posexplode(values).alias("segment", "value"))
+
+
+def _crowded_buckets(entries: DataFrame) -> DataFrame:
+    sizes = entries.groupBy("segment", "value").agg(F.count("*").alias("size"))
+    blocks = F.ceil(F.col("size") / BLOCK_FINGERPRINTS.get(entries.sparkSession))
+    return sizes.withColumn("blocks", blocks).where(F.col("blocks") > 1)
+
+
 def _each_neighbour(table: DataFrame, segments: list[Segment]) -> DataFrame:
     """Send each block to the values in its ball. Of two values, only the greater asks."""
-    balls = F.lit([segment.ball() for segment in segments]).cast("array<array<bigint>>")
+    balls = F.from_json(F.lit(json.dumps([s.ball() for s in segments])), "array<array<bigint>>")
     flipped = table.withColumn("flips", F.explode(balls[F.col("segment")]))
     neighbour = F.col("value").bitwiseXOR(F.col("flips"))
     return flipped.where(neighbour <= F.col("value")).select(

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tallymill.arguments import require_positive
 from tallymill.llm.components import connected_components
-from tallymill.llm.hamming_index import hamming_links, plan_segments
+from tallymill.llm.hamming_index import choose_segments, hamming_links
 from tallymill.llm.rows import named, sliced_udf, text_of, unused_name
 from tallymill.llm.words import NON_SPACE, Words, offsets_of, owners
 from tallymill.plans.scratch import materialize
@@ -98,7 +98,7 @@ def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError(f"max_distance must be from 0 to 31, got {max_distance}")
     own = rows.groupBy("fingerprint").agg(F.min("key").alias("own"), F.count("*").alias("rows"))
     distinct = materialize(own)
-    links = hamming_links(distinct, max_distance, plan_segments(distinct.count(), max_distance))
+    links = hamming_links(distinct, max_distance, choose_segments(distinct, max_distance))
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
     shared = distinct.join(labels, "fingerprint", "left")
     shared = shared.where(F.col("label").isNotNull() | (F.col("rows") > 1))

@@ -10,9 +10,10 @@ from tallymill.llm import queries
 from tallymill.llm.components import LINKS, LINKS_PER_TASK, connected_components, spanning_stars
 from tallymill.llm.hamming_index import (
     BLOCK_FINGERPRINTS,
+    choose_segments,
     cut_segments,
     hamming_links,
-    plan_segments,
+    ranked_cuts,
 )
 from tallymill.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.helpers import assert_same_rows, frame, settings
@@ -57,19 +58,29 @@ def test_fingerprints_cover_whole_texts(spark, size):
     assert [bits % 2**64 for bits in found] == [fingerprint(text, size) for text in texts]
 
 
+@pytest.mark.parametrize("mixed", [False, True])
 @pytest.mark.parametrize(("distance", "segments"), [(4, 2), (4, 3), (1, 3), (7, 4)])
-def test_every_cut_finds_all_links_through_split_buckets(spark, distance, segments):
+def test_every_cut_finds_all_links_through_split_buckets(spark, distance, segments, mixed):
     values = crowded_fingerprints(distance)
     table = frame(spark, zip(values), "fingerprint bigint")
     with settings(spark, {BLOCK_FINGERPRINTS.key: "16"}):
-        links = hamming_links(table, distance, cut_segments(segments, distance)).toArrow()
+        links = hamming_links(table, distance, cut_segments(segments, distance, mixed)).toArrow()
     expected = smallest_reachable(dict(zip(values, values)), distance)
     assert groups(spanning_stars(np.array(links.columns)).T.tolist()) == groups(expected.items())
     assert links.num_rows < 4 * len(values)
 
 
 def test_segments_widen_with_the_corpus():
-    assert [len(plan_segments(n, 4)) for n in (0, 10**8, 10**11)] == [3, 3, 2]
+    assert [len(ranked_cuts(n, 4)[0][1]) for n in (1, 10**8, 10**11)] == [3, 3, 2]
+
+
+def test_a_bucket_with_a_third_of_the_fingerprints_is_cut_apart(spark):
+    bits = F.xxhash64("id")
+    crowded = F.when(F.col("id") % 3 == 0, F.shiftleft(bits, 22)).otherwise(bits)
+    table = spark.range(300_000).select(crowded.alias("fingerprint"))
+    for segment in choose_segments(table, 4):
+        buckets = table.groupBy(segment.value(F.col("fingerprint"))).count()
+        assert buckets.agg(F.max("count")).first()[0] < 50
 
 
 def test_chains_and_stars_contract_over_many_tasks(spark, strained):
