@@ -21,6 +21,9 @@ _KEYS_PER_SLOT = 4
 # Key sizes are estimated from about this many rows of the smallest hot key.
 _PROBE_ROWS = 200
 
+# A join by broadcast may multiply a task's rows by this much at most.
+_FEW_REPEATS = 32
+
 
 def hot_keys(df: DataFrame, keys: Names) -> DataFrame | None:
     """The keys with too many rows for one task, and the ``_ways`` to split each; None if none.
@@ -76,10 +79,15 @@ def many_to_one_join(
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     """Inner join where a key may be frequent on either side or on both.
 
-    A key is hot by the rows it produces. Its grid is shaped like its two sides, which keeps the
-    number of copied rows lowest. Both sides are read twice, so they should be cheap to read.
+    A side within the broadcast threshold whose keys repeat little is broadcast, and nothing is
+    shuffled. Otherwise both sides are read twice, first to find the keys that are hot by the rows
+    they produce. Such a key's grid is shaped like its two sides, which copies the fewest rows.
     """
     on = as_names(on)
+    if _suits_broadcast(right, on):
+        return left.join(F.broadcast(right), on)
+    if _suits_broadcast(left, on):
+        return F.broadcast(left).join(right, on)
     left_rows, right_rows = (
         F.greatest(side, F.lit(1)).cast("double") for side in ("left_rows", "right_rows")
     )
@@ -118,6 +126,16 @@ def key_counts(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     )
 
 
+def hashable_columns(df: DataFrame) -> list[str]:
+    """The columns by which rows can be dealt out."""
+    return [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+
+
+def _suits_broadcast(side: DataFrame, on: list[str]) -> bool:
+    counts = side.groupBy(*on).agg(F.count("*").alias("_rows"))
+    return fits_broadcast(side) and counts.where(F.col("_rows") > _FEW_REPEATS).isEmpty()
+
+
 def _heaviest(keys: DataFrame, work: Column) -> DataFrame | None:
     """Collect the hot keys, so that both sides of a join and every retry see the same ones."""
     spark = keys.sparkSession
@@ -137,14 +155,10 @@ def _place(df: DataFrame, grid: DataFrame, on: list[str], own: str, other: str)
     is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on]
     parts, copies = (F.coalesce(name, F.lit(1)) for name in ("_parts", "_copies"))
     # The partition number spreads identical rows too, and a retried task finds the same part.
-    part = (F.pmod(F.hash(*_hashable_columns(df)), parts) + F.spark_partition_id()) % parts
+    part = (F.pmod(F.hash(*hashable_columns(df)), parts) + F.spark_partition_id()) % parts
     placed = df.join(F.broadcast(grid), is_hot, "left").withColumn(f"_{own}_part", part)
     return placed.select(
         *df.columns,
         f"_{own}_part",
         F.explode(F.sequence(F.lit(0), copies - 1)).alias(f"_{other}_part"),
     )
-
-
-def _hashable_columns(df: DataFrame) -> list[str]:
-    return [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
