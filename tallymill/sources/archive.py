@@ -26,17 +26,26 @@ def restore_lines(lines: DataFrame, folder: str) -> None:
     ordered.select("file_name", "line").write.partitionBy("file_name").text(folder)
 
 
+def restore_delivery(lines: DataFrame, folder: str) -> None:
+    """Like ``restore_lines``, where a null is no line, so that a file of only nulls is empty."""
+    restore_lines(lines.where(F.isnotnull("line")), folder)
+    counts = lines.groupBy("file_name").agg(F.count("line").alias("lines"))
+    _write_files(counts.where(F.col("lines") == 0).withColumn("content", F.lit("")), folder)
+
+
 def restore_files(files: DataFrame, folder: str) -> None:
     """Write rows of ``file_name`` and ``content`` as a new folder with one file for each row.
 
     Spark's writers cannot choose file names, so tasks write through Arrow's file systems. A retried
     task writes the same bytes under the same names.
     """
-    spark = files.sparkSession
-    if storage.exists(spark, folder):
+    if storage.exists(files.sparkSession, folder):
         raise FileExistsError(f"{folder} already exists")
-    uri = re.sub(r"^s3[an]:", "s3:", quote(storage.qualified(spark, folder), safe=":/@"))
-    file_system, root = FileSystem.from_uri(uri)
+    _write_files(spread(files), folder)
+
+
+def _write_files(files: DataFrame, folder: str) -> None:
+    file_system, root = FileSystem.from_uri(storage.arrow_uri(files.sparkSession, folder))
     file_system.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +56,7 @@ def restore_files(files: DataFrame, folder: str) -> None:
                     out.write(row["content"].encode())
             yield batch.select(["file_name"])
 
-    written = spread(files.select("file_name", "content")).mapInArrow(write, "file_name string")
+    written = files.select("file_name", "content").mapInArrow(write, "file_name string")
     written.write.format("noop").mode("append").save()
 
 

@@ -4,20 +4,31 @@ Spark hides names that start with ``_`` or ``.``. A file that must keep such a n
 ``file_name=<percent-encoded name>`` and is read under its real name.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymill.plans.shaping import task_slots
+from tallymill import storage
+from tallymill.plans.shaping import estimated_bytes, small_table, task_slots
 from tallymill.sources.text import NAME_PREFIX, percent_decode
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Opening a file takes about as long as reading this much.
+_BYTES_PER_OPENING = 128 << 10
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a folder, empty files included."""
-    scan = _scan(spark.read, folder)
-    return _in_few_tasks(_contents(scan).unionByName(_unscanned(scan)))
+    """One row per file of a folder, empty files included.
+
+    Spark would start a task for every 32 files however small they are, so they are packed by size.
+    """
+    scan, listing = _scan(spark.read, folder), storage.list_folder(spark, folder)
+    work = estimated_bytes(scan) + listing.entries * _BYTES_PER_OPENING
+    tasks = max(task_slots(spark), math.ceil(work / spark._jconf.filesMaxPartitionBytes()))
+    return _contents(scan).unionByName(_empty_rows(spark, listing)).coalesce(tasks)
 
 
 def stream_files(reader: DataStreamReader, folder: str) -> DataFrame:
@@ -27,7 +38,7 @@ def stream_files(reader: DataStreamReader, folder: str) -> DataFrame:
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of a folder's empty files."""
-    return _unscanned(_scan(spark.read, folder))
+    return _empty_rows(spark, storage.list_folder(spark, folder))
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -35,28 +46,15 @@ def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
 
 
 def _contents(scan: DataFrame) -> DataFrame:
-    return scan.select(_real_name(F.col("_metadata.file_name")), F.col("content").cast("string"))
-
-
-def _unscanned(scan: DataFrame) -> DataFrame:
-    """The files that Spark lists but gives no row for, because they have no bytes."""
-    spark = scan.sparkSession
-    # The listing stays in the JVM: fetching it name by name takes longer than reading the files.
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
-    listed = listing.select(F.substring_index("value", "/", -1).alias("file_name"))
-    scanned = _in_few_tasks(scan.select("_metadata.file_name"))
-    unread = listed.join(scanned, "file_name", "left_anti")
-    return unread.select(_real_name(F.col("file_name")), F.lit("").alias("content"))
+    name = _real_name(percent_decode("_metadata.file_name"))
+    return scan.select(name, F.col("content").cast("string"))
 
 
-def _in_few_tasks(files: DataFrame) -> DataFrame:
-    """Spark would start a task for every 32 files, however small they are."""
-    return files.coalesce(task_slots(files.sparkSession))
+def _empty_rows(spark: SparkSession, listing: storage.Listing) -> DataFrame:
+    names = small_table(spark, {"name": listing.empty_files}, "name string")
+    return names.select(_real_name(F.col("name")), F.lit("").alias("content"))
 
 
-def _real_name(name_in_uri: Column) -> Column:
-    stored = percent_decode(name_in_uri)
+def _real_name(stored: Column) -> Column:
     unwrapped = percent_decode(F.substr(stored, F.lit(len(NAME_PREFIX) + 1)))
     return F.when(stored.startswith(NAME_PREFIX), unwrapped).otherwise(stored).alias("file_name")

@@ -1,6 +1,9 @@
 """File-system questions, asked through Hadoop so that they work wherever Spark can read."""
 
+import re
 from collections.abc import Iterator
+from typing import NamedTuple
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,16 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # How the names begin that a write leaves behind if it is cut short.
 _LEFTOVERS = ("part-", "_temporary", ".spark-staging")
 
+# A listing is looked through in runs of this many entries.
+_ENTRIES_AT_ONCE = 64
+
+
+class Listing(NamedTuple):
+    """How many entries a folder has, and the names of its visible files without any bytes."""
+
+    entries: int
+    empty_files: list[str]
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
@@ -20,6 +33,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as Arrow's file systems name it, for tasks that open files themselves."""
+    return re.sub(r"^s3[an]:", "s3:", quote(qualified(spark, path), safe=":/@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _resolve(spark, path)
@@ -38,6 +56,46 @@ def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (found[at].getPath().toString() for at in reversed(range(len(found))))
 
 
+def list_folder(spark: SparkSession, pattern: str) -> Listing:
+    """Look through the files, or the entries of the folders, that match a pattern."""
+    file_system, location = _resolve(spark, pattern)
+    sequences, entries, empty = spark._jvm.scala.collection.immutable.ArraySeq, 0, []
+    for match in file_system.globStatus(location) or []:
+        listed = file_system.listStatus(match.getPath())
+        sequence, count = sequences.unsafeWrapArray(listed), len(listed)
+        for start in range(0, count, _ENTRIES_AT_ONCE):
+            end = min(start + _ENTRIES_AT_ONCE, count)
+            # Asking the JVM entry by entry is slow, so a run that prints no zero length is skipped.
+            filled = re.findall("; length=[1-9]", sequence.slice(start, end).toString())
+            if len(filled) != end - start:
+                run = (listed[at] for at in range(start, end))
+                empty += [s.getPath().getName() for s in run if not s.getLen() and s.isFile()]
+        entries += count
+    return Listing(entries, [name for name in empty if not name.startswith(("_", "."))])
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few bytes of bookkeeping as a file of their own."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file, which is empty if there is no such file."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def save(df: DataFrame, path: str, file_format: str, mode: str) -> None:
     """Write a folder with a success marker. Nothing but the output of a job is ever overwritten.
 
