@@ -60,3 +60,8 @@ def checked_product(left: ColumnOrName, right: ColumnOrName) -> Column:
 def checked_sum(value: ColumnOrName) -> Column:
     """Aggregate: the sum of non-null values. Overflow fails the job, with or without ANSI mode."""
     return F.coalesce(F.try_sum(value), F.raise_error(_OVERFLOW))
+
+
+def bag_checksum(*columns: ColumnOrName) -> Column:
+    """Aggregate: a checksum of rows that depends on their values and repeats, not their order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(28, 0)"))

@@ -7,20 +7,22 @@ files of a run go into one version of the table: after a stop, each is wholly ap
 import logging
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import bag_checksum
 from tallymill.jobs import films, trips
 from tallymill.jobs.run import REJECTED, REJECTED_SCHEMA, require_apart, require_none
-from tallymill.plans.skew import keep_matching
+from tallymill.plans.scratch import materialize
+from tallymill.plans.skew import many_to_one_join
 from tallymill.sources.layouts import RATING, TRIP
-from tallymill.sources.records import Layout, separate
-from tallymill.sources.text import file_sizes, read_lines
+from tallymill.sources.records import Layout, combined_with_faults, good_records, separate
+from tallymill.sources.text import file_stamps, read_lines_since
 from tallymill.sources.versioned import KeyedTable
 
-_APPLIED = "_applied"
-_APPLIED_SCHEMA = "file_name string, bytes bigint"
+# Every merged file, as last seen, with a checksum of the lines that were counted.
+_LEDGER = "_ledger"
+_LEDGER_SCHEMA = "file_name string, bytes bigint, modified bigint, checksum decimal(38, 0)"
 
 _log = logging.getLogger(__name__)
 
@@ -44,20 +46,41 @@ class RunningTotals:
         summarise: Callable[[DataFrame], DataFrame],
         strict: bool = False,
     ) -> None:
-        """Add the summarised records of the files at ``source`` that were not added before."""
+        """Add the summarised records of the files at ``source`` that were not added before.
+
+        Files that are older than all new and changed ones are not even opened.
+        """
         require_apart(self.spark, [source], self.table.path)
-        new_files = self._new_files(source)
-        if not len(new_files):
+        ledger = self.table.latest_attachment(_LEDGER, _LEDGER_SCHEMA)
+        stamps = file_stamps(self.spark, source)
+        known = ledger.select("file_name", F.struct("checksum").alias("known"))
+        unseen = stamps.join(ledger, stamps.columns, "left_anti")
+        pending = materialize(unseen.join(known, "file_name", "left"))
+        since, new_files = pending.agg(F.min("modified"), F.count_if(F.isnull("known"))).first()
+        if since is None:
+            return
+
+        lines = read_lines_since(self.spark, source, since)
+        parsed = layout.parse(many_to_one_join(lines, pending, "file_name"))
+        is_new = F.isnull("known")
+        checked = parsed.where(is_new | F.isnull("reason"))
+        sums = combined_with_faults(checked, ["file_name"], [bag_checksum("line").alias("found")])
+        checksums, bad = separate(materialize(sums))
+        pending = pending.join(checksums, "file_name", "left")
+        _report_changed(pending.where(~is_new))
+        if not new_files:
             return
-        is_new = F.col("file_name").isin(new_files["file_name"].to_pylist())
-        records, bad = separate(layout.parse(read_lines(self.spark, source).where(is_new)))
         if strict:
             require_none(bad)
 
-        version = self.table.latest() + 1
-        changed = self._added_to_stored(summarise(records)).withColumn("version", F.lit(version))
-        notes = {_APPLIED: self.spark.createDataFrame(new_files).coalesce(1), REJECTED: bad}
-        self.table.upsert(changed, version, notes)
+        checksum = F.when(is_new, F.col("found")).otherwise(F.col("known.checksum"))
+        entries = pending.select(*stamps.columns, checksum)
+        ledger = ledger.join(pending.select("file_name"), "file_name", "left_anti").union(entries)
+        changed = self.table.plus(materialize(summarise(good_records(parsed.where(is_new)))))
+        version = max(self.table.latest(), 0) + 1
+        outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+        changed = changed.withColumns({"outcome": outcome, "version": F.lit(version)})
+        self.table.upsert(changed, version, {_LEDGER: ledger, REJECTED: bad})
 
     def read(self) -> DataFrame:
         """The totals, each with the ``outcome`` of the last merge: inserted, updated, unchanged."""
@@ -69,25 +92,6 @@ class RunningTotals:
         """The bad lines of all merged files."""
         return self.table.attachments(REJECTED, REJECTED_SCHEMA)
 
-    def _new_files(self, source: str) -> pa.Table:
-        """The names and sizes of the files still to be added. Known files are not even opened."""
-        applied = self.table.attachments(_APPLIED, _APPLIED_SCHEMA).toDF("file_name", "known_bytes")
-        listed = file_sizes(self.spark, source).join(applied, "file_name", "left")
-        differing = listed.where(~F.col("bytes").eqNullSafe(F.col("known_bytes"))).toArrow()
-        for name in differing.drop_null()["file_name"]:
-            _log.warning("%s has changed since it was merged, and is not added again", name)
-        return differing.filter(differing["known_bytes"].is_null()).drop_columns("known_bytes")
-
-    def _added_to_stored(self, increments: DataFrame) -> DataFrame:
-        keys = self.table.keys
-        measures = [name for name in increments.columns if name not in keys]
-        stored = self.table.read().select(*keys, F.struct(*measures).alias("stored"))
-        return increments.join(keep_matching(stored, increments, keys), keys, "left").select(
-            *keys,
-            *((F.col(m) + F.coalesce(f"stored.{m}", F.lit(0))).alias(m) for m in measures),
-            F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("outcome"),
-        )
-
 
 def merge_weekday_totals(
     spark: SparkSession,
@@ -136,3 +140,9 @@ def weekday_totals_table(spark: SparkSession, path: str) -> RunningTotals:
 def movie_totals_table(spark: SparkSession, path: str) -> RunningTotals:
     """Open the table that ``merge_movie_means`` keeps."""
     return RunningTotals(spark, path, films.RATING_TOTALS_SCHEMA, ["movie_id"])
+
+
+def _report_changed(known_files: DataFrame) -> None:
+    changed = known_files.where(~F.col("found").eqNullSafe(F.col("known.checksum")))
+    for (name,) in changed.select("file_name").toLocalIterator():
+        _log.warning("%s has changed since it was merged, and is not added again", name)

@@ -29,8 +29,8 @@ def error_sweep(
     """
     require_positive(max_k=max_k)
     with JobRun(spark, [train, test], output, strict) as run:
-        training = run.accept(read_bitmaps(spark, train))
-        testing = run.accept(read_bitmaps(spark, test))
+        training = run.store(read_bitmaps(spark, train))
+        testing = run.store(read_bitmaps(spark, test))
         errors = knn_error_sweep(training, testing, "file_name", max_k)
         errors = checkpoint(errors.orderBy("k").limit(max_k))
         write_key_value(errors, output, "error_pct", None)
@@ -64,7 +64,7 @@ def train_digit_model(
 ) -> DataFrame:
     """Learn a compact classifier from a folder of labelled bitmaps, and store it as Parquet."""
     with JobRun(spark, [train], model, strict) as run:
-        return write_table(train_prototypes(run.accept(read_bitmaps(spark, train))), model)
+        return write_table(train_prototypes(run.store(read_bitmaps(spark, train))), model)
 
 
 def predict_digits(
@@ -72,6 +72,6 @@ def predict_digits(
 ) -> DataFrame:
     """Classify a folder of bitmaps with a stored model. Their names need no label."""
     with JobRun(spark, [model, source], output, strict) as run:
-        bitmaps = run.accept(read_bitmaps(spark, source, labelled=False), ["file_name", "features"])
+        bitmaps = run.store(read_bitmaps(spark, source, labelled=False), ["file_name", "features"])
         predictions = prototype_classify(spark.read.parquet(model), bitmaps, "file_name")
         return write_table(predictions, output)

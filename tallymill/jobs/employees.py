@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from tallymill.arguments import require_positive
 from tallymill.jobs.run import JobRun, require_apart, write_table
-from tallymill.operators.ranking import last_place_first, top_k_distinct
+from tallymill.operators.aggregates import distinct_rows
+from tallymill.operators.ranking import can_place, last_place_first, top_k, top_k_distinct
 from tallymill.operators.relational import select_where, union_all
 from tallymill.plans.scratch import checkpoint
 from tallymill.sources.layouts import EMPLOYEE, EMPLOYEE_WITH_TEXT_ID
-from tallymill.sources.outputs import read_key_value, write_key_value, write_tuples
+from tallymill.sources.outputs import write_key_value, write_tuples
+from tallymill.sources.records import good_records
 from tallymill.sources.text import read_lines
 
 # The lowest salary that makes a high earner.
 HIGH_SALARY = 3_500_000
 
 _COLUMNS = ["emp_id", "dept_id", "salary", "emp_info"]
+_TIE_BREAK = ["emp_id", "dept_id", "emp_info"]
 
 
 def high_earners(
@@ -35,10 +38,10 @@ def high_earners(
     """
     layout = replace(EMPLOYEE_WITH_TEXT_ID, skip_miscounted=True)
     with JobRun(spark, [source], output, strict) as run:
-        employees = run.accept(layout.read(spark, source), ["emp_id", "salary"])
-        earners = select_high_earners(employees, min_salary)
+        employees = layout.read(spark, source)
+        earners = run.store(employees, ["emp_id", "salary"], F.col("salary") >= min_salary)
         write_key_value(earners, output, earners.columns, [], key_sep="|")
-    return read_key_value(spark, output, "emp_id string, salary bigint", "", key_sep="|")
+    return _widen_salary(earners)
 
 
 def top_earners(
@@ -51,8 +54,9 @@ def top_earners(
     """
     require_positive(k=k)
     with JobRun(spark, [source], output, strict) as run:
-        employees = _widen_salary(run.accept(EMPLOYEE.read(spark, source), _COLUMNS))
-        best = checkpoint(rank_earners(employees, k))
+        parsed = EMPLOYEE.read(spark, source)
+        contenders = run.store(parsed, _COLUMNS, can_place(good_records(parsed), "salary", k))
+        best = checkpoint(top_k(distinct_rows(_widen_salary(contenders)), "salary", k, _TIE_BREAK))
         write_key_value(last_place_first(best), output, _COLUMNS, None, key_sep="|")
     return best
 
@@ -93,7 +97,7 @@ def select_high_earners(employees: DataFrame, min_salary: int = HIGH_SALARY) ->
 def rank_earners(employees: DataFrame, k: int) -> DataFrame:
     """The k best-paid distinct records."""
     records = employees.select(*_COLUMNS)
-    return top_k_distinct(records, "salary", k, ["emp_id", "dept_id", "emp_info"])
+    return top_k_distinct(records, "salary", k, _TIE_BREAK)
 
 
 def _widen_salary(employees: DataFrame) -> DataFrame:

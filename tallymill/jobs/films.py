@@ -6,17 +6,17 @@ Their lines are movies, ``movie_id::title::genres``, and ratings, ``user::movie_
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.arguments import require_positive
 from tallymill.jobs.run import JobRun, write_table
-from tallymill.operators.aggregates import partial_sums, tag_count
-from tallymill.operators.joins import join_aggregate, lookup_entries
+from tallymill.operators.aggregates import count_and_sum, partial_sums, tag_count
+from tallymill.operators.joins import join_totals, lookup_entries
 from tallymill.operators.ordering import sort_by_key
 from tallymill.operators.ranking import last_place_first, leaderboard
-from tallymill.operators.relational import filter_contains
-from tallymill.plans.scratch import checkpoint
+from tallymill.plans.scratch import checkpoint, materialize
 from tallymill.sources.layouts import FILM, GENRE_SEP, MOVIE_AS_TEXT
-from tallymill.sources.outputs import read_key_value, read_tuples, write_key_value, write_tuples
+from tallymill.sources.outputs import read_tuples, write_key_value, write_tuples
 
 # The genre that leaderboards cover unless told otherwise.
 FEATURED_GENRE = "Fantasy"
@@ -31,9 +31,9 @@ def genre_counts(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     layout = replace(MOVIE_AS_TEXT, exact=True, skip_miscounted=True)
     with JobRun(spark, [source], output):
-        counts = count_genres(layout.read(spark, source))
+        counts = materialize(count_genres(layout.read(spark, source)))
         write_key_value(sort_by_key(counts, "genre"), output, "genre", "movies")
-    return read_key_value(spark, output, "genre string", "movies bigint")
+    return counts
 
 
 def genre_count_tuples(
@@ -66,9 +66,14 @@ def top_movies(
     require_positive(k=k)
     layout = replace(FILM, skip_miscounted=True)
     with JobRun(spark, [source], output, strict) as run:
-        records = run.accept(layout.read(spark, source), ["movie_id", "title", "genres", "rating"])
-        candidates = lookup_entries(filter_contains(records, "genres", genre), "movie_id", "title")
-        rated = join_aggregate(candidates, records, "movie_id", "rating").drop("n")
+        is_candidate = F.col("genres").contains(genre)
+        parsed = layout.read(spark, source)
+        wanted = parsed.where(is_candidate | F.isnotnull("rating") | F.isnotnull("reason"))
+        # Ratings have no title, so each movie's are totalled in a row apart from its titles.
+        records = run.combine(wanted, ["movie_id", "title"], *count_and_sum("rating"))
+        candidates = lookup_entries(records.where(F.isnotnull("title")), "movie_id", "title")
+        totals = records.where(F.isnull("title")).drop("title")
+        rated = join_totals(candidates, totals, "movie_id", "rating").drop("n")
         best = checkpoint(leaderboard(rated, "movie_id", k))
         write_key_value(last_place_first(best), output, "title", "avg_rating")
     return best

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymill import storage
 from tallymill.arguments import require_positive
+from tallymill.functions.numbers import checked_sum
 from tallymill.jobs.run import JobRun, is_finished, require_apart, write_table
-from tallymill.operators.matrix import matrix_add, matrix_multiply, partial_products, sum_cells
+from tallymill.operators.matrix import matrix_multiply, partial_products, sum_cells
 from tallymill.operators.ordering import sort_by_key
 from tallymill.plans.scratch import materialize
 from tallymill.sources.layouts import CELL, CELL_SINGLE_SPACED
@@ -25,9 +26,9 @@ def add_matrices(
 ) -> DataFrame:
     """Add up all matrix files in a folder. Writes ``i,j<TAB>v`` in byte order of the key."""
     with JobRun(spark, [source], output, strict) as run:
-        total = matrix_add(run.accept(CELL.read(spark, source)))
+        total = _summed(run, CELL.read(spark, source))
         write_key_value(sort_by_key(total, _CELL, as_text=True), output, _CELL, "v")
-    return _read_cells(spark, output)
+    return total
 
 
 def multiply_matrices(
@@ -35,7 +36,8 @@ def multiply_matrices(
 ) -> DataFrame:
     """Multiply the files ``matrix_a`` and ``matrix_b`` of a folder. Writes ``i,j<TAB>v``."""
     with JobRun(spark, [source], output, strict) as run:
-        write_key_value(matrix_multiply(*_factors(spark, run, source)), output, _CELL, "v")
+        product = matrix_multiply(*_factors(spark, run, source), stored=True)
+        write_key_value(product, output, _CELL, "v")
     return _read_cells(spark, output)
 
 
@@ -56,7 +58,8 @@ def multiply_in_stages(
     require_apart(spark, [source, partials], output)
     if not (resume and is_finished(spark, partials)):
         with JobRun(spark, [source], partials, strict) as run:
-            write_key_value(partial_products(*_factors(spark, run, source)), partials, _CELL, "v")
+            terms = partial_products(*_factors(spark, run, source), stored=True)
+            write_key_value(terms, partials, _CELL, "v")
     return sum_partial_products(spark, partials, output)
 
 
@@ -96,8 +99,8 @@ def multiply_sized(
         for path, outer, size in [(matrix_a, "i", m), (matrix_b, "j", n)]:
             outside = ~F.col(outer).between(0, size - 1)
             parsed = reject_where(CELL_SINGLE_SPACED.read(spark, path), outside, "out_of_range")
-            factors.append(run.accept(parsed))
-        write_tuples(matrix_multiply(*factors, shape=(m, n)), output, line)
+            factors.append(_summed(run, parsed))
+        write_tuples(matrix_multiply(*factors, shape=(m, n), stored=True), output, line)
     return read_tuples(spark, output, line, "i bigint, j bigint, v bigint").drop("out_line")
 
 
@@ -112,9 +115,13 @@ def load_matrices(
 
 def _factors(spark: SparkSession, run: JobRun, source: str) -> list[DataFrame]:
     lines = route_by_filename(read_lines(spark, source), FACTOR_FILES, exact=True)
-    cells = run.accept(CELL.parse(lines))
+    cells = _summed(run, CELL.parse(lines), "relation")
     return [cells.where(F.col("relation") == side) for side in FACTOR_FILES.values()]
 
 
+def _summed(run: JobRun, parsed: DataFrame, *keys: str) -> DataFrame:
+    return run.combine(parsed, [*keys, *_CELL], checked_sum(F.coalesce("v", F.lit(0))).alias("v"))
+
+
 def _read_cells(spark: SparkSession, path: str) -> DataFrame:
     return read_key_value(spark, path, "i bigint, j bigint", "v bigint")

@@ -1,5 +1,7 @@
 """Clustering jobs over points in a plane. In text files a point is a line ``x y``."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill import storage
 from tallymill.arguments import require_positive
-from tallymill.functions.numbers import all_finite
+from tallymill.functions.numbers import all_finite, bag_checksum
 from tallymill.jobs.run import JobRun, write_table
 from tallymill.operators.clustering import (
     Step,
@@ -19,6 +21,7 @@ from tallymill.operators.clustering import (
     update_centres,
 )
 from tallymill.operators.relational import union_all
+from tallymill.plans.scratch import cached
 from tallymill.sources.layouts import POINT
 from tallymill.sources.outputs import write_key_value
 from tallymill.sources.records import read_tokens
@@ -41,7 +44,7 @@ def cluster_points(
     ``cluster<TAB>x y`` for each cluster that has points at the end.
     """
     with JobRun(spark, [source], output, strict) as run:
-        points = run.accept(POINT.read(spark, source), AXES)
+        points = _read_points(run, source)
         fit = kmeans(points, AXES, equal_start(k, len(AXES)), iterations, float32_centres=True)
         return _write_centres(spark, fit.last, output)
 
@@ -59,19 +62,18 @@ def cluster_points_resumably(
 
     Iteration r is kept in ``<output>/<r>``. Its sizes are written first and its centres last, so
     committed centres mean a finished iteration. Returns all iterations, numbered by ``round_no``.
+    An output that was begun on other points is refused.
     """
     require_positive(iterations=iterations)
     centres, history = equal_start(k, len(AXES)), []
-    with JobRun(spark, [source], output, strict) as run:
-        points = run.accept(POINT.read(spark, source), AXES)
-        total = points.count()
+    run = JobRun(spark, [source], output, strict)
+    with run, cached(_read_points(run, source)) as points:
+        _require_same_points(points, output)
         for number in range(1, iterations + 1):
             folder = f"{output}/{number:04d}"
             if not storage.is_committed(spark, f"{folder}/centres"):
                 _store_iteration(spark, update_centres(points, AXES, to_float32(centres)), folder)
             centres, sizes = _load_iteration(spark, folder, centres)
-            if sizes.sum() != total:
-                raise ValueError(f"{folder} holds a run over {sizes.sum()} points, not {total}")
             stored = centres_table(spark, centres, AXES, n=sizes).where(F.col("n") > 0)
             history.append(stored.select(F.lit(number).alias("round_no"), "*"))
     return union_all(*history)
@@ -119,6 +121,24 @@ def grid_centres(per_side: int = 3, spacing: float = 60.0) -> np.ndarray:
     return np.array([(x, y) for y in ticks for x in ticks])
 
 
+def _read_points(run: JobRun, source: str) -> DataFrame:
+    """For clustering, a line of fewer than two tokens is not taken for a record."""
+    return run.accept(replace(POINT, skip_miscounted=True).read(run.spark, source)).select(*AXES)
+
+
+def _require_same_points(points: DataFrame, output: str) -> None:
+    """Compare the count and checksum of the points with those that the stored iterations had."""
+    spark, note = points.sparkSession, f"{output}/_input"
+    total, checksum = map(str, points.agg(F.count("*"), bag_checksum(*AXES)).first())
+    if not storage.is_committed(spark, f"{output}/0001/centres"):
+        storage.write_note(spark, note, f"{total} {checksum}")
+    known_total, _, known_checksum = storage.read_note(spark, note).partition(" ")
+    if known_total != total:
+        raise ValueError(f"{output} holds a run over {known_total or 'other'} points, not {total}")
+    if known_checksum != checksum:
+        raise ValueError(f"{output} holds a run over {total} other points")
+
+
 def _write_centres(spark: SparkSession, step: Step, path: str) -> DataFrame:
     filled = centres_table(spark, step.centres, AXES, n=step.sizes).where(F.col("n") > 0)
     write_key_value(filled.coalesce(1), path, "cluster", AXES, value_sep=" ")

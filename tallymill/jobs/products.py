@@ -33,7 +33,7 @@ def product_lookup(
     with JobRun(spark, [source], output, strict) as run:
         product_lines, code_lines = _split_folder(spark, source)
         products = run.accept(layouts.PRODUCT_AS_TEXT.parse(product_lines)).drop("file_name")
-        codes = run.accept(layouts.CODE.parse(code_lines))
+        codes = run.store(layouts.CODE.parse(code_lines), ["code", "description"])
         # Stored, or the sort would run the join twice: once just to choose its ranges.
         described = materialize(join(products, codes, "code", "description"))
         by_code = secondary_sort(described, "code", ["product_id", "price"])
@@ -50,8 +50,9 @@ def product_code_join(
     """
     with JobRun(spark, [products, codes], output, strict, replace=False) as run:
         left = run.accept(layouts.PRODUCT_WITH_EMPTY_FIELDS.read(spark, products))
-        right = run.accept(layouts.CODE_WITH_EMPTY_FIELDS.read(spark, codes))
-        pairs = inner_join(_widen_price(left).drop("file_name"), right.drop("file_name"), "code")
+        code_lines = layouts.CODE_WITH_EMPTY_FIELDS.read(spark, codes)
+        right = run.store(code_lines, ["code", "description"])
+        pairs = materialize(inner_join(_widen_price(left).drop("file_name"), right, "code"))
         write_tuples(pairs, output, PAIR_LINE)
     return pairs
 

@@ -4,12 +4,20 @@ import logging
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import storage
+from tallymill.arguments import ColumnOrName
 from tallymill.operators.relational import union_all
-from tallymill.sources.records import separate
+from tallymill.plans.scratch import materialize
+from tallymill.sources.records import (
+    bad_records,
+    combined_with_faults,
+    good_records,
+    separate,
+    with_faults,
+)
 
 # Spark skips names that start with an underscore, so this can lie inside an output folder.
 REJECTED = "_rejected"
@@ -59,14 +67,27 @@ class JobRun:
         if tally.get["records"]:
             _log.warning("bad records set aside in %s: %d", folder, tally.get["records"])
 
-    def accept(self, parsed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The good records among parsed lines, with the others set aside.
+    def accept(self, parsed: DataFrame) -> DataFrame:
+        """The good records among parsed lines, unstored, for work that cannot reduce them.
 
-        The input is read and parsed only once, here. Name the ``columns`` if not all are needed.
+        The bad lines are set aside by a read of their own.
         """
-        good, bad = separate(parsed, columns)
-        self.set_aside(bad)
-        return good
+        self.set_aside(bad_records(parsed))
+        return good_records(parsed)
+
+    def store(
+        self, parsed: DataFrame, columns: Sequence[str] | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """Some columns of the good records that meet a condition, stored with the bad lines."""
+        if where is not None:
+            parsed = parsed.where(where | F.isnotnull("reason"))
+        return self._stored(with_faults(parsed, columns))
+
+    def combine(
+        self, parsed: DataFrame, keys: Sequence[ColumnOrName], *measures: Column
+    ) -> DataFrame:
+        """An aggregate of the good records, stored with the bad lines in one pass."""
+        return self._stored(combined_with_faults(parsed, keys, measures))
 
     def set_aside(self, bad: DataFrame) -> None:
         """Keep bad lines for the end of the run, or fail on them now if it is strict."""
@@ -74,12 +95,17 @@ class JobRun:
             require_none(bad)
         self._rejected.append(bad)
 
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        good, bad = separate(materialize(rows))
+        self.set_aside(bad)
+        return good
+
 
 def require_apart(spark: SparkSession, sources: Sequence[str], output: str) -> None:
     """Refuse an output that is, holds or lies inside an input, since writing would damage it."""
     target = storage.qualified(spark, output).rstrip("/") + "/"
     for source in sources:
-        for match in storage.matching(spark, source) or [storage.qualified(spark, source)]:
+        for match in list(storage.matching(spark, source)) or [storage.qualified(spark, source)]:
             origin = match.rstrip("/") + "/"
             if origin.startswith(target) or target.startswith(origin):
                 raise ValueError(f"the output {output} overlaps {source}")

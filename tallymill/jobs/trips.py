@@ -2,16 +2,16 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import parse_mdy
+from tallymill.functions.dates import parse_mdy, weekday_label
 from tallymill.jobs.run import JobRun, write_table
 from tallymill.operators.aggregates import weekday_totals
 from tallymill.operators.ordering import sort_by_key
 from tallymill.plans.shaping import select_once
 from tallymill.sources.layouts import TRIP
-from tallymill.sources.outputs import read_key_value, read_tuples, write_key_value, write_tuples
+from tallymill.sources.outputs import read_tuples, write_key_value, write_tuples
 
 KEYS = ["region", "weekday"]
 MEASURES = ["trips", "vehicles"]
@@ -27,12 +27,10 @@ def weekday_trips(
     four fields are reports.
     """
     with JobRun(spark, [source], output, strict) as run:
-        reports = run.accept(replace(TRIP, skip_miscounted=True).read(spark, source))
-        totals = sort_by_key(total_by_weekday(reports), KEYS, as_text=True)
-        write_key_value(totals, output, KEYS, MEASURES)
-    return read_key_value(
-        spark, output, "region string, weekday string", "trips bigint, vehicles bigint"
-    )
+        reports = replace(TRIP, skip_miscounted=True).read(spark, source)
+        totals = run.combine(reports, region_and_weekday(), *summed())
+        write_key_value(sort_by_key(totals, KEYS, as_text=True), output, KEYS, MEASURES)
+    return totals
 
 
 def weekday_trip_tuples(
@@ -44,8 +42,8 @@ def weekday_trip_tuples(
     """
     line = "(({region},{weekday}),({trips},{vehicles}))"
     with JobRun(spark, [source], output, strict, replace=False) as run:
-        reports = run.accept(replace(TRIP, exact=False).read(spark, source))
-        write_tuples(total_by_weekday(reports), output, line)
+        reports = replace(TRIP, exact=False).read(spark, source)
+        write_tuples(run.combine(reports, region_and_weekday(), *summed()), output, line)
     return read_tuples(spark, output, line, TOTALS_SCHEMA)
 
 
@@ -71,3 +69,13 @@ def usable_reports(reports: DataFrame) -> DataFrame:
 def total_by_weekday(reports: DataFrame) -> DataFrame:
     """The trips and vehicles of dated reports, per region and weekday."""
     return weekday_totals(reports, "region", "date", MEASURES)
+
+
+def region_and_weekday() -> list[Column]:
+    """The keys under which a dated report is totalled."""
+    return [F.col("region"), weekday_label("date").alias("weekday")]
+
+
+def summed() -> list[Column]:
+    """Aggregates: the total trips and vehicles."""
+    return [F.sum(measure).alias(measure) for measure in MEASURES]

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.arguments import require_positive
 from tallymill.functions.numbers import is_finite
 from tallymill.jobs.run import JobRun, write_table
-from tallymill.operators.aggregates import partial_sums
-from tallymill.operators.ranking import last_place_first, top_groups_by_mean
+from tallymill.operators.aggregates import count_and_sum, partial_sums
+from tallymill.operators.ranking import last_place_first, top_groups_by_totals
 from tallymill.plans.scratch import checkpoint
 from tallymill.sources.layouts import TOPIC_SEP, VIDEO
 from tallymill.sources.outputs import write_key_value
@@ -31,9 +31,9 @@ def top_categories(
     """
     require_positive(k=k)
     with JobRun(spark, [source], output, strict) as run:
-        videos = run.accept(VIDEO.read(spark, source), ["category", "rating"])
+        totals = run.combine(VIDEO.read(spark, source), ["category"], *count_and_sum("rating"))
         split_on = TOPIC_SEP if by_topic else None
-        best = checkpoint(top_groups_by_mean(videos, "category", "rating", k, split_on, digits))
+        best = checkpoint(top_groups_by_totals(totals, "category", "rating", k, split_on, digits))
         write_key_value(last_place_first(best), output, "category", "avg_rating")
     return best.drop("n")
 

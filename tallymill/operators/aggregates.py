@@ -44,6 +44,11 @@ def partial_sums(df: DataFrame, keys: Names, values: Names) -> DataFrame:
     return df.groupBy(*as_names(keys)).agg(F.count("*").alias("n"), *sums)
 
 
+def count_and_sum(value: str) -> list[Column]:
+    """Aggregates: the number ``n`` of non-null values, and their ``<value>_sum``."""
+    return [F.count(value).alias("n"), F.sum(value).alias(f"{value}_sum")]
+
+
 def merge_partial_means(partials: DataFrame, keys: Names, values: Names) -> DataFrame:
     """Roll ``partial_sums`` up to coarser keys: ``summaries``, ``n`` and each ``avg_<value>``.
 

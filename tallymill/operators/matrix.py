@@ -41,17 +41,22 @@ def sum_cells(terms: DataFrame, count: str | None = None) -> DataFrame:
     return terms.groupBy("i", "j").agg(checked_sum("v").alias("v"), *counted)
 
 
-def partial_products(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The term A(i, x) * B(x, j), as a row for cell (i, j), wherever both cells exist."""
-    return _terms(*_operands(a, b))
+def partial_products(a: DataFrame, b: DataFrame, stored: bool = False) -> DataFrame:
+    """The term A(i, x) * B(x, j), as a row for cell (i, j), wherever both cells exist.
+
+    ``stored`` says that both are tables with one row per cell already, so neither is copied.
+    """
+    return _terms(*(map(_entries, (a, b)) if stored else _operands(a, b)))
 
 
-def matrix_multiply(a: DataFrame, b: DataFrame, shape: tuple[int, int] | None = None) -> DataFrame:
+def matrix_multiply(
+    a: DataFrame, b: DataFrame, shape: tuple[int, int] | None = None, stored: bool = False
+) -> DataFrame:
     """A times B: one join on the inner index and one sum. No cell is copied per output cell.
 
     With a ``shape``, every cell inside it gets a row, which is 0 if nothing contributed.
     """
-    terms = partial_products(a, b)
+    terms = partial_products(a, b, stored)
     if shape is not None:
         rows, columns = shape
         cell = F.col("id")

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.arguments import ColumnOrName, Names, as_names, require_positive
 from tallymill.functions.numbers import round_half_up
-from tallymill.operators.aggregates import distinct_rows, group_mean
+from tallymill.operators.aggregates import count_and_sum, distinct_rows, merge_partial_means
 from tallymill.operators.joins import join_aggregate
 from tallymill.operators.relational import explode_field, filter_contains
 
@@ -37,11 +37,15 @@ def top_k_distinct(
 
     Only rows with one of the k highest scores can place, so only those are shuffled to find copies.
     """
+    return top_k(distinct_rows(df.where(can_place(df, by, k))), by, k, tie_break)
+
+
+def can_place(df: DataFrame, by: str, k: int) -> Column:
+    """The condition that a score is among the k highest distinct ones of the table."""
     require_positive(k=k)
     scores = df.select(by).distinct().orderBy(F.desc_nulls_last(by)).take(k)
     lowest = scores[-1][by] if scores else None
-    contenders = df if lowest is None else df.where(F.col(by) >= lowest)
-    return top_k(distinct_rows(contenders), by, k, tie_break)
+    return F.lit(True) if lowest is None else F.col(by) >= lowest
 
 
 def top_k_per_group(df: DataFrame, keys: Names, order: Sequence[ColumnOrName], k: int) -> DataFrame:
@@ -75,8 +79,25 @@ def top_groups_by_mean(
     rows = df.select(group, value)
     if split_on is not None:
         rows = explode_field(rows, group, split_on, group)
+    totals = rows.groupBy(group).agg(*count_and_sum(value))
+    return top_groups_by_totals(totals, group, value, k, digits=digits)
+
+
+def top_groups_by_totals(
+    totals: DataFrame,
+    group: str,
+    value: str,
+    k: int,
+    split_on: str | None = None,
+    digits: int | None = None,
+) -> DataFrame:
+    """``top_groups_by_mean`` for rows already cut to the ``count_and_sum`` of each group."""
     mean = f"avg_{value}"
-    best = top_k(group_mean(rows, group, value), F.round(mean, TIE_DECIMALS), k, [group])
+    if split_on is None:
+        means = totals.withColumn(mean, F.try_divide(f"{value}_sum", "n"))
+    else:
+        means = merge_partial_means(explode_field(totals, group, split_on, group), group, value)
+    best = top_k(means.select(group, "n", mean), F.round(mean, TIE_DECIMALS), k, [group])
     return best if digits is None else best.withColumn(mean, round_half_up(mean, digits))
 
 

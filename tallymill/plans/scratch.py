@@ -62,3 +62,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+@contextmanager
+def computed(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, with all rows computed at once, so that later plans know their size."""
+    with cached(df) as rows:
+        rows.count()
+        yield rows

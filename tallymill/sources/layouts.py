@@ -79,6 +79,4 @@ CELL = Layout(tokenize, WHITESPACE, [Field("i", "bigint"), Field("j", "bigint"),
 CELL_SINGLE_SPACED = replace(CELL, splitter=split_all, sep=" ")
 
 # x y
-POINT = Layout(
-    tokenize, WHITESPACE, [Field("x", "double"), Field("y", "double")], skip_miscounted=True
-)
+POINT = Layout(tokenize, WHITESPACE, [Field("x", "double"), Field("y", "double")])

@@ -16,6 +16,8 @@ from tallymill import storage
 from tallymill.arguments import Names, as_names
 from tallymill.functions.text import join_fields
 
+_ROW_IDS_PER_PARTITION = 1 << 33
+
 
 def write_key_value(
     df: DataFrame,
@@ -69,7 +71,14 @@ def read_tuples(spark: SparkSession, path: str, layout: str, schema: str) -> Dat
 def _write_lines(df: DataFrame, line: Column, path: str, mode: str) -> None:
     for line_break in "\r\n":
         line = F.replace(line, F.lit(line_break), F.lit(" "))
-    storage.save(df.select(line), path, "text", mode)
+    storage.save(df.select(line.alias("line")).select(_keeping_mark("line")), path, "text", mode)
+
+
+def _keeping_mark(line: str) -> Column:
+    """Readers drop a byte-order mark at the start of a file, so one that is data gets a second."""
+    is_first = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0
+    at_risk = is_first & F.col(line).startswith("\ufeff")
+    return F.when(at_risk, F.concat(F.lit("\ufeff"), line)).otherwise(F.col(line))
 
 
 def _read_fields(

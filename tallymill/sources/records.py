@@ -14,16 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.arguments import ColumnOrName
 from tallymill.functions.dates import parse_mdy
 from tallymill.functions.numbers import parse_number
 from tallymill.functions.text import WHITESPACE, split_fields, tokenize, trim_field
 from tallymill.operators.relational import filter_arity, has_arity
-from tallymill.plans.scratch import materialize
 from tallymill.plans.shaping import select_once
 from tallymill.sources.text import read_lines, route_by_arity
 
 WRONG_FIELD_COUNT = "field_count"
 
+_BAD_LINE = ("file_name", "line", "reason")
+
 Splitter = Callable[[str, str], Column]
 
 
@@ -129,22 +131,30 @@ def good_records(parsed: DataFrame) -> DataFrame:
 
 def bad_records(parsed: DataFrame) -> DataFrame:
     """The ``file_name``, ``line`` and ``reason`` of the parsed rows with a fault."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
+    return parsed.where(F.col("reason").isNotNull()).select(*_BAD_LINE)
 
 
-def separate(
-    parsed: DataFrame, columns: Sequence[str] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Parse once, into scratch space, and return the good records and the bad lines.
+def with_faults(parsed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Some columns of parsed rows, by default all but ``line`` and ``reason``, and their fault."""
+    return parsed.select(*(columns or good_records(parsed).columns), _fault(_BAD_LINE))
 
-    Good records keep the given columns, or all but ``line`` and ``reason``. Bad lines keep their
-    ``file_name``, ``line`` and ``reason``.
-    """
-    columns = columns or good_records(parsed).columns
-    fault = F.when(F.isnotnull("reason"), F.struct("file_name", "line", "reason"))
-    stored = materialize(parsed.select(*columns, fault.alias("_fault")))
-    good = stored.where(F.isnull("_fault.reason")).select(*columns)
-    return good, stored.where(F.isnotnull("_fault.reason")).select("_fault.*")
+
+def combined_with_faults(
+    parsed: DataFrame,
+    keys: Sequence[ColumnOrName],
+    measures: Sequence[Column],
+    fault: Sequence[str] = _BAD_LINE,
+) -> DataFrame:
+    """Aggregate the good rows, and in the same pass keep the ``fault`` columns of each bad one."""
+    own_group = F.when(F.isnotnull("reason"), F.monotonically_increasing_id()).alias("_bad_row")
+    grouped = parsed.select("*", _fault(fault), own_group).groupBy(*keys, "_fault", "_bad_row")
+    return grouped.agg(*measures).drop("_bad_row")
+
+
+def separate(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with faults, best stored or cached, as the good rows and the faults."""
+    good = rows.where(F.isnull("_fault.reason")).drop("_fault")
+    return good, rows.where(F.isnotnull("_fault.reason")).select("_fault.*")
 
 
 def reject_where(parsed: DataFrame, condition: Column, reason: str) -> DataFrame:
@@ -184,6 +194,10 @@ def _fields_of(schema: str) -> list[Field]:
     return [Field(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(schema)]
 
 
+def _fault(columns: Sequence[str]) -> Column:
+    return F.when(F.isnotnull("reason"), F.struct(*columns)).alias("_fault")
+
+
 def _faults(fields: Sequence[Field]) -> list[Column]:
     checked = [field for field in fields if field.data_type != "string" and not field.optional]
     return [F.when(F.isnull(field.name), f"bad_{field.name}") for field in checked]

@@ -15,6 +15,8 @@ from tallymill.arguments import ColumnOrName, as_column
 
 NAME_PREFIX = "file_name="
 
+_MODIFIED = "_metadata.file_modification_time"
+
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per line of some files or folders. Names starting with ``_`` or ``.`` are skipped.
@@ -29,10 +31,21 @@ def load_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     return _named_scan(reader.format("text"), paths, "value").withColumnRenamed("value", "line")
 
 
-def file_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``bytes`` of each non-empty file at a path. No file is opened."""
-    parts = _named_scan(spark.read.format("binaryFile"), path, "length")
-    return parts.groupBy("file_name").agg(F.sum("length").alias("bytes"))
+def read_lines_since(spark: SparkSession, path: str, modified: int) -> DataFrame:
+    """The lines of the files changed at or after an epoch microsecond. No other is opened."""
+    scan = _named_scan(spark.read.format("text"), path, "value", _MODIFIED)
+    recent = scan.where(F.col("file_modification_time") >= F.timestamp_micros(F.lit(modified)))
+    return recent.select("file_name", F.col("value").alias("line"))
+
+
+def file_stamps(spark: SparkSession, path: str) -> DataFrame:
+    """Each non-empty file's ``file_name``, ``bytes`` and epoch microsecond ``modified``.
+
+    No file is opened. A folder of parts has the time of its oldest part.
+    """
+    parts = _named_scan(spark.read.format("binaryFile"), path, "length", _MODIFIED)
+    modified = F.unix_micros(F.min("file_modification_time")).alias("modified")
+    return parts.groupBy("file_name").agg(F.sum("length").alias("bytes"), modified)
 
 
 def percent_decode(name: ColumnOrName) -> Column:
@@ -65,14 +78,14 @@ def route_by_arity(records: DataFrame, fields: str, rules: Mapping[int, str]) ->
 
 
 def _named_scan(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], column: str
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], *columns: str
 ) -> DataFrame:
-    """One column of a scan, beside the name of the file or of the folder of parts."""
+    """Some columns of a scan, beside the name of the file or of the folder of parts."""
     scan = reader.load(paths)
     if "file_name" not in scan.columns:
-        return scan.select(percent_decode("_metadata.file_name").alias("file_name"), column)
+        return scan.select(percent_decode("_metadata.file_name").alias("file_name"), *columns)
     if dict(scan.dtypes)["file_name"] != "string":
         # Spark took names such as 007 for numbers or dates.
         as_text = StructType([*scan.drop("file_name").schema]).add("file_name", "string")
         scan = reader.schema(as_text).load(paths)
-    return scan.select(F.coalesce("file_name", F.lit("")).alias("file_name"), column)
+    return scan.select(F.coalesce("file_name", F.lit("")).alias("file_name"), *columns)

@@ -2,23 +2,29 @@
 
 Every attempt at a version writes a folder of its own, and counts only once Spark has left its
 success marker there. A job that stops half-way is therefore invisible, a version is never applied
-twice, and no file is ever changed under a reader. Each table has one writer at a time.
+twice, and no data is ever changed under a reader. Each table has one writer at a time.
+
+A read takes a bounded number of folders however long the history is. Now and then a version takes
+in the rows of recent ones, and a pointer file names the folders that are needed.
 """
 
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill import storage
-from tallymill.arguments import Names, as_names
+from tallymill.arguments import Names, as_names, require_positive
 from tallymill.operators.relational import union_all
 from tallymill.plans.shaping import empty_table
+from tallymill.plans.skew import keep_matching
 
-_WHOLE, _CHANGES = "whole", "changes"
+_WHOLE, _CHANGES, _SINCE = "whole", "changes", "since"
+_POINTER = "_live"
 
 # Further rows that commit together with a version, by folder name. Names start with an underscore.
 Attachments = Mapping[str, DataFrame] | None
@@ -26,41 +32,71 @@ Attachments = Mapping[str, DataFrame] | None
 
 @dataclass(frozen=True)
 class Version:
-    """A committed folder. It holds either the whole table or only what changed."""
+    """A folder with the changes of versions ``first`` to ``number``, or the whole table."""
 
     number: int
+    first: int
     is_whole: bool
     path: str
 
+    @classmethod
+    def at(cls, path: str) -> Self:
+        """The version that a folder's name describes."""
+        number, kind, _ = path.rpartition("/v")[2].split("-")
+        first = {_WHOLE: 0, _CHANGES: number}.get(kind, kind.removeprefix(_SINCE))
+        return cls(int(number), int(first), kind == _WHOLE, path)
+
 
 class VersionedTable:
-    """A table to which rows are appended, or whose rows are replaced all at once."""
+    """A table to which rows are appended, or whose rows are replaced all at once.
+
+    A read takes at most ``compact_every`` folders.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_every: int = 16):
+        require_positive(compact_every=compact_every)
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.compact_every = compact_every
 
     def versions(self) -> Iterator[Version]:
-        """The committed versions, newest first. Older ones cost nothing unless they are reached."""
+        """All committed versions, newest first, from a listing of the table."""
         seen = None
         for folder in storage.matching(self.spark, f"{self.path}/v[0-9]*-*-*"):
-            number, kind, _ = folder.rpartition("/v")[2].split("-")
-            if number != seen and storage.is_committed(self.spark, folder):
-                seen = number
-                yield Version(int(number), kind == _WHOLE, folder)
+            version = Version.at(folder)
+            if version.number != seen and storage.is_committed(self.spark, folder):
+                seen = version.number
+                yield version
+
+    def live(self) -> list[Version]:
+        """The versions that a read needs, newest first."""
+        live = []
+        for version in self._pointed_to() or self.versions():
+            if not live or version.number < live[-1].first:
+                live.append(version)
+            if version.is_whole:
+                break
+        return live
 
     def latest(self) -> int:
         """The number of the last committed version, or -1 if there is none."""
-        return next((version.number for version in self.versions()), -1)
+        return next((version.number for version in self.live()), -1)
 
     def read(self) -> DataFrame:
         """The table's rows as of now."""
-        return self._scan(self._live_folders(), self.schema)
+        return self._scan([version.path for version in self.live()], self.schema)
 
     def append(self, rows: DataFrame, number: int, attach: Attachments = None) -> None:
         """Add rows as a version, unless the table has already reached it."""
-        self._commit(rows, number, _CHANGES, attach)
+        live = self.live()
+        if len(live) < self.compact_every:
+            self._commit(rows, number, _CHANGES, attach)
+            return
+        absorbed = self._to_absorb(live, number)
+        kind = _WHOLE if absorbed == live else f"{_SINCE}{absorbed[-1].first}"
+        merged = self._merged([self._typed(rows), *self._layers(absorbed)])
+        self._commit(merged, number, kind, attach)
 
     def replace(self, rows: DataFrame, number: int, attach: Attachments = None) -> None:
         """Make rows the whole table as a version, unless the table has already reached it."""
@@ -72,30 +108,59 @@ class VersionedTable:
         folders = committed.intersection(storage.matching(self.spark, f"{self.path}/v*/{name}"))
         return self._scan([f"{folder}/part-*" for folder in folders], schema)
 
+    def latest_attachment(self, name: str, schema: str) -> DataFrame:
+        """The rows under a name in the last version. Every version from 1 on must have them."""
+        last = [version for version in self.live()[:1] if version.number > 0]
+        return self._scan([f"{version.path}/{name}/part-*" for version in last], schema)
+
     def superseded(self) -> list[str]:
         """The folders whose own part files no new read needs, for a retention policy to remove."""
-        versions = list(self.versions())
-        last_whole = next((version.number for version in versions if version.is_whole), -1)
-        return [version.path for version in versions if version.number < last_whole]
+        needed = {version.number for version in self.live()}
+        return [version.path for version in self.versions() if version.number not in needed]
 
     def _commit(self, rows: DataFrame, number: int, kind: str, attach: Attachments) -> None:
-        if number <= self.latest():
+        live = self.live()
+        if live and number <= live[0].number:
             return
         folder = f"{self.path}/v{number:010d}-{kind}-{uuid.uuid4().hex}"
+        names = [path.rpartition("/")[2] for path in (folder, *(version.path for version in live))]
+        storage.write_note(self.spark, f"{self.path}/{_POINTER}", " ".join(names) + "\n")
         for name, attached in (attach or {}).items():
             attached.write.parquet(f"{folder}/{name}")
-        fields = StructType.fromDDL(self.schema)
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        storage.save(typed, folder, "parquet", "append")
-
-    def _live_folders(self) -> list[str]:
-        """The last whole version and the changes since, newest first."""
-        folders = []
-        for version in self.versions():
-            folders.append(version.path)
-            if version.is_whole:
+        storage.save(self._typed(rows), folder, "parquet", "append")
+
+    def _pointed_to(self) -> list[Version]:
+        """The committed versions in the pointer file; none if it is missing or cut short.
+
+        It is written ahead of each version, so only the first that it names may be unfinished.
+        """
+        note = storage.read_note(self.spark, f"{self.path}/{_POINTER}")
+        folders = [f"{self.path}/{name}" for name in note.split()] if note.endswith("\n") else []
+        if folders and not storage.is_committed(self.spark, folders[0]):
+            del folders[0]
+        return list(map(Version.at, folders))
+
+    def _to_absorb(self, live: list[Version], number: int) -> list[Version]:
+        """The newest folders, up to one with more versions than they have together.
+
+        As in a binary counter, a row is thus rewritten a logarithmic number of times.
+        """
+        absorbed = live[:1]
+        for older in live[1:]:
+            if older.number - older.first >= number - older.number:
                 break
-        return folders
+            absorbed.append(older)
+        return absorbed
+
+    def _merged(self, layers: list[DataFrame]) -> DataFrame:
+        return union_all(*layers).hint("rebalance")
+
+    def _layers(self, versions: list[Version]) -> list[DataFrame]:
+        return [self._scan([version.path], self.schema) for version in versions]
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
 
     def _scan(self, paths: list[str], schema: str) -> DataFrame:
         if not paths:
@@ -107,34 +172,49 @@ class KeyedTable(VersionedTable):
     """A table with one row per key, where an upsert writes only the rows that changed.
 
     Reading takes the newest row of each key. To keep that cheap, every ``compact_every``-th
-    version is written whole.
+    version is written whole. A row that fails the SQL condition ``exists`` deletes its key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Names, compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Names,
+        compact_every: int = 16,
+        exists: str = "true",
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, compact_every)
         self.keys = as_names(keys)
-        self.compact_every = compact_every
+        self.exists = exists
 
     def read(self) -> DataFrame:
         """The newest row of each key."""
-        folders = self._live_folders()
-        if len(folders) < 2:
-            return self._scan(folders, self.schema)
-        return self._overlay(self._scan(folders[:1], self.schema), folders[1:])
+        return self._merged(self._layers(self.live()))
 
     def upsert(self, rows: DataFrame, number: int, attach: Attachments = None) -> None:
         """Update known keys and insert new ones as a version. No key may occur twice."""
-        folders = self._live_folders()
-        if len(folders) < self.compact_every:
-            self.append(rows, number, attach)
-        else:
-            self.replace(self._overlay(rows, folders), number, attach)
-
-    def _overlay(self, newest: DataFrame, older_folders: list[str]) -> DataFrame:
-        columns = StructType.fromDDL(self.schema).names
-        layers = [newest, *(self._scan([folder], self.schema) for folder in older_folders)]
-        aged = [rows.select(*columns, F.lit(age).alias("_age")) for age, rows in enumerate(layers)]
+        self.append(rows, number, attach)
+
+    def plus(self, increments: DataFrame) -> DataFrame:
+        """The stored sums of some keys plus their increments, and whether each ``was_stored``."""
+        keys = self.keys
+        measures = [name for name in increments.columns if name not in keys]
+        layers = [keep_matching(layer, increments, keys) for layer in self._layers(self.live())]
+        stored = self._merged(layers).select(*keys, F.struct(*measures).alias("stored"))
+        return increments.join(stored, keys, "left").select(
+            *keys,
+            *((F.col(m) + F.coalesce(f"stored.{m}", F.lit(0))).alias(m) for m in measures),
+            F.isnotnull("stored").alias("was_stored"),
+        )
+
+    def _to_absorb(self, live: list[Version], number: int) -> list[Version]:
+        return live
+
+    def _merged(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) < 2:
+            return (layers[0] if layers else self._scan([], self.schema)).where(self.exists)
+        columns = layers[0].columns
+        aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(layers)]
         values = [F.min_by(name, "_age").alias(name) for name in columns if name not in self.keys]
-        return union_all(*aged).groupBy(*self.keys).agg(*values).select(*columns)
+        return union_all(*aged).groupBy(*self.keys).agg(*values).select(*columns).where(self.exists)

@@ -8,11 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tallymill import storage
 from tallymill.sources.versioned import KeyedTable, VersionedTable
 
 # Writes a micro-batch as the version with the given number.
 Store = Callable[[DataFrame, int], None]
 
+_CHECKPOINT, _STREAM_ID = "_checkpoint", "_stream_id"
+
 # Totals have no watermark, since a row counts however late it is. Their state therefore grows
 # with the number of keys, and belongs on disk. A session's own choices take precedence.
 _STATE_SETTINGS = {
@@ -72,13 +75,21 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``store`` for each micro-batch. It must end by committing that version of ``table``.
 
-    Versions count from 1, which leaves 0 for a table's starting rows.
+    Versions count from 1, which leaves 0 for a table's starting rows. A table and a checkpoint that
+    do not belong together are refused, since new rows would be taken for replays or old ones lost.
     """
+    _require_own_checkpoint(table)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            storage.write_note(table.spark, f"{table.path}/{_STREAM_ID}", _stream_id(table))
+        store_once(table, store, batch, batch_id + 1)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, batch_id: store_once(table, store, batch, batch_id + 1))
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .foreachBatch(store_batch)
+        .option("checkpointLocation", f"{table.path}/{_CHECKPOINT}")
         .trigger(**trigger)
     )
     with _one_start_at_a_time, _state_on_disk(rows.sparkSession):
@@ -99,6 +110,22 @@ def start_upserts(totals: DataFrame, table: KeyedTable, pace: Pace) -> Streaming
     return start_batches(totals, table, table.upsert, pace, "update")
 
 
+def _stream_id(table: VersionedTable) -> str:
+    return storage.read_note(table.spark, f"{table.path}/{_CHECKPOINT}/metadata")
+
+
+def _require_own_checkpoint(table: VersionedTable) -> None:
+    """Version n is batch n - 1. The checkpoint must have begun it, and ended no later one."""
+    spark, checkpoint = table.spark, f"{table.path}/{_CHECKPOINT}"
+    latest = max(table.latest(), 0)
+    if latest and not storage.exists(spark, f"{checkpoint}/offsets/{latest - 1}"):
+        raise ValueError(f"{checkpoint} is missing, or does not know the table's last batch")
+    if latest and storage.read_note(spark, f"{table.path}/{_STREAM_ID}") != _stream_id(table):
+        raise ValueError(f"{checkpoint} is the checkpoint of another stream")
+    if storage.exists(spark, f"{checkpoint}/commits/{latest}"):
+        raise ValueError(f"{checkpoint} has finished batches that the table lacks")
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are needed only until then."""

@@ -18,6 +18,8 @@ from tallymill.sources.text import load_lines
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.feed import CATCH_UP, Feed, Pace, start_batches
 
+_EMPTY_FILES = "_empty_files"
+
 
 def stream_high_earners(
     spark: SparkSession,
@@ -72,13 +74,14 @@ def stream_digit_predictions(
 
     def store(files: DataFrame, version: int) -> None:
         # Spark's stream has no rows for empty files, so they are taken from the folder's listing.
-        empty = empty_files(spark, source).select("file_name")
-        newly_empty = empty.subtract(table.read().where(F.isnull("predicted")).select("test_file"))
+        known_empty = table.latest_attachment(_EMPTY_FILES, "file_name string")
+        newly_empty = empty_files(spark, source).select("file_name").subtract(known_empty)
+        notes = {_EMPTY_FILES: known_empty.union(newly_empty)}
         with cached(parse_bitmaps(files).select("file_name", "features")) as bitmaps:
             voted = knn_classify(training, bitmaps.dropna(), "file_name", k)
             arrived = bitmaps.select("file_name").union(newly_empty)
             predictions = arrived.join(voted, "file_name", "left")
-            table.append(predictions.withColumnRenamed("file_name", "test_file"), version)
+            table.append(predictions.withColumnRenamed("file_name", "test_file"), version, notes)
 
     arriving = stream_files(pace.reader(spark), source)
     return Feed([start_batches(arriving, table, store, pace)], table)

@@ -15,10 +15,12 @@ from tallymill.operators.joins import join_totals
 from tallymill.operators.matrix import matrix_add
 from tallymill.operators.ranking import leaderboard
 from tallymill.operators.relational import filter_contains
+from tallymill.plans.scratch import computed, materialize
 from tallymill.sources import tables
+from tallymill.sources.records import combined_with_faults, separate
 from tallymill.sources.text import load_lines
 from tallymill.sources.versioned import KeyedTable, VersionedTable
-from tallymill.streaming.feed import CATCH_UP, Feed, Pace, start_batches, start_upserts, store_once
+from tallymill.streaming.feed import CATCH_UP, Feed, Pace, start_batches, start_upserts
 
 
 def stream_word_counts(
@@ -35,17 +37,21 @@ def stream_weekday_trips(
 ) -> Feed:
     """Keep totals per region and weekday up to date while Parquet files of reports arrive.
 
-    A second query sets the unusable reports aside, each with its ``reason``.
+    The same pass sets the unusable reports aside, each with its ``reason``.
     """
     table = KeyedTable(spark, output, trips.TOTALS_SCHEMA, trips.KEYS)
     rejected = VersionedTable(spark, f"{output}/{REJECTED}", f"{tables.DAILY_TRIPS}, reason string")
     reports = pace.reader(spark).schema(tables.DAILY_TRIPS).parquet(source)
-    unusable = trips.check_reports(reports).where(F.isnotnull("reason"))
-    queries = [
-        start_upserts(trips.total_by_weekday(trips.usable_reports(reports)), table, pace),
-        start_batches(unusable, rejected, rejected.append, pace),
-    ]
-    return Feed(queries, table, rejected)
+
+    def store(checked: DataFrame, version: int) -> None:
+        fault = [*reports.columns, "reason"]
+        combined = combined_with_faults(checked, trips.region_and_weekday(), trips.summed(), fault)
+        with computed(combined) as combined:
+            increments, unusable = separate(combined)
+            rejected.append(unusable, version)
+            table.upsert(table.plus(increments), version)
+
+    return Feed([start_batches(trips.check_reports(reports), table, store, pace)], table, rejected)
 
 
 def stream_matrix_sum(
@@ -97,20 +103,22 @@ def stream_top_movies(
 ) -> Feed:
     """Keep a leaderboard of a genre's k best-rated movies while Parquet files of ratings arrive.
 
-    Totals are stored for all movies, so one that has dropped off can return.
+    Totals are stored for all movies of the genre, so one that has dropped off can return.
     """
     totals = KeyedTable(spark, f"{output}/_totals", RATING_TOTALS_SCHEMA, "movie_id")
     schema = "place int, movie_id bigint, title string, n bigint, avg_rating double"
     board = VersionedTable(spark, output, schema)
     catalogue = spark.read.parquet(movies)
-    candidates = filter_contains(catalogue, "genres", genre).select("movie_id", "title")
+    candidates = materialize(filter_contains(catalogue, "genres", genre)["movie_id", "title"])
 
     def publish(version: int) -> None:
         rated = join_totals(candidates, totals.read(), "movie_id", "rating")
         board.replace(leaderboard(rated, "movie_id", k), version)
 
     def store(changed: DataFrame, version: int) -> None:
-        store_once(totals, totals.upsert, changed, version)
+        # Spark saves a batch's state only if all its rows are read, which a join need not do.
+        with computed(changed) as changed:
+            totals.upsert(changed.join(candidates, "movie_id", "left_semi"), version)
         publish(version)
 
     publish(0)

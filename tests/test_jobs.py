@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -180,8 +181,10 @@ def test_a_strict_run_on_clean_input_sets_nothing_aside(spark, tmp_path):
         (films.load_films, FILMS),
         (trips.load_trips, TRIPS),
         (videos.load_videos, VIDEOS),
+        (matrices.load_matrices, SQUARES),
+        (points.load_points, POINTS),
     ],
-    ids=["employees", "relations", "films", "trips", "videos"],
+    ids=["employees", "relations", "films", "trips", "videos", "matrices", "points"],
 )
 def test_after_a_rerun_every_line_is_loaded_or_rejected_once(spark, tmp_path, caplog, job, files):
     source, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
@@ -266,6 +269,68 @@ def test_kmeans_resumes_without_redoing_finished_iterations(spark, tmp_path):
         points.cluster_points_resumably(spark, source, str(output))
 
 
+def test_kmeans_does_not_resume_on_as_many_other_points(spark, tmp_path):
+    source, output = write_files(tmp_path / "a", POINTS), str(tmp_path / "out")
+    points.cluster_points_resumably(spark, source, output, iterations=1)
+    others = write_files(tmp_path / "b", {"xy": ["1 1"] * 6})
+    with pytest.raises(ValueError, match="6 other points"):
+        points.cluster_points_resumably(spark, others, output)
+
+
+@pytest.mark.parametrize(
+    ("job", "line", "stored_rows"),
+    [
+        (employees.high_earners, lambda n: f"{n}|D|{3_500_000 + 4 - n}|x", 5),
+        (employees.top_earners, lambda n: f"{n}|D|{n}|x", 3),
+        (partial(films.top_movies, k=1), lambda n: f"{n}::{n % 3}::5::9", 3),
+        (partial(videos.top_categories, k=1), lambda n: f"{n}|u|1|C{n % 4}|1|1|4.5", 4),
+        (trips.weekday_trips, lambda n: f"B,1/{1 + n % 28}/2015,1,{n}", 7),
+        (matrices.add_matrices, lambda n: f"0 {n % 5} {n}", 5),
+        (matrices.multiply_matrices, lambda n: f"0 {n % 5} {n}", 5),
+    ],
+    ids=["filter", "top k", "top movies", "top groups", "totals", "matrix sum", "matrix product"],
+)
+def test_only_reduced_rows_and_bad_lines_are_stored(spark, tmp_path, job, line, stored_rows):
+    bad = ["x|D|x|x::b::c::d,e,f,g"] * 2
+    source = write_files(tmp_path / "in", {"matrix_a": [*map(line, range(1000)), *bad]})
+    before = scratch_files(spark)
+    job(spark, source, str(tmp_path / "out"))
+    stored = sum(pq.read_metadata(path).num_rows for path in scratch_files(spark) - before)
+    assert stored == stored_rows + len(bad)
+    assert read_rejected(spark, str(tmp_path / "out")).count() == len(bad)
+
+
+def test_a_loader_writes_nothing_but_its_output(spark, tmp_path):
+    before = scratch_files(spark)
+    films.load_films(spark, write_files(tmp_path / "in", FILMS), str(tmp_path / "out"))
+    assert scratch_files(spark) == before
+
+
+def scratch_files(spark) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rows/*.parquet"))
+
+
+def test_two_new_outputs_may_not_overlap(spark, awkward_dir, tmp_path):
+    table, output = table_path(awkward_dir, "employees"), tmp_path / "out"
+    with pytest.raises(ValueError, match="overlaps"):
+        employees.export_employees(spark, table, str(output), str(output))
+    assert not output.exists()
+
+
+@pytest.mark.parametrize(
+    ("job", "line", "row"),
+    [
+        (films.genre_counts, "1::T::\ufeffDrama", ("\ufeffDrama", 1)),
+        (employees.high_earners, "\ufeff7|D|3500000|x", ("\ufeff7", 3_500_000)),
+        (trips.weekday_trips, "\ufeffB,1/1/2015,1,2", ("\ufeffB", "THR", 2, 1)),
+        (words.word_counts, "\ufeffword", ("\ufeffword", 1)),
+    ],
+)
+def test_a_key_keeps_its_byte_order_mark(spark, tmp_path, job, line, row):
+    source = write_files(tmp_path / "in", {"f": ["", line]})
+    assert row in rows_of(job(spark, source, str(tmp_path / "out")))
+
+
 def test_sorted_outputs_are_in_order_across_files(spark, strained, awkward_dir, tmp_path):
     sorting.order_cells(
         spark, table_path(awkward_dir, "matrix_cells"), "a", str(tmp_path / "cells")

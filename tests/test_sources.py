@@ -1,5 +1,6 @@
 """Readers, writers and versioned tables. Bad lines and odd names are made up for the tests."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -7,21 +8,23 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallymill import storage
 from tallymill.sources.archive import restore_files, restore_lines
 from tallymill.sources.bitmaps import read_bitmaps
 from tallymill.sources.files import read_files
 from tallymill.sources.outputs import read_key_value, read_tuples, write_key_value, write_tuples
 from tallymill.sources.records import read_delimited, read_tokens
-from tallymill.sources.text import file_sizes, read_lines, route_by_filename
+from tallymill.sources.text import file_stamps, read_lines, read_lines_since, route_by_filename
 from tallymill.sources.versioned import KeyedTable, VersionedTable
-from tests.helpers import assert_same_rows, frame, write_files, written_lines
+from tests.helpers import assert_same_rows, frame, plan_of, settings, write_files, written_lines
 
 
 def test_lines_come_with_their_real_file_names(spark, tmp_path):
     files = {"a b+%41é.txt": ["1", ""], "plain": ["2"], "_SUCCESS": ["x"], ".hidden": ["y"]}
     lines = read_lines(spark, write_files(tmp_path, files))
     assert_same_rows(lines, [("a b+%41é.txt", "1"), ("a b+%41é.txt", ""), ("plain", "2")])
-    assert_same_rows(file_sizes(spark, str(tmp_path)), [("a b+%41é.txt", 3), ("plain", 2)])
+    sizes = file_stamps(spark, str(tmp_path)).drop("modified")
+    assert_same_rows(sizes, [("a b+%41é.txt", 3), ("plain", 2)])
 
 
 @pytest.mark.parametrize("names", [["007", "7"], ["2024-01-02"], ["a:b=c%2F*", "é +"]])
@@ -30,7 +33,8 @@ def test_restored_lines_read_back_under_their_names(spark, tmp_path, names):
     restore_lines(frame(spark, rows, "file_name string, line string"), str(tmp_path / "in"))
     lines = read_lines(spark, str(tmp_path / "in"))
     assert_same_rows(lines, rows)
-    assert_same_rows(file_sizes(spark, str(tmp_path / "in")), [(name, 12) for name in names])
+    sizes = file_stamps(spark, str(tmp_path / "in")).drop("modified")
+    assert_same_rows(sizes, [(name, 12) for name in names])
 
 
 def test_a_restored_line_keeps_its_byte_order_mark(spark, tmp_path):
@@ -137,3 +141,43 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
         for part in Path(folder).glob("part-*"):
             part.unlink()
     assert_same_rows(table.read(), expected.values())
+
+
+def test_older_files_are_not_opened(spark, tmp_path):
+    folder = write_files(tmp_path, {"old.gz": ["not gzip"], "new": ["1"]})
+    os.utime(tmp_path / "old.gz", (1000, 1000))
+    assert_same_rows(read_lines_since(spark, folder, 2000 * 10**6), [("new", "1")])
+
+
+def test_a_folder_is_scanned_once_by_tasks_that_grow_with_it(spark, tmp_path):
+    files = {f"{n}.txt": ["x"] * (n % 100) for n in range(300)}
+    rows = read_files(spark, write_files(tmp_path, files | {"_SUCCESS": []}))
+    assert_same_rows(rows, [(name, "x\n" * len(lines)) for name, lines in files.items()])
+    assert plan_of(rows).count("FileScan") == 1 and "Join" not in plan_of(rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        assert read_files(spark, str(tmp_path)).rdd.getNumPartitions() == 151
+
+
+def test_a_key_that_starts_with_a_byte_order_mark_reads_back(spark, tmp_path):
+    rows = [(f"\ufeffkey{n}", n) for n in range(6)]
+    write_key_value(frame(spark, rows, "k string, v int").repartition(3), str(tmp_path), "k", "v")
+    assert_same_rows(read_key_value(spark, str(tmp_path), "k string", "v int"), rows)
+
+
+def test_a_long_history_is_read_through_few_folders_and_no_listing(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for version in range(200):
+        table.append(spark.range(version, version + 1, numPartitions=1), version)
+        monkeypatch.setattr(storage, "matching", None)
+    assert_same_rows(table.read(), zip(range(200)))
+    assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) <= 16
+    assert spark.read.parquet(f"{tmp_path}/v*").count() < 4 * 200
+
+
+@pytest.mark.parametrize("pointer", ["", "v0000000006-chan"])
+def test_a_table_survives_a_pointer_that_was_cut_short(spark, tmp_path, pointer):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", compact_every=2)
+    for version in range(6):
+        table.append(spark.range(version, version + 1, numPartitions=1), version)
+        storage.write_note(spark, f"{tmp_path}/_live", pointer)
+    assert_same_rows(table.read(), zip(range(6)))

@@ -1,5 +1,6 @@
 """Streams give the same table however their input is batched, and wherever they are stopped."""
 
+import shutil
 import time
 from collections.abc import Callable
 from functools import partial
@@ -11,6 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymill import storage
+from tallymill.jobs.films import RATING_TOTALS_SCHEMA
 from tallymill.jobs.points import grid_centres
 from tallymill.queries import (
     employees_sql,
@@ -21,8 +24,8 @@ from tallymill.queries import (
     trips_sql,
 )
 from tallymill.queries.digits import stream_digit_classify
-from tallymill.sources.tables import table_path
-from tallymill.sources.versioned import VersionedTable
+from tallymill.sources.tables import table_path, table_pattern
+from tallymill.sources.versioned import KeyedTable, VersionedTable
 from tallymill.streaming import records, totals
 from tallymill.streaming.centres import stream_centres
 from tallymill.streaming.feed import Feed, Pace
@@ -158,3 +161,45 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_alone(spark,
         feed.stop()
     assert_same_rows(feed.table.read(), [("a", 3), ("b", 1), ("c", 1)])
     assert spark.conf.getAll == before
+
+
+def test_a_table_and_a_checkpoint_must_belong_together(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"staff": ["1|D|4000000|x"]})
+    records.stream_high_earners(spark, source, str(tmp_path / "out")).wait()
+
+    def copy(name: str, *left_out: str) -> str:
+        shutil.copytree(tmp_path / "out", tmp_path / name, ignore=shutil.ignore_patterns(*left_out))
+        return str(tmp_path / name)
+
+    with pytest.raises(ValueError, match="is missing"):
+        records.stream_high_earners(spark, source, copy("table", "_checkpoint"))
+    with pytest.raises(ValueError, match="the table lacks"):
+        records.stream_high_earners(spark, source, copy("checkpoint", "v0*"))
+    foreign = copy("foreign")
+    storage.write_note(spark, f"{foreign}/_checkpoint/metadata", '{"id":"another"}')
+    with pytest.raises(ValueError, match="another stream"):
+        records.stream_high_earners(spark, source, foreign)
+
+
+def test_the_leaderboard_stores_only_its_candidates_totals(spark, awkward_dir, tmp_path):
+    source, movies = table_pattern(awkward_dir, "ratings"), table_path(awkward_dir, "movies")
+    totals.stream_top_movies(spark, source, movies, str(tmp_path)).wait()
+    stored = KeyedTable(spark, f"{tmp_path}/_totals", RATING_TOTALS_SCHEMA, "movie_id").read()
+    rated_candidates = """
+        SELECT DISTINCT movie_id FROM movies JOIN ratings USING (movie_id)
+        WHERE contains(genres, 'Fantasy') AND rating IS NOT NULL
+    """
+    assert_same_rows(stored.select("movie_id"), run_sql(rated_candidates, awkward_dir))
+
+
+def test_empty_files_count_once_without_rereading_predictions(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    train, output = table_path(awkward_dir, "train_bitmaps"), str(tmp_path / "out")
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "read", lambda table: None)
+        for name in ("first", "second"):
+            source = write_files(tmp_path / "in", {name: []})
+            feed = records.stream_digit_predictions(spark, source, train, output)
+            feed.wait()
+    assert_same_rows(feed.table.read(), [("first", None), ("second", None)])
