@@ -5,8 +5,10 @@ A self-join on the group would shuffle a row for every pair of its items. Instea
 * An item receives the item lists of its groups, counts them inside one task, and passes on only
   its k best partners. Long lists travel in pieces.
 * An item that would receive too much for that is counted by a distributed aggregate.
-* The very broadest groups, such as a bot that rated the whole catalogue, send no lists at all.
-  Each item notes in a bit mask which of them it is in, and two masks tell how many are shared.
+* The broadest groups, such as bots that rated the whole catalogue, become bits in a mask that each
+  item carries, and two masks tell how many of them are shared. Items with equal masks form a class,
+  and only a few leaders of each class are ever compared. How many groups get a bit follows from
+  the measured work. Broad groups that have little in common gain nothing by it, and keep lists.
 """
 
 import math
@@ -15,23 +17,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.arguments import require_positive
 from tallymill.operators.blocks import first_of_each
+from tallymill.operators.ordering import number_rows
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.plans.scratch import materialize
 from tallymill.plans.settings import HOT_KEY_ROWS
-from tallymill.plans.shaping import small_table, task_slots
+from tallymill.plans.shaping import task_slots
 from tallymill.plans.skew import many_to_many_join, many_to_one_join
 
-# The number of bits in a mask. Items then fall into at most 4,096 classes.
-_MOST_BROAD_GROUPS = 12
-
-# A group is worth a bit if its list would have more pieces than this.
+# A group may be worth a bit if its list would have more pieces than this.
 _BROAD_PIECES = 4
 
+_WORD_BITS = 64
+
 
 def top_partners(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
     """Rows of the integer ``item``, ``place``, ``partner`` and their number of ``shared`` groups.
@@ -40,97 +42,157 @@ def top_partners(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
     partner, and items that share no group are not partners.
     """
     require_positive(k=k)
-    budget = HOT_KEY_ROWS.get(df.sparkSession)
-    piece = math.isqrt(budget)
     links = df.select(F.col(group).alias("group"), F.col(item).cast("long").alias("item")).dropna()
-
-    # Sizes only decide which way a group takes, so rough ones will do.
-    sizes = links.groupBy("group").agg(F.approx_count_distinct("item", 0.2).alias("size"))
-    long_groups = materialize(sizes.where(F.col("size") > piece))
-    broadest = long_groups.where(F.col("size") > _BROAD_PIECES * piece).orderBy(F.desc("size"))
-    broad = [row.group for row in broadest.take(_MOST_BROAD_GROUPS)]
-
-    if broad:
-        masks = materialize(_masks(links, broad))
-        others = links.where(~F.col("group").isin(broad))
-        masked = many_to_one_join(others, masks, "item", "left").fillna({"mask": 0})
+    long_groups = _long_groups(links)
+    broad, width = _broad_groups(links, long_groups, k)
+    if width:
+        tagged = many_to_one_join(links, broad, "group", "left")
+        in_broad, others = tagged.where(F.isnotnull("bit")), tagged.where(F.isnull("bit"))
+        masks = materialize(_masks(in_broad, width))
+        masked = many_to_one_join(others.drop("bit"), masks, "item", "left")
         counts = (
-            _count_partners(_lists(masked, long_groups, piece), budget, k)
-            .unionByName(_partners_by_mask(masks, k))
+            _count_partners(masked, long_groups, k, width)
+            .unionByName(_partners_by_mask(in_broad, masks, k))
             .groupBy("item", "partner")
             .agg(F.max("shared").alias("shared"))
         )
     else:
-        unmasked = links.withColumn("mask", F.lit(0))
-        counts = _count_partners(_lists(unmasked, long_groups, piece), budget, k)
+        counts = _count_partners(links, long_groups, k)
     best = top_k_per_group(counts, "item", [F.desc("shared"), "partner"], k)
     return best.withColumnRenamed("item", item)
 
 
-def _masks(links: DataFrame, broad: list) -> DataFrame:
-    """For each item of a broad group, a ``mask`` with one bit for each such group that it is in."""
-    bits = [F.when(F.col("group") == group, 1 << place) for place, group in enumerate(broad)]
-    in_broad = links.where(F.col("group").isin(broad))
-    return in_broad.groupBy("item").agg(F.bit_or(F.coalesce(*bits)).alias("mask"))
+def _piece_size(links: DataFrame) -> int:
+    """How long a list may be for all its pairs to fit into one task."""
+    return math.isqrt(HOT_KEY_ROWS.get(links.sparkSession))
+
+
+def _sizes(links: DataFrame) -> DataFrame:
+    """Sizes only decide which way a group takes, so rough ones will do."""
+    return links.groupBy("group").agg(F.approx_count_distinct("item", 0.2).alias("size"))
+
+
+def _long_groups(links: DataFrame) -> DataFrame:
+    return materialize(_sizes(links).where(F.col("size") > _piece_size(links)))
 
 
-def _partners_by_mask(masks: DataFrame, k: int) -> DataFrame:
+def _broad_groups(links: DataFrame, long_groups: DataFrame, k: int) -> tuple[DataFrame | None, int]:
+    """The groups that get a ``bit``, and the number of 64-bit words in a mask.
+
+    The work is estimated for giving bits to none, and to the largest 1, 2, 4, 8... of them.
+    """
+    eligible = long_groups.where(F.col("size") > _BROAD_PIECES * _piece_size(links))
+    if eligible.isEmpty():
+        return None, 0
+    ranked = number_rows(eligible, [F.desc("size"), "group"], "rank")
+    ranked = materialize(ranked.withColumn("tier", F.ceil(F.log2("rank"))))
+    squares = F.sum(F.col("size").cast("double") ** 2)
+    tiers = ranked.groupBy("tier").agg(F.max("rank"), squares).orderBy("tier").collect()
+
+    # Two items are in one class if the hashes of their groups give the same sum.
+    members = many_to_one_join(links, ranked, "group").select("item", "rank", "tier").distinct()
+    hashes = {f"up_to_{t}": F.when(F.col("tier") <= t, F.xxhash64("rank")) for t, _, _ in tiers}
+    by_item = members.groupBy("item").agg(*(F.bit_xor(h).alias(name) for name, h in hashes.items()))
+    classes = by_item.agg(*map(F.approx_count_distinct, by_item.columns[1:])).first()
+    all_pairs = _sizes(links).agg(squares).first()[0]
+
+    choices, masked_pairs = [(all_pairs, 0, 0)], 0
+    for (_, groups, pairs), n_classes in zip(tiers, classes, strict=True):
+        width, masked_pairs = math.ceil(groups / _WORD_BITS), masked_pairs + pairs
+        among_leaders = min(masked_pairs, groups * ((k + 1) * n_classes) ** 2)
+        choices.append((among_leaders + (1 + width) * (all_pairs - masked_pairs), groups, width))
+    _, groups, width = min(choices)
+    chosen = ranked.where(F.col("rank") <= groups)
+    return chosen.select("group", (F.col("rank") - 1).cast("int").alias("bit")), width
+
+
+def _masks(in_broad: DataFrame, width: int) -> DataFrame:
+    """For each item of a broad group, a ``mask`` with the bits of those that it is in."""
+    word = F.floor(F.col("bit") / _WORD_BITS).cast("int").alias("word")
+    bits = F.bit_or(F.expr(f"shiftleft(1L, bit % {_WORD_BITS})")).alias("bits")
+    by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words")
+    items = in_broad.groupBy("item", word).agg(bits).groupBy("item").agg(by_word)
+    positions = F.sequence(F.lit(0), F.lit(width - 1))
+    mask = F.transform(positions, lambda at: F.coalesce(F.col("words")[at], F.lit(0)))
+    return items.select("item", mask.alias("mask"))
+
+
+def _partners_by_mask(in_broad: DataFrame, masks: DataFrame, k: int) -> DataFrame:
     """Each item's best partners if only the broad groups counted.
 
     Any other partner met only in broad groups ranks below these. Within a class of equal masks the
-    k + 1 smallest ids beat the rest, so those few leaders are all that need comparing.
+    k + 1 smallest ids beat the rest, so those few leaders are all that need comparing. A class then
+    shares its first leader, and that leader's partners.
     """
-    leaders = top_k_per_group(masks, "mask", ["item"], k + 1).toArrow().sort_by("item")
-    leader_masks, leader_ids = leaders["mask"].to_numpy(), leaders["item"].to_numpy()
-    best = {"mask": [], "partner": [], "shared": []}
-    for mask in np.unique(leader_masks):
-        shared = np.bitwise_count(leader_masks & mask).astype(np.int8)
-        top = np.argsort(-shared, kind="stable")[: min(k + 1, np.count_nonzero(shared))]
-        best["mask"] += [int(mask)] * len(top)
-        best["partner"] += leader_ids[top].tolist()
-        best["shared"] += shared[top].tolist()
-    by_class = small_table(masks.sparkSession, best, "mask int, partner long, shared long")
-    paired = masks.join(F.broadcast(by_class), "mask").drop("mask")
+    leaders = materialize(top_k_per_group(masks, "mask", ["item"], k + 1))
+    firsts = leaders.where(F.col("place") == 1).select("item", "mask")
+    led = many_to_one_join(in_broad.select("group", "item"), leaders.select("item"), "item")
+    led = materialize(led.distinct())
+    counts = _count_partners(led, _long_groups(led), k)
+    best = top_k_per_group(counts, "item", [F.desc("shared"), "partner"], k)
+    own = firsts.select("mask", F.col("item").alias("partner"), _shared_bits("mask", "mask"))
+    by_class = best.join(firsts, "item").select("mask", "partner", "shared").union(own)
+    paired = many_to_one_join(masks, materialize(by_class), "mask").drop("mask")
     return paired.where(F.col("item") != F.col("partner"))
 
 
-def _lists(links: DataFrame, long_groups: DataFrame, piece: int) -> DataFrame:
-    """Each group's distinct items as ``partners``, with their ``masks``, about ``piece`` to a row.
+def _count_partners(links: DataFrame, long_groups: DataFrame, k: int, width: int = 0) -> DataFrame:
+    """Exact counts that include each item's k best among the partners in its groups.
+
+    With a ``width``, links have a ``mask`` of so many words or null, whose shared bits count too.
+    """
+    budget = HOT_KEY_ROWS.get(links.sparkSession)
+    lists = _lists(links, long_groups, width)
+    whole, pieces = lists.where(F.isnull("size")), lists.where(F.isnotnull("size"))
+    visitors = _each_member(pieces, "item", width).select("group", "item", "item_mask")
+    across_pieces = many_to_many_join(pieces, visitors, "group")
+    visits = _each_member(whole, "item", width).unionByName(across_pieces).drop("group", "size")
+
+    entries = F.coalesce("size", F.size("partners")).alias("entries")
+    received = lists.select(F.explode("partners").alias("item"), entries)
+    volumes = received.groupBy("item").agg(F.sum("entries").alias("volume"))
+    hot_items = materialize(volumes.where(F.col("volume") > budget))
+    visits = many_to_one_join(visits, hot_items, "item", "left")
+    counts = _count_in_tasks(visits.where(F.isnull("volume")).drop("volume"), k)
+    return counts.unionByName(_count_by_aggregate(visits.where(F.isnotnull("volume")), width))
+
+
+def _lists(links: DataFrame, long_groups: DataFrame, width: int) -> DataFrame:
+    """Each group's distinct items as ``partners``, with their ``masks`` end to end.
 
     A long group has several rows, each with the ``size`` of the whole. For others that is null.
     """
-    part = F.pmod(F.hash("item"), F.ceil(F.col("size") / piece))
+    part = F.pmod(F.hash("item"), F.ceil(F.col("size") / _piece_size(links)))
+    no_bits = F.array_repeat(F.lit(0).cast("long"), width)
+    member = F.struct("item", F.coalesce("mask", no_bits).alias("mask")) if width else "item"
+    columns = ("members.item", F.flatten("members.mask")) if width else ("members", no_bits)
     lists = (
         many_to_one_join(links, long_groups, "group", "left")
         .groupBy("group", "size", part)
-        .agg(F.collect_set(F.struct("item", "mask")).alias("members"))
-        .selectExpr("group", "size", "members.item AS partners", "members.mask AS masks")
+        .agg(F.collect_set(member).alias("members"))
+        .select("group", "size", *columns)
     )
-    return materialize(lists)
-
+    return materialize(lists.toDF("group", "size", "partners", "masks"))
 
-def _count_partners(lists: DataFrame, budget: int, k: int) -> DataFrame:
-    """Exact counts that include each item's k best among the partners on its lists."""
-    member = F.inline(F.arrays_zip("partners", "masks")).alias("item", "mask")
-    whole, pieces = lists.where(F.isnull("size")), lists.where(F.isnotnull("size"))
-    across_pieces = many_to_many_join(pieces, pieces.select("group", member), "group")
-    visits = whole.select("*", member).unionByName(across_pieces).drop("group", "size")
 
-    received = lists.select(member, F.coalesce("size", F.size("partners")).alias("entries"))
-    volumes = received.groupBy("item").agg(F.sum("entries").alias("volume"))
-    hot_items = materialize(volumes.where(F.col("volume") > budget))
-    visits = many_to_one_join(visits, hot_items, "item", "left")
-    counts = _count_in_tasks(visits.where(F.isnull("volume")).drop("volume"), k)
-    return counts.unionByName(_count_by_aggregate(visits.where(F.isnotnull("volume"))))
+def _each_member(lists: DataFrame, name: str, width: int) -> DataFrame:
+    """Each list once for each of its items, which is added as ``name`` and ``<name>_mask``."""
+    members = lists.select("*", F.posexplode("partners").alias("_at", name))
+    mask = F.slice("masks", F.col("_at") * width + 1, width)
+    return members.withColumn(f"{name}_mask", mask).drop("_at")
 
 
-def _count_by_aggregate(visits: DataFrame) -> DataFrame:
-    partner = F.inline(F.arrays_zip("partners", "masks")).alias("partner", "partner_mask")
-    met = visits.select("item", "mask", partner).where(F.col("item") != F.col("partner"))
-    in_broad_groups = F.max(F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask"))))
+def _count_by_aggregate(visits: DataFrame, width: int) -> DataFrame:
+    met = _each_member(visits, "partner", width).where(F.col("item") != F.col("partner"))
+    in_broad_groups = F.max(_shared_bits("item_mask", "partner_mask")) if width else 0
     return met.groupBy("item", "partner").agg((F.count("*") + in_broad_groups).alias("shared"))
 
 
+def _shared_bits(mask: str, other: str) -> Column:
+    counts = F.zip_with(mask, other, lambda a, b: F.bit_count(a.bitwiseAND(b)))
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+
+
 def _count_in_tasks(visits: DataFrame, k: int) -> DataFrame:
     return (
         visits.repartition(task_slots(visits.sparkSession), "item")
@@ -155,14 +217,15 @@ def _count_batches(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
 
 def _best_partners(visits: pa.Table, k: int) -> pa.RecordBatch:
     """The k best partners of some items, given all the lists that those items received."""
-    lists, list_masks = visits["partners"].combine_chunks(), visits["masks"].combine_chunks()
-    items, item_masks, item_codes = _encode(visits["item"], visits["mask"])
-    partners, partner_masks, partner_codes = _encode(lists.flatten(), list_masks.flatten())
+    lists = visits["partners"].combine_chunks()
+    items, item_masks, item_codes = _encode(visits["item"], visits["item_mask"])
+    partners, partner_masks, partner_codes = _encode(lists.flatten(), visits["masks"])
 
     meetings = item_codes.repeat(lists.value_lengths().to_numpy()) * len(partners) + partner_codes
     pairs, shared = np.unique(meetings, return_counts=True)
     item, partner = np.divmod(pairs, len(partners))
-    shared += np.bitwise_count(item_masks[item] & partner_masks[partner])
+    for item_word, partner_word in zip(item_masks.T, partner_masks.T, strict=True):
+        shared += np.bitwise_count(item_word[item] & partner_word[partner])
 
     # Pairs are already in order of item and partner, so a stable sort settles the ties.
     order = np.argsort(item * (shared.max() + 1) - shared, kind="stable")
@@ -173,9 +236,10 @@ def _best_partners(visits: pa.Table, k: int) -> pa.RecordBatch:
     )
 
 
-def _encode(ids: pa.Array, masks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _encode(ids: pa.Array, masks: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids in order, the mask of each, and each entry's place among them."""
     distinct, codes = np.unique(ids.to_numpy(), return_inverse=True)
-    mask_of = np.empty(len(distinct), np.int32)
-    mask_of[codes] = masks.to_numpy()
+    words = masks.combine_chunks().flatten().to_numpy().view(np.uint64)
+    mask_of = np.empty((len(distinct), len(words) // len(codes)), np.uint64)
+    mask_of[codes] = words.reshape(len(codes), mask_of.shape[1])
     return distinct, mask_of, codes
