@@ -1,192 +1,78 @@
-"""Search for two large sides: vectors are grouped into cells, and a query visits only some.
-
-The exact search first looks in a query's own cell, and then skips every cell that the triangle
-inequality rules out (Lu, Shen, Chen and Ooi, "Efficient Processing of k Nearest Neighbor Joins
-using MapReduce", 2012). How many that is depends on how clustered the vectors are. The approximate
-search visits a fixed number of nearest cells instead.
-"""
+"""Vectors grouped into cells around centres, for searches in which both sides are large."""
 
 import math
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
-
-from tallymill.operators.blocks import (
-    DistanceEstimator,
-    as_matrix,
-    as_vectors,
-    nearest_rows,
-    row_chunks,
-)
+from pyspark.sql.types import StructType
+
 from tallymill.operators.clustering import (
     assign_clusters,
     collect_vectors,
     draw_rows,
     update_centres,
 )
-from tallymill.operators.neighbours.search import Search
 from tallymill.plans.scratch import materialize
 from tallymill.plans.settings import BLOCK_BYTES, BROADCAST_BYTES
 from tallymill.plans.shaping import Size, task_slots
-from tallymill.plans.skew import GRID, RIGHT_PART, key_counts, place_left, place_right
+from tallymill.plans.skew import GRID, key_counts, place_left, place_right
 
-_SMALLEST_CELL = 64
+SMALLEST_CELL = 64
 
-# The number of cells to visit is tuned on this many queries, whose true neighbours are looked up.
-_TUNING_QUERIES = 300
 
-
-def exact_candidates(search: Search, queries: DataFrame, train: DataFrame, size: Size) -> DataFrame:
-    """Candidates that include every query's true neighbours. ``size`` is that of ``train``.
-
-    Cells are large, half a block on average, since a query may have to be copied to all of them.
-    """
-    cells = Cells(search, train, size, math.ceil(2 * size.rows / _block_rows(train, size)))
-    return cells.candidates(cells.visits_within_reach(queries))
+def affordable_centres(train: DataFrame, features: str, size: Size) -> int:
+    """How many centres fit the broadcast budget."""
+    bytes_as_doubles = size.bytes * (8 if dict(train.dtypes)[features] == "string" else 1)
+    return max(1, BROADCAST_BYTES.get(train.sparkSession) * size.rows // bytes_as_doubles)
 
 
-def likely_candidates(
-    search: Search, queries: DataFrame, train: DataFrame, size: Size, recall: float
-) -> DataFrame:
-    """Candidates that include about the share ``recall`` of the true neighbours, or more."""
-    cells = Cells(search, train, size, math.isqrt(size.rows))
-    return cells.candidates(cells.visits_to_nearest(queries, cells.visits_needed(queries, recall)))
+def draw_centres(train: DataFrame, features: str, size: Size, wanted: int) -> np.ndarray:
+    """Up to ``wanted`` centres within the budget: drawn rows, moved to their cells' means."""
+    count = min(wanted, affordable_centres(train, features, size), size.rows // SMALLEST_CELL)
+    drawn = collect_vectors(draw_rows(train, max(count, 1), size.rows), features)
+    step = update_centres(train, features, drawn)
+    return step.centres[step.sizes > 0]
 
 
-class Cells:
-    """Training rows, each stored with the ``cell`` of its nearest centre.
+def with_cell(vectors: DataFrame, features: str, centres: np.ndarray) -> DataFrame:
+    """Add the ``cell`` of the nearest centre, and the ``distance`` to it."""
+    return assign_clusters(vectors, features, centres).withColumnRenamed("cluster", "cell")
 
-    There are never more centres than fit the broadcast budget. Beyond that, cells grow instead.
-    """
 
-    def __init__(self, search: Search, train: DataFrame, size: Size, wanted: int):
-        features = search.features
-        bytes_as_doubles = size.bytes * (8 if dict(train.dtypes)[features] == "string" else 1)
-        affordable = BROADCAST_BYTES.get(train.sparkSession) * size.rows // bytes_as_doubles
-        count = max(1, min(wanted, affordable, size.rows // _SMALLEST_CELL))
-        drawn = collect_vectors(draw_rows(train, count, size.rows), features)
-        step = update_centres(train, features, drawn)
-
-        self.search = search
-        self.block_rows = _block_rows(train, size)
-        self.centres = step.centres[step.sizes > 0]
-        self.stored = materialize(self._with_cell(train))
-        self.rows = self.stored.drop("distance")
-
-    def candidates(self, routed: DataFrame) -> DataFrame:
-        """The best candidates of each query from every cell in its ``cells``."""
-        visits = materialize(routed).withColumn("cell", F.explode("cells")).drop("cells")
-        schema = self.search.candidate_schema(visits.drop("cell"), self.rows.drop("cell"))
-        return self._meet(visits, self.search.match, schema)
-
-    def visits_within_reach(self, queries: DataFrame) -> DataFrame:
-        """Add the ``cells`` that may match or beat what one block of the query's own cell has."""
-        radii = np.zeros(len(self.centres))
-        for cell, radius in self.stored.groupBy("cell").max("distance").collect():
-            radii[cell] = radius
-        route = partial(_route, search=self.search, centres=self.centres, radii=radii)
-        schema = StructType([*queries.schema, StructField("cells", ArrayType(IntegerType()))])
-        return self._meet(self._with_cell(queries).drop("distance"), route, schema, one_block=True)
-
-    def visits_to_nearest(self, queries: DataFrame, count: int) -> DataFrame:
-        """Add the ``count`` nearest ``cells``."""
-        centres = self.centres
-
-        @F.arrow_udf("array<int>")
-        def nearest_cells(vectors: pa.Array) -> pa.Array:
-            cells, _ = nearest_rows(as_matrix(vectors), centres, count)
-            return as_vectors(cells.astype(np.int32))
-
-        return queries.withColumn("cells", nearest_cells(self.search.features))
-
-    def visits_needed(self, queries: DataFrame, recall: float) -> int:
-        """How many nearest cells hold that share of the true neighbours of a few drawn queries."""
-        search = self.search
-        drawn = draw_rows(queries, _TUNING_QUERIES, queries.count(), seed=-(2**31)).toArrow()
-        if not len(drawn):
-            return 1
-        probes = queries.sparkSession.createDataFrame(drawn)
-        truth = search.best(search.with_few_queries(probes, self.rows)).toArrow()
-
-        squared, _ = DistanceEstimator(self.centres).estimate(as_matrix(drawn[search.features]))
-        visit_number = 1 + squared.argsort(axis=1).argsort(axis=1)
-        probe = pc.index_in(truth[search.query_id], drawn[search.query_id]).to_numpy()
-        needed = visit_number[probe, truth["cell"].to_numpy()]
-        return int(np.quantile(needed, recall, method="higher"))
-
-    def _with_cell(self, vectors: DataFrame) -> DataFrame:
-        assigned = assign_clusters(vectors, self.search.features, self.centres)
-        return assigned.withColumnRenamed("cluster", "cell")
-
-    def _meet(
-        self,
-        visits: DataFrame,
-        work: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType,
-        one_block: bool = False,
-    ) -> DataFrame:
-        """Run ``work`` on each cell's visitors and rows, both cut into blocks of bounded size."""
-        spark, keys = visits.sparkSession, ["cell", *GRID]
-        grid = key_counts(visits, self.rows, "cell").select(
-            "cell",
-            F.greatest(F.ceil(F.col("left_rows") / self.block_rows), F.lit(1)).alias("left_ways"),
-            F.greatest(F.ceil(F.col("right_rows") / self.block_rows), F.lit(1)).alias("right_ways"),
-        )
-        grid = spark.createDataFrame(grid.toArrow())
-        sides = [place_left(visits, grid, "cell"), place_right(self.rows, grid, "cell")]
-        if one_block:
-            sides = [side.where(F.col(RIGHT_PART) == 0) for side in sides]
-
-        def meet(visitors: pa.Table, block: pa.Table) -> pa.Table:
-            return work(visitors.drop_columns(keys), block.drop_columns(keys))
-
-        left, right = (side.repartition(task_slots(spark), *keys).groupBy(*keys) for side in sides)
-        return left.cogroup(right).applyInArrow(meet, schema)
-
-
-def _block_rows(train: DataFrame, size: Size) -> int:
-    """Blocks are as large as a task may hold, or smaller if their pairs would leave tasks idle."""
+def block_rows(train: DataFrame, size: Size) -> int:
+    """Blocks are as large as a task may hold, or smaller if they would leave tasks idle."""
     spark = train.sparkSession
     within_memory = BLOCK_BYTES.get(spark) * size.rows // size.bytes
-    for_all_tasks = math.ceil(size.rows / math.sqrt(task_slots(spark)))
-    return max(1, min(within_memory, for_all_tasks))
-
-
-def _route(
-    visitors: pa.Table, block: pa.Table, search: Search, centres: np.ndarray, radii: np.ndarray
-) -> pa.Table:
-    """Give each visitor the ``cells`` within the distance of its k-th nearest row in the block."""
-    cells = []
-    if len(visitors):
-        queries = as_matrix(visitors[search.features])
-        reach = np.full((len(queries), 1), np.inf)
-        if len(block) >= search.k:
-            _, distances = nearest_rows(queries, as_matrix(block[search.features]), search.k)
-            reach = distances.max(axis=1, keepdims=True) + search.tie_width
-        for chunk in row_chunks(len(queries), max(centres.shape)):
-            cells += map(np.flatnonzero, _in_reach(queries[chunk], reach[chunk], centres, radii))
-    return visitors.append_column("cells", pa.array(map(list, cells), pa.list_(pa.int32())))
-
-
-def _in_reach(
-    queries: np.ndarray, reach: np.ndarray, centres: np.ndarray, radii: np.ndarray
-) -> np.ndarray:
-    """For each query and cell, whether the cell may have a row within the query's reach.
-
-    A cell lies inside the ball of its radius, and beyond the plane half-way between its centre
-    and the query's nearest one. Rounding errors count in favour of a visit.
+    return max(1, min(within_memory, math.ceil(size.rows / task_slots(spark))))
+
+
+def meet(
+    visits: DataFrame,
+    hosts: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    most_rows: int,
+    whole_hosts: bool = False,
+) -> DataFrame:
+    """Run ``work`` on each ``cell``'s visitors and hosts, cut into blocks of about ``most_rows``.
+
+    The grid that is broadcast has a row only for a cell that fills more than a block.
     """
-    estimator = DistanceEstimator(centres)
-    squared, error = estimator.estimate(queries)
-    beyond_ball = squared - 2 * error > (radii + reach) ** 2 * (1 + 1e-9)
-
-    from_home, home_error = estimator.estimate(centres[squared.argmin(axis=1)])
-    lead = squared - squared.min(axis=1, keepdims=True) - 4 * error
-    beyond_plane = lead > 2 * reach * np.sqrt(from_home + 2 * home_error) * (1 + 1e-9)
-    return ~(beyond_ball | beyond_plane)
+    keys = ["cell", *GRID]
+    left_ways, right_ways = (
+        F.ceil(F.greatest(rows, F.lit(1)) / most_rows) for rows in ("left_rows", "right_rows")
+    )
+    ways = {"left_ways": left_ways, "right_ways": F.lit(1) if whole_hosts else right_ways}
+    grid = key_counts(visits, hosts, "cell").withColumns(ways)
+    grid = materialize(grid.where(F.greatest(*ways) > 1))
+
+    def run(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        return work(visitors.drop_columns(keys), block.drop_columns(keys))
+
+    tasks = task_slots(visits.sparkSession)
+    sides = place_left(visits, grid, "cell"), place_right(hosts, grid, "cell")
+    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in sides)
+    return left.cogroup(right).applyInArrow(run, schema)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.arguments import require_positive
-from tallymill.operators.neighbours.cells import exact_candidates, likely_candidates
+from tallymill.operators.neighbours.approximate import likely_candidates
+from tallymill.operators.neighbours.exact import exact_candidates
 from tallymill.operators.neighbours.plane import plane_candidates
 from tallymill.operators.neighbours.search import Search
 from tallymill.operators.ranking import top_k_per_group
@@ -52,19 +53,28 @@ def nearest_others(df: DataFrame, key: str, k: int, features: str = "features")
 
     Gives the row's columns, ``place``, the neighbour's as ``neighbour_<name>``, and ``distance``.
     """
-    return _among_vectors(df, key, k, features, recall=None)
+    return _among_vectors(df, key, k, features)
 
 
 def approximate_nearest_others(
-    df: DataFrame, key: str, k: int, features: str = "features", recall: float = 0.95
+    df: DataFrame,
+    key: str,
+    k: int,
+    features: str = "features",
+    recall: float = 0.95,
+    confidence: float = 0.99,
 ) -> DataFrame:
     """Like ``nearest_others``, but finding only about the share ``recall`` of the true neighbours.
 
-    The effort is tuned to the data at hand. Reported distances are exact.
+    The effort is tuned on drawn rows whose true neighbours are looked up. They are as many as it
+    takes to keep the misses within 1.5 times ``1 - recall`` with the given ``confidence``: about
+    500 by default. A recall of 1 is the exact search. Reported distances are always exact.
     """
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
-    return _among_vectors(df, key, k, features, recall)
+    if not 0.5 < confidence < 1:
+        raise ValueError(f"confidence must be between 0.5 and 1, got {confidence}")
+    return _among_vectors(df, key, k, features, recall, confidence)
 
 
 def nearest_others_in_plane(
@@ -79,7 +89,7 @@ def nearest_others_in_plane(
 
 
 def _among_vectors(
-    df: DataFrame, key: str, k: int, features: str, recall: float | None
+    df: DataFrame, key: str, k: int, features: str, recall: float = 1, confidence: float = 1
 ) -> DataFrame:
     # Every row also finds itself, so one neighbour more is asked for and counted.
     search = Search(key, _OTHER + key, features, k + 1)
@@ -88,9 +98,10 @@ def _among_vectors(
         queries, size = points.where(~F.col("_in_heap")).drop("_in_heap"), measure(others)
         if size.rows <= search.k:
             return search.with_few_queries(queries, others)
-        if recall is None:
+        if recall == 1:
             return exact_candidates(search, queries, others, size)
-        return likely_candidates(search, queries, others, size, (1 + recall * k) / (1 + k))
+        with_itself = (1 + recall * k) / (1 + k)
+        return likely_candidates(search, queries, others, size, with_itself, confidence)
 
     return _self_join(df, key, [features], k, find)
 

@@ -62,7 +62,7 @@ class Search:
             best = None
             for batch in batches:
                 found = self.match(shared.value, pa.table(batch))
-                best = found if best is None else self._keep_best(pa.concat_tables([best, found]))
+                best = found if best is None else self.keep_best(pa.concat_tables([best, found]))
             if best is not None:
                 yield from best.to_batches()
 
@@ -83,7 +83,8 @@ class Search:
         order = ["score", self.train_id]
         return top_k_per_group(candidates, self.query_id, order, self.k).drop("score")
 
-    def _keep_best(self, candidates: pa.Table) -> pa.Table:
+    def keep_best(self, candidates: pa.Table) -> pa.Table:
+        """Each query's k best among the candidates that one task holds."""
         order = [(name, "ascending") for name in (self.query_id, "score", self.train_id)]
         ranked = candidates.sort_by(order)
         queries = ranked[self.query_id].combine_chunks().dictionary_encode().indices.to_numpy()
