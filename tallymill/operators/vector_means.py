@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from tallymill.arguments import Names, as_names
@@ -14,7 +15,7 @@ from tallymill.operators.blocks import as_matrix, as_vectors, group_sums
 def mean_vectors(df: DataFrame, keys: Names, features: str) -> DataFrame:
     """The size ``n`` and the mean vector of each group, however many groups there are.
 
-    Only one sum per group and batch is shuffled, and a group's sums are added as they stream in.
+    Each task shuffles one sum per group and position, so even a single group is added up by many.
     """
     keys = as_names(keys)
     columns = [*keys, "n", features]
@@ -30,15 +31,12 @@ def mean_vectors(df: DataFrame, keys: Names, features: str) -> DataFrame:
             partial = pa.table([*groups.select(keys).columns, sizes, as_vectors(sums)], columns)
             yield from partial.to_batches()
 
-    def merge(partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, total = 0, 0.0
-        for batch in partials:
-            key = batch.select(keys).slice(0, 1)
-            size += batch["n"].sum().as_py()
-            total += as_matrix(batch[features]).sum(axis=0, keepdims=True)
-        yield pa.record_batch([*key.columns, [size], as_vectors(total / size)], columns)
-
     schema = StructType(df.select(*keys).schema.fields)
     schema = schema.add("n", LongType()).add(features, ArrayType(DoubleType()))
     partials = df.select(*keys, features).mapInArrow(sum_batches, schema)
-    return partials.groupBy(*keys).applyInArrow(merge, schema)
+    entries = partials.select(*keys, "n", F.posexplode(features).alias("_position", "_sum"))
+    means = entries.groupBy(*keys, "_position").agg(
+        F.sum("n").alias("n"), (F.sum("_sum") / F.sum("n")).alias("_mean")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("_position", "_mean")))["_mean"]
+    return means.groupBy(*keys).agg(F.max("n").alias("n"), in_order.alias(features))

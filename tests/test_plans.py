@@ -1,5 +1,6 @@
 """The shape of the plans: what is pushed down, what shuffles, and how evenly hot keys spread."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import inner_join, lookup_join, merge_lookup_join
 from tallymill.operators.ordering import number_within_groups, secondary_sort
+from tallymill.operators.vector_means import mean_vectors
 from tallymill.plans import scratch
 from tallymill.plans.shaping import spread
 from tallymill.plans.skew import hot_keys
@@ -52,6 +54,20 @@ def test_a_key_that_is_hot_on_both_sides_is_spread(skewed):
     assert largest_share(inner_join(skewed, other, "key")) < 0.25
 
 
+def test_a_small_side_with_unique_keys_is_joined_without_a_shuffle(spark, skewed):
+    names = spark.range(100).select(F.col("id").alias("key"), F.lit("x").alias("name"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        for sides in ((skewed, names), (names, skewed)):
+            assert shuffles_in(inner_join(*sides, "key")) == 0
+
+
+def test_one_groups_vectors_are_summed_position_by_position(skewed):
+    vectors = skewed.select(F.lit(0).alias("label"), F.array_repeat("value", 64).alias("features"))
+    plan = plan_of(mean_vectors(vectors, "label", "features"))
+    assert re.search(r"hashpartitioning\(label#\d+, _position#\d+, 16\)", plan)
+    assert "FlatMapGroups" not in plan
+
+
 def test_a_hot_key_is_spread_when_sorting_and_numbering(skewed):
     assert largest_share(scratch.checkpoint(secondary_sort(skewed, "key", ["value"]))) < 0.15
     numbered = number_within_groups(skewed, "key", ["value"], "seq")
