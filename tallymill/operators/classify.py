@@ -4,12 +4,14 @@ Training rows have an integer ``label`` and a vector ``features``. Queries have
 ``label`` only where they are used for scoring. ``key`` names the unique id column of both.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import truncated_percent
 from tallymill.operators.aggregates import majority_vote
-from tallymill.operators.clustering import assign_clusters, seed_centres
+from tallymill.operators.clustering import assign_clusters, learn_centres
 from tallymill.operators.neighbours import knn_join, nearest_others
 from tallymill.operators.ranking import TIE_DECIMALS, top_k
 from tallymill.operators.vector_means import mean_vectors
@@ -17,6 +19,11 @@ from tallymill.plans.scratch import cached, materialize
 
 _ANY_SHAPE = -1
 
+# Shapes count as settled once a further pass over all rows would gain no more than this share.
+_SHAPE_GAIN = 0.02
+
+_log = logging.getLogger(__name__)
+
 
 def knn_classify(train: DataFrame, queries: DataFrame, key: str, k: int) -> DataFrame:
     """Replace each query's features by the label ``predicted`` by k neighbours, and its ``votes``.
@@ -33,21 +40,20 @@ def knn_error_sweep(train: DataFrame, test: DataFrame, key: str, max_k: int = 20
 
     Neighbours are searched once. The one in place p then votes in every ballot from k = p on.
     """
-    ballots = _ballots(train, test, key, max_k)
-    ballots = ballots.withColumn("k", F.explode(F.sequence("place", F.lit(max_k))))
-    voted = _vote(ballots, [key, "label", "k"])
-    scores = voted.groupBy("k").agg(
-        F.count_if(F.col("predicted") != F.col("label")).alias("errors"), F.count("*").alias("n")
-    )
-    return scores.withColumn("error_pct", truncated_percent("errors", "n"))
+    return _errors_by_k(_ballots(train, test, key, max_k), key, max_k)
+
+
+def leave_one_out_sweep(labelled: DataFrame, key: str, max_k: int = 20) -> DataFrame:
+    """``knn_error_sweep`` of each row by all the others. ``is_best`` marks the first best k."""
+    scores = _errors_by_k(_ballots_of_others(labelled, key, max_k), key, max_k)
+    ranked = top_k(scores, -F.col("errors"), max_k, ["k"])
+    return ranked.select(*scores.columns, (F.col("place") == 1).alias("is_best"))
 
 
 def knn_leave_one_out(labelled: DataFrame, key: str, k: int) -> DataFrame:
     """``knn_classify`` of each row by all the others. A row with no other gets null and 0 votes."""
-    rows = labelled.select(key, "label", "features")
-    ballots = nearest_others(rows, key, k).withColumnRenamed("neighbour_label", "predicted")
-    voted = rows.drop("features").join(_vote(ballots, [key]), key, "left")
-    return voted.fillna({"votes": 0})
+    votes = _vote(_ballots_of_others(labelled, key, k), [key])
+    return labelled.select(key, "label").join(votes, key, "left").fillna({"votes": 0})
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
@@ -72,10 +78,12 @@ def train_prototypes(
 
     The vectors are clustered into ``shapes`` regardless of label. Beside its overall mean, a label
     gets one mean for each shape in which it is common. Rare pairings, often wrong labels, get none.
-    Of these the model keeps the ``max_prototypes`` with most rows behind them.
+
+    The model has at most ``max_prototypes``. Overall means come first, and what room is left goes
+    to the shapes with most rows. If the labels alone are too many, a warning says how many go.
     """
     with cached(train.select("label", "features")) as train:
-        centres = seed_centres(train, "features", shapes)
+        centres = learn_centres(train, "features", shapes, min_gain=_SHAPE_GAIN)
         if not len(centres):
             return label_means(train)
         shaped = assign_clusters(train, "features", centres)
@@ -86,7 +94,9 @@ def train_prototypes(
     is_common = F.col("n") >= F.greatest(F.lit(min_support), F.col("largest") / 10)
     is_overall = F.col("shape") == _ANY_SHAPE
     useful = means.join(F.broadcast(largest), "shape").where(is_common | is_overall)
-    kept = top_k(useful, "n", max_prototypes, ["label", "shape"])
+    if (excess := means.where(is_overall).count() - max_prototypes) > 0:
+        _log.warning("the %d rarest labels do not fit into the model, and are left out", excess)
+    kept = top_k(useful, is_overall, max_prototypes, [-F.col("n"), "label", "shape"])
     return kept.select(F.col("place").alias("prototype"), "label", "n", "features")
 
 
@@ -109,6 +119,20 @@ def _ballots(train: DataFrame, queries: DataFrame, key: str, k: int) -> DataFram
     return knn_join(queries, voters, k, key, "voter")
 
 
+def _ballots_of_others(labelled: DataFrame, key: str, k: int) -> DataFrame:
+    others = nearest_others(labelled.select(key, "label", "features"), key, k)
+    return others.withColumnRenamed("neighbour_label", "predicted")
+
+
+def _errors_by_k(ballots: DataFrame, key: str, max_k: int) -> DataFrame:
+    ballots = ballots.withColumn("k", F.explode(F.sequence("place", F.lit(max_k))))
+    voted = _vote(ballots, [key, "label", "k"])
+    scores = voted.groupBy("k").agg(
+        F.count_if(F.col("predicted") != F.col("label")).alias("errors"), F.count("*").alias("n")
+    )
+    return scores.withColumn("error_pct", truncated_percent("errors", "n"))
+
+
 def _vote(ballots: DataFrame, keys: list[str]) -> DataFrame:
     voted = majority_vote(ballots, keys, "predicted", "place")
     return voted.select(*keys, "predicted", F.col("votes").cast("int"))

@@ -19,6 +19,7 @@ from tallymill.operators.clustering.seeding import (
     learn_centres,
     seed_centres,
 )
+from tallymill.operators.clustering.silhouette import silhouettes
 
 __all__ = [
     "Fit",
@@ -32,6 +33,7 @@ __all__ = [
     "kmeans_sweep",
     "learn_centres",
     "seed_centres",
+    "silhouettes",
     "to_float32",
     "update_centres",
 ]

@@ -14,11 +14,12 @@ from tallymill.functions.numbers import all_finite
 
 def assign(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> DataFrame:
     """Add ``cluster`` and ``distance``."""
-    is_point = all_finite(axes)
-    return _with_nearest(points, axes, [centres]).select(
-        *points.columns,
-        F.when(is_point, F.col("_cluster")).alias("cluster"),
-        F.when(is_point, F.sqrt("_squared")).alias("distance"),
+    is_point, is_far = all_finite(axes), F.col("_squared") == math.inf
+    afar = _nearest_from_afar(axes, centres)
+    found = {"cluster": F.col("_cluster"), "distance": F.sqrt("_squared")}
+    chosen = {name: F.when(is_far, afar[name]).otherwise(usual) for name, usual in found.items()}
+    return with_nearest(points, axes, [centres]).select(
+        *points.columns, *(F.when(is_point, value).alias(name) for name, value in chosen.items())
     )
 
 
@@ -28,7 +29,7 @@ def sum_clusters(
     """For each model, a row per cluster: its size, its cost, and the sum of each coordinate."""
     coordinate_sums = ", ".join(f"sum(double(`{axis}`))" for axis in axes)
     summary = (
-        _with_nearest(points, axes, models)
+        with_nearest(points, axes, models)
         .groupBy("_model", "_cluster")
         .agg(F.expr(f"array(count(*), sum(_squared), {coordinate_sums})"))
     )
@@ -39,7 +40,7 @@ def sum_clusters(
     return totals
 
 
-def _with_nearest(
+def with_nearest(
     points: DataFrame, axes: Sequence[str], models: Sequence[np.ndarray]
 ) -> DataFrame:
     """Each point once per ``_model``, with its nearest ``_cluster`` and the ``_squared`` distance.
@@ -62,6 +63,20 @@ def _with_nearest(
     )
 
 
+def _nearest_from_afar(axes: Sequence[str], centres: np.ndarray) -> Column:
+    """For a point p whose squares overflow: the centre c with the least |c|² - 2 p·c."""
+    scale = f"greatest({', '.join(f'abs(double(`{axis}`))' for axis in axes)}, 1D)"
+    terms = [f"c[{at}] * (c[{at}] / {scale} - 2 * (`{a}` / {scale}))" for at, a in enumerate(axes)]
+    distance = "0D"
+    for at, axis in enumerate(axes):
+        distance = f"hypot({distance}, `{axis}` - c[{at}])"
+    listed = f"from_json('{json.dumps(centres.tolist())}', 'array<array<double>>')"
+    # Rounding can swallow |c|² in the sum, so it also settles ties.
+    norm = " + ".join(f"c[{at}] * c[{at}]" for at in range(len(axes)))
+    rank = f"struct({' + '.join(terms)}, {norm}, -n, n AS cluster, {distance} AS distance)"
+    return F.expr(f"array_min(transform({listed}, (c, n) -> {rank}))")
+
+
 def _row_per_model(models: Sequence[np.ndarray], coordinates: list[str]) -> Column:
     """The centres as data rather than as constants, so that all iterations share compiled code.
 

@@ -62,5 +62,14 @@ def _sum_block(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _nearest(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Centres are searched in reverse, so that a tie goes to the highest cluster."""
-    rows, distances = nearest_rows(matrix, centres[::-1], 1)
-    return len(centres) - 1 - rows[:, 0], distances[:, 0]
+    centres = centres[::-1]
+    with np.errstate(over="ignore", invalid="ignore"):
+        rows, distances = (found[:, 0] for found in nearest_rows(matrix, centres, 1))
+    if (is_far := np.isinf(distances)).any():
+        # The squares have overflowed, so centres c are compared by |c|² - 2 p·c instead.
+        far = matrix[is_far]
+        scale = np.abs(far).max(axis=1, keepdims=True, initial=1)
+        norms = np.square(centres).sum(axis=1) / scale
+        rows[is_far] = np.lexsort((norms, norms - 2 * (far / scale) @ centres.T))[:, 0]
+        distances[is_far] = np.hypot.reduce(far - centres[rows[is_far]], axis=1, initial=0)
+    return len(centres) - 1 - rows, distances

@@ -57,7 +57,8 @@ def learn_centres(
     """k centres, or one per distinct point if there are fewer, none of them without points.
 
     Stops once a further iteration would lower the cost by at most the share ``min_gain``. A centre
-    that loses all its points is replaced by the point that is worst served.
+    that loses all its points is replaced by the point that is worst served. Centres that have not
+    settled after ``max_iterations`` are an error.
     """
     with cached(points.select(*as_names(features))) as points:
         centres = seed_centres(points, features, k, seed)
@@ -70,9 +71,9 @@ def learn_centres(
                 centres = np.vstack([centres, _farthest_point(points, features, centres)])
             step = update_centres(points, features, centres)
             if step.sizes.all() and step.gain <= min_gain * step.costs.sum():
-                break
+                return centres
             centres = step.centres[step.sizes > 0]
-    return centres
+    raise RuntimeError(f"the centres have not settled after {max_iterations} iterations")
 
 
 def _farthest_point(points: DataFrame, features: Features, centres: np.ndarray) -> np.ndarray:

@@ -6,9 +6,13 @@ import pytest
 
 from tallymill.operators import classify, neighbours
 from tallymill.operators.blocks import as_matrix, nearest_rows
+from tallymill.operators.neighbours.approximate import CellIndex, tuning_queries
+from tallymill.operators.neighbours.exact import StoredCells, exact_candidates
+from tallymill.operators.neighbours.search import Search
+from tallymill.plans.shaping import measure
 from tallymill.queries import digits, digits_sql
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, rows_of, run_sql, settings
+from tests.helpers import assert_same_rows, frame, plan_of, rows_of, run_sql, settings, shuffles_in
 
 _rng = np.random.default_rng(0)
 
@@ -164,3 +168,50 @@ def test_every_arriving_file_gets_a_prediction_or_a_null(spark, data_dir):
     for name, row in zip(names, brute_force.squared_distances(arriving, train)):
         expected[name] = brute_force.vote(labels[np.argsort(row, kind="stable")[:3]])
     assert_same_rows(digits.stream_digit_classify(spark, data_dir), expected.items())
+
+
+def test_the_exact_search_shuffles_each_query_once(spark, rng):
+    vectors = rng.normal(size=(500, 20)).tolist()
+    train = frame(spark, enumerate(vectors), "t int, features array<double>")
+    queries = train.withColumnRenamed("t", "q")
+    found = exact_candidates(Search("q", "t", "features", 3), queries, train, measure(train))
+    assert shuffles_in(found) == 1 and "Generate" not in plan_of(found)
+    assert found.count() == 3 * len(vectors)
+
+
+def test_the_exact_search_skips_most_cells_of_clustered_vectors(spark, rng):
+    centres = 50 * rng.normal(size=(30, 4))
+    data = centres.repeat(40, axis=0) + rng.normal(size=(1200, 4))
+    train = frame(spark, enumerate(data.tolist()), "t int, features array<double>")
+    stored, visited = StoredCells(train, "features", centres, 25), []
+    stored.read = lambda cell, read=stored.read: visited.append(cell) or read(cell)
+    queries = pa.table({"q": range(40), "features": data[:40].tolist()})
+    found = stored.search(Search("q", "t", "features", 3), queries, home=0)
+    nearest = brute_force.squared_distances(data[:40], data).argsort(axis=1)[:, :3]
+    assert found["t"].to_pylist() == nearest.ravel().tolist() and len(visited) <= 3
+
+
+def test_cells_stay_small_when_few_centres_can_be_broadcast(spark, rng):
+    data = rng.normal(size=(6400, 4))
+    table = frame(spark, enumerate(data.tolist()), "id int, features array<double>")
+    with settings(spark, {"spark.tallymill.broadcastBytes": "200"}):
+        index = CellIndex(Search("query", "id", "features", 3), table, measure(table))
+        found = rows_of(neighbours.approximate_nearest_others(table, "id", 3))
+    assert index.rows.select("region").distinct().count() == 4
+    assert max(row["count"] for row in index.rows.groupBy("cell").count().collect()) < 4 * 80
+    third = np.partition(brute_force.squared_distances(data, data), 3, axis=1)[:, 3] ** 0.5
+    assert sum(distance <= third[own] + 1e-9 for own, _, _, distance in found) >= 0.92 * 3 * 6400
+
+
+def test_a_higher_aim_is_tuned_on_more_queries():
+    aims = [(0.9, 0.95), (0.9, 0.99), (0.99, 0.99)]
+    assert [tuning_queries(*aim) for aim in aims] == [98, 195, 2144]
+
+
+@pytest.mark.parametrize(("limit", "labels"), [(6, {0, 1, 2}), (2, {0, 1})])
+def test_a_full_model_keeps_labels_before_shapes(spark, rng, caplog, limit, labels):
+    rows = [(label, rng.random(2).tolist()) for label in [0] * 2000 + [1] * 500 + [2] * 3]
+    train = frame(spark, rows, "label int, features array<double>")
+    model = classify.train_prototypes(train, max_prototypes=limit).collect()
+    assert len(model) == limit and {row.label for row in model} == labels
+    assert ("1 rarest labels" in caplog.text) == (2 not in labels)
