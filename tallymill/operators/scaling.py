@@ -11,19 +11,25 @@ from tallymill.functions.numbers import is_finite
 from tallymill.functions.vectors import vector_literal
 from tallymill.operators.blocks import as_matrix, as_vectors
 
+# The least and the greatest value at each position.
+_Ranges = dict[int, tuple[float, float]]
+
 
 def feature_ranges(df: DataFrame, features: str) -> DataFrame:
-    """Per position ``pos`` of an array: ``n``, ``min_value``, ``max_value`` and ``value_range``.
+    """Per position ``pos`` of a vector: ``n``, ``min_value``, ``max_value`` and ``value_range``.
 
-    Only finite elements count. Arrays may differ in length.
+    The vector is a string of digits or an array. Arrays may differ in length, and only their finite
+    elements count.
     """
-    return (
-        df.select(F.posexplode(F.col(features).cast("array<double>")).alias("pos", "x"))
-        .where(is_finite("x"))
-        .groupBy("pos")
-        .agg(F.count("*").alias("n"), F.min("x").alias("min_value"), F.max("x").alias("max_value"))
-        .withColumn("value_range", F.col("max_value") - F.col("min_value"))
+    if _are_digits(df, features):
+        extremes = _digit_extremes(df, features)
+    else:
+        values = df.select(F.posexplode(F.col(features).cast("array<double>")).alias("pos", "x"))
+        extremes = values.where(is_finite("x")).selectExpr("pos", "1 AS n", "x AS low", "x AS high")
+    ranges = extremes.groupBy("pos").agg(
+        F.sum("n").alias("n"), F.min("low").alias("min_value"), F.max("high").alias("max_value")
     )
+    return ranges.withColumn("value_range", F.col("max_value") - F.col("min_value"))
 
 
 def min_max_scale(df: DataFrame, features: str, constant: float = 0.0) -> DataFrame:
@@ -32,13 +38,20 @@ def min_max_scale(df: DataFrame, features: str, constant: float = 0.0) -> DataFr
     The vector is an array or a string of digits. A position that never varies gives ``constant``.
     Two numbers per position are collected, and the rows themselves are not shuffled.
     """
-    if dict(df.dtypes)[features] == "string":
-        return _scale_digits(df, features, constant)
-    lows, spans = map(vector_literal, _lows_and_spans(df, features))
-    scaled = F.transform(
-        features, lambda x, pos: _scale(x, F.get(lows, pos), F.get(spans, pos), constant)
-    )
-    return df.withColumn(features, scaled)
+    scaled = _scaled(df, features, feature_ranges(df, features), constant)
+    return df.withColumn(features, scaled["values"])
+
+
+def scale_by_ranges(
+    df: DataFrame, features: str, ranges: DataFrame, constant: float = 0.0
+) -> DataFrame:
+    """``min_max_scale`` by the ``feature_ranges`` of other rows, such as a training set.
+
+    Values are not clipped, and ``out_of_range`` counts those beyond their range. A position
+    without a range gives null.
+    """
+    scaled = _scaled(df, features, ranges, constant)
+    return df.withColumns({features: scaled["values"], "out_of_range": scaled["out_of_range"]})
 
 
 def min_max_scale_columns(
@@ -59,31 +72,57 @@ def _scale(x: Column, low: Column, span: Column, constant: float) -> Column:
     return F.when(span == 0, constant).otherwise((x.cast("double") - low) / span)
 
 
-def _lows_and_spans(df: DataFrame, features: str) -> tuple[np.ndarray, np.ndarray]:
-    ranges = feature_ranges(df, features).collect()
-    width = max((row.pos + 1 for row in ranges), default=0)
-    lows, spans = np.zeros(width), np.zeros(width)
-    for row in ranges:
-        lows[row.pos], spans[row.pos] = row.min_value, row.value_range
-    return lows, spans
+def _are_digits(df: DataFrame, features: str) -> bool:
+    """In the JVM, just turning digits into numbers would take longer than all the work in NumPy."""
+    return dict(df.dtypes)[features] == "string"
 
 
-def _scale_digits(df: DataFrame, features: str, constant: float) -> DataFrame:
-    """In the JVM, just turning the digits into numbers would take longer than all of this."""
-
+def _digit_extremes(df: DataFrame, features: str) -> DataFrame:
     def extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = as_matrix(batch[features])
-            both = np.stack([matrix.min(axis=0), matrix.max(axis=0)])
-            yield pa.record_batch({"extreme": as_vectors(both)})
+            positions = np.arange(matrix.shape[1], dtype=np.int32)
+            lows, highs = matrix.min(axis=0).astype(float), matrix.max(axis=0).astype(float)
+            counts = np.full(len(positions), len(matrix), np.int64)
+            yield pa.record_batch({"pos": positions, "n": counts, "low": lows, "high": highs})
+
+    return df.select(features).mapInArrow(extremes, "pos int, n bigint, low double, high double")
+
+
+def _scaled(df: DataFrame, features: str, ranges: DataFrame, constant: float) -> Column:
+    """A struct of the scaled ``values`` and the number ``out_of_range``."""
+    known = {row.pos: (row.min_value, row.max_value) for row in ranges.collect()}
+    scaler = _scaled_digits if _are_digits(df, features) else _scaled_array
+    return scaler(features, known, constant)
+
+
+def _scaled_digits(features: str, known: _Ranges, constant: float) -> Column:
+    @F.arrow_udf("values array<double>, out_of_range int")
+    def scale_digits(digits: pa.Array) -> pa.Array:
+        matrix = as_matrix(digits)
+        lows, highs = _lows_and_highs(known, matrix.shape[1])
+        scaled = (matrix - lows) / np.where(highs == lows, 1, highs - lows)
+        scaled[:, highs == lows] = constant
+        outside = ((matrix < lows) | (matrix > highs)).sum(axis=1, dtype=np.int32)
+        values = as_vectors(np.ma.masked_invalid(scaled, copy=False))
+        return pa.StructArray.from_arrays([values, outside], ["values", "out_of_range"])
+
+    return scale_digits(features)
+
+
+def _scaled_array(features: str, known: _Ranges, constant: float) -> Column:
+    literals = [vector_literal(side) for side in _lows_and_highs(known, max(known, default=-1) + 1)]
+
+    def range_at(pos: Column) -> list[Column]:
+        return [F.nanvl(F.get(side, pos), F.lit(None)) for side in literals]
+
+    def scale(x: Column, pos: Column) -> Column:
+        low, high = range_at(pos)
+        return _scale(x, low, high - low, constant)
 
-    of_batches = df.select(features).mapInArrow(extremes, "extreme array<tinyint>")
-    lows, spans = _lows_and_spans(of_batches, "extreme")
+    outside = F.size(F.filter(features, lambda x, pos: ~x.between(*range_at(pos))))
+    return F.struct(F.transform(features, scale).alias("values"), outside.alias("out_of_range"))
 
-    @F.arrow_udf("array<double>")
-    def scale(digits: pa.Array) -> pa.Array:
-        scaled = (as_matrix(digits) - lows) / np.where(spans == 0, 1, spans)
-        scaled[:, spans == 0] = constant
-        return as_vectors(scaled)
 
-    return df.withColumn(features, scale(features))
+def _lows_and_highs(known: _Ranges, width: int) -> np.ndarray:
+    return np.array([known.get(pos, (np.nan, np.nan)) for pos in range(width)]).reshape(-1, 2).T

@@ -8,7 +8,15 @@ from itertools import groupby, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators import aggregates, joins, ordering, ranking, relational, scaling
+from tallymill.operators import (
+    aggregates,
+    cooccurrence,
+    joins,
+    ordering,
+    ranking,
+    relational,
+    scaling,
+)
 from tallymill.operators.cooccurrence import top_partners
 from tests.helpers import assert_same_rows, frame, settings
 
@@ -194,3 +202,41 @@ def test_top_partners_are_exact_however_active_users_are(spark, either_plan, bro
     ]
     table = frame(spark, links + links[:30] + [(None, 1), ("u1", None)], "user string, item int")
     assert_same_rows(top_partners(table, "user", "item", 3), expected)
+
+
+@pytest.mark.parametrize("broad_users", [13, 70])
+def test_users_who_rated_everything_need_no_pairs_however_many_they_are(
+    spark, monkeypatch, broad_users
+):
+    listed, make_lists = [], cooccurrence._lists
+
+    def counting_lists(links, *arguments):
+        listed.append(links.count())
+        return make_lists(links, *arguments)
+
+    monkeypatch.setattr(cooccurrence, "_lists", counting_lists)
+    everything = spark.range(broad_users * 4000).selectExpr("id div 4000", "id % 4000")
+    links = frame(spark, [(-1, 1000), (-1, 2000)], "user bigint, item bigint").union(everything)
+    special = {1000: [(2000, 1), (0, 0)], 2000: [(1000, 1), (0, 0)]}
+    expected = [
+        (item, place, partner, broad_users + more)
+        for item in range(4000)
+        for place, (partner, more) in zip(
+            (1, 2), special.get(item, [(other, 0) for other in range(3) if other != item])
+        )
+    ]
+    assert_same_rows(top_partners(links, "user", "item", 2), expected)
+    assert sum(listed) == 2 + 3 * broad_users
+
+
+@pytest.mark.parametrize(
+    ("kind", "train", "test"),
+    [("string", ["15", "35"], ["05", "69"]), ("array<int>", [[1, 5], [3, 5]], [[0, 5], [6, 9]])],
+)
+def test_ranges_of_one_table_scale_another(spark, kind, train, test):
+    ranges = scaling.feature_ranges(frame(spark, zip(train), f"v {kind}"), "v")
+    table = frame(spark, zip(test), f"v {kind}")
+    expected = [([-0.5, 0.0], 1), ([2.5, 0.0], 2)]
+    assert_same_rows(scaling.scale_by_ranges(table, "v", ranges), expected)
+    partly = scaling.scale_by_ranges(table, "v", ranges.where("pos = 1"))
+    assert_same_rows(partly, [([None, 0.0], 0), ([None, 0.0], 1)])
