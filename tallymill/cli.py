@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 import tallymill
 from tallymill.jobs import (
+    corrections,
     deliveries,
     digits,
     employees,
@@ -67,6 +68,7 @@ JOBS: list[Callable] = [
     sorting.order_cells,
     deliveries.merge_weekday_totals,
     deliveries.merge_movie_means,
+    corrections.merge_corrected_delivery,
     totals.stream_word_counts,
     totals.stream_weekday_trips,
     totals.stream_matrix_sum,

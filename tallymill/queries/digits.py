@@ -34,6 +34,20 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.withColumnRenamed("features", "scaled")
 
 
+def scale_by_stored_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test bitmaps scaled by the training ranges, which are stored and then read back."""
+    ranges = scaling.feature_ranges(_train(spark, data_dir), "features")
+    stored = write_table(ranges, new_output(spark))
+    test = _test(spark, data_dir).where(F.lit(not stored.isEmpty()))
+    scaled = scaling.scale_by_ranges(test, "features", stored)
+    return scaled.withColumnsRenamed({"file_name": "test_file", "features": "scaled"})
+
+
+def digit_leave_one_out_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each k from 1 to 20, the error of classifying each training bitmap by the others."""
+    return classify.leave_one_out_sweep(_train(spark, data_dir), "file_name")
+
+
 def digit_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 20 nearest training bitmaps of every test bitmap."""
     train = _train(spark, data_dir).toDF("train_file", "train_label", "features")

@@ -37,23 +37,60 @@ FROM train_pixels JOIN ranges USING (pos)
 GROUP BY file_name, label
 """
 
-_NEIGHBOURS = f"""(
-    WITH {_SETS}
-    SELECT *, row_number() OVER (PARTITION BY test_file ORDER BY distance, train_file)::INT AS place
+BITMAPS_SCALED_BY_TRAINING_RANGES = f"""
+WITH {_SETS},
+ranges AS (SELECT pos, min(x) AS low, max(x) AS high FROM train_pixels GROUP BY pos),
+test_pixels AS (
+    SELECT file_name, label, generate_subscripts(features, 1) AS pos, unnest(features) AS x
+    FROM test
+)
+SELECT file_name AS test_file, label,
+       list(if(high = low, 0, (x - low) / (high - low)) ORDER BY pos) AS scaled,
+       count(*) FILTER (x NOT BETWEEN low AND high)::INT AS out_of_range
+FROM test_pixels JOIN ranges USING (pos)
+GROUP BY file_name, label
+"""
+
+
+def _neighbours(pairs: str) -> str:
+    return f"""(
+        WITH {_SETS}
+        SELECT *, row_number() OVER (
+            PARTITION BY test_file ORDER BY distance, train_file
+        )::INT AS place
+        FROM (
+            SELECT test.file_name AS test_file, test.label, train.file_name AS train_file,
+                   train.label AS train_label,
+                   list_distance(test.features, train.features) AS distance
+            FROM {pairs}
+        )
+        QUALIFY place <= 20
+    )"""
+
+
+def _winners(neighbours: str) -> str:
+    return f"""(
+        SELECT k::INT AS k, test_file, label, train_label AS predicted, count(*)::INT AS votes
+        FROM {neighbours} JOIN range(1, 21) sizes(k) ON place <= k
+        GROUP BY k, test_file, label, train_label
+        QUALIFY row_number() OVER (PARTITION BY k, test_file ORDER BY count(*) DESC, min(place)) = 1
+    )"""
+
+
+def _error_rates(winners: str) -> str:
+    return f"""
+    SELECT *, trunc(errors / n * 100)::INT AS error_pct
     FROM (
-        SELECT test.file_name AS test_file, test.label, train.file_name AS train_file,
-               train.label AS train_label, list_distance(test.features, train.features) AS distance
-        FROM test, train
+        SELECT k, count(*) FILTER (predicted <> label) AS errors, count(*) AS n
+        FROM {winners}
+        GROUP BY k
     )
-    QUALIFY place <= 20
-)"""
+    """
 
-_WINNERS = f"""(
-    SELECT k::INT AS k, test_file, label, train_label AS predicted, count(*)::INT AS votes
-    FROM {_NEIGHBOURS} JOIN range(1, 21) sizes(k) ON place <= k
-    GROUP BY k, test_file, label, train_label
-    QUALIFY row_number() OVER (PARTITION BY k, test_file ORDER BY count(*) DESC, min(place)) = 1
-)"""
+
+_NEIGHBOURS = _neighbours("test, train")
+_OTHERS = _neighbours("train AS test JOIN train ON test.file_name <> train.file_name")
+_WINNERS = _winners(_NEIGHBOURS)
 
 NEAREST_BITMAPS = f"SELECT test_file, place, train_file, train_label, distance FROM {_NEIGHBOURS}"
 
@@ -66,13 +103,11 @@ WHERE k = 3
 GROUP BY label, predicted
 """
 
-ERROR_RATES = f"""
-SELECT *, trunc(errors / n * 100)::INT AS error_pct
-FROM (
-    SELECT k, count(*) FILTER (predicted <> label) AS errors, count(*) AS n
-    FROM {_WINNERS}
-    GROUP BY k
-)
+ERROR_RATES = _error_rates(_WINNERS)
+
+LEAVE_ONE_OUT_ERROR_RATES = f"""
+SELECT *, row_number() OVER (ORDER BY errors, k) = 1 AS is_best
+FROM ({_error_rates(_winners(_OTHERS))})
 """
 
 NEAREST_MEAN_DIGITS = f"""

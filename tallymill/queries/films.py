@@ -7,10 +7,11 @@ from tallymill.functions.numbers import round_half_up
 from tallymill.functions.text import tokenize
 from tallymill.jobs import deliveries, sorting
 from tallymill.jobs import films as jobs
-from tallymill.operators.aggregates import distinct_rows, partial_sums
+from tallymill.operators.aggregates import distinct_rows, group_mean, partial_sums
 from tallymill.operators.cooccurrence import top_partners
 from tallymill.operators.joins import inner_join, join_aggregate
-from tallymill.operators.ranking import top_k_per_group, top_rated
+from tallymill.operators.ranking import leaderboard, top_k_per_group, top_rated
+from tallymill.operators.recommend import recommend
 from tallymill.operators.relational import explode_field
 from tallymill.operators.sketches import distinct_estimate
 from tallymill.plans.skew import many_to_one_join
@@ -56,6 +57,13 @@ def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_rated(movies, ratings, "movie_id", "genres", jobs.FEATURED_GENRE, 10)
 
 
+def top_movies_with_min_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies of highest mean rating among those with at least 20 ratings."""
+    movies, ratings = _movies_and_ratings(spark, data_dir)
+    proven = group_mean(ratings, "movie_id", "rating").where(F.col("n") >= 20)
+    return leaderboard(movies.drop("genres").join(proven, "movie_id"), "movie_id", 10)
+
+
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each genre is listed in the catalogue."""
     return jobs.count_genres(read_table(spark, data_dir, "movies"))
@@ -131,6 +139,11 @@ def movies_rated_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return partners.withColumnsRenamed({"partner": "other_movie_id", "shared": "shared_users"})
 
 
+def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unrated movies for every user, from those most often rated together with their own."""
+    return recommend(read_table(spark, data_dir, "ratings"), "user_id", "movie_id", "rating", 5)
+
+
 def stream_top_fantasy_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Fantasy leaderboard once all ratings have arrived."""
     source, movies = table_pattern(data_dir, "ratings"), table_path(data_dir, "movies")

@@ -81,6 +81,14 @@ WHERE contains(genres, 'Fantasy')
 QUALIFY place <= 10
 """
 
+TOP_OFTEN_RATED_MOVIES = f"""
+SELECT row_number() OVER (ORDER BY rated.avg_rating DESC, movie_id)::INT AS place,
+       movie_id, title, n, {half_up("rated.avg_rating", 1)} AS avg_rating
+FROM ({MOVIE_MEAN_RATINGS}) rated
+WHERE n >= 20
+QUALIFY place <= 10
+"""
+
 TITLED_RATINGS = """
 SELECT movie_id, user_id, rating, rated_at, title FROM ratings JOIN movies USING (movie_id)
 """
@@ -143,6 +151,29 @@ GROUP BY a.movie_id, b.movie_id
 QUALIFY place <= 5
 """
 
+RECOMMENDED_MOVIES = """
+WITH rated AS (
+    SELECT user_id, movie_id, max(rating) AS rating
+    FROM ratings
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
+    GROUP BY ALL
+), neighbours AS (
+    SELECT a.movie_id, b.movie_id AS other, count(*) AS overlap
+    FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    GROUP BY a.movie_id, b.movie_id
+    QUALIFY row_number() OVER (PARTITION BY a.movie_id ORDER BY count(*) DESC, b.movie_id) <= 20
+), candidates AS (
+    SELECT user_id, other AS movie_id, sum(rating * overlap)::BIGINT AS score
+    FROM rated JOIN neighbours USING (movie_id)
+    GROUP BY user_id, other
+)
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id)::INT AS place,
+       movie_id, score
+FROM candidates ANTI JOIN rated USING (user_id, movie_id)
+QUALIFY place <= 5
+"""
+
 DAILY_MOVIE_RATINGS = """
 SELECT movie_id, rated_at::DATE AS rating_day, count(*) AS n, avg(rating) AS avg_rating
 FROM (SELECT DISTINCT * FROM ratings)

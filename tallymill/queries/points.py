@@ -8,6 +8,7 @@ from tallymill.jobs.points import AXES, grid_centres
 from tallymill.operators import clustering
 from tallymill.operators.neighbours import nearest_others_in_plane
 from tallymill.operators.ranking import top_k_per_group
+from tallymill.plans.scratch import cached, materialize
 from tallymill.plans.shaping import small_table
 from tallymill.queries.inputs import new_output, text_folder
 from tallymill.sources.tables import read_table, table_path, table_pattern
@@ -65,6 +66,15 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.where(F.col("filled") > 0)
 
 
+def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For k from 2 to 8: how well the clusters of the tenth iteration separate, and their cost."""
+    starts = [clustering.equal_start(k, len(AXES)) for k in range(2, 9)]
+    with cached(_points(spark, data_dir).select(*AXES)) as points:
+        models = [fit.last.centres for fit in clustering.kmeans_sweep(points, AXES, starts, 9)]
+        scores = materialize(clustering.silhouettes(points, AXES, models))
+    return scores.select((F.col("model") + 2).alias("k"), "filled", "cost", "silhouette")
+
+
 def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """After three iterations, the ten points of each cluster that lie farthest from its centre."""
     points = _points(spark, data_dir)

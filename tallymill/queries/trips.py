@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import WEEKDAYS, weekday_name
-from tallymill.jobs import deliveries
+from tallymill.jobs import corrections, deliveries
 from tallymill.jobs import trips as jobs
 from tallymill.jobs.run import read_rejected
 from tallymill.operators.aggregates import reduce_by_key
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.relational import replicate_rows
+from tallymill.plans.scratch import scratch_path
 from tallymill.queries.inputs import new_output, text_folder
+from tallymill.sources.archive import restore_delivery
 from tallymill.sources.tables import read_table, table_path, table_pattern
 from tallymill.streaming import totals
 
@@ -41,6 +43,16 @@ def merge_weekday_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.merge_weekday_totals(spark, source, new_output(spark), history=history)
 
 
+def merge_corrected_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored totals after all deliveries, where a file's last version replaces the others."""
+    archive, table = read_table(spark, data_dir, "dispatch_deliveries"), new_output(spark)
+    for (number,) in archive.select("delivery_no").distinct().orderBy("delivery_no").collect():
+        source = scratch_path(spark, "delivery")
+        restore_delivery(archive.where(F.col("delivery_no") == number), source)
+        corrections.merge_corrected_delivery(spark, source, table, number)
+    return corrections.corrected_totals_table(spark, table).read()
+
+
 def weekday_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and vehicles per region and weekday in the stored reports."""
     return jobs.total_by_weekday(jobs.usable_reports(read_table(spark, data_dir, "daily_trips")))

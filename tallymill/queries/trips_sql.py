@@ -12,11 +12,20 @@ _DAY_INDEX = f"""if(
 
 _WEEKDAY = "['MON', 'TUE', 'WED', 'THR', 'FRI', 'SAT', 'SUN'][day_index + 1]"
 
-_LINES = f"""(
-    SELECT file_name, line, len(f) AS field_count, f[1] AS region, f[2] AS trip_date,
-           {integer("f[3]", "INT")} AS vehicles, {integer("f[4]", "INT")} AS trips
-    FROM (SELECT *, {fields("line", "','")} AS f FROM {lines("trips")})
-)"""
+
+def _parsed(source: str) -> str:
+    return f"""(
+        SELECT file_name, line, len(f) AS field_count, f[1] AS region, f[2] AS trip_date,
+               {integer("f[3]", "INT")} AS vehicles, {integer("f[4]", "INT")} AS trips
+        FROM (SELECT *, {fields("line", "','")} AS f FROM {source})
+    )"""
+
+
+_LINES = _parsed(lines("trips"))
+
+_LAST_DELIVERED_LINES = _parsed("""(
+    FROM dispatch_deliveries QUALIFY delivery_no = max(delivery_no) OVER (PARTITION BY file_name)
+)""")
 
 _FOUR_FIELD_REPORTS = f"""
 SELECT region, trip_date, vehicles, trips FROM {_LINES} WHERE field_count = 4
@@ -44,6 +53,11 @@ WEEKDAY_TOTALS_OF_REPORTS = _weekday_totals("daily_trips")
 
 MERGED_WEEKDAY_TOTALS = _weekday_totals(f"(FROM daily_trips UNION ALL {_FOUR_FIELD_REPORTS})")
 
+CORRECTED_WEEKDAY_TOTALS = f"""
+SELECT region, {_WEEKDAY} AS weekday, reports, trips, vehicles
+FROM {_day_totals(f"(FROM {_LAST_DELIVERED_LINES} WHERE field_count = 4)")}
+"""
+
 WEEKDAY_TOTAL_TUPLES = f"""
 SELECT *, concat('((', region, ',', weekday, '),(', trips, ',', vehicles, '))') AS out_line
 FROM ({_weekday_totals(_LINES)})

@@ -44,7 +44,7 @@ class _Maker(random.Random):
             "test_bitmaps": (files, self.bitmaps(40)),
             "ratings": (
                 {"user_id": LONG, "movie_id": LONG, "rating": INT, "rated_at": pa.timestamp("us")},
-                self.rows(900, self.rating),
+                self.rows(900, self.rating) + [(None, 2 + n % 2 * 2, 3, None) for n in range(40)],
             ),
             "movies": (
                 {"movie_id": LONG, "title": TEXT, "genres": TEXT},
@@ -92,6 +92,10 @@ class _Maker(random.Random):
                 {"vec_id": LONG, "embedding": pa.list_(pa.float32()), "label": INT},
                 [(n * 7 % 401, self.embedding(), self.maybe(self.key(4))) for n in range(300)],
             ),
+            "dispatch_deliveries": (
+                {"file_name": TEXT, "delivery_no": INT, "line": TEXT},
+                self.deliveries(),
+            ),
         }
 
     def rows(self, count, make) -> list[tuple]:
@@ -270,6 +274,20 @@ class _Maker(random.Random):
             for line in self.rows(80, lambda: self.damaged(make(), sep))
         ]
 
+    def deliveries(self) -> list[tuple]:
+        def line() -> str | None:
+            counts = [self.mostly(str(self.randint(-3, 3)), ODD_NUMBERS) for _ in range(2)]
+            return self.maybe(self.damaged([self.code(), self.date(), *counts], ","))
+
+        versions = {"007": [-1, 9], "7": [-1], "a b+%41:é*": [-1, 4], "_late": [4], "new": [9]}
+        filled = [
+            (name, number, text)
+            for name, numbers in versions.items()
+            for number in numbers
+            for text in self.rows(40, line)
+        ]
+        return [*filled, ("a b+%41:é*", 9, None), ("_late", 9, None), ("new", 4, None)]
+
     def damaged(self, fields: list[str], sep: str) -> str:
         line = sep.join(fields)
         damage = [

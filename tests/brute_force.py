@@ -32,6 +32,18 @@ def scatter(points: np.ndarray, groups: np.ndarray) -> float:
     return sum(float(np.square(m - m.mean(axis=0)).sum()) for m in members)
 
 
+def silhouette(squared: np.ndarray, groups: np.ndarray) -> float | None:
+    """The mean score, from the squared distances of all pairs."""
+    members = groups[:, None] == np.unique(groups)
+    if members.shape[1] == 1:
+        return None
+    sums, sizes = squared @ members, members.sum(axis=0)
+    fellows = members @ sizes - 1
+    a = sums[members] / np.maximum(fellows, 1)
+    b = np.where(members, np.inf, sums / sizes).min(axis=1)
+    return float(np.mean((fellows > 0) * (b - a) / np.maximum(a, b)))
+
+
 def nearest_others(ids: list, points: np.ndarray, k: int) -> list[tuple]:
     found = []
     for own, row in zip(ids, squared_distances(points, points)):

@@ -2,6 +2,7 @@
 
 import math
 import re
+import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -30,6 +31,9 @@ DATA_SETS = {"sample": {}, "awkward": STRAINED, "empty": {}}
 
 _WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
 
+_LOSSES = 6
+_SECONDS_BETWEEN_LOSSES = 0.4
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -46,6 +50,29 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Drop all shuffle files and cached partitions a few times while a block of code runs."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose_executor() -> None:
+        for _ in range(_LOSSES):
+            if finished.wait(_SECONDS_BETWEEN_LOSSES):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in spark._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, False)
+
+    saboteur = threading.Thread(target=lose_executor)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)

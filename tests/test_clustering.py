@@ -62,6 +62,36 @@ def test_learning_leaves_no_centre_without_points(spark, features, distinct):
     assert len(set(joined)) == len(centres) == min(distinct, 5)
 
 
+def test_centres_that_do_not_settle_are_an_error(spark):
+    noise = plane(spark, np.random.default_rng(0).random((3000, 2)).tolist())
+    with pytest.raises(RuntimeError, match="not settled"):
+        clustering.learn_centres(noise, ["x", "y"], 5, min_gain=0, max_iterations=1)
+
+
+def test_very_far_points_get_their_nearest_centre_and_a_finite_distance(spark, features):
+    table = plane(spark, [(-1e200, -1e200), (3e300, -4e300), (1e160, 0.0)])
+    assigned = clustering.assign_clusters(table, features, grid_centres())
+    expected = [(0, 2**0.5 * 1e200), (2, 5e300), (5, 1e160)]
+    assert_same_rows(assigned.select("cluster", "distance"), expected)
+
+
+def test_cluster_silhouette(spark, data_dir):
+    data, expected = brute_force.finite_points(data_dir), []
+    squared = brute_force.squared_distances(data, data)
+    for k in range(2, 9) if len(data) else []:
+        _, joined = brute_force.lloyd(data, np.full((k, 2), 1 / k), 10)
+        score = brute_force.silhouette(squared, joined)
+        expected.append((k, len(set(joined)), brute_force.scatter(data, joined), score))
+    assert_same_rows(points.cluster_silhouette(spark, data_dir), expected)
+
+
+def test_a_lone_point_scores_zero_and_a_lone_cluster_nothing(spark):
+    table = plane(spark, [(0.0, 0.0), (0.0, 0.0), (9.0, 0.0)])
+    models = [np.array([[0.0, 0], [9, 0], [99, 0]]), np.zeros((1, 2))]
+    scores = clustering.silhouettes(table, ["x", "y"], models)
+    assert_same_rows(scores, [(0, 2, 0.0, 2 / 3), (1, 1, 54.0, None)])
+
+
 def test_kmeans_until_stable(spark, data_dir):
     data, centres = brute_force.finite_points(data_dir), grid_centres()
     for iteration in range(1, 31):

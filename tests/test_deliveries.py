@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.jobs import deliveries, trips
+from tallymill.jobs import corrections, deliveries, trips
 from tallymill.jobs.run import BadRecordError
 from tallymill.sources import tables
 from tallymill.sources.layouts import TRIP
+from tallymill.sources.versioned import KeyedTable
 from tests.helpers import assert_same_rows, write_files, write_parquet
 
 
@@ -66,3 +67,43 @@ def test_outcomes_describe_the_last_delivery_that_was_new(spark, tmp_path):
     assert_same_rows(merge({}), expected)
     later = merge({"b": ["u::1::1::t"]}).select("movie_id", "outcome")
     assert_same_rows(later, [(1, "updated"), (2, "unchanged"), (3, "unchanged")])
+
+
+def test_a_change_of_equal_size_is_reported_and_a_mere_repeat_is_not(spark, tmp_path, caplog):
+    for count in (10, 10, 99):
+        assert not caplog.text
+        source = write_files(tmp_path / "in", {"one.csv": [f"A,1/1/2015,2,{count}"]})
+        totals = deliveries.merge_weekday_totals(spark, source, str(tmp_path / "totals"))
+    assert_same_rows(totals, [("A", "THR", 10, 2)])
+    assert "one.csv has changed" in caplog.text
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    def merge(number: int, files: dict, **options):
+        source, table = write_files(tmp_path / str(number), files), str(tmp_path / "totals")
+        return corrections.merge_corrected_delivery(spark, source, table, number, **options)
+
+    return merge
+
+
+def test_a_corrected_file_replaces_its_earlier_share(spark, tmp_path, deliver):
+    first = {"a": ["A,1/1/2015,1,10", "B,1/1/2015,1,5"], "b": ["A,1/8/2015,1,-99"], "c": ["bad"]}
+    assert_same_rows(deliver(1, first), [("A", "THR", 2, -89, 2), ("B", "THR", 1, 5, 1)])
+    corrected = [("A", "THR", 2, 0, 2), ("C", "THR", 1, 5, 1)]
+    assert_same_rows(deliver(5, {"a": ["A,1/1/2015,1,99", "C,1/1/2015,1,5"]}), corrected)
+    for again in (1, 5):
+        assert_same_rows(deliver(again, {}), corrected)
+    assert_same_rows(deliver(6, {"a": []}), [("A", "THR", 1, -99, 1)])
+    rejected = corrections.rejected_lines(spark, str(tmp_path / "totals"))
+    assert_same_rows(rejected, [("c", "bad", "field_count")])
+
+
+def test_a_stopped_correction_is_applied_once_on_the_next_try(deliver, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(KeyedTable, "upsert", None)
+        deliver(1, {"a": ["A,1/1/2015,1,10", "bad"]})
+    with pytest.raises(BadRecordError):
+        deliver(1, {}, strict=True)
+    assert_same_rows(deliver(1, {}), [("A", "THR", 1, 10, 1)])
+    assert_same_rows(deliver(2, {"a": ["A,1/1/2015,1,7"]}), [("A", "THR", 1, 7, 1)])

@@ -34,8 +34,10 @@ DEFINITIONS = {
     digits.digit_error_sweep_job: digits_sql.ERROR_RATES,
     digits.load_bitmaps: digits_sql.LOADED_BITMAPS,
     digits.min_max_scale: digits_sql.SCALED_BITMAPS,
+    digits.scale_by_stored_ranges: digits_sql.BITMAPS_SCALED_BY_TRAINING_RANGES,
     digits.digit_nearest_neighbours: digits_sql.NEAREST_BITMAPS,
     digits.digit_classify: digits_sql.VOTED_DIGITS,
+    digits.digit_leave_one_out_sweep: digits_sql.LEAVE_ONE_OUT_ERROR_RATES,
     digits.digit_confusion_matrix: digits_sql.CONFUSION_MATRIX,
     digits.digit_nearest_centre_classify: digits_sql.NEAREST_MEAN_DIGITS,
     employees.high_earners_job: employees_sql.HIGH_EARNERS,
@@ -55,6 +57,7 @@ DEFINITIONS = {
     films.top_rated_movies: films_sql.TOP_FANTASY_MOVIES,
     films.movie_genre_rows: films_sql.MOVIE_GENRE_ROWS,
     films.movie_mean_ratings: films_sql.MOVIE_MEAN_RATINGS,
+    films.top_movies_with_min_ratings: films_sql.TOP_OFTEN_RATED_MOVIES,
     films.titled_ratings: films_sql.TITLED_RATINGS,
     films.distinct_ratings: films_sql.DISTINCT_RATINGS,
     films.movie_rating_history: films_sql.MOVIE_RATING_HISTORY,
@@ -62,6 +65,7 @@ DEFINITIONS = {
     films.genre_rating_summary: films_sql.GENRE_RATING_SUMMARY,
     films.user_favourite_genre: films_sql.USER_FAVOURITE_GENRE,
     films.movies_rated_together: films_sql.MOVIES_RATED_TOGETHER,
+    films.recommend_movies: films_sql.RECOMMENDED_MOVIES,
     films.stream_top_fantasy_movies: films_sql.TOP_FANTASY_MOVIES,
     films.stream_daily_movie_ratings: films_sql.DAILY_MOVIE_RATINGS,
     films.genre_counts: films_sql.CATALOGUE_GENRE_COUNTS,
@@ -105,6 +109,7 @@ DEFINITIONS = {
     trips.weekday_trips_tuples_job: trips_sql.WEEKDAY_TOTAL_TUPLES,
     trips.quarantine_trip_lines: trips_sql.QUARANTINED_LINES,
     trips.merge_weekday_totals: trips_sql.MERGED_WEEKDAY_TOTALS,
+    trips.merge_corrected_delivery: trips_sql.CORRECTED_WEEKDAY_TOTALS,
     trips.region_weekday_grid: trips_sql.REGION_WEEKDAY_GRID,
     trips.busiest_weekday_per_region: trips_sql.BUSIEST_WEEKDAY_PER_REGION,
     trips.stream_weekday_trips: trips_sql.WEEKDAY_TOTALS_OF_REPORTS,

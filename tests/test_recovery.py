@@ -1,34 +1,9 @@
 """Results stay exact when shuffle files and cached partitions vanish, as with a lost executor."""
 
-import threading
-
 import pytest
 
 from tallymill.queries import films, films_sql, matrices, matrices_sql, points, points_sql
-from tests.helpers import assert_same_rows, run_sql
-
-LOSSES = 6
-SECONDS_BETWEEN_LOSSES = 0.4
-
-
-@pytest.fixture
-def failing_cluster(spark):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def lose_executor() -> None:
-        for _ in range(LOSSES):
-            if finished.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in spark._jsc.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(cached, False)
-
-    saboteur = threading.Thread(target=lose_executor)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
+from tests.helpers import assert_same_rows, losing_executors, run_sql
 
 
 @pytest.mark.parametrize(
@@ -42,5 +17,6 @@ def failing_cluster(spark):
     ],
     ids=["numbering", "split lookup", "split join", "iteration", "neighbours"],
 )
-def test_a_query_survives_lost_executors(spark, strained, awkward_dir, failing_cluster, query, sql):
-    assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir))
+def test_a_query_survives_lost_executors(spark, strained, awkward_dir, query, sql):
+    with losing_executors(spark):
+        assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir))
