@@ -65,7 +65,7 @@ def write_warc(
     spark = pages.sparkSession
     if storage.exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
-    uri = quote(storage.qualified(spark, folder), safe=":/@")
+    uri = storage.arrow_uri(spark, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
