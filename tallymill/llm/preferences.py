@@ -28,17 +28,17 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+    turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     *,
     key: str = "conv_id",
+    is_chosen: str = "is_chosen",
     turn: str = "turn",
     role: str = "role",
     text: str = "text",
     turns_per_row: int = 1024,
 ) -> DataFrame:
-    """Pair two tables of turns by their key, and render what each pair shares only once.
+    """Render each key's chosen and rejected conversation, and what they share only once.
 
     The result has ``pair_id``, ``part``, the ``prompt`` of ``n_prompt_turns`` turns (the longest
     prefix with equal roles and texts), and the completions ``chosen`` and ``rejected``. For each,
@@ -46,12 +46,14 @@ def format_preferences(
     train on. ``usable`` says that both have something to train on.
 
     A pair is one row, part 0, unless its turn numbers reach ``turns_per_row``. It then runs on in
-    further parts, to be joined in order, so that no task gathers an endless conversation.
+    further parts, to be joined in order, so that no task gathers an endless conversation. Such a
+    pair must number its shared turns alike on both sides.
 
     Repeated rows count once. Turns of one number are ordered by role and text, and a null number
-    comes first. A null text is empty, a null role is the template's ``missing_role``, and null keys
-    form one pair. Equal conversations are all prompt, and one without a partner is all completion.
-    Markers inside a role or text are broken by a zero-width space. Other columns are ignored.
+    comes first. A null text is empty, a null role is the template's ``missing_role``, a turn with a
+    null ``is_chosen`` is in both conversations, and null keys form one pair. Equal conversations
+    are all prompt, and one without a partner is all completion. Markers inside a role or text are
+    broken by a zero-width space. Other columns are ignored.
     """
     require_positive(turns_per_row=turns_per_row)
     number = named(turn).cast("bigint")
@@ -60,13 +62,15 @@ def format_preferences(
         F.coalesce(named(role).cast("string"), F.lit(template.missing_role)).alias("role"),
         text_of(text).alias("text"),
     )
-    part = F.call_function("div", F.greatest(number, F.lit(0)), F.lit(turns_per_row))
-    columns = [named(key).alias("pair_id"), part.alias("part"), message.alias("message")]
-    turns = chosen.select(*columns, F.lit("chosen").alias("side")).union(
-        rejected.select(*columns, F.lit("rejected"))
+    rows = turns.select(
+        named(key).alias("pair_id"),
+        F.call_function("div", F.greatest(number, F.lit(0)), F.lit(turns_per_row)).alias("part"),
+        message.alias("message"),
+        F.coalesce(named(is_chosen), F.lit(True)).alias("chosen"),
+        F.coalesce(~named(is_chosen), F.lit(True)).alias("rejected"),
     )
-    parts = turns.groupBy("pair_id", "part").agg(*map(_messages_of, _SIDES))
-    parts = _end_prefix_at_first_difference(parts.withColumn("shared", _common_prefix_length()))
+    first = _conversations(rows.where(F.col("part") == 0))
+    parts = first.union(_unshared_after_fork(_conversations(rows.where(F.col("part") > 0)), rows))
 
     shared = F.col("shared")
     rests = {side: F.slice(side, shared + 1, F.size(side)) for side in _SIDES}
@@ -82,25 +86,33 @@ def format_preferences(
     return rendered.withColumn("usable", usable)
 
 
-def _messages_of(side: str) -> Column:
-    return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))).alias(side)
+def _conversations(rows: DataFrame) -> DataFrame:
+    """Each part's two lists of messages, and the length of their ``shared`` prefix.
 
+    The sides hold only hashes until after the shuffle, so a text that both have travels once.
+    """
+    own_hashes = [F.collect_set(F.when(F.col(s), F.xxhash64("message"))).alias(s) for s in _SIDES]
+    in_order = F.sort_array(F.collect_set("message")).alias("messages")
+    gathered = rows.groupBy("pair_id", "part").agg(in_order, *own_hashes)
+
+    def messages_of(side: str) -> Column:
+        return F.filter("messages", lambda m: F.array_contains(side, F.xxhash64(m))).alias(side)
 
-def _common_prefix_length() -> Column:
     same = F.zip_with(*_SIDES, lambda a, b: a.dropFields("turn").eqNullSafe(b.dropFields("turn")))
-    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+    shared = (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+    sides = gathered.select("pair_id", "part", *map(messages_of, _SIDES))
+    return sides.withColumn("shared", shared)
 
 
-def _end_prefix_at_first_difference(parts: DataFrame) -> DataFrame:
-    """Parts after a pair's first difference share nothing. Only later parts go through the join."""
-    differs = F.col("shared") < F.greatest(*map(F.size, _SIDES))
-    forks = parts.where(differs).groupBy(F.col("pair_id").alias("forked_id"))
+def _unshared_after_fork(later_parts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Parts after the first one in which a side has a message of its own share nothing."""
+    in_both = (F.bool_or("chosen") & F.bool_or("rejected")).alias("in_both")
+    messages = rows.groupBy("pair_id", "part", F.xxhash64("message")).agg(in_both)
+    forks = messages.where(~F.col("in_both")).groupBy(F.col("pair_id").alias("forked_id"))
     forks = forks.agg(F.min("part").alias("fork"))
-    later = parts.where(F.col("part") > 0)
-    later = later.join(forks, F.col("pair_id").eqNullSafe(F.col("forked_id")), "left")
+    joined = later_parts.join(forks, F.col("pair_id").eqNullSafe(F.col("forked_id")), "left")
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("shared"))
-    later = later.withColumn("shared", shared).select(*parts.columns)
-    return parts.where(F.col("part") == 0).union(later)
+    return joined.withColumn("shared", shared).select(*later_parts.columns)
 
 
 def _render(messages: Column, template: ChatTemplate) -> Column:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tallymill.llm.preferences import ChatTemplate, format_preferences
 from tests.helpers import frame, plan_of
 
-TURNS = "conv_id bigint, turn bigint, role string, text string"
+TURNS = "conv_id bigint, turn bigint, role string, text string, is_chosen boolean"
 
 
 def formatted(spark, chosen, rejected, **options):
-    sides = frame(spark, chosen, TURNS), frame(spark, rejected, TURNS)
-    return format_preferences(*sides, **options).orderBy("pair_id", "part").collect()
+    rows = [(*turn, True) for turn in chosen] + [(*turn, False) for turn in rejected]
+    examples = format_preferences(frame(spark, rows, TURNS), **options)
+    return examples.orderBy("pair_id", "part").collect()
 
 
 def rendered(messages) -> str:
@@ -76,9 +77,10 @@ def test_another_template(spark):
 
 def test_empty_tables_and_extra_columns(spark):
     assert formatted(spark, [], []) == []
-    turns = frame(spark, [(1, 0, "user", "Hi")], TURNS)
+    turns = frame(spark, [(1, 0, "user", "Hi", None)], TURNS)
     names = ["pair_id", "part", "side", "message", "shared", "chosen", "prompt", "fork"]
     crowded = turns.withColumns(dict.fromkeys(names, F.lit("mine")))
-    result = format_preferences(crowded, turns)
-    assert result.collect() == format_preferences(turns, turns).collect()
+    result = format_preferences(crowded)
+    assert result.collect() == format_preferences(turns).collect()
+    assert result.first().prompt == rendered([("user", "Hi")])
     assert "Python" not in plan_of(result)
