@@ -32,6 +32,8 @@ _NEWER_CHARACTERS = """
 """
 _NEWER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", _NEWER_CHARACTERS).split()) + "]"
 
+_ENCODED, _DECODED = "token_ids array<int>, n_tokens bigint", "decoded string"
+
 _REMEMBERED_PIECES = 300_000
 _LONGEST_REMEMBERED_PIECE = 40
 _IDS_AT_ONCE = 1 << 14
@@ -58,7 +60,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     no ids, repeated rows stay, and input columns with these names are replaced.
     """
     encoder = share(docs.sparkSession, _Encoder(vocabulary))
-    encode = sliced_udf(lambda t: encoder.value.encode(t), "token_ids array<int>, n_tokens bigint")
+    encode = sliced_udf(lambda texts: encoder.value.encode(texts), _ENCODED)
     return add_fields(docs, encode(text_of(text)))
 
 
@@ -69,12 +71,20 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids
     are not UTF-8, such as a character that the list cuts short.
     """
     tokens = share(rows.sparkSession, _Tokens(vocabulary))
+    decode = sliced_udf(lambda id_lists: tokens.value.decode(id_lists), _DECODED)
+    return add_fields(rows, decode(named(ids)))
 
-    def decode(id_lists: pa.Array) -> Columns:
-        chunked = (_chunks(row.values) if row.is_valid else () for row in id_lists)
-        return {"decoded": ["".join(tokens.value.stream(chunks)) for chunks in chunked]}
 
-    return add_fields(rows, sliced_udf(decode, "decoded string")(named(ids)))
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, with one Python worker per task, not two."""
+    both = share(docs.sparkSession, (_Encoder(vocabulary), _Tokens(vocabulary)))
+
+    def round_trip(texts: pa.Array) -> Columns:
+        encoder, tokens = both.value
+        encoded = encoder.encode(texts)
+        return encoded | tokens.decode(encoded["token_ids"])
+
+    return add_fields(docs, sliced_udf(round_trip, f"{_ENCODED}, {_DECODED}")(text_of(text)))
 
 
 def decode_stream(chunks: Iterable[Sequence[int]], vocabulary: Vocabulary) -> Iterator[str]:
@@ -129,6 +139,10 @@ class _Tokens:
         tokens = [by_id.get(rank, "\ufffd".encode()) for rank in range(self._unknown + 1)]
         self._bytes = pa.array(tokens, pa.binary())
 
+    def decode(self, id_lists: pa.Array) -> Columns:
+        chunked = (_chunks(row.values) if row.is_valid else () for row in id_lists)
+        return {"decoded": ["".join(self.stream(chunks)) for chunks in chunked]}
+
     def stream(self, chunks: Iterable[Sequence[int]]) -> Iterator[str]:
         decoder = Utf8Stream()
         for chunk in chunks:

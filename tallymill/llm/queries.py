@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.bpe import Vocabulary, decode_tokens, encode_texts, read_vocabulary
+from tallymill.llm.bpe import Vocabulary, encode_and_decode, read_vocabulary
 from tallymill.llm.decontamination import find_leaks
 from tallymill.llm.licences import scan_licences
 from tallymill.llm.quality import fit_quality_model, score_quality
@@ -122,8 +122,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    vocabulary = default_vocabulary()
-    decoded = decode_tokens(encode_texts(_documents(spark, data_dir), vocabulary), vocabulary)
+    decoded = encode_and_decode(_documents(spark, data_dir), default_vocabulary())
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select(
         "doc_id",
