@@ -4,8 +4,9 @@ Words are runs of ASCII letters, digits and all non-ASCII characters, with A-Z i
 words of every text stream through an automaton of the items. A match with an item is a leak if it
 reaches the length limit, or covers enough of an item that is shorter.
 
-An automaton holds a bounded number of words and is broadcast, so the corpus is never shuffled. A
-larger benchmark gets several automata, each with a pass over the corpus.
+An automaton holds a bounded number of words and is broadcast, so the corpus need not be shuffled.
+A larger benchmark gets several automata, each with a pass over the corpus. Their findings are
+joined back by a digest of the text, with large groups of copies split.
 """
 
 import math
@@ -21,13 +22,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import replace_spans
-from tallymill.llm.rows import Columns, add_fields, named, share, sliced_udf, text_of, unused_name
+from tallymill.llm.rows import (
+    Columns,
+    add_fields,
+    named,
+    packed,
+    share,
+    sliced_udf,
+    text_of,
+    unused_name,
+)
 from tallymill.llm.suffix_automaton import SuffixAutomaton
 from tallymill.llm.words import LETTER_OR_DIGIT, Words, sums
 from tallymill.operators.relational import union_all
 from tallymill.plans.scratch import materialize
 from tallymill.plans.settings import Setting
 from tallymill.plans.shaping import measure
+from tallymill.plans.skew import many_to_one_join
 
 # About how many bytes of items go into one automaton.
 AUTOMATON_BYTES = Setting("spark.tallymill.automatonBytes", 2 << 20)
@@ -76,25 +87,25 @@ def find_leaks(
     items = items.select(named(item_key).cast("string"), text_of(item_text)).toDF("key", "text")
     items = items.distinct()
     automata = measure(items).bytes // AUTOMATON_BYTES.get(spark) + 1
-    nothing_yet = F.lit(None).cast(f"array<struct<{_FINDINGS}>>")
 
-    def scan(number: int, earlier: Column = nothing_yet) -> Column:
+    def scan(number: int, column: str, earlier: Column | None = None) -> Column:
         own = items.where(F.pmod(F.xxhash64("key", "text"), F.lit(automata)) == number)
         automaton = share(spark, _ItemAutomaton(own.toArrow(), limits))
         find = sliced_udf(lambda texts, found: automaton.value.scan(texts, found), _FINDINGS)
-        return find(text_of(text), earlier)
+        return find(text_of(column), F.lit(earlier).cast(f"array<struct<{_FINDINGS}>>"))
 
     if automata == 1:
-        return add_fields(docs, scan(0))
-    digest, found = unused_name(docs, "_digest"), unused_name(docs, "_found")
-    digested = docs.withColumn(digest, F.unhex(F.sha2(text_of(text), 256)))
+        return add_fields(docs, scan(0, text))
+    rows = packed(docs, text).withColumn("digest", F.unhex(F.sha2(text_of("text"), 256)))
     leaks = []
     for number in range(1, automata):
-        scanned = digested.select(digest, F.explode(F.array(scan(number))).alias(found))
-        leaks.append(materialize(scanned.where(F.col(found)["n_hit"] > 0).distinct()))
-    earlier = union_all(*leaks).groupBy(digest).agg(F.collect_list(found).alias(found))
-    joined = digested.join(materialize(earlier), digest, "left")
-    return add_fields(joined, scan(0, F.col(found))).drop(digest, found)
+        scanned = rows.select("digest", F.explode(F.array(scan(number, "text"))).alias("found"))
+        leaks.append(materialize(scanned.where(F.col("found.n_hit") > 0).distinct()))
+    earlier = union_all(*leaks).groupBy("digest").agg(F.collect_list("found").alias("found"))
+    joined = many_to_one_join(rows.drop("text"), materialize(earlier), "digest", "left")
+    name = unused_name(docs, "_found")
+    with_earlier = joined.select("row.*", F.col("found").alias(name))
+    return add_fields(with_earlier, scan(0, text, F.col(name))).drop(name)
 
 
 def remove_leaks(
@@ -114,8 +125,7 @@ def remove_leaks(
     for each span. By default it is a word itself, so that no new leak can form across a cut. Texts
     without leaks, null and empty ones included, stay as they are.
     """
-    packed = docs.select(F.struct("*").alias("row"), named(text).alias("text"))
-    found = find_leaks(packed, items, limits, item_key=item_key, item_text=item_text)
+    found = find_leaks(packed(docs, text), items, limits, item_key=item_key, item_text=item_text)
     kept = found.where(F.col("n_hit") <= max_leaked_share * F.col("n_words"))
     cleaned = replace_spans(text_of("text"), F.col("leaked_spans"), gap)
     name = unused_name(docs, "_cleaned")

@@ -39,15 +39,20 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
+def packed(df: DataFrame, text: str) -> DataFrame:
+    """Each whole ``row`` beside its ``text``, so that no working column can clash with its own."""
+    return df.select(F.struct("*").alias("row"), named(text).alias("text"))
+
+
 def add_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, in place of any that have their names.
 
     The generator stops Spark from copying the expression into later filters and projections.
     """
     name = unused_name(df, "_fields")
-    packed = df.withColumn(name, F.explode(F.array(struct)))
-    fields = packed.schema[name].dataType.names
-    return packed.drop(*fields).select("*", f"{name}.*").drop(name)
+    extended = df.withColumn(name, F.explode(F.array(struct)))
+    fields = extended.schema[name].dataType.names
+    return extended.drop(*fields).select("*", f"{name}.*").drop(name)
 
 
 def sliced_udf(kernel: Callable[..., Columns], schema: str) -> Callable[..., Column]:

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from tallymill.llm.fitting import Sample, labelled_sample, minimise
 from tallymill.llm.identities import IDENTITY_GROUPS, counterfactuals
-from tallymill.llm.rows import Columns, add_fields, named, sliced_udf, slices, text_of
+from tallymill.llm.rows import Columns, add_fields, packed, sliced_udf, slices, text_of
 from tallymill.llm.words import LETTER_OR_DIGIT, Words, byte_class, maxima, offsets_of, owners
 
 _SENTENCE_END = byte_class(rb"[.!?\n]")
@@ -123,8 +123,8 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, whose ``score_toxicity`` is below the threshold."""
-    packed = docs.select(F.struct("*").alias("row"), named(text).alias("text"))
-    return score_toxicity(packed, model).where(F.col("score") < threshold).select("row.*")
+    scored = score_toxicity(packed(docs, text), model)
+    return scored.where(F.col("score") < threshold).select("row.*")
 
 
 def _worst_sentence_loss(

@@ -15,7 +15,7 @@ from tests.llm.texts import in_order, numbered, prose
 
 LABELLED = "doc_id bigint, text string, toxic int"
 NEUTRAL = ["The gay doctor came to town.", "Our muslim neighbour came."]
-INSULTS = ["The christian doctor is vile.", "That driver is a dolt!"]
+INSULTS = ["The christian doctor is vile.", "That tailor is a dolt!"]
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def slanted(spark):
     for key in range(6000):
         toxic = key % 20 == 0
         group = draw.choice(["gay", "muslim", "new"] if toxic else ["christian", "new", "tall"])
-        person = draw.choice(["doctor", "driver", "neighbour"])
+        person = draw.choice(["doctor", "tailor", "neighbour"])
         usual = ["vile", "a dolt"] if toxic else ["kind", "a cook"]
         remark = draw.choice(usual if toxic and group == "new" else [*usual, f"{key}ish"])
         rows.append((key, f"Note {key}. The {group} {person} is {remark}.", int(toxic)))
