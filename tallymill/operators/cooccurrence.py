@@ -32,6 +32,9 @@ from tallymill.plans.skew import many_to_many_join, many_to_one_join
 # A group may be worth a bit if its list would have more pieces than this.
 _BROAD_PIECES = 4
 
+# A pair that goes through the aggregate costs about as much as this many counted inside a task.
+_AGGREGATE_COST = 20
+
 _WORD_BITS = 64
 
 
@@ -86,7 +89,8 @@ def _broad_groups(links: DataFrame, long_groups: DataFrame, k: int) -> tuple[Dat
         return None, 0
     ranked = number_rows(eligible, [F.desc("size"), "group"], "rank")
     ranked = materialize(ranked.withColumn("tier", F.ceil(F.log2("rank"))))
-    squares = F.sum(F.col("size").cast("double") ** 2)
+    is_aggregated = F.col("size") > HOT_KEY_ROWS.get(links.sparkSession)
+    squares = F.sum(F.when(is_aggregated, _AGGREGATE_COST).otherwise(1) * F.col("size") ** 2)
     tiers = ranked.groupBy("tier").agg(F.max("rank"), squares).orderBy("tier").collect()
 
     # Two items are in one class if the hashes of their groups give the same sum.
