@@ -1,5 +1,6 @@
 """File-system questions, asked through Hadoop so that they work wherever Spark can read."""
 
+import json
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -16,9 +17,6 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # How the names begin that a write leaves behind if it is cut short.
 _LEFTOVERS = ("part-", "_temporary", ".spark-staging")
 
-# A listing is looked through in runs of this many entries.
-_ENTRIES_AT_ONCE = 64
-
 
 class Listing(NamedTuple):
     """How many entries a folder has, and the names of its visible files without any bytes."""
@@ -59,18 +57,12 @@ def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
 def list_folder(spark: SparkSession, pattern: str) -> Listing:
     """Look through the files, or the entries of the folders, that match a pattern."""
     file_system, location = _resolve(spark, pattern)
-    sequences, entries, empty = spark._jvm.scala.collection.immutable.ArraySeq, 0, []
+    entries, empty = 0, []
     for match in file_system.globStatus(location) or []:
         listed = file_system.listStatus(match.getPath())
-        sequence, count = sequences.unsafeWrapArray(listed), len(listed)
-        for start in range(0, count, _ENTRIES_AT_ONCE):
-            end = min(start + _ENTRIES_AT_ONCE, count)
-            # Asking the JVM entry by entry is slow, so a run that prints no zero length is skipped.
-            filled = re.findall("; length=[1-9]", sequence.slice(start, end).toString())
-            if len(filled) != end - start:
-                run = (listed[at] for at in range(start, end))
-                empty += [s.getPath().getName() for s in run if not s.getLen() and s.isFile()]
-        entries += count
+        without_bytes = (listed[at] for at, size in enumerate(_lengths(spark, listed)) if not size)
+        empty += [entry.getPath().getName() for entry in without_bytes if entry.isFile()]
+        entries += len(listed)
     return Listing(entries, [name for name in empty if not name.startswith(("_", "."))])
 
 
@@ -120,6 +112,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def _lengths(spark: SparkSession, listed: JavaObject) -> list[int]:
+    """Gathered inside the JVM, since asking entry by entry takes longer than reading the files."""
+    tools = spark._jvm.org.apache.commons.collections4
+    get_length = tools.TransformerUtils.invokerTransformer("getLen")
+    lengths = tools.CollectionUtils.collect(tools.IteratorUtils.getIterator(listed), get_length)
+    return json.loads(lengths.toString())
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
