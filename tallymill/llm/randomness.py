@@ -40,9 +40,6 @@ ENCODINGS = {
 _WRITTEN_COINCIDENCE = 0.055
 _WRITTEN_CLASS_CHANGES = 0.3
 
-# In an alphabet so small that chance exceeds the above, symbols coincide this much more by hand.
-_WRITTEN_EXCESS = 1.7
-
 
 def battery(token: Column) -> Column:
     """Test a token of two or more characters from ``[A-Za-z0-9+/_-]``.
@@ -91,12 +88,15 @@ def discoveries(tested: Column, rate: float) -> Column:
 
 
 def _infer_encoding(token: Column) -> Column:
-    """The first encoding that holds the token, with the moments of its class changes."""
+    """The first encoding that holds the token, with what the tests expect of it."""
     choices = []
     for name, classes in ENCODINGS.items():
         alphabet = "".join(classes)
         same_two, same_three = (sum((len(c) / len(alphabet)) ** p for c in classes) for p in (2, 3))
         variance = same_two - 3 * same_two**2 + 2 * same_three
+        # Spelling with fewer letters repeats them more. Written digits look like any others.
+        letters = len(set(alphabet.lower()) & set(ascii_lowercase))
+        written = _WRITTEN_COINCIDENCE * 26 / letters if letters else 1 / len(alphabet)
         class_numbers = "".join(str(at) * len(members) for at, members in enumerate(classes))
         encoding = F.struct(
             F.lit(name).alias("name"),
@@ -104,6 +104,7 @@ def _infer_encoding(token: Column) -> Column:
             F.split(F.lit(class_numbers), "").alias("classes"),
             F.lit(1 - same_two).alias("change_rate"),
             F.lit(variance).alias("change_variance"),
+            F.lit(written).alias("written_coincidence"),
         )
         choices.append(F.when(token.rlike(f"^[{re.escape(alphabet)}]++$"), encoding))
     return F.coalesce(*choices)
@@ -141,7 +142,7 @@ def _serial(codes: Column, n: Column, k: Column) -> Column:
 
 
 def _p_value(scores: Column, n: Column, k: Column, encoding: Column) -> Column:
-    coincidence = F.greatest(F.lit(_WRITTEN_COINCIDENCE), _WRITTEN_EXCESS / k)
+    coincidence = encoding["written_coincidence"]
     change_rate = F.least(F.lit(_WRITTEN_CLASS_CHANGES), encoding["change_rate"] / 2)
     written = F.hypot(_uniformity(coincidence, n, k), _runs(change_rate, n, encoding))
     observed = F.hypot(F.hypot(scores["uniformity"], scores["runs"]), scores["serial"])
