@@ -51,9 +51,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 def spanning_stars(links: np.ndarray, seed: int = 0) -> np.ndarray:
     """Two rows: every node of the 2 x n links, and one node, drawn by seed, of its component."""
     mixer = np.random.default_rng(seed).integers(1 << 62, 1 << 63) | 1
-    _, first, ends = np.unique(links * mixer, return_index=True, return_inverse=True)
-    nodes, parent = links.ravel()[first], np.arange(len(first))
-    ends = ends.reshape(links.shape)
+    encoded = pa.array(links.ravel()).dictionary_encode()
+    order = np.argsort(encoded.dictionary.to_numpy() * mixer)
+    nodes, parent = encoded.dictionary.to_numpy()[order], np.arange(len(order))
+    ends = order.argsort()[encoded.indices.to_numpy()].reshape(links.shape)
     while ends.size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(grandparent := parent[parent], parent):

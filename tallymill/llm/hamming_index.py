@@ -34,6 +34,7 @@ BLOCK_FINGERPRINTS = Setting("spark.tallymill.blockFingerprints", 2048)
 # Shuffling one probe costs about as much as verifying this many candidates.
 _CANDIDATES_PER_PROBE = 200
 
+_SMALL_TILE_PAIRS = 1 << 12
 _PAIRS_AT_ONCE = 1 << 18
 
 
@@ -176,9 +177,8 @@ def _verify(
 ) -> Iterator[pa.RecordBatch]:
     held, count = [np.zeros((2, 0), np.int64)], 0
     for batch in tiles:
-        for pairs in _candidates(batch["asking"], batch["found"]):
-            distances = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64))
-            held.append(pairs[:, (distances <= max_distance) & (distances > 0)])
+        for links in _close_pairs(batch["asking"], batch["found"], max_distance):
+            held.append(links[:, links[0] != links[1]])
             count += held[-1].shape[1]
             if count > most_links:
                 yield _thinned(held)
@@ -186,6 +186,23 @@ def _verify(
     yield _thinned(held)
 
 
+def _close_pairs(asking: pa.ListArray, found: pa.ListArray, distance: int) -> Iterator[np.ndarray]:
+    """Large tiles are compared one by one as matrices, and all the small ones together."""
+    sizes = asking.value_lengths().to_numpy().astype(np.int64) * found.value_lengths().to_numpy()
+    is_small = sizes < _SMALL_TILE_PAIRS
+    for pairs in _candidates(asking.filter(is_small), found.filter(is_small)):
+        yield pairs[:, _distances(*pairs) <= distance]
+    for tile in np.flatnonzero(~is_small):
+        askers, members = asking[tile].values.to_numpy(), found[tile].values.to_numpy()
+        for some in np.array_split(askers, sizes[tile] // _PAIRS_AT_ONCE + 1):
+            close = np.flatnonzero(_distances(some[:, None], members) <= distance)
+            yield np.array([some[close // len(members)], members[close % len(members)]])
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _candidates(asking: pa.ListArray, found: pa.ListArray) -> Iterator[np.ndarray]:
     """Every asking fingerprint beside every found one of its tile, a bounded number at a time."""
     askers, members = asking.flatten().to_numpy(), found.flatten().to_numpy()

@@ -58,12 +58,12 @@ def test_fingerprints_cover_whole_texts(spark, size):
     assert [bits % 2**64 for bits in found] == [fingerprint(text, size) for text in texts]
 
 
-@pytest.mark.parametrize("mixed", [False, True])
+@pytest.mark.parametrize(("mixed", "block"), [(False, 16), (True, 16), (False, 100)])
 @pytest.mark.parametrize(("distance", "segments"), [(4, 2), (4, 3), (1, 3), (7, 4)])
-def test_every_cut_finds_all_links_through_split_buckets(spark, distance, segments, mixed):
+def test_every_cut_finds_all_links_through_split_buckets(spark, distance, segments, mixed, block):
     values = crowded_fingerprints(distance)
     table = frame(spark, zip(values), "fingerprint bigint")
-    with settings(spark, {BLOCK_FINGERPRINTS.key: "16"}):
+    with settings(spark, {BLOCK_FINGERPRINTS.key: str(block)}):
         links = hamming_links(table, distance, cut_segments(segments, distance, mixed)).toArrow()
     expected = smallest_reachable(dict(zip(values, values)), distance)
     assert groups(spanning_stars(np.array(links.columns)).T.tolist()) == groups(expected.items())
