@@ -19,7 +19,7 @@ from tallymill.plans.skew import many_to_one_join
 from tallymill.sources.files import empty_files
 from tallymill.sources.layouts import TRIP
 from tallymill.sources.records import combined_with_faults, separate
-from tallymill.sources.text import file_stamps, read_lines
+from tallymill.sources.text import file_stamps
 from tallymill.sources.versioned import KeyedTable, VersionedTable
 
 _MEASURES = ["reports", *trips.MEASURES]
@@ -48,10 +48,10 @@ def merge_corrected_delivery(
     if newer.isEmpty():
         return totals.read()
 
-    parsed = TRIP.parse(many_to_one_join(read_lines(spark, source), newer, "file_name"))
     keys = ["file_name", *trips.region_and_weekday()]
     measures = [F.count("*").alias("reports"), *trips.summed()]
-    added, bad = separate(materialize(combined_with_faults(parsed, keys, measures)))
+    combined = materialize(combined_with_faults(TRIP.read(spark, source), keys, measures))
+    added, bad = (many_to_one_join(rows, newer, "file_name") for rows in separate(combined))
     if strict:
         require_none(bad)
 

@@ -56,27 +56,28 @@ class RunningTotals:
         known = ledger.select("file_name", F.struct("checksum").alias("known"))
         unseen = stamps.join(ledger, stamps.columns, "left_anti")
         pending = materialize(unseen.join(known, "file_name", "left"))
-        since, new_files = pending.agg(F.min("modified"), F.count_if(F.isnull("known"))).first()
+        is_new = F.isnull("known")
+        since, any_new = pending.agg(F.min("modified"), F.bool_or(is_new)).first()
         if since is None:
             return
 
-        lines = read_lines_since(self.spark, source, since)
-        parsed = layout.parse(many_to_one_join(lines, pending, "file_name"))
-        is_new = F.isnull("known")
-        checked = parsed.where(is_new | F.isnull("reason"))
-        sums = combined_with_faults(checked, ["file_name"], [bag_checksum("line").alias("found")])
+        parsed = layout.parse(read_lines_since(self.spark, source, since))
+        sums = combined_with_faults(parsed, ["file_name"], [bag_checksum("line").alias("found")])
         checksums, bad = separate(materialize(sums))
+        new_files = pending.where(is_new).select("file_name")
         pending = pending.join(checksums, "file_name", "left")
         _report_changed(pending.where(~is_new))
-        if not new_files:
+        if not any_new:
             return
+        bad = many_to_one_join(bad, new_files, "file_name")
         if strict:
             require_none(bad)
 
         checksum = F.when(is_new, F.col("found")).otherwise(F.col("known.checksum"))
         entries = pending.select(*stamps.columns, checksum)
         ledger = ledger.join(pending.select("file_name"), "file_name", "left_anti").union(entries)
-        changed = self.table.plus(materialize(summarise(good_records(parsed.where(is_new)))))
+        records = many_to_one_join(good_records(parsed), new_files, "file_name")
+        changed = self.table.plus(materialize(summarise(records)))
         version = max(self.table.latest(), 0) + 1
         outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted")
         changed = changed.withColumns({"outcome": outcome, "version": F.lit(version)})

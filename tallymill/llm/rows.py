@@ -56,19 +56,23 @@ def add_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 
 def sliced_udf(kernel: Callable[..., Columns], schema: str) -> Callable[..., Column]:
-    """A struct-valued Arrow function that hands its arguments to ``kernel`` in small slices."""
+    """A struct-valued Arrow function that hands its arguments to ``kernel`` in small slices.
+
+    Each slice's result leaves at once, so neither Python nor the JVM holds that of a whole batch.
+    """
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
-    def apply(*arguments: pa.Array) -> pa.Array:
-        parts = []
-        for rows in slices(arguments[0]):
-            columns = kernel(*(argument[rows] for argument in arguments))
-            arrays = [pa.array(columns[field.name], field.type) for field in fields]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arguments = batch.flatten()
+            for rows in slices(arguments[0]):
+                columns = kernel(*(argument[rows] for argument in arguments))
+                arrays = [pa.array(columns[field.name], field.type) for field in fields]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    return F.arrow_udf(apply, result_type)
+    function = F.arrow_udf(apply, result_type)
+    return lambda *arguments: function(F.struct(*arguments))
 
 
 def slices(values: pa.Array) -> Iterator[slice]:

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -134,7 +135,11 @@ class VersionedTable:
 
         It is written ahead of each version, so only the first that it names may be unfinished.
         """
-        note = storage.read_note(self.spark, f"{self.path}/{_POINTER}")
+        try:
+            note = storage.read_note(self.spark, f"{self.path}/{_POINTER}")
+        except Py4JJavaError:
+            # The writer is replacing it just now. The listing gives the same answer.
+            return []
         folders = [f"{self.path}/{name}" for name in note.split()] if note.endswith("\n") else []
         if folders and not storage.is_committed(self.spark, folders[0]):
             del folders[0]

@@ -181,3 +181,5 @@ def test_a_table_survives_a_pointer_that_was_cut_short(spark, tmp_path, pointer)
         table.append(spark.range(version, version + 1, numPartitions=1), version)
         storage.write_note(spark, f"{tmp_path}/_live", pointer)
     assert_same_rows(table.read(), zip(range(6)))
+    (tmp_path / "_live").write_text("at odds with its checksum\n")
+    assert table.latest() == 5
