@@ -62,12 +62,14 @@ class DistanceEstimator:
         self.targets[:, :-2] *= -2
         self.targets[:, [-2, -1]] = self.targets[:, [-1, -2]]
 
-    def estimate(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The squared distances of all pairs, and for each query the most they can be off."""
+    def estimate(
+        self, queries: np.ndarray, among: slice = slice(None)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The squared distances to these targets, and for each query the most they can be off."""
         extended, limits = self._extended(queries), np.finfo(self.precision)
         scale = extended[:, -1:] + self.largest_norm
         roundings = 0 if self.is_exact_for(queries) else 4 * extended.shape[1]
-        return extended @ self.targets.T, roundings * (limits.eps * scale + limits.tiny)
+        return extended @ self.targets[among].T, roundings * (limits.eps * scale + limits.tiny)
 
     def is_exact_for(self, queries: np.ndarray) -> bool:
         """Whether both sides are digits, between which nothing is rounded."""

@@ -3,7 +3,8 @@
 The training rows are stored cell by cell, in blocks. A task takes a block of queries from one cell,
 searches that cell, and then reads every other block that the triangle inequality cannot rule out
 (Lu, Shen, Chen and Ooi, "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012).
-How many those are depends on how clustered the vectors are.
+How many those are depends on how clustered the vectors are. Strings of digits are stored with
+sketches, by which most pairs within those blocks are ruled out too.
 """
 
 import math
@@ -19,8 +20,19 @@ from pyspark.sql import functions as F
 from tallymill import storage
 from tallymill.functions.vectors import vector_literal
 from tallymill.operators.blocks import DistanceEstimator, as_matrix, row_chunks
-from tallymill.operators.clustering import update_centres
-from tallymill.operators.neighbours.cells import block_rows, draw_centres, with_cell
+from tallymill.operators.clustering import collect_vectors, draw_rows, update_centres
+from tallymill.operators.neighbours.cells import (
+    affordable_centres,
+    block_rows,
+    draw_centres,
+    with_cell,
+)
+from tallymill.operators.neighbours.digits import (
+    SKETCH_COLUMNS,
+    DigitBlock,
+    Sketcher,
+    nearest_within,
+)
 from tallymill.operators.neighbours.search import Search
 from tallymill.plans.scratch import scratch_path
 from tallymill.plans.shaping import Size, task_slots
@@ -29,12 +41,19 @@ from tallymill.plans.skew import hashable_columns
 # Candidates are cut down to the best after this many blocks at the latest.
 _TABLES_HELD = 64
 
+# The axes of sketches are fitted on at most this many rows. They decide the speed, not the result.
+_ROWS_FOR_AXES = 2048
+
 
 def exact_candidates(search: Search, queries: DataFrame, train: DataFrame, size: Size) -> DataFrame:
     """Every query's true neighbours, in no order. ``size`` is that of ``train``."""
     most_rows = block_rows(train, size)
     centres = draw_centres(train, search.features, size, math.ceil(2 * size.rows / most_rows))
-    stored = StoredCells(train, search.features, centres, most_rows)
+    are_digits = all(dict(side.dtypes)[search.features] == "string" for side in (queries, train))
+    if are_digits and search.decimals is None:
+        stored = StoredDigits(search, train, size, centres, most_rows)
+    else:
+        stored = StoredCells(train, search.features, centres, most_rows)
     blocks = _in_blocks(queries, search.features, centres, most_rows)
 
     def find(block: pa.Table) -> pa.Table:
@@ -106,9 +125,13 @@ class StoredCells:
         for chunk in row_chunks(len(queries), max(centres.shape)):
             yield _in_reach(queries[chunk], reach[chunk], centres, radii)
 
+    def _stored_form(self, rows: pa.Table) -> pa.Table:
+        return rows
+
     def _write(self, block: pa.Table) -> pa.Table:
         """A block gets its name only when it is whole, so a retried task can replace it safely."""
-        cell, part, rows = block["cell"][0].as_py(), block["part"][0].as_py(), _own_columns(block)
+        cell, part = block["cell"][0].as_py(), block["part"][0].as_py()
+        rows = self._stored_form(_own_columns(block))
         draft = f"{self._folder}/{uuid.uuid4()}"
         with self._file_system.open_output_stream(draft) as stream:
             with pa.ipc.new_stream(stream, rows.schema) as writer:
@@ -118,17 +141,69 @@ class StoredCells:
         return pa.table({"cell": [cell], "part": [part], "radius": [radius]})
 
 
+class StoredDigits(StoredCells):
+    """Cells of digit strings, which are stored as bits and sketches in the order of their ids."""
+
+    def __init__(
+        self, search: Search, train: DataFrame, size: Size, centres: np.ndarray, most_rows: int
+    ):
+        self._id, self._features = search.train_id, search.features
+        count = min(_ROWS_FOR_AXES, affordable_centres(train, search.features, size))
+        drawn = collect_vectors(draw_rows(train, count, size.rows), search.features)
+        self._sketcher = Sketcher.fit(drawn)
+        super().__init__(train, search.features, centres, most_rows)
+
+    def search(self, search: Search, queries: pa.Table, home: int) -> pa.Table:
+        """The nearest rows of some queries that all lie in the cell ``home``."""
+        features, width = search.features, self._centres.shape[1]
+        asking = DigitBlock(self._sketcher.encode(queries, features), features, width)
+        nearest = np.full((len(queries), search.k), np.inf)
+        found: list[pa.Table] = []
+
+        def visit(cell: int) -> None:
+            for block in self.read(cell):
+                targets = DigitBlock(block, features, width)
+                query, target, squared = nearest_within(asking, targets, nearest[:, -1], search.k)
+                _merge_distances(nearest, query, squared)
+                kept = squared <= nearest[query, -1]
+                train, distances = block.drop_columns(SKETCH_COLUMNS), np.sqrt(squared[kept])
+                found.append(search.pair_up(queries, query[kept], train, target[kept], distances))
+                if sum(map(len, found)) > 2 * nearest.size:
+                    found[:] = [search.keep_best(pa.concat_tables(found))]
+
+        visit(home)
+        matrix = as_matrix(queries[features])
+        for cell in self._cells_in_reach(matrix, np.sqrt(nearest[:, -1:]), home):
+            visit(cell)
+        return search.keep_best(pa.concat_tables(found))
+
+    def _stored_form(self, rows: pa.Table) -> pa.Table:
+        return self._sketcher.encode(rows.sort_by(self._id), self._features)
+
+
+def _merge_distances(nearest: np.ndarray, query: np.ndarray, distances: np.ndarray) -> None:
+    """Keep the smallest in each row of ``nearest``, given at most as many more, sorted by row."""
+    rows, starts, row = np.unique(query, return_index=True, return_inverse=True)
+    more = np.full((len(rows), nearest.shape[1]), np.inf)
+    more[row, np.arange(len(query)) - starts[row]] = distances
+    nearest[rows] = np.sort(np.hstack([nearest[rows], more]))[:, : nearest.shape[1]]
+
+
 def _in_blocks(
     vectors: DataFrame, features: str, centres: np.ndarray, most_rows: int
 ) -> GroupedData:
-    """Rows grouped by ``cell`` and ``part``, where a crowded cell has several parts."""
+    """Rows with their ``cell``, grouped by ``part``. A crowded cell has several parts."""
     sizes = update_centres(vectors, features, centres).sizes
-    parts = F.get(vector_literal(np.maximum(np.ceil(sizes / most_rows), 1)), "cell").cast("int")
-    part = F.pmod(F.xxhash64(*hashable_columns(vectors)), parts)
+    counts = np.maximum(np.ceil(sizes / most_rows), 1)
+    largest_first = np.argsort(-sizes / counts)
+    starts = np.empty(len(counts))
+    starts[largest_first] = np.cumsum(counts[largest_first]) - counts[largest_first]
+    start, parts = (F.get(vector_literal(row), "cell").cast("int") for row in (starts, counts))
+    part = start + F.pmod(F.xxhash64(*hashable_columns(vectors)), parts).cast("int")
     placed = with_cell(vectors, features, centres).withColumn("part", part)
-    # Arithmetic grows faster than bytes, so adaptive execution must not merge these partitions.
-    keys = ["cell", "part"]
-    return placed.repartition(task_slots(vectors.sparkSession), *keys).groupBy(*keys)
+    # Parts are few and costly, so they are dealt out in turn rather than hashed, and never merged.
+    tasks = min(int(counts.sum()), task_slots(vectors.sparkSession))
+    return placed.repartitionById(tasks, "part").groupBy("part")
 
 
 def _own_columns(block: pa.Table) -> pa.Table:

@@ -46,11 +46,23 @@ class Search:
         if len(queries) and len(train):
             matrices = (as_matrix(side[self.features]) for side in (queries, train))
             rows, distances = nearest_rows(*matrices, self.k, self.decimals)
-        left = queries.drop_columns(self.features).take(np.arange(len(rows)).repeat(rows.shape[1]))
-        right = train.drop_columns(self.features).take(rows.ravel())
+        query = np.arange(len(rows)).repeat(rows.shape[1])
+        return self.pair_up(queries, query, train, rows.ravel(), distances.ravel())
+
+    def pair_up(
+        self,
+        queries: pa.Table,
+        query: np.ndarray,
+        train: pa.Table,
+        target: np.ndarray,
+        distances: np.ndarray,
+    ) -> pa.Table:
+        """Candidates from pairs that are given by their row numbers."""
+        left = queries.drop_columns(self.features).take(query)
+        right = train.drop_columns(self.features).take(target)
         scores = distances if self.decimals is None else distances.round(self.decimals)
         return pa.table(
-            [*left.columns, *right.columns, distances.ravel(), scores.ravel()],
+            [*left.columns, *right.columns, distances, scores],
             [*left.column_names, *right.column_names, "distance", "score"],
         )
 

@@ -6,8 +6,9 @@ import pytest
 
 from tallymill.operators import classify, neighbours
 from tallymill.operators.blocks import as_matrix, nearest_rows
+from tallymill.operators.neighbours import digits as digit_search
 from tallymill.operators.neighbours.approximate import CellIndex, tuning_queries
-from tallymill.operators.neighbours.exact import StoredCells, exact_candidates
+from tallymill.operators.neighbours.exact import StoredCells, StoredDigits, exact_candidates
 from tallymill.operators.neighbours.search import Search
 from tallymill.plans.shaping import measure
 from tallymill.queries import digits, digits_sql
@@ -76,6 +77,55 @@ def test_knn_join_whichever_side_is_large(spark, strained, rng, query_rows, trai
     assert_same_rows(neighbours.knn_join(left, right.coalesce(2), 7, "q", "t"), expected)
 
 
+def drawn_discs(count: int) -> np.ndarray:
+    """Specked discs on a grid of 16 by 16, a few of them with darker digits."""
+    rng = np.random.default_rng(count)
+    x, y, radius = rng.uniform([2, 2, 3], [14, 14, 7], (count, 3)).T[..., None]
+    row, column = np.divmod(np.arange(256), 16)
+    ink = (np.hypot(row - y, column - x) < radius) ^ (rng.random((count, 256)) < 0.01)
+    return ink * np.where(rng.random((count, 1)) < 0.03, rng.integers(1, 10, ink.shape), 1)
+
+
+def as_digits(data: np.ndarray) -> list[str]:
+    return ["".join(map(str, row)) for row in data]
+
+
+DIGITS = {
+    "discs": drawn_discs(700),
+    "ties and copies": _rng.integers(0, 2, (500, 7)),
+    "every shade": _rng.integers(0, 10, (300, 100)),
+}
+
+
+@pytest.mark.parametrize("name", DIGITS)
+def test_nearest_others_among_digits(spark, name):
+    data, ids = DIGITS[name], shuffled_ids(len(DIGITS[name]))
+    table = frame(spark, zip(ids, as_digits(data)), "id int, features string")
+    found = neighbours.nearest_others(table, "id", 5)
+    assert_same_rows(found, brute_force.nearest_others(ids, data, 5))
+
+
+def test_few_pairs_of_drawings_are_measured_even_within_one_cell(spark, monkeypatch):
+    data, search = drawn_discs(2500), Search("q", "t", "features", 3)
+    train = frame(spark, enumerate(as_digits(data)), "t int, features string")
+    stored = StoredDigits(search, train, measure(train), data.mean(axis=0, keepdims=True), 1500)
+    measured, measure_pairs = [], digit_search.squared_distances
+
+    def counting(queries, query, *arguments):
+        measured.append(len(query))
+        return measure_pairs(queries, query, *arguments)
+
+    monkeypatch.setattr(digit_search, "squared_distances", counting)
+    queries = pa.table({"q": range(300), "features": as_digits(data[:300])})
+    expected = [
+        (query, target, squared**0.5)
+        for query in range(300)
+        for squared, target in sorted(zip(((data - data[query]) ** 2).sum(axis=1), range(2500)))[:3]
+    ]
+    assert_same_rows(stored.search(search, queries, 0).drop_columns("score"), expected)
+    assert sum(measured) < len(queries) * len(data) / 10
+
+
 def test_distances_that_agree_to_some_decimals_can_tie():
     targets, query = np.array([[1 + 1e-11], [1.0]]), np.zeros((1, 1))
     assert nearest_rows(query, targets, 1)[0].tolist() == [[1]]
