@@ -4,7 +4,7 @@ A vector column is an array of numbers or a string with one digit per dimension.
 all vectors have the same length and only finite elements.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +132,19 @@ def first_of_each(groups: np.ndarray, k: int) -> np.ndarray:
     return is_early
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by a non-null key anew, so that no key spans two tables."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        complete = pc.index(rows[key], rows[key][-1]).as_py()
+        held = rows.slice(complete).to_batches()
+        if complete:
+            yield rows.slice(0, complete)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _shortlist(
     estimator: DistanceEstimator, queries: np.ndarray, k: int, decimals: int | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 A self-join on the group would shuffle a row for every pair of its items. Instead:
 
 * An item receives the item lists of its groups, counts them inside one task, and passes on only
-  its k best partners. Long lists travel in pieces.
+  its k best partners. Lists travel packed, and long ones in pieces.
 * An item that would receive too much for that is counted by a distributed aggregate.
 * The broadest groups, such as bots that rated the whole catalogue, become bits in a mask that each
   item carries, and two masks tell how many of them are shared. Items with equal masks form a class,
@@ -12,7 +12,6 @@ A self-join on the group would shuffle a row for every pair of its items. Instea
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,12 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.arguments import require_positive
-from tallymill.operators.blocks import first_of_each
+from tallymill.operators.blocks import first_of_each, whole_runs
 from tallymill.operators.ordering import number_rows
+from tallymill.operators.packed_lists import packed, unpack
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.plans.scratch import materialize
 from tallymill.plans.settings import HOT_KEY_ROWS
-from tallymill.plans.shaping import task_slots
+from tallymill.plans.shaping import tasks_for
 from tallymill.plans.skew import many_to_many_join, many_to_one_join
 
 # A group may be worth a bit if its list would have more pieces than this.
@@ -35,6 +35,9 @@ _BROAD_PIECES = 4
 # A pair that goes through the aggregate costs about as much as this many counted inside a task.
 _AGGREGATE_COST = 20
 
+# This many entries of a packed list are about as much of a load as one row.
+_ENTRIES_PER_ROW = 20
+
 _WORD_BITS = 64
 
 
@@ -70,6 +73,11 @@ def _piece_size(links: DataFrame) -> int:
     return math.isqrt(HOT_KEY_ROWS.get(links.sparkSession))
 
 
+def _most_entries(links: DataFrame) -> int:
+    """How many entries an item may receive to be counted inside one task."""
+    return _ENTRIES_PER_ROW * HOT_KEY_ROWS.get(links.sparkSession)
+
+
 def _sizes(links: DataFrame) -> DataFrame:
     """Sizes only decide which way a group takes, so rough ones will do."""
     return links.groupBy("group").agg(F.approx_count_distinct("item", 0.2).alias("size"))
@@ -89,7 +97,7 @@ def _broad_groups(links: DataFrame, long_groups: DataFrame, k: int) -> tuple[Dat
         return None, 0
     ranked = number_rows(eligible, [F.desc("size"), "group"], "rank")
     ranked = materialize(ranked.withColumn("tier", F.ceil(F.log2("rank"))))
-    is_aggregated = F.col("size") > HOT_KEY_ROWS.get(links.sparkSession)
+    is_aggregated = F.col("size") > _most_entries(links)
     squares = F.sum(F.when(is_aggregated, _AGGREGATE_COST).otherwise(1) * F.col("size") ** 2)
     tiers = ranked.groupBy("tier").agg(F.max("rank"), squares).orderBy("tier").collect()
 
@@ -145,24 +153,26 @@ def _count_partners(links: DataFrame, long_groups: DataFrame, k: int, width: int
 
     With a ``width``, links have a ``mask`` of so many words or null, whose shared bits count too.
     """
-    budget = HOT_KEY_ROWS.get(links.sparkSession)
+    budget = _most_entries(links) // min(1 + width, _ENTRIES_PER_ROW)
     lists = _lists(links, long_groups, width)
     whole, pieces = lists.where(F.isnull("size")), lists.where(F.isnotnull("size"))
     visitors = _each_member(pieces, "item", width).select("group", "item", "item_mask")
     across_pieces = many_to_many_join(pieces, visitors, "group")
     visits = _each_member(whole, "item", width).unionByName(across_pieces).drop("group", "size")
 
-    entries = F.coalesce("size", F.size("partners")).alias("entries")
-    received = lists.select(F.explode("partners").alias("item"), entries)
+    entries = F.coalesce("size", F.size("partners"))
+    received = lists.select(F.explode("partners").alias("item"), entries.alias("entries"))
     volumes = received.groupBy("item").agg(F.sum("entries").alias("volume"))
+    load = F.size("partners") * (1 + (1 + width) * entries / _ENTRIES_PER_ROW)
+    tasks = tasks_for(links.sparkSession, lists.agg(F.sum(load)).first()[0] or 0)
     hot_items = materialize(volumes.where(F.col("volume") > budget))
     visits = many_to_one_join(visits, hot_items, "item", "left")
-    counts = _count_in_tasks(visits.where(F.isnull("volume")).drop("volume"), k)
+    counts = _count_in_tasks(visits.where(F.isnull("volume")), k, width, tasks)
     return counts.unionByName(_count_by_aggregate(visits.where(F.isnotnull("volume")), width))
 
 
 def _lists(links: DataFrame, long_groups: DataFrame, width: int) -> DataFrame:
-    """Each group's distinct items as ``partners``, with their ``masks`` end to end.
+    """Each group's distinct items as ``partners`` and ``packed``, with their ``masks`` end to end.
 
     A long group has several rows, each with the ``size`` of the whole. For others that is null.
     """
@@ -173,10 +183,11 @@ def _lists(links: DataFrame, long_groups: DataFrame, width: int) -> DataFrame:
     lists = (
         many_to_one_join(links, long_groups, "group", "left")
         .groupBy("group", "size", part)
-        .agg(F.collect_set(member).alias("members"))
+        .agg(F.sort_array(F.collect_set(member)).alias("members"))
         .select("group", "size", *columns)
+        .toDF("group", "size", "partners", "masks")
     )
-    return materialize(lists.toDF("group", "size", "partners", "masks"))
+    return materialize(lists.withColumn("packed", packed("partners")))
 
 
 def _each_member(lists: DataFrame, name: str, width: int) -> DataFrame:
@@ -197,35 +208,26 @@ def _shared_bits(mask: str, other: str) -> Column:
     return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
 
 
-def _count_in_tasks(visits: DataFrame, k: int) -> DataFrame:
+def _count_in_tasks(visits: DataFrame, k: int, width: int, tasks: int) -> DataFrame:
+    count = partial(_best_partners, k=k)
     return (
-        visits.repartition(task_slots(visits.sparkSession), "item")
+        visits.select("item", "packed", *(["item_mask", "masks"] if width else []))
+        .repartition(tasks, "item")
         .sortWithinPartitions("item")
-        .mapInArrow(partial(_count_batches, k=k), "item long, partner long, shared long")
+        .mapInArrow(
+            lambda batches: map(count, whole_runs(batches, "item")),
+            "item long, partner long, shared long",
+        )
     )
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Count batches sorted by item, holding the last item back since it may go on in the next."""
-    held = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*held, batch])
-        items = rows["item"].to_numpy()
-        complete = np.searchsorted(items, items[-1])
-        held = rows.slice(complete).to_batches()
-        if complete:
-            yield _best_partners(rows.slice(0, complete), k)
-    if held:
-        yield _best_partners(pa.Table.from_batches(held), k)
-
-
 def _best_partners(visits: pa.Table, k: int) -> pa.RecordBatch:
     """The k best partners of some items, given all the lists that those items received."""
-    lists = visits["partners"].combine_chunks()
-    items, item_masks, item_codes = _encode(visits["item"], visits["item_mask"])
-    partners, partner_masks, partner_codes = _encode(lists.flatten(), visits["masks"])
+    listed, lengths = unpack(visits["packed"])
+    items, item_masks, item_codes = _encode(visits["item"].to_numpy(), visits, "item_mask")
+    partners, partner_masks, partner_codes = _encode(listed, visits, "masks")
 
-    meetings = item_codes.repeat(lists.value_lengths().to_numpy()) * len(partners) + partner_codes
+    meetings = item_codes.repeat(lengths) * len(partners) + partner_codes
     pairs, shared = np.unique(meetings, return_counts=True)
     item, partner = np.divmod(pairs, len(partners))
     for item_word, partner_word in zip(item_masks.T, partner_masks.T, strict=True):
@@ -240,10 +242,14 @@ def _best_partners(visits: pa.Table, k: int) -> pa.RecordBatch:
     )
 
 
-def _encode(ids: pa.Array, masks: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _encode(
+    ids: np.ndarray, visits: pa.Table, masks: str
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids in order, the mask of each, and each entry's place among them."""
-    distinct, codes = np.unique(ids.to_numpy(), return_inverse=True)
-    words = masks.combine_chunks().flatten().to_numpy().view(np.uint64)
+    distinct, codes = np.unique(ids, return_inverse=True)
+    if masks not in visits.column_names:
+        return distinct, np.empty((len(distinct), 0), np.uint64), codes
+    words = visits[masks].combine_chunks().flatten().to_numpy().view(np.uint64)
     mask_of = np.empty((len(distinct), len(words) // len(codes)), np.uint64)
     mask_of[codes] = words.reshape(len(codes), mask_of.shape[1])
     return distinct, mask_of, codes

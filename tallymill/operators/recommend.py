@@ -1,12 +1,30 @@
-"""Item-based recommendations from the items that are most often rated together."""
+"""Item-based recommendations from the items that are most often rated together.
 
+A vote is never shuffled as a row of its own. An item's partners travel to each of its raters as
+one packed list, and a user's votes are added up inside the task that receives them. Only a user
+with too many ratings for one task is scored by a distributed aggregate.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.arguments import require_positive
+from tallymill.operators.blocks import first_of_each, whole_runs
 from tallymill.operators.cooccurrence import top_partners
+from tallymill.operators.packed_lists import packed, unpack
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.plans.scratch import materialize
-from tallymill.plans.skew import many_to_one_join
+from tallymill.plans.settings import HOT_KEY_ROWS
+from tallymill.plans.shaping import tasks_for
+from tallymill.plans.skew import many_to_one_join, split_hot_keys
+
+# Other types are left to Spark's own rules for equality, rounding and overflow.
+_PLAIN_RATINGS = ("tinyint", "smallint", "int")
+_PLAIN_USERS = (*_PLAIN_RATINGS, "bigint", "string")
 
 
 def recommend(
@@ -18,19 +36,90 @@ def recommend(
     times the number of users that the two share. Ties go to the smaller item. Rows with a null are
     ignored. An item's partners travel as one list, and an item with very many raters is split.
     """
+    require_positive(k=k)
     complete = ratings.select(user, item, rating).toDF("user", "item", "rating").dropna()
-    rated = materialize(complete.groupBy("user", "item").agg(F.max("rating").alias("rating")))
+    tasks = tasks_for(ratings.sparkSession, ratings.count())
+    ordinary, hot = split_hot_keys(complete, "user")
+    rated = materialize(_highest(ordinary.repartition(tasks, "user")).union(_highest(hot)))
+    lists = _partner_lists(rated, neighbours)
+
+    sizes = rated.groupBy("user").agg(F.count("*").alias("size"))
+    hot_users = materialize(sizes.where(F.col("size") > HOT_KEY_ROWS.get(ratings.sparkSession)))
+    if hot_users.isEmpty():
+        best = _best_by_user(rated, lists, k, tasks)
+    else:
+        tagged = many_to_one_join(rated, hot_users, "user", "left")
+        of_hot = many_to_one_join(tagged.where(F.isnotnull("size")), lists, "item")
+        best = _best_by_user(tagged.where(F.isnull("size")).drop("size"), lists, k, tasks)
+        best = best.unionByName(_best_by_aggregate(of_hot, k))
+    return best.toDF(user, "place", item, "score")
+
+
+def _highest(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("user", "item").agg(F.max("rating").alias("rating"))
+
+
+def _partner_lists(rated: DataFrame, neighbours: int) -> DataFrame:
+    """For each item, a ``list`` of its top partners in the order of their ids."""
     partners = top_partners(rated, "user", "item", neighbours).groupBy("item")
-    lists = materialize(partners.agg(F.collect_list(F.struct("partner", "shared")).alias("list")))
+    listed = F.sort_array(F.collect_list(F.struct("partner", "shared")))
+    return materialize(partners.agg(listed.alias("list")))
 
+
+def _best_by_user(rated: DataFrame, lists: DataFrame, k: int, tasks: int) -> DataFrame:
+    """Send each user's lists to one task, which scores them without a further shuffle."""
+    types = dict(rated.dtypes)
+    if types["user"] not in _PLAIN_USERS or types["rating"] not in _PLAIN_RATINGS:
+        listed = many_to_one_join(rated, lists, "item", tasks=tasks)
+        return _best_by_aggregate(listed.repartition(tasks, "user"), k)
+    columns = {name: packed(F.col("list")[name]) for name in ("partner", "shared")}
+    small_lists = materialize(lists.withColumns(columns).drop("list"))
+    score = partial(_best_unrated, k=k)
+    return (
+        many_to_one_join(rated, small_lists, "item", tasks=tasks)
+        .withColumn("item", F.col("item").cast("long"))
+        .repartition(tasks, "user")
+        .sortWithinPartitions("user")
+        .mapInArrow(
+            lambda batches: map(score, whole_runs(batches, "user")),
+            f"user {types['user']}, place int, partner long, score long",
+        )
+    )
+
+
+def _best_by_aggregate(listed: DataFrame, k: int) -> DataFrame:
     # An item also names itself, without a count. That marks it as rated, and saves a join.
     itself = F.struct(F.col("item").alias("partner"), F.lit(None).alias("shared"))
-    named = F.inline(F.concat("list", F.array(itself)))
-    votes = many_to_one_join(rated, lists, "item").select("user", "rating", named)
+    votes = listed.select("user", "rating", F.inline(F.concat("list", F.array(itself))))
     scores = votes.groupBy("user", "partner").agg(
         F.sum(F.col("rating") * F.col("shared")).alias("score"),
         F.bool_or(F.isnull("shared")).alias("is_rated"),
     )
     unrated = scores.where(~F.col("is_rated")).drop("is_rated")
-    best = top_k_per_group(unrated, "user", [F.desc("score"), "partner"], k)
-    return best.toDF(user, "place", item, "score")
+    return top_k_per_group(unrated, "user", [F.desc("score"), "partner"], k)
+
+
+def _best_unrated(listed: pa.Table, k: int) -> pa.RecordBatch:
+    """The k best candidates of some users, given all their ratings with the packed lists."""
+    users = listed["user"].combine_chunks().dictionary_encode()
+    rater = users.indices.to_numpy().astype(np.int64)
+    (named, lengths), (shared, _) = unpack(listed["partner"]), unpack(listed["shared"])
+    items, codes = np.unique(np.append(named, listed["item"].to_numpy()), return_inverse=True)
+    meetings = np.append(rater.repeat(lengths), rater) * len(items) + codes
+    pairs, pair_of = np.unique(meetings, return_inverse=True)
+    voted, rated = np.split(pair_of, [len(named)])
+    scores = np.zeros(len(pairs), np.int64)
+    np.add.at(scores, voted, listed["rating"].to_numpy().repeat(lengths) * shared)
+    (user, item), scores = np.divmod(np.delete(pairs, rated), len(items)), np.delete(scores, rated)
+
+    # Pairs are already in order of user and item, so a stable sort settles the ties.
+    best = np.lexsort((-scores, user))[first_of_each(user, k)]
+    place = np.arange(len(best)) - np.searchsorted(user[best], user[best]) + 1
+    return pa.record_batch(
+        {
+            "user": users.dictionary.take(user[best]),
+            "place": place.astype(np.int32),
+            "partner": items[item[best]],
+            "score": scores[best],
+        }
+    )

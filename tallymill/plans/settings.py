@@ -23,6 +23,9 @@ class Setting:
 # A key that has or produces more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.tallymill.hotKeyRows", 50_000)
 
+# A stage that holds its rows in memory gets a task for about every this many.
+TASK_ROWS = Setting("spark.tallymill.taskRows", 500_000)
+
 # The most vector or matrix data that is ever sent to every executor.
 BROADCAST_BYTES = Setting("spark.tallymill.broadcastBytes", 32 << 20)
 

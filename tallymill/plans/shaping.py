@@ -1,5 +1,6 @@
 """Size checks and small nudges to the physical plan."""
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill.arguments import ColumnOrName
+from tallymill.plans.settings import TASK_ROWS
 
 
 class Size(NamedTuple):
@@ -25,6 +27,14 @@ def task_slots(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks it takes to use all cores, and for none to hold more as the rows grow.
+
+    Adaptive execution goes by compressed bytes before any fan-out, and only ever merges.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS.get(spark)))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate. It comes from file sizes, so no job runs."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -37,6 +37,15 @@ def hot_keys(df: DataFrame, keys: Names) -> DataFrame | None:
     return _heaviest(counts, F.col("_rows") / fraction)
 
 
+def split_hot_keys(df: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame]:
+    """The rows that can be sent to one task for each key, and those of the ``hot_keys``."""
+    hot = hot_keys(df, keys)
+    if hot is None:
+        return df, df.limit(0)
+    is_hot = [df[key].eqNullSafe(hot[key]) for key in as_names(keys)]
+    return tuple(df.join(F.broadcast(hot), is_hot, how) for how in ("left_anti", "left_semi"))
+
+
 def lookup_grid(rows: DataFrame, on: Names) -> DataFrame | None:
     """The grid that splits the hot keys of ``rows`` and copies the other side to each part."""
     hot = hot_keys(rows, on)
@@ -56,12 +65,17 @@ def place_right(df: DataFrame, grid: DataFrame, on: Names) -> DataFrame:
 
 
 def many_to_one_join(
-    rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner", merge: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Names,
+    how: str = "inner",
+    merge: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join of rows with hot keys to a side with few rows for each key.
 
     A lookup within Spark's broadcast threshold needs no shuffle and so no care, unless ``merge``
-    asks for a sort-merge join regardless.
+    asks for a sort-merge join regardless. A join that shuffles has as many ``tasks`` as are given.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
@@ -73,6 +87,8 @@ def many_to_one_join(
     grid = lookup_grid(rows, on)
     if grid is not None:
         rows, lookup, on = place_left(rows, grid, on), place_right(lookup, grid, on), on + GRID
+    if tasks is not None:
+        rows, lookup = rows.repartition(tasks, *on), lookup.repartition(tasks, *on)
     return rows.join(lookup.hint("merge") if merge else lookup, on, how).drop(*GRID)
 
 
