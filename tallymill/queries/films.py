@@ -14,7 +14,8 @@ from tallymill.operators.ranking import leaderboard, top_k_per_group, top_rated
 from tallymill.operators.recommend import recommend
 from tallymill.operators.relational import explode_field
 from tallymill.operators.sketches import distinct_estimate
-from tallymill.plans.skew import many_to_one_join
+from tallymill.plans.shaping import tasks_for
+from tallymill.plans.skew import many_to_one_join, split_hot_keys
 from tallymill.queries.inputs import new_output, text_folder
 from tallymill.sources.layouts import GENRE_SEP
 from tallymill.sources.tables import read_table, table_path, table_pattern
@@ -118,16 +119,23 @@ def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_favourite_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genre that each user rates most often. A tie goes to the one they rate higher."""
-    tally = partial_sums(_genre_votes(spark, data_dir), ["user_id", "genre"], "rating")
-    best = top_k_per_group(tally, "user_id", [F.desc("n"), F.desc("rating_sum"), "genre"], 1)
-    mean = F.col("rating_sum") / F.col("n")
-    return best.select("user_id", "genre", F.col("n").alias("votes"), mean.alias("avg_rating"))
+    """The genre that each user rates most often. A tie goes to the one they rate higher.
+
+    Users are dealt out to tasks of a fixed size before their votes are counted. The votes of the
+    few most active users are added up where they lie instead.
+    """
+    movies, ratings = _movies_and_ratings(spark, data_dir)
+    tasks = tasks_for(spark, ratings.count())
+    ordinary, hot = split_hot_keys(ratings.where(F.isnotnull("user_id")), "user_id")
+    by_user = _with_genres(ordinary, movies, tasks).repartition(tasks, "user_id")
+    return _favourites(by_user).union(_favourites(_with_genres(hot, movies, tasks)))
 
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's exact number of ratings and estimated number of different users."""
-    return _genre_votes(spark, data_dir).groupBy("genre").agg(
+    movies, ratings = _movies_and_ratings(spark, data_dir)
+    rated = _with_genres(ratings, movies, tasks_for(spark, ratings.count()))
+    return _genre_votes(rated).groupBy("genre").agg(
         F.count("*").alias("n"), distinct_estimate("user_id").alias("users")
     )
 
@@ -176,9 +184,19 @@ def _per_genre(movies: DataFrame) -> DataFrame:
     return movies.withColumn("genre", F.explode(_genre_set())).drop("genres")
 
 
-def _genre_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each known user's ratings, once for every genre of the movie."""
-    movies, ratings = _movies_and_ratings(spark, data_dir)
+def _with_genres(ratings: DataFrame, movies: DataFrame, tasks: int) -> DataFrame:
+    """Each known user's ratings, with the ``genres`` of the movie."""
     genres = movies.select("movie_id", _genre_set().alias("genres"))
-    votes = many_to_one_join(ratings.drop("rated_at").dropna(), genres, "movie_id")
-    return votes.select("user_id", F.explode("genres").alias("genre"), "rating")
+    return many_to_one_join(ratings.drop("rated_at").dropna(), genres, "movie_id", tasks=tasks)
+
+
+def _genre_votes(rated: DataFrame) -> DataFrame:
+    """Each rating once for every one of its ``genres``."""
+    return rated.select("user_id", F.explode("genres").alias("genre"), "rating")
+
+
+def _favourites(rated: DataFrame) -> DataFrame:
+    tally = partial_sums(_genre_votes(rated), ["user_id", "genre"], "rating")
+    best = top_k_per_group(tally, "user_id", [F.desc("n"), F.desc("rating_sum"), "genre"], 1)
+    mean = F.col("rating_sum") / F.col("n")
+    return best.select("user_id", "genre", F.col("n").alias("votes"), mean.alias("avg_rating"))

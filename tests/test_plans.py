@@ -16,7 +16,14 @@ from tallymill.plans.skew import hot_keys
 from tallymill.queries import employees, films, matrices, points, products, text, trips, videos
 from tallymill.sources.layouts import EMPLOYEE
 from tallymill.sources.records import good_records
-from tests.helpers import plan_of, settings, shuffles_in, write_files
+from tests.helpers import (
+    assert_same_rows,
+    plan_of,
+    settings,
+    shuffles_in,
+    write_files,
+    write_parquet,
+)
 
 ROWS = 60_000
 
@@ -61,6 +68,23 @@ def test_a_small_side_with_unique_keys_is_joined_without_a_shuffle(spark, skewed
             assert shuffles_in(inner_join(*sides, "key")) == 0
 
 
+def test_more_ratings_make_more_tasks_for_favourite_genres_not_larger_ones(spark, tmp_path):
+    movies = [(0, "Drama"), (1, "Drama|Comedy")]
+    ratings = [(user, user % 2, 4) for user in range(3000)] + [(-1, 1, 2), (None, 0, 5)] * 600
+    write_parquet(tmp_path / "movies.parquet", movies, "movie_id long, genres string")
+    write_parquet(tmp_path / "ratings.parquet", ratings, "user_id long, movie_id long, rating int")
+    small_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.tallymill.hotKeyRows": "200",
+        "spark.tallymill.taskRows": "150",
+    }
+    with settings(spark, small_tasks):
+        found = films.user_favourite_genre(spark, str(tmp_path))
+        assert largest_share(found) < 150 / 3000
+        expected = [(user, "Comedy" if user % 2 else "Drama", 1, 4.0) for user in range(3000)]
+        assert_same_rows(found, [*expected, (-1, "Comedy", 600, 2.0)])
+
+
 def test_one_groups_vectors_are_summed_position_by_position(skewed):
     vectors = skewed.select(F.lit(0).alias("label"), F.array_repeat("value", 64).alias("features"))
     plan = plan_of(mean_vectors(vectors, "label", "features"))
