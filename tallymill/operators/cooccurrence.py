Halve the rows that recommend_movies reads

Symptom: recommend_movies read 37.2 million rows to process 4.04 million ratings.
Evidence: The event log showed eight full passes over the ratings or their stored copy. Five only counted rows, sized users or looked for hot keys, and the item lists were scanned ten times.
Fix: Take those figures from passes that run anyway. One stored probe gives the row count, hot users and hot movies, the sort that drops repeats also sizes each user, and the list load comes with the item volumes. Long lists are set aside once, and partner lists are written once.
Effect: at 1 GB of input CPU 1246 -> 1169 s, shuffle 5.51 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.09 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6127 -> 5854 s, shuffle 37.86 -> 36.75 GB, spill 14.29 -> 14.46 GB, read 21.01 -> 12.86 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1388 -> 1174 s, shuffle 5.60 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.77 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill.arguments import require_positive
@@ -41,15 +41,22 @@ _ENTRIES_PER_ROW = 20
 _WORD_BITS = 64
 
 
-def top_partners(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
+def top_partners(
+    df: DataFrame, group: str, item: str, k: int, size: str | None = None
+) -> DataFrame:
     """Rows of the integer ``item``, ``place``, ``partner`` and their number of ``shared`` groups.
 
     A group counts once for an item, however often they occur together. Ties go to the smaller
     partner, and items that share no group are not partners.
+
+    ``size`` may name a column with the most items that the row's group can have, or null if that
+    is not known. Groups that it shows to be short are then not measured again.
     """
     require_positive(k=k)
-    links = df.select(F.col(group).alias("group"), F.col(item).cast("long").alias("item")).dropna()
-    long_groups = _long_groups(links)
+    link = F.col(group).alias("group"), F.col(item).cast("long").alias("item")
+    links = df.select(*link).dropna()
+    maybe_long = df if size is None else df.where(F.isnull(size) | (F.col(size) > _piece_size(df)))
+    long_groups = _long_groups(maybe_long.select(*link).dropna())
     broad, width = _broad_groups(links, long_groups, k)
     if width:
         tagged = many_to_one_join(links, broad, "group", "left")
@@ -155,17 +162,21 @@ def _count_partners(links: DataFrame, long_groups: DataFrame, k: int, width: int
     """
     budget = _most_entries(links) // min(1 + width, _ENTRIES_PER_ROW)
     lists = _lists(links, long_groups, width)
-    whole, pieces = lists.where(F.isnull("size")), lists.where(F.isnotnull("size"))
+    # Pieces are on both sides of a join, so they are stored apart from the many whole lists.
+    whole, pieces = lists.where(F.isnull("size")), materialize(lists.where(F.isnotnull("size")))
     visitors = _each_member(pieces, "item", width).select("group", "item", "item_mask")
-    across_pieces = many_to_many_join(pieces, visitors, "group")
+    across_pieces = many_to_many_join(visitors, pieces, "group")
     visits = _each_member(whole, "item", width).unionByName(across_pieces).drop("group", "size")
 
     entries = F.coalesce("size", F.size("partners"))
     received = lists.select(F.explode("partners").alias("item"), entries.alias("entries"))
-    volumes = received.groupBy("item").agg(F.sum("entries").alias("volume"))
-    load = F.size("partners") * (1 + (1 + width) * entries / _ENTRIES_PER_ROW)
-    tasks = tasks_for(links.sparkSession, lists.agg(F.sum(load)).first()[0] or 0)
+    volumes = received.groupBy("item").agg(
+        F.count("*").alias("lists"), F.sum("entries").alias("volume")
+    )
+    load, tally = F.col("lists") + (1 + width) * F.col("volume") / _ENTRIES_PER_ROW, Observation()
+    volumes = volumes.observe(tally, F.sum(load).alias("load")).drop("lists")
     hot_items = materialize(volumes.where(F.col("volume") > budget))
+    tasks = tasks_for(links.sparkSession, tally.get["load"] or 0)
     visits = many_to_one_join(visits, hot_items, "item", "left")
     counts = _count_in_tasks(visits.where(F.isnull("volume")), k, width, tasks)
     return counts.unionByName(_count_by_aggregate(visits.where(F.isnotnull("volume")), width))

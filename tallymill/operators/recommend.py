@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.arguments import require_positive
@@ -20,7 +20,7 @@ from tallymill.operators.ranking import top_k_per_group
 from tallymill.plans.scratch import materialize
 from tallymill.plans.settings import HOT_KEY_ROWS
 from tallymill.plans.shaping import tasks_for
-from tallymill.plans.skew import many_to_one_join, split_hot_keys
+from tallymill.plans.skew import draw_probe, many_to_one_join, split_hot_keys
 
 # Other types are left to Spark's own rules for equality, rounding and overflow.
 _PLAIN_RATINGS = ("tinyint", "smallint", "int")
@@ -37,21 +37,24 @@ def recommend(
     ignored. An item's partners travel as one list, and an item with very many raters is split.
     """
     require_positive(k=k)
-    complete = ratings.select(user, item, rating).toDF("user", "item", "rating").dropna()
-    tasks = tasks_for(ratings.sparkSession, ratings.count())
-    ordinary, hot = split_hot_keys(complete, "user")
-    rated = materialize(_highest(ordinary.repartition(tasks, "user")).union(_highest(hot)))
+    ratings = ratings.select(user, item, rating).toDF("user", "item", "rating")
+    probe, rows = draw_probe(ratings)
+    complete, probe = ratings.dropna(), probe.dropna()
+    tasks = tasks_for(ratings.sparkSession, rows)
+    ordinary, hot = split_hot_keys(complete, "user", probe)
+    sized = _highest_with_size(ordinary.repartition(tasks, "user"))
+    # A hot user's rows never meet in one task, so their size stays null.
+    rated = materialize(sized.unionByName(_highest(hot), allowMissingColumns=True))
     lists = _partner_lists(rated, neighbours)
 
-    sizes = rated.groupBy("user").agg(F.count("*").alias("size"))
-    hot_users = materialize(sizes.where(F.col("size") > HOT_KEY_ROWS.get(ratings.sparkSession)))
-    if hot_users.isEmpty():
-        best = _best_by_user(rated, lists, k, tasks)
+    is_hot = F.isnull("size") | (F.col("size") > HOT_KEY_ROWS.get(ratings.sparkSession))
+    of_hot, of_others = rated.where(is_hot).drop("size"), rated.where(~is_hot).drop("size")
+    if of_hot.isEmpty():
+        best = _best_by_user(of_others, lists, k, tasks, probe)
     else:
-        tagged = many_to_one_join(rated, hot_users, "user", "left")
-        of_hot = many_to_one_join(tagged.where(F.isnotnull("size")), lists, "item")
-        best = _best_by_user(tagged.where(F.isnull("size")).drop("size"), lists, k, tasks)
-        best = best.unionByName(_best_by_aggregate(of_hot, k))
+        lists = materialize(lists)
+        best = _best_by_user(of_others, lists, k, tasks, probe)
+        best = best.unionByName(_best_by_aggregate(many_to_one_join(of_hot, lists, "item"), k))
     return best.toDF(user, "place", item, "score")
 
 
@@ -59,24 +62,35 @@ def _highest(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user", "item").agg(F.max("rating").alias("rating"))
 
 
+def _highest_with_size(ratings: DataFrame) -> DataFrame:
+    """Like ``_highest``, by a sort that also gives each user's number of rows as ``size``."""
+    in_order = Window.partitionBy("user").orderBy("item", F.desc("rating"))
+    all_rows = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_repeat = F.col("item").eqNullSafe(F.lag("item").over(in_order))
+    marked = ratings.withColumns({"size": F.count("*").over(all_rows), "is_repeat": is_repeat})
+    return marked.where(~F.col("is_repeat")).drop("is_repeat")
+
+
 def _partner_lists(rated: DataFrame, neighbours: int) -> DataFrame:
     """For each item, a ``list`` of its top partners in the order of their ids."""
-    partners = top_partners(rated, "user", "item", neighbours).groupBy("item")
+    partners = top_partners(rated, "user", "item", neighbours, size="size").groupBy("item")
     listed = F.sort_array(F.collect_list(F.struct("partner", "shared")))
-    return materialize(partners.agg(listed.alias("list")))
+    return partners.agg(listed.alias("list"))
 
 
-def _best_by_user(rated: DataFrame, lists: DataFrame, k: int, tasks: int) -> DataFrame:
+def _best_by_user(
+    rated: DataFrame, lists: DataFrame, k: int, tasks: int, probe: DataFrame
+) -> DataFrame:
     """Send each user's lists to one task, which scores them without a further shuffle."""
     types = dict(rated.dtypes)
     if types["user"] not in _PLAIN_USERS or types["rating"] not in _PLAIN_RATINGS:
-        listed = many_to_one_join(rated, lists, "item", tasks=tasks)
+        listed = many_to_one_join(rated, materialize(lists), "item", tasks=tasks, probe=probe)
         return _best_by_aggregate(listed.repartition(tasks, "user"), k)
     columns = {name: packed(F.col("list")[name]) for name in ("partner", "shared")}
     small_lists = materialize(lists.withColumns(columns).drop("list"))
     score = partial(_best_unrated, k=k)
     return (
-        many_to_one_join(rated, small_lists, "item", tasks=tasks)
+        many_to_one_join(rated, small_lists, "item", tasks=tasks, probe=probe)
         .withColumn("item", F.col("item").cast("long"))
         .repartition(tasks, "user")
         .sortWithinPartitions("user")

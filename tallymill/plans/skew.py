@@ -5,10 +5,11 @@ not so when one is an aggregate, and it goes by input bytes, which hide a key th
 joins here find the hot keys themselves and give each a grid of tasks. Other keys are untouched.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill.arguments import Names, as_names
+from tallymill.plans.scratch import materialize
 from tallymill.plans.settings import HOT_KEY_ROWS
 from tallymill.plans.shaping import fits_broadcast, task_slots
 
@@ -25,30 +26,41 @@ _PROBE_ROWS = 200
 _FEW_REPEATS = 32
 
 
-def hot_keys(df: DataFrame, keys: Names) -> DataFrame | None:
+def draw_probe(df: DataFrame) -> tuple[DataFrame, int]:
+    """In one pass, a stored ``probe`` for the hot keys of any columns, and the number of rows."""
+    tally = Observation()
+    counted = df.observe(tally, F.count("*").alias("rows"))
+    probe = materialize(counted.sample(_probe_fraction(df), seed=0))
+    return probe, tally.get["rows"]
+
+
+def hot_keys(df: DataFrame, keys: Names, probe: DataFrame | None = None) -> DataFrame | None:
     """The keys with too many rows for one task, and the ``_ways`` to split each; None if none.
 
     The result is a local table with at most four rows per task slot, so it can be broadcast.
-    Sizes are estimates. They only decide where rows go, never which rows there are.
+    Sizes are estimates. They only decide where rows go, never which rows there are. Given a
+    ``probe`` from ``draw_probe``, they are taken from that, and ``df`` is not read.
     """
-    fraction = min(1.0, _PROBE_ROWS / HOT_KEY_ROWS.get(df.sparkSession))
-    probe = df.select(*as_names(keys)).sample(fraction, seed=0)
+    keys, fraction = as_names(keys), _probe_fraction(df)
+    probe = df.select(*keys).sample(fraction, seed=0) if probe is None else probe.select(*keys)
     counts = probe.groupBy(*probe.columns).agg(F.count("*").alias("_rows"))
     return _heaviest(counts, F.col("_rows") / fraction)
 
 
-def split_hot_keys(df: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame]:
+def split_hot_keys(
+    df: DataFrame, keys: Names, probe: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that can be sent to one task for each key, and those of the ``hot_keys``."""
-    hot = hot_keys(df, keys)
+    hot = hot_keys(df, keys, probe)
     if hot is None:
         return df, df.limit(0)
     is_hot = [df[key].eqNullSafe(hot[key]) for key in as_names(keys)]
     return tuple(df.join(F.broadcast(hot), is_hot, how) for how in ("left_anti", "left_semi"))
 
 
-def lookup_grid(rows: DataFrame, on: Names) -> DataFrame | None:
+def lookup_grid(rows: DataFrame, on: Names, probe: DataFrame | None = None) -> DataFrame | None:
     """The grid that splits the hot keys of ``rows`` and copies the other side to each part."""
-    hot = hot_keys(rows, on)
+    hot = hot_keys(rows, on, probe)
     if hot is None:
         return None
     return hot.withColumns({"left_ways": F.col("_ways"), "right_ways": F.lit(1)})
@@ -71,11 +83,13 @@ def many_to_one_join(
     how: str = "inner",
     merge: bool = False,
     tasks: int | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join of rows with hot keys to a side with few rows for each key.
 
     A lookup within Spark's broadcast threshold needs no shuffle and so no care, unless ``merge``
     asks for a sort-merge join regardless. A join that shuffles has as many ``tasks`` as are given.
+    It reads ``rows`` once more for their hot keys, unless a ``probe`` of them is given.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
@@ -84,7 +98,7 @@ def many_to_one_join(
         return rows.join(F.broadcast(lookup), on, how)
     if not merge and how == "left":
         lookup = keep_matching(lookup, rows, on)
-    grid = lookup_grid(rows, on)
+    grid = lookup_grid(rows, on, probe)
     if grid is not None:
         rows, lookup, on = place_left(rows, grid, on), place_right(lookup, grid, on), on + GRID
     if tasks is not None:
@@ -147,6 +161,10 @@ def hashable_columns(df: DataFrame) -> list[str]:
     return [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
 
 
+def _probe_fraction(df: DataFrame) -> float:
+    return min(1.0, _PROBE_ROWS / HOT_KEY_ROWS.get(df.sparkSession))
+
+
 def _suits_broadcast(side: DataFrame, on: list[str]) -> bool:
     counts = side.groupBy(*on).agg(F.count("*").alias("_rows"))
     return fits_broadcast(side) and counts.where(F.col("_rows") > _FEW_REPEATS).isEmpty()

@@ -6,10 +6,13 @@ from itertools import permutations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tallymill.operators import cooccurrence
 from tallymill.operators.packed_lists import pack, unpack
 from tallymill.operators.recommend import recommend
-from tests.helpers import assert_same_rows, frame, plan_of, settings, shuffles_in
+from tallymill.plans.skew import LEFT_PART, draw_probe, many_to_one_join, split_hot_keys
+from tests.helpers import assert_same_rows, frame, plan_of, rows_of, settings, shuffles_in
 
 
 def drawn_ratings() -> list[tuple]:
@@ -43,6 +46,18 @@ def by_counting(ratings: list[tuple], k: int, neighbours: int) -> list[tuple]:
     return expected
 
 
+def with_read_count(table):
+    """The table, and an accumulator of the rows that are read from it."""
+    read = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), read
+
+
 @pytest.mark.parametrize(("user", "rating"), [("string", "int"), ("bigint", "double")])
 def test_recommendations_are_exact_with_a_hot_user_and_a_hot_item(spark, strained, user, rating):
     ratings = [(str(u) if user == "string" else u, item, r) for u, item, r in drawn_ratings()]
@@ -62,6 +77,57 @@ def test_votes_are_added_up_without_being_shuffled(spark):
     assert_same_rows(found, by_counting(ratings, 3, 6))
 
 
+def test_ratings_are_read_once_to_plan_and_once_to_score(spark):
+    ratings = drawn_ratings()
+    table, read = with_read_count(frame(spark, ratings, "u bigint, i bigint, r int"))
+    assert_same_rows(recommend(table, "u", "i", "r", 3, 6), by_counting(ratings, 3, 6))
+    assert read.value == 2 * len(ratings)
+
+
+def test_one_probe_finds_the_hot_users_and_the_hot_items(spark, strained):
+    ratings = drawn_ratings()
+    table, read = with_read_count(frame(spark, ratings, "u bigint, i bigint, r int"))
+    probe, rows = draw_probe(table)
+    _, hot = split_hot_keys(table, "u", probe)
+    joined = many_to_one_join(table, spark.range(70).toDF("i"), "i", probe=probe)
+    assert read.value == rows == len(ratings)
+    assert rows_of(hot.select("u").distinct()) == [(0,)]
+    assert LEFT_PART in plan_of(joined)
+    assert_same_rows(joined.select(*table.columns), table.where(F.col("i").between(0, 69)))
+
+
+def test_users_with_few_ratings_are_not_measured_again(spark, monkeypatch):
+    measured, sizes = [], cooccurrence._sizes
+
+    def recording_sizes(links):
+        measured.extend(rows_of(links.select("group").distinct()))
+        return sizes(links)
+
+    monkeypatch.setattr(cooccurrence, "_sizes", recording_sizes)
+    ratings = drawn_ratings()
+    with settings(spark, {"spark.tallymill.hotKeyRows": "900"}):
+        found = recommend(frame(spark, ratings, "u bigint, i bigint, r int"), "u", "i", "r", 3, 6)
+    assert_same_rows(found, by_counting(ratings, 3, 6))
+    assert measured == [(0,)]
+
+
+@pytest.mark.parametrize("hot_key_rows", ["400", "50000"])
+def test_repeated_and_incomplete_rows_change_nothing(spark, hot_key_rows):
+    ratings = drawn_ratings()
+    lower = [(user, item, rating - 1) for user, item, rating in ratings[::3]]
+    incomplete = [(None, 1, 5), (1, None, 5), (1, 2, None), (1, 0, None), (None, None, None)]
+    rows = lower + 2 * ratings + 600 * ratings[-1:] + 500 * incomplete
+    with settings(spark, {"spark.tallymill.hotKeyRows": hot_key_rows}):
+        found = recommend(frame(spark, rows, "u bigint, i bigint, r int"), "u", "i", "r", 3, 6)
+    assert_same_rows(found, by_counting(ratings, 3, 6))
+
+
+@pytest.mark.parametrize("rows", [[], [(None, 1, 5), (1, 2, None)], [(1, 1, 5), (1, 1, 4)]])
+def test_nothing_is_recommended_without_items_rated_together(spark, rows):
+    table = frame(spark, rows, "u bigint, i bigint, r int")
+    assert rows_of(recommend(table, "u", "i", "r", 3)) == []
+
+
 @pytest.mark.parametrize(
     "lists", [[], [[]], [[5], [], [63, 64, -65, 0], [(1 << 63) - 1, -(1 << 63), 0, 1 << 62], []]]
 )
