Compare fewer shaded bitmaps in full in digit_leave_one_out_sweep

Symptom: The neighbour search took half of all task time of digit_leave_one_out_sweep, nearly all of it in Python.
Evidence: In a profile, the 4% of measured pairs that involve a digit above 1 took 30% of the search, because their rows were expanded to 1,024 numbers. The query block was also expanded again for every block it visited.
Fix: Expand rows only where it can matter. The bit count plus the gap in shading is a lower bound of the distance, so pairs beyond reach are dropped first, and a block's ink shares are worked out once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1178 -> 894 s, shuffle 1.11 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.48 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 235 -> 118 MB; at 6 GB of input CPU 5847 -> 4038 s, shuffle 6.24 -> 3.74 GB, spill 0.13 -> 0.00 GB, read 3.69 -> 2.87 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 940 -> 512 MB; with hot keys, at 1 GB of input CPU 1060 -> 905 s, shuffle 1.11 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.48 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 118 MB.

@@ -8,10 +8,12 @@ rule out single pairs instead:
 * Two rows are no nearer than their sketches: their positions along a few axes, and their distances
   from the space that these span.
 
-What is left is measured, and between rows of zeros and ones that is a count of bits.
+What is left is measured, and between rows of zeros and ones that is a count of bits. For rows with
+darker digits that count gives one more bound, so few of them are ever compared digit by digit.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -96,6 +98,10 @@ class DigitBlock:
         shaded = encoded[features].drop_null()
         self._shades = as_matrix(shaded) if len(shaded) else np.empty((0, width), np.int8)
         self._shade_of = np.cumsum(self.is_shaded) - 1
+        # How far each row lies from the same drawing in zeros and ones.
+        self.shading = np.zeros(len(encoded))
+        excess = self._shades - (self._shades > 0)
+        self.shading[self.is_shaded] = np.sqrt(np.einsum("ij,ij->i", excess, excess, dtype=float))
 
     def __len__(self) -> int:
         return len(self.ink)
@@ -107,9 +113,11 @@ class DigitBlock:
         digits[is_shaded] = self._shades[self._shade_of[rows[is_shaded]]]
         return digits
 
+    @cached_property
     def ink_shares(self) -> np.ndarray:
         """For each place, roughly the share of rows that have ink there."""
-        return self._unpacked(self.ink[:: 1 + len(self) // _TILE_TARGETS]).mean(axis=0)
+        some = self._unpacked(self.ink[:: 1 + len(self) // _TILE_TARGETS])
+        return some.sum(axis=0, dtype=np.min_scalar_type(len(some))) / len(some)
 
     def ink_balance(self, lead: np.ndarray) -> np.ndarray:
         """Each row's ink where ``lead`` is clearly positive, less that where it is negative."""
@@ -130,7 +138,7 @@ def nearest_within(
     to the earlier target.
     """
     reach = _finite_reach(queries, targets, reach, k)
-    lead = targets.ink_shares() - queries.ink_shares()
+    lead = targets.ink_shares - queries.ink_shares
     balances = targets.ink_balance(lead)
     by_balance = np.argsort(balances)
     ends = np.searchsorted(balances[by_balance], queries.ink_balance(lead) + reach, "right")
@@ -149,7 +157,7 @@ def nearest_within(
             bounds, error = estimator.estimate(sketches, tile)
             query, target = np.divmod(np.flatnonzero(bounds <= limit + 2 * error), bounds.shape[1])
             query, target = rows[query], by_balance[tile][target]
-            squared = squared_distances(queries, query, targets, target)
+            squared = squared_distances(queries, query, targets, target, reach)
             kept = np.flatnonzero(squared <= reach[query])
             close.append((query[kept], target[kept], squared[kept]))
             if len(kept) > k * len(rows):
@@ -159,17 +167,29 @@ def nearest_within(
 
 
 def squared_distances(
-    queries: DigitBlock, query: np.ndarray, targets: DigitBlock, target: np.ndarray
+    queries: DigitBlock,
+    query: np.ndarray,
+    targets: DigitBlock,
+    target: np.ndarray,
+    reach: np.ndarray,
 ) -> np.ndarray:
-    """The exact squared distances of some pairs, given by their row numbers."""
+    """The exact squared distances of some pairs, given by their row numbers.
+
+    A pair that is beyond its query's ``reach`` may get infinity instead.
+    """
     squared = np.empty(len(query))
     for start in range(0, len(query), _RUN_PAIRS):
         run = slice(start, start + _RUN_PAIRS)
         differing = queries.ink.take(query[run], axis=0)
         differing ^= targets.ink.take(target[run], axis=0)
         squared[run] = _count_bits(differing)
-    by_query = queries.is_shaded[query]
-    for pairs in map(np.flatnonzero, (by_query, targets.is_shaded[target] & ~by_query)):
+    shaded = np.flatnonzero(queries.is_shaded[query] | targets.is_shaded[target])
+    gaps = queries.shading[query[shaded]] - targets.shading[target[shaded]]
+    # Shading adds at least its squared gap. Squared distances are whole, so a half covers rounding.
+    close = shaded[squared[shaded] + gaps**2 < reach[query[shaded]] + 0.5]
+    squared[shaded] = np.inf
+    by_query = queries.is_shaded[query[close]]
+    for pairs in (close[by_query], close[~by_query]):
         if len(pairs):
             squared[pairs] = _by_digits(queries, query[pairs], targets, target[pairs])
     return squared
@@ -205,7 +225,7 @@ def _finite_reach(
         rows = unbounded[chunk]
         bounds, _ = estimator.estimate(queries.sketches[rows])
         probes = dealt[np.arange(runs), bounds.reshape(len(rows), runs, length).argmin(axis=2)]
-        squared = squared_distances(queries, rows.repeat(runs), targets, probes.ravel())
+        squared = squared_distances(queries, rows.repeat(runs), targets, probes.ravel(), reach)
         reach[rows] = np.partition(squared.reshape(len(rows), runs), k - 1)[:, k - 1]
     return reach
 

@@ -126,6 +126,40 @@ def test_few_pairs_of_drawings_are_measured_even_within_one_cell(spark, monkeypa
     assert sum(measured) < len(queries) * len(data) / 10
 
 
+def digit_block(data: np.ndarray) -> digit_search.DigitBlock:
+    """Encoded with sketches of one axis, which rule out little."""
+    sketcher = digit_search.Sketcher(data.mean(axis=0), np.eye(data.shape[1], 1))
+    encoded = sketcher.encode(pa.table({"features": as_digits(data)}), "features")
+    return digit_search.DigitBlock(encoded, "features", data.shape[1])
+
+
+def test_few_shaded_rows_are_compared_digit_by_digit(rng, monkeypatch):
+    data = np.minimum(drawn_discs(600), 1)
+    data[np.arange(600), rng.integers(0, 256, 600)] = 2
+    compared, by_digits = [], digit_search._by_digits
+
+    def counting(queries, query, *arguments):
+        compared.append(len(query))
+        return by_digits(queries, query, *arguments)
+
+    monkeypatch.setattr(digit_search, "_by_digits", counting)
+    block, squared = digit_block(data), brute_force.squared_distances(data, data)
+    _, target, _ = digit_search.nearest_within(block, block, np.sort(squared)[:, 2] * 1.0, 3)
+    assert (target == squared.argsort(kind="stable")[:, :3].ravel()).all()
+    assert sum(compared) < squared.size / 20
+
+
+@pytest.mark.parametrize("shaded_share", [0.002, 0.05, 1.0])
+def test_shading_rules_out_no_pair_within_reach(rng, shaded_share):
+    ink = np.minimum(drawn_discs(40), 1).repeat(5, axis=0)
+    data = ink * np.where(rng.random(ink.shape) < shaded_share, rng.integers(1, 10, (200, 1)), 1)
+    block, squared = digit_block(data), brute_force.squared_distances(data, data)
+    reach = np.sort(squared)[:, 8]
+    query, target = np.nonzero(squared <= reach[:, None])
+    found = digit_search.squared_distances(block, query, block, target, reach)
+    assert (found == squared[query, target]).all()
+
+
 def test_distances_that_agree_to_some_decimals_can_tie():
     targets, query = np.array([[1 + 1e-11], [1.0]]), np.zeros((1, 1))
     assert nearest_rows(query, targets, 1)[0].tolist() == [[1]]
