Count votes before expanding by k in digit_leave_one_out_sweep

Symptom: Voting took over 40% of the JVM CPU of digit_leave_one_out_sweep and held its largest task.
Evidence: Each of 795,740 ballots was copied once for every k it takes part in, and nearly a million tallies then went through each of two shuffles.
Fix: majority_vote takes max_k and counts a label's votes for all k in one row. Those rows are brought together by bitmap and expanded only then, so the winners need no further shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1178 -> 894 s, shuffle 1.11 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.48 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 235 -> 118 MB; at 6 GB of input CPU 5847 -> 4038 s, shuffle 6.24 -> 3.74 GB, spill 0.13 -> 0.00 GB, read 3.69 -> 2.87 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 940 -> 512 MB; with hot keys, at 1 GB of input CPU 1060 -> 905 s, shuffle 1.11 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.48 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 118 MB.

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.arguments import ColumnOrName, Names, as_names
+from tallymill.arguments import ColumnOrName, Names, as_column, as_names
 from tallymill.functions.dates import WEEKDAYS, weekday_label
 from tallymill.operators.relational import explode_field
+from tallymill.plans.shaping import task_slots
 
 
 def tag_count(
@@ -83,13 +84,22 @@ def distinct_rows(df: DataFrame, copies: str | None = None) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count("*").alias(copies))
 
 
-def majority_vote(df: DataFrame, keys: Names, label: str, rank: ColumnOrName) -> DataFrame:
+def majority_vote(
+    df: DataFrame, keys: Names, label: str, rank: ColumnOrName, max_k: int | None = None
+) -> DataFrame:
     """The most frequent label of each group, with its ``votes`` and the group's ``total_votes``.
 
     Each row is one vote. A tie goes to the label with the lowest ``rank``, then to the smaller one.
+    With ``max_k`` there is a result for each ``k`` up to that, from the rows ranked at most k.
     """
     keys = as_names(keys)
-    tally = df.groupBy(*keys, label).agg(F.count("*").alias("votes"), F.min(rank).alias("_rank"))
+    by_label, best_rank = df.groupBy(*keys, label), F.min(rank).alias("_rank")
+    if max_k is None:
+        tally = by_label.agg(F.count("*").alias("votes"), best_rank)
+    else:
+        counts = F.array(*(F.count_if(as_column(rank) <= k) for k in range(1, max_k + 1)))
+        tally = _for_each_k(by_label.agg(counts.alias("_counts"), best_rank), keys)
+        keys = [*keys, "k"]
     return tally.groupBy(*keys).agg(
         F.min_by(label, F.struct(-F.col("votes"), "_rank", label)).alias(label),
         F.max("votes").alias("votes"),
@@ -97,6 +107,14 @@ def majority_vote(df: DataFrame, keys: Names, label: str, rank: ColumnOrName) ->
     )
 
 
+def _for_each_k(tally: DataFrame, keys: list[str]) -> DataFrame:
+    """Turn ``_counts`` into rows of ``k`` and ``votes``, once a group's labels are in one task."""
+    # A stated partition count stops adaptive execution from merging small inputs that fan out.
+    by_group = tally.repartition(task_slots(tally.sparkSession), *keys)
+    counts = by_group.select("*", F.posexplode("_counts").alias("k", "votes")).drop("_counts")
+    return counts.where(F.col("votes") > 0).withColumn("k", F.col("k") + 1)
+
+
 def _product(value: str) -> Column:
     """A zero factor gives 0 even when the others have overflowed to infinity."""
     return F.when(F.bool_or(F.col(value) == 0), 0.0).otherwise(F.product(value))

@@ -125,14 +125,13 @@ def _ballots_of_others(labelled: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def _errors_by_k(ballots: DataFrame, key: str, max_k: int) -> DataFrame:
-    ballots = ballots.withColumn("k", F.explode(F.sequence("place", F.lit(max_k))))
-    voted = _vote(ballots, [key, "label", "k"])
+    voted = _vote(ballots, [key, "label"], max_k)
     scores = voted.groupBy("k").agg(
         F.count_if(F.col("predicted") != F.col("label")).alias("errors"), F.count("*").alias("n")
     )
     return scores.withColumn("error_pct", truncated_percent("errors", "n"))
 
 
-def _vote(ballots: DataFrame, keys: list[str]) -> DataFrame:
-    voted = majority_vote(ballots, keys, "predicted", "place")
-    return voted.select(*keys, "predicted", F.col("votes").cast("int"))
+def _vote(ballots: DataFrame, keys: list[str], max_k: int | None = None) -> DataFrame:
+    voted = majority_vote(ballots, keys, "predicted", "place", max_k)
+    return voted.drop("total_votes").withColumn("votes", F.col("votes").cast("int"))

@@ -205,6 +205,26 @@ def test_the_sweep_agrees_with_classifying_at_each_k(spark):
         assert sum(label != predicted for _, label, predicted, _ in voted) == errors
 
 
+def test_the_sweep_shuffles_only_totals_once_there_is_a_row_for_each_k(spark):
+    schema = "id int, label int, features array<double>"
+    train = frame(spark, [(0, 1, [1.0]), (1, 7, [2.0]), (2, 7, [3.0])], schema)
+    test = frame(spark, [(n, 1 if n < 70 else 7, [-float(n)]) for n in range(100)], schema)
+    errors = classify.knn_error_sweep(train, test, "id", max_k=3)
+    after_fan_out, _ = plan_of(errors).split("Generate")
+    assert after_fan_out.count("Exchange ") == 1
+    assert_same_rows(errors, [(1, 30, 100, 30), (2, 30, 100, 30), (3, 70, 100, 70)])
+
+
+def test_the_sweep_pools_repeated_ids_and_takes_no_null_label_for_an_error(spark):
+    schema = "id int, label int, features array<double>"
+    train = frame(spark, [(0, 1, [0.0]), (1, 7, [4.0]), (2, 7, [5.0]), (3, None, [90.0])], schema)
+    repeated = [(1, 1, [0.0]), (1, 1, [0.0]), (2, 1, [0.0]), (2, 7, [1.0])]
+    test = frame(spark, [*repeated, (3, 1, [0.0]), (4, None, [0.0]), (5, 1, [90.0])], schema)
+    expected = [(1, 0, 5, 0), (2, 1, 6, 16), (3, 3, 6, 50)]
+    assert_same_rows(classify.knn_error_sweep(train, test, "id", max_k=3), expected)
+    assert rows_of(classify.leave_one_out_sweep(train.where("id = 0"), "id")) == []
+
+
 def test_a_lone_row_has_nobody_to_vote_for_it(spark):
     row = frame(spark, [(1, 4, [0.5])], "id int, label int, features array<double>")
     assert_same_rows(classify.knn_leave_one_out(row, "id", 5), [(1, 4, None, 0)])
