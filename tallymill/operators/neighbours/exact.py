Search from the stored blocks in digit_leave_one_out_sweep

Symptom: digit_leave_one_out_sweep prepared every bitmap twice, as a training row and again as a query.
Evidence: The event log showed two more Python passes that assign the same 39,787 bitmaps to cells, and a second 10 MB shuffle of them, after they were already stored cell by cell.
Fix: A search among the rows themselves takes its queries from the stored blocks, which are already placed and encoded.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1178 -> 894 s, shuffle 1.11 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.48 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 235 -> 118 MB; at 6 GB of input CPU 5847 -> 4038 s, shuffle 6.24 -> 3.74 GB, spill 0.13 -> 0.00 GB, read 3.69 -> 2.87 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 940 -> 512 MB; with hot keys, at 1 GB of input CPU 1060 -> 905 s, shuffle 1.11 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.48 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 118 MB.

@@ -9,12 +9,12 @@ sketches, by which most pairs within those blocks are ruled out too.
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import storage
@@ -45,8 +45,18 @@ _TABLES_HELD = 64
 _ROWS_FOR_AXES = 2048
 
 
-def exact_candidates(search: Search, queries: DataFrame, train: DataFrame, size: Size) -> DataFrame:
-    """Every query's true neighbours, in no order. ``size`` is that of ``train``."""
+def exact_candidates(
+    search: Search,
+    queries: DataFrame,
+    train: DataFrame,
+    size: Size,
+    as_queries: Callable[[pa.Table], pa.Table] | None = None,
+) -> DataFrame:
+    """Every query's true neighbours, in no order. ``size`` is that of ``train``.
+
+    If the queries are among the training rows, ``as_queries`` can pick them from a stored block and
+    give them their own column names. They are then not read, placed and shuffled a second time.
+    """
     most_rows = block_rows(train, size)
     centres = draw_centres(train, search.features, size, math.ceil(2 * size.rows / most_rows))
     are_digits = all(dict(side.dtypes)[search.features] == "string" for side in (queries, train))
@@ -54,12 +64,24 @@ def exact_candidates(search: Search, queries: DataFrame, train: DataFrame, size:
         stored = StoredDigits(search, train, size, centres, most_rows)
     else:
         stored = StoredCells(train, search.features, centres, most_rows)
-    blocks = _in_blocks(queries, search.features, centres, most_rows)
+    schema = search.candidate_schema(queries, train)
 
     def find(block: pa.Table) -> pa.Table:
         return stored.search(search, _own_columns(block), block["cell"][0].as_py())
 
-    return blocks.applyInArrow(find, search.candidate_schema(queries, train))
+    if as_queries is None:
+        return _in_blocks(queries, search.features, centres, most_rows).applyInArrow(find, schema)
+
+    parts = stored.parts()
+    tasks = min(len(parts), task_slots(train.sparkSession))
+
+    def find_stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in (task for batch in batches for task in batch["task"].to_pylist()):
+            for part, cell in parts[task::tasks]:
+                if len(asking := as_queries(stored.read_part(cell, part))):
+                    yield from stored.search(search, asking, cell).to_batches()
+
+    return _task_numbers(train.sparkSession, tasks, size.rows).mapInArrow(find_stored, schema)
 
 
 class StoredCells:
@@ -79,11 +101,18 @@ class StoredCells:
         for cell, parts, radius in cells.collect():
             self._parts[cell], self._radii[cell] = parts, radius
 
+    def parts(self) -> list[tuple[int, int]]:
+        """The part and cell of every block, larger blocks first."""
+        return sorted((part, cell) for cell, parts in enumerate(self._parts) for part in parts)
+
     def read(self, cell: int) -> Iterator[pa.Table]:
         """The blocks of a cell, one at a time."""
-        for part in self._parts[cell]:
-            with self._file_system.open_input_stream(f"{self._folder}/{cell}-{part}") as stream:
-                yield pa.ipc.open_stream(stream).read_all()
+        return (self.read_part(cell, part) for part in self._parts[cell])
+
+    def read_part(self, cell: int, part: int) -> pa.Table:
+        """One block of a cell."""
+        with self._file_system.open_input_stream(f"{self._folder}/{cell}-{part}") as stream:
+            return pa.ipc.open_stream(stream).read_all()
 
     def search(self, search: Search, queries: pa.Table, home: int) -> pa.Table:
         """The nearest rows of some queries that all lie in the cell ``home``."""
@@ -154,9 +183,11 @@ class StoredDigits(StoredCells):
         super().__init__(train, search.features, centres, most_rows)
 
     def search(self, search: Search, queries: pa.Table, home: int) -> pa.Table:
-        """The nearest rows of some queries that all lie in the cell ``home``."""
+        """The nearest rows of some queries that all lie in the cell ``home``, stored or plain."""
         features, width = search.features, self._centres.shape[1]
-        asking = DigitBlock(self._sketcher.encode(queries, features), features, width)
+        if not set(SKETCH_COLUMNS) <= set(queries.column_names):
+            queries = self._sketcher.encode(queries, features)
+        asking, queries = DigitBlock(queries, features, width), queries.drop_columns(SKETCH_COLUMNS)
         nearest = np.full((len(queries), search.k), np.inf)
         found: list[pa.Table] = []
 
@@ -172,7 +203,7 @@ class StoredDigits(StoredCells):
                     found[:] = [search.keep_best(pa.concat_tables(found))]
 
         visit(home)
-        matrix = as_matrix(queries[features])
+        matrix = asking.digits(np.arange(len(asking)))
         for cell in self._cells_in_reach(matrix, np.sqrt(nearest[:, -1:]), home):
             visit(cell)
         return search.keep_best(pa.concat_tables(found))
@@ -206,6 +237,17 @@ def _in_blocks(
     return placed.repartitionById(tasks, "part").groupBy("part")
 
 
+def _task_numbers(spark: SparkSession, tasks: int, stored_rows: int) -> DataFrame:
+    """Each ``task`` number in a partition of its own.
+
+    Spark estimates a result's size from its input, and would broadcast one that came from so few
+    rows. They are therefore picked from a range as long as the stored rows that the tasks read.
+    """
+    share = math.ceil(stored_rows / tasks)
+    firsts = spark.range(0, tasks * share, 1, tasks).where(F.col("id") % share == 0)
+    return firsts.select((F.col("id") / share).cast("int").alias("task"))
+
+
 def _own_columns(block: pa.Table) -> pa.Table:
     return block.drop_columns(["cell", "part", "distance"])
 

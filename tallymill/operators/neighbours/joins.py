@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,13 +95,19 @@ def _among_vectors(
 ) -> DataFrame:
     # Every row also finds itself, so one neighbour more is asked for and counted.
     search = Search(key, _OTHER + key, features, k + 1)
+    as_other = {name: _OTHER + name for name in df.columns if name != features}
+
+    def as_queries(block: pa.Table) -> pa.Table:
+        asking = block.filter(pc.invert(block["_in_heap"])).drop_columns("_in_heap")
+        return asking.rename_columns({other: name for name, other in as_other.items()})
 
     def find(points: DataFrame, others: DataFrame) -> DataFrame:
         queries, size = points.where(~F.col("_in_heap")).drop("_in_heap"), measure(others)
         if size.rows <= search.k:
             return search.with_few_queries(queries, others)
         if recall == 1:
-            return exact_candidates(search, queries, others, size)
+            train = points.withColumnsRenamed(as_other)
+            return exact_candidates(search, queries, train, size, as_queries).drop("_in_heap")
         with_itself = (1 + recall * k) / (1 + k)
         return likely_candidates(search, queries, others, size, with_itself, confidence)
 

@@ -283,6 +283,40 @@ def test_the_exact_search_shuffles_each_query_once(spark, rng):
     assert found.count() == 3 * len(vectors)
 
 
+def test_a_search_among_the_rows_themselves_starts_from_the_stored_blocks(spark):
+    data = DIGITS["discs"]
+    table = frame(spark, enumerate(as_digits(data)), "id int, features string")
+    plan = plan_of(neighbours.nearest_others(table, "id", 3))
+    assert "ArrowEvalPython" not in plan and "FlatMapGroupsInArrow" not in plan
+
+
+def test_votes_from_stored_blocks_are_not_taken_to_be_small(spark, rng):
+    rows = [(n, n % 3, vector) for n, vector in enumerate(rng.normal(size=(3000, 4)).tolist())]
+    table = frame(spark, rows, "id int, label int, features array<double>")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):
+        predicted = classify.knn_leave_one_out(table, "id", 3)
+        assert len(predicted.collect()) == len(rows)
+    final_plan, _ = plan_of(predicted).split("== Initial Plan ==")
+    assert "BroadcastHashJoin" not in final_plan
+
+
+@pytest.mark.parametrize("as_text", [True, False])
+def test_nearest_others_with_a_heap_a_repeated_row_and_null_labels(spark, as_text):
+    rows = [(n, 0, "0000") for n in range(1, 5)] + [(5, None, "0001"), (8, 1, "1190")]
+    rows += 2 * [(7, None, "1100")]
+    vectors = [(n, label, text if as_text else list(map(int, text))) for n, label, text in rows]
+    schema = f"id int, label int, features {'string' if as_text else 'array<int>'}"
+    found = neighbours.nearest_others(frame(spark, vectors, schema), "id", 2)
+    nearest = {1: (2, 3), 2: (1, 3), 3: (1, 2), 4: (1, 2), 5: (1, 2), 8: (7, 7)}
+    labels, distances = {n: label for n, label, _ in rows}, {5: 1.0, 8: 9.0}
+    expected = [
+        (n, labels[n], place, other, labels[other], distances.get(n, 0.0))
+        for n, others in nearest.items()
+        for place, other in enumerate(others, 1)
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_the_exact_search_skips_most_cells_of_clustered_vectors(spark, rng):
     centres = 50 * rng.normal(size=(30, 4))
     data = centres.repeat(40, axis=0) + rng.normal(size=(1200, 4))
