@@ -206,13 +206,12 @@ def test_the_sweep_agrees_with_classifying_at_each_k(spark):
 
 
 def test_the_sweep_shuffles_only_totals_once_there_is_a_row_for_each_k(spark):
-    schema = "id int, label int, features array<double>"
-    train = frame(spark, [(0, 1, [1.0]), (1, 7, [2.0]), (2, 7, [3.0])], schema)
-    test = frame(spark, [(n, 1 if n < 70 else 7, [-float(n)]) for n in range(100)], schema)
-    errors = classify.knn_error_sweep(train, test, "id", max_k=3)
-    after_fan_out, _ = plan_of(errors).split("Generate")
+    rows = [(0, 1, [0.0]), (1, 1, [1.0]), (2, 7, [3.0]), (3, 7, [7.0])]
+    table = frame(spark, rows, "id int, label int, features array<double>")
+    errors = classify.leave_one_out_sweep(table, "id", max_k=3)
+    after_fan_out, *_ = plan_of(errors).split("Generate")
+    assert_same_rows(errors, [(1, 1, 4, 25, True), (2, 1, 4, 25, False), (3, 4, 4, 100, False)])
     assert after_fan_out.count("Exchange ") == 1
-    assert_same_rows(errors, [(1, 30, 100, 30), (2, 30, 100, 30), (3, 70, 100, 70)])
 
 
 def test_the_sweep_pools_repeated_ids_and_takes_no_null_label_for_an_error(spark):
